@@ -1,0 +1,64 @@
+"""Scoring raw transactions, in batch or on a stream, with a dictionary and the model trained on it."""
+
+from dataclasses import dataclass
+
+from pyspark.ml import PipelineModel
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from fraudsieve.operators.datasets import text_features, with_features
+from fraudsieve.operators.encoding import fit_encoding
+from fraudsieve.operators.models import MAIN_CONFIG, model_config, train_trees, with_score
+from fraudsieve.sources import files
+from fraudsieve.sources.artifacts import load_model, save_model
+from fraudsieve.sources.dictionaries import load_dictionary, save_dictionary
+from fraudsieve.sources.scratch import checkpointed
+
+SCORED, UNSEEN_MODE = "scored", "unseen_mode"
+
+
+@dataclass(frozen=True)
+class Scorer:
+    """A dictionary and a model. They only make sense together, so they are saved together."""
+
+    dictionary: DataFrame
+    model: PipelineModel
+
+    @classmethod
+    def fit(cls, labelled: DataFrame, config: str = MAIN_CONFIG):
+        """Fit both on labelled transactions."""
+        trees = model_config(config)
+        dictionary = checkpointed(fit_encoding(labelled, text_features(labelled)))
+        return cls(dictionary, train_trees(with_features(labelled, dictionary), trees))
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str):
+        """Load what ``save`` wrote."""
+        return cls(load_dictionary(spark, f"{folder}/dictionary.json"), load_model(f"{folder}/model"))
+
+    def save(self, folder: str) -> None:
+        """Save ``dictionary.json`` and ``model`` as one folder."""
+        spark = self.dictionary.sparkSession
+
+        def write(target: str) -> None:
+            save_dictionary(self.dictionary, f"{target}/dictionary.json")
+            save_model(spark, self.model, f"{target}/model")
+
+        files.publish(spark, folder, write)
+
+    def score(self, transactions: DataFrame) -> DataFrame:
+        """Add ``status`` and ``score``, and leave the other columns as they are.
+
+        An entry mode that the dictionary lacks does not stop the job: its row gets the status
+        ``unseen_mode`` and no score.
+        """
+        rows = transactions.withColumn("_raw_mode", F.col("pos_entry_mode"))
+        scored = with_score(with_features(rows, self.dictionary, allow_unseen=True), self.model)
+        known = F.col("pos_entry_mode").isNotNull()
+        return scored.withColumns(
+            {
+                "status": F.when(known, SCORED).otherwise(UNSEEN_MODE),
+                "score": F.when(known, F.col("score")),
+                "pos_entry_mode": F.col("_raw_mode"),
+            }
+        ).select(*transactions.columns, "status", "score")
