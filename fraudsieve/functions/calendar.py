@@ -39,7 +39,7 @@ def year_month(index: Column | None = None) -> Column:
 
 def clock_text(time: str = "transaction_time") -> Column:
     """The time as ``yyyy-MM-dd HH:mm:ss``."""
-    return F.substring(F.col(time).cast("string"), 1, 19)
+    return F.substring_index(F.col(time).cast("string"), ".", 1)
 
 
 def boundaries_crossed(start: Column, end: Column) -> dict[str, Column]:

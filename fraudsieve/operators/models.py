@@ -1,6 +1,6 @@
 """Risk models on Spark ML: four boosted-tree configs and a logistic baseline.
 
-Boosting reads its training data once per tree level, about a hundred times in all. So the rows are
+Boosting reads its training data once per tree level, dozens of times in all. So the rows are
 first folded into *cells*: money is cut into narrow logarithmic bands, and rows that then agree in
 every feature and in their label become one weighted row. Trees only ever use sums of weights, so
 every transaction still counts in full, while the number of cells levels off as the data grows.
@@ -36,17 +36,19 @@ class TreeConfig:
     """How boosted trees are grown. ``min_leaf_share`` is the least share of all weight in a leaf."""
 
     weighting: Weighting
-    rounds: int = 20
+    rounds: int = 10
     depth: int = 4
-    step_size: float = 0.5
+    step_size: float = 1.0
     min_leaf_share: float = 0.002
     seed: int = 42
 
 
+# Spark's trees follow the plain gradient, which is tiny while frauds weigh little, so they take full
+# steps. With class weights the two classes balance, and steps must be shorter and leaves larger.
 MODEL_CONFIGS = {
     "v0.0": TreeConfig(Weighting.NONE, rounds=2),
     "v0.1": TreeConfig(Weighting.NONE),
-    "v0.2": TreeConfig(Weighting.CLASS, step_size=0.1),
+    "v0.2": TreeConfig(Weighting.CLASS, step_size=0.3, min_leaf_share=0.02),
     "v0.3": TreeConfig(Weighting.AMOUNT),
 }
 MAIN_CONFIG = "v0.3"

@@ -46,7 +46,7 @@ def dataset_stats(labelled: DataFrame, split: ValidationSplit) -> DataFrame:
     """Size, frauds, fraud rate and largest amount of each side of a split and of ``all`` rows."""
     measures = {"fraud_count": (F.sum, "is_fraud_flag"), "max_amount": (F.max, "transaction_amount")}
     return (
-        _with_whole(tally_sides(labelled, [split], measures=measures))
+        _with_whole(tally_sides(labelled, [split], (), measures))
         .groupBy("dataset")
         .agg(
             F.sum("row_count").alias("row_count"),
@@ -68,7 +68,7 @@ def review_capacity(transactions: DataFrame, split: ValidationSplit, team_capaci
     share = per_dataset([float(share) for share in shares.values()])
     average = F.col("row_count") / F.col("month_count")
     return (
-        _with_whole(tally_sides(review.with_month(transactions), [split], ["month_index"]))
+        _with_whole(tally_sides(review.with_month(transactions), [split], ["month_index"], {}))
         .groupBy("dataset")
         .agg(F.sum("row_count").alias("row_count"), F.count_distinct("month_index").alias("month_count"))
         .select(

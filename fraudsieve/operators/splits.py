@@ -8,8 +8,9 @@ counts the rows on either side of the band and keeps the keys inside it, about 5
 Should the cut ever fall outside, the pass is repeated with a wider band.
 """
 
+import itertools
 import math
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 
@@ -28,6 +29,7 @@ Measure = tuple[Callable[[Column | str], Column], Column | str]
 TRAIN, VALIDATE = "train", "validate"
 
 _BAND_DEVIATIONS = 5.0
+_EDGE_DIGITS = 13
 _ROWS_PER_BUSY_CORE = 2_000_000
 
 
@@ -96,24 +98,41 @@ def number_in_hash_order(transactions: DataFrame, split: ValidationSplit) -> Dat
 
 def find_cuts(rows: DataFrame, splits: Sequence[ValidationSplit]) -> dict[str, str]:
     """The cut of each split, by salt. A split that holds nothing out has a cut below every key."""
-    held_out = tally_sides(rows, splits).where(F.col("split") == VALIDATE)
-    found = dict(held_out.select("salt", "last_key").collect())
-    return {split.salt: found.get(split.salt, "") for split in splits}
+    for cells in _ever_wider_bands(rows, splits, groups=(), measures={}):
+        cuts = cells.where("is_cut").select("salt", "key", "missed").collect()
+        if not any(cut.missed for cut in cuts):
+            return {split.salt: "" for split in splits} | {cut.salt: cut.key for cut in cuts}
 
 
 def tally_sides(
-    rows: DataFrame,
-    splits: Sequence[ValidationSplit],
-    groups: Sequence[str] = (),
-    measures: Mapping[str, Measure] | None = None,
+    rows: DataFrame, splits: Sequence[ValidationSplit], groups: Sequence[str], measures: Mapping[str, Measure]
 ) -> DataFrame:
-    """Aggregate both sides of one or more splits of the same kind, in a single pass over ``rows``.
+    """Aggregate both sides of one or more splits of the same kind, hashing ``rows`` only once.
 
     One row per ``salt``, ``split`` (the side) and group, with ``row_count`` and the measures.
     """
+    for cells in _ever_wider_bands(rows, splits, groups, measures):
+        tallies = checkpointed(
+            cells.groupBy("salt", side_name(F.col("held_out")), *groups).agg(
+                F.sum("row_count").alias("row_count"),
+                *(merge(name).alias(name) for name, (merge, _) in measures.items()),
+                F.bool_or("missed").alias("missed"),
+            )
+        )
+        if tallies.where("missed").isEmpty():
+            return tallies.drop("missed")
+
+
+def _ever_wider_bands(
+    rows: DataFrame, splits: Sequence[ValidationSplit], groups: Sequence[str], measures: Mapping[str, Measure]
+) -> Iterator[DataFrame]:
+    """The rows folded into cells of equal ``salt``, ``key`` and group, once for each width of band.
+
+    Keys outside the band are clamped to its edges, so nearly all rows collapse before the shuffle.
+    ``missed`` marks a cut that fell on such an edge, where it cannot be told from its neighbours.
+    """
     if len({split.salt for split in splits}) < len(splits):
-        raise ValueError("splits that are tallied together need different salts")
-    measures = {"row_count": (F.sum, F.lit(1)), **(measures or {})}
+        raise ValueError("splits that are made together need different salts")
     row_count = rows.count()
     rows = rows.withColumn("_identity", splits[0].identity())
     cores = rows.sparkSession.sparkContext.defaultParallelism
@@ -121,18 +140,23 @@ def tally_sides(
         # A table this small has too few files to keep every core hashing.
         rows = rows.repartition(cores, "_identity")
 
-    deviations = _BAND_DEVIATIONS
-    while True:
-        bands = F.array(*(_band(split, row_count, deviations) for split in splits))
-        tallies = checkpointed(_tally_with_bands(rows.select("*", F.inline(bands)), groups, measures))
-        if tallies.where("_missed").isEmpty():
-            return tallies.drop("_missed")
-        deviations *= 4
-
-
-def _key_at(share: float) -> str:
-    """A text that about ``share`` of all keys sort below. Keys start with hex digits."""
-    return "g" if share >= 1 else f"{int(max(share, 0) * 16**13):013x}"
+    key = F.greatest("_low", F.least("_high", hash_order(F.col("_identity"), F.col("salt"))))
+    in_order = Window.partitionBy("salt").orderBy("key").rowsBetween(Window.unboundedPreceding, 0)
+    held_out = F.col("_reached") - F.col("row_count") < F.col("_quota")
+    is_cut = held_out & (F.col("_reached") >= F.col("_quota"))
+    verdicts = {"held_out": held_out, "is_cut": is_cut, "missed": is_cut & (F.length("key") <= _EDGE_DIGITS)}
+    for attempt in itertools.count():
+        bands = [_band(split, row_count, _BAND_DEVIATIONS * 4**attempt) for split in splits]
+        yield (
+            rows.select("*", F.inline(F.array(*bands)))
+            .groupBy("salt", "_quota", key.alias("key"), *groups)
+            .agg(
+                F.count("*").alias("row_count"),
+                *(merge(value).alias(name) for name, (merge, value) in measures.items()),
+            )
+            .withColumn("_reached", F.sum("row_count").over(in_order))
+            .withColumns(verdicts)
+        )
 
 
 def _band(split: ValidationSplit, row_count: int, deviations: float) -> Column:
@@ -140,25 +164,11 @@ def _band(split: ValidationSplit, row_count: int, deviations: float) -> Column:
     return F.struct(
         F.lit(split.salt).alias("salt"),
         F.lit(split.held_out_count(row_count)).cast("long").alias("_quota"),
-        F.lit(_key_at(split.fraction - margin)).alias("_low"),
-        F.lit(_key_at(split.fraction + margin)).alias("_high"),
+        F.lit(_edge(split.fraction - margin)).alias("_low"),
+        F.lit(_edge(split.fraction + margin)).alias("_high"),
     )
 
 
-def _tally_with_bands(rows: DataFrame, groups: Sequence[str], measures: Mapping[str, Measure]) -> DataFrame:
-    # Keys outside the band are clamped to its edges, so those rows collapse before the shuffle.
-    key = F.greatest("_low", F.least("_high", hash_order(F.col("_identity"), F.col("salt"))))
-    cells = rows.groupBy("salt", "_quota", key.alias("_key"), *groups).agg(
-        *(merge(value).alias(name) for name, (merge, value) in measures.items())
-    )
-    in_order = Window.partitionBy("salt").orderBy("_key").rowsBetween(Window.unboundedPreceding, 0)
-    cells = cells.withColumn("_reached", F.sum("row_count").over(in_order))
-
-    held_out = F.col("_reached") - F.col("row_count") < F.col("_quota")
-    on_edge = F.length("_key") <= len(_key_at(0))
-    cut_on_edge = on_edge & held_out & (F.col("_reached") >= F.col("_quota"))
-    return cells.groupBy("salt", side_name(held_out), *groups).agg(
-        *(merge(name).alias(name) for name, (merge, _) in measures.items()),
-        F.max("_key").alias("last_key"),
-        F.bool_or(cut_on_edge).alias("_missed"),
-    )
+def _edge(share: float) -> str:
+    """A text that about ``share`` of all keys sort below. Keys start with hex digits."""
+    return "g" if share >= 1 else f"{int(max(share, 0) * 16**_EDGE_DIGITS):0{_EDGE_DIGITS}x}"

@@ -29,6 +29,7 @@ class RunSettings:
     config: str = MAIN_CONFIG
     validate_fraction: float = defaults.VALIDATE_FRACTION
     capacity: int = defaults.VALIDATE_CAPACITY
+    resamples: int | None = None
 
     def __post_init__(self) -> None:
         model_config(self.config)
@@ -108,6 +109,7 @@ def _stages(spark: SparkSession, settings: RunSettings, folder: str) -> dict[str
             transactions=validate,
             destination=f"{folder}/summary",
             capacity=settings.capacity,
+            resamples=settings.resamples,
             model_name=settings.config,
         ),
     }

@@ -4,6 +4,7 @@ Each takes the paths of stored tables (or DataFrames), writes one output and can
 """
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -48,12 +49,22 @@ def build_dataset(
     return write_table(dataset, destination)
 
 
-def train_model(spark: SparkSession, dataset: TableSource, config: str, destination: str) -> ClassBalance:
+def train_model(
+    spark: SparkSession,
+    dataset: TableSource,
+    config: str,
+    destination: str,
+    *,
+    rounds: int | None = None,
+    depth: int | None = None,
+) -> ClassBalance:
     """Train and save a model. Every column of the dataset but the id and the label is a feature.
 
-    Returns the figures of the dataset from which the rows' weights follow.
+    ``rounds`` and ``depth`` override the config's. Returns the figures of the dataset from which its
+    rows' weights follow.
     """
     trees = model_config(config)
+    trees = replace(trees, rounds=rounds or trees.rounds, depth=depth or trees.depth)
     rows = as_table(spark, dataset)
     features = [column for column in rows.columns if column not in ("event_id", "is_fraud_flag")]
     cells = TrainingCells.of(rows, features)

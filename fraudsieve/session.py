@@ -18,6 +18,8 @@ TUNING = {
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Lets tasks trim review queues before the shuffle for capacities above Spark's default 1,000.
     "spark.sql.optimizer.windowGroupLimitThreshold": "100000",
+    # Jobs that train many models repeat the same few plans; keep their generated code warm.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",

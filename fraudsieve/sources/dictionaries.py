@@ -3,13 +3,13 @@
 import json
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from fraudsieve.sources import files
-from fraudsieve.sources.scratch import checkpointed
 from fraudsieve.sources.tables import small_table, write_table
 
-JSON_BYTES = 32 * 2**20
+# One JSON object is read and written in one piece, so it is only offered up to these sizes.
+MAX_JSON_ENTRIES = 100_000
+MAX_JSON_BYTES = 64 * 2**20
 
 _SCHEMA = "feature string, category string, row_count bigint, encoded double"
 _COLUMNS = ("feature", "category", "row_count", "encoded")
@@ -18,28 +18,31 @@ _COLUMNS = ("feature", "category", "row_count", "encoded")
 def save_dictionary(dictionary: DataFrame, path: str) -> DataFrame:
     """Save a dictionary and return its rows.
 
-    A path ending in ``.json`` gets ``{feature: {category: encoding}}``, which has no counts and is
-    refused above ``JSON_BYTES``. Any other path gets a Parquet table.
+    A path ending in ``.json`` gets ``{feature: {category: encoding}}``, without the counts. Any other
+    path gets a Parquet table.
     """
+    dictionary, spark = dictionary.select(*_COLUMNS), dictionary.sparkSession
     if not path.endswith(".json"):
-        return write_table(dictionary.select(*_COLUMNS), path, partition_by=["feature"])
+        return write_table(dictionary, path)
 
-    dictionary = checkpointed(dictionary)
-    entry = F.to_json(F.struct("category", "encoded"))
-    _check_json_size(dictionary.agg(F.sum(F.octet_length(entry))).first()[0] or 0, path)
+    entries = dictionary.take(MAX_JSON_ENTRIES + 1)
     nested: dict[str, dict[str, float]] = {}
-    for feature, encoded, category in sorted(dictionary.select("feature", "encoded", "category").collect()):
-        nested.setdefault(feature, {})[category] = encoded
-    files.write_text(dictionary.sparkSession, path, json.dumps(nested, ensure_ascii=False, indent=2))
-    return dictionary
+    for entry in sorted(entries, key=lambda entry: (entry.feature, entry.encoded)):
+        nested.setdefault(entry.feature, {})[entry.category] = entry.encoded
+    text = json.dumps(nested, indent=2)
+    if len(entries) > MAX_JSON_ENTRIES or len(text) > MAX_JSON_BYTES:
+        raise _too_large(path)
+    files.write_text(spark, path, text)
+    return small_table(spark, entries, _SCHEMA)
 
 
 def load_dictionary(spark: SparkSession, path: str) -> DataFrame:
     """Load a saved dictionary. ``row_count`` is null if it was saved as JSON."""
     if not path.endswith(".json"):
-        return spark.read.schema(_SCHEMA).parquet(path).select(*_COLUMNS)
+        return spark.read.schema(_SCHEMA).parquet(path)
 
-    _check_json_size(files.size_in_bytes(spark, path), path)
+    if files.size_in_bytes(spark, path) > MAX_JSON_BYTES:
+        raise _too_large(path)
     entries = [
         (feature, category, None, float(encoded))
         for feature, encodings in json.loads(files.read_text(spark, path)).items()
@@ -48,6 +51,5 @@ def load_dictionary(spark: SparkSession, path: str) -> DataFrame:
     return small_table(spark, entries, _SCHEMA)
 
 
-def _check_json_size(size: int, path: str) -> None:
-    if size > JSON_BYTES:
-        raise ValueError(f"{path}: {size} bytes are too many for one JSON object; use a Parquet dictionary")
+def _too_large(path: str) -> ValueError:
+    return ValueError(f"{path}: the dictionary is too large for one JSON object; save it as a Parquet table")
