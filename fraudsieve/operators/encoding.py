@@ -131,17 +131,13 @@ def _look_up_by_shuffle(rows: DataFrame, entries: DataFrame, fitted_rows: int) -
     """Join a dictionary that is too large to broadcast, without piling a common category on one task.
 
     Common categories are resolved by a small broadcast. Their rows then pass through the shuffle
-    under scattered keys that match nothing, while the other rows meet their entry there.
+    keyed by their event id, which scatters them, while the other rows meet their entry there.
     """
-    is_hot = (F.col("row_count") > fitted_rows / _HOT_CATEGORIES) & (
-        F.octet_length("_category") <= _HOT_CATEGORY_BYTES
-    )
-    hot = entries.where(is_hot).select("_category", F.col("_encoded").alias("_hot_encoded"))
-    scatter = F.when(F.isnull("_hot_encoded"), 0).otherwise(F.xxhash64("event_id"))
-    unscattered = entries.select("_category", F.lit(0).cast("long").alias("_scatter"), "_encoded")
+    is_common = F.col("row_count") > fitted_rows / _HOT_CATEGORIES
+    hot = entries.where(is_common & (F.octet_length("_category") <= _HOT_CATEGORY_BYTES))
     return (
-        rows.join(F.broadcast(hot), "_category", "left")
-        .withColumn("_scatter", scatter)
-        .join(unscattered.hint("merge"), ["_category", "_scatter"], "left")
-        .withColumn("_encoded", F.coalesce("_hot_encoded", "_encoded"))
+        rows.join(F.broadcast(hot.select("_category", F.col("_encoded").alias("_hot"))), "_category", "left")
+        .withColumn("_key", F.when(F.isnull("_hot"), F.col("_category")).otherwise(F.col("event_id")))
+        .join(entries.select(F.col("_category").alias("_key"), "_encoded"), "_key", "left")
+        .withColumn("_encoded", F.coalesce("_hot", "_encoded"))
     )

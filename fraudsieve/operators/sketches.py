@@ -50,17 +50,18 @@ def frequent_categories(
     Counts come from a frequent-items sketch and are off by less than a fifth of ``min_share``.
     """
     tracked, candidates = F.lit(round(20 / min_share)), F.lit(round(2 / min_share))
-
-    def leaders(feature: str) -> list[Column]:
-        merged = F.call_function("approx_top_k_combine", F.col(feature), tracked)
-        return [F.call_function("approx_top_k_estimate", merged, candidates).alias("leaders")]
-
-    sketches = [F.call_function("approx_top_k_accumulate", F.col(f), tracked).alias(f) for f in features]
+    sketches = {
+        feature: [F.call_function("approx_top_k_accumulate", F.col(feature), tracked).alias("sketch")]
+        for feature in features
+    }
+    merged = F.call_function("approx_top_k_combine", F.col("sketch"), tracked)
+    leaders = F.call_function("approx_top_k_estimate", merged, candidates)
     return (
         rows.withColumn("_lane", task_lane())
         .groupBy("_lane")
-        .agg(F.count("*").alias("_rows"), *sketches)
-        .agg(F.sum("_rows").alias("_rows"), row_per_feature({feature: leaders(feature) for feature in features}))
+        .agg(F.count("*").alias("_rows"), row_per_feature(sketches))
+        .groupBy("feature")
+        .agg(F.sum("_rows").alias("_rows"), leaders.alias("leaders"))
         .select("feature", "_rows", F.inline("leaders"))
         .where(F.isnotnull("item") & (F.col("count") >= 0.75 * min_share * F.col("_rows")))
         .select("feature", F.col("item").alias("category"), F.col("count").alias("estimated_count"))
