@@ -15,8 +15,9 @@ _PLAIN_DECIMAL = r"\A-?\d++(?:\.\d++)?\z"
 
 
 def without_suffix(text: Column, suffix: str) -> Column:
-    """The text without one final ``suffix``."""
-    return F.when(text.endswith(suffix), F.left(text, F.length(text) - len(suffix))).otherwise(text)
+    """The text without one final ``suffix``. It is cut as bytes, which spares counting characters."""
+    shortened = F.left(text.cast("binary"), F.octet_length(text) - len(suffix.encode())).cast("string")
+    return F.when(text.endswith(suffix), shortened).otherwise(text)
 
 
 def split_fields(line: Column) -> Column:

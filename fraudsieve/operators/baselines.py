@@ -135,6 +135,7 @@ def resampled_ledger(
 ) -> DataFrame:
     """A ledger by score whose random baseline is the mean of ``draws`` reviews, not its expectation."""
     keys = [*by, "month_index"]
+    frame = checkpointed(frame.select(*by, "score", *review.LEDGER_INPUTS))
     resampled = resample_reviews(frame, capacity, draws, by).select(*keys, "random_pence")
     return review.monthly_ledger(frame, capacity, by).drop("random_pence").join(resampled, keys)
 

@@ -57,9 +57,8 @@ def capacity_for_target(frame: DataFrame, target_pcts: Sequence[int] = (50, 70,
     Refunds can make prevention dip as capacity grows; the first capacity to reach a target counts.
     Models whose fraud value is not positive have no rows.
     """
-    needed = ["model_name", "event_id", "score", "transaction_time", "transaction_amount", "is_fraud_flag"]
     gains = (
-        review.rank_monthly(frame.select(needed))
+        review.rank_monthly(frame.select("model_name", "score", *review.LEDGER_INPUTS))
         .where(is_fraud())
         .groupBy("model_name", "review_rank")
         .agg(F.sum(pence()).alias("pence"))

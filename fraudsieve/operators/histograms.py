@@ -59,8 +59,8 @@ def _banded_histogram(binned: DataFrame, feature: Sequence[str], last_bin: Colum
         .agg(F.map_from_entries(F.collect_list(F.struct(cell, "count"))).alias("counts"), last_bin.alias("last"))
         .withColumn("is_fraud_flag", F.explode(F.lit([0, 1])))
         .withColumn("bin", F.explode(F.sequence(F.lit(0), "last")))
-        .select(*feature, "is_fraud_flag", "bin", F.coalesce(F.try_element_at("counts", cell), F.lit(0)).alias("row_count"))
+        .withColumn("row_count", F.coalesce(F.try_element_at("counts", cell), F.lit(0)))
         .withColumn("band", share_band("row_count", class_total))
         .withColumns({"lower_share": F.col("band.lower"), "upper_share": F.col("band.upper")})
-        .drop("band")
+        .drop("counts", "last", "band")
     )

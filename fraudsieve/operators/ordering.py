@@ -85,11 +85,17 @@ def running_totals(rows: DataFrame, groups: Sequence[str], order: Order, columns
             *(F.sum(column).over(group).alias(f"total_{column}") for column in columns),
         )
     )
+    # Hashing the slice numbers would put several slices into one task and leave others idle.
+    one_task_per_slice = sliced.repartitionById(max(sliced.rdd.getNumPartitions(), 1), "_slice")
     so_far = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    return sliced.join(starts, keys).select(
-        *rows.columns,
-        *((F.col(f"_before_{c}") + F.sum(c).over(so_far)).alias(f"running_{c}") for c in columns),
-        *(f"total_{column}" for column in columns),
+    return (
+        one_task_per_slice.withColumns({f"_within_{column}": F.sum(column).over(so_far) for column in columns})
+        .join(broadcast_if_small(starts), keys)
+        .select(
+            *rows.columns,
+            *((F.col(f"_before_{c}") + F.col(f"_within_{c}")).alias(f"running_{c}") for c in columns),
+            *(f"total_{column}" for column in columns),
+        )
     )
 
 

@@ -29,6 +29,8 @@ from fraudsieve.operators.labels import attach_labels, is_fraud
 from fraudsieve.operators.ordering import Order, number_rows, top_k
 
 PER_MODEL = ("model_name",)
+# What a ledger needs to know of a transaction, besides its place in the review order.
+LEDGER_INPUTS = ("event_id", "transaction_time", "transaction_amount", "is_fraud_flag")
 
 
 def highest_first(column: str = "score") -> Order:

@@ -8,10 +8,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fraudsieve.functions.calendar import year_month
-from fraudsieve.functions.hashing import hash_order
 from fraudsieve.functions.money import pence, pounds, sum_where
 from fraudsieve.operators import review
 from fraudsieve.operators.splits import TRAIN, VALIDATE, ValidationSplit, find_cuts, tally_sides
+from fraudsieve.sources.scratch import checkpointed
 
 MAX_RUNS = 1_000
 
@@ -100,30 +100,30 @@ def split_balance(labelled: DataFrame, runs: Sequence[Run]) -> DataFrame:
     )
 
 
-def run_results(frame: DataFrame, transactions: DataFrame, runs: Sequence[Run]) -> DataFrame:
-    """Evaluate the scores of ``frame`` on each run's validation side of ``transactions``.
+def run_results(predictions: DataFrame, labelled: DataFrame, runs: Sequence[Run]) -> DataFrame:
+    """Evaluate delivered scores on each run's validation side of the labelled transactions.
 
     All runs share the same passes over the data. One row per run and model that has rows there.
     """
-    cuts = find_cuts(transactions, [run.split for run in runs])
-    settings = [
-        F.struct(
-            F.lit(run.run_id).alias("run_id"),
-            F.lit(cuts[run.run_id]).alias("_cut"),
-            F.lit(run.monthly_capacity).alias("_capacity"),
-        )
-        for run in runs
-    ]
+    cuts = find_cuts(labelled, [run.split for run in runs])
+
+    def of_run(values: list) -> Column:
+        return F.lit(values)[F.col("_run")]
+
+    # Each scored event is hashed once per run, however many models scored it.
+    sides = F.array(*(run.split.key() <= cuts[run.run_id] for run in runs))
+    scored_events = labelled.join(predictions.select("event_id").distinct(), "event_id")
+    events = checkpointed(scored_events.select(*review.LEDGER_INPUTS, sides.alias("_sides")))
     held_out = (
-        frame.withColumn("_identity", ValidationSplit.identity())
-        .select("*", F.inline(F.array(*settings)))
-        .where(hash_order(F.col("_identity"), F.col("run_id")) <= F.col("_cut"))
+        review.scored_transactions(predictions, events)
+        .select("*", F.posexplode("_sides").alias("_run", "_held_out"))
+        .where("_held_out")
     )
-    by = ["run_id", "model_name"]
-    queue = review.review_queue(held_out, max(run.monthly_capacity for run in runs), by)
-    ledger = review.ledger_of_queue(held_out, queue.where(F.col("review_rank") <= F.col("_capacity")), by)
+    by, capacities = ["_run", "model_name"], [run.monthly_capacity for run in runs]
+    queue = review.review_queue(held_out, max(capacities), by).where(F.col("review_rank") <= of_run(capacities))
     return (
-        ledger.groupBy(*by)
+        review.ledger_of_queue(held_out, queue, by)
+        .groupBy(of_run([run.run_id for run in runs]).alias("run_id"), "model_name")
         .agg(
             pounds(F.sum("txn_pence")).alias("full_txns_amount"),
             pounds(F.sum("fraud_pence")).alias("full_fraud"),

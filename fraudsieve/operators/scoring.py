@@ -21,6 +21,9 @@ SCORED, UNSEEN_MODE = "scored", "unseen_mode"
 class Scorer:
     """A dictionary and a model. They only make sense together, so they are saved together."""
 
+    # The transaction columns that the features are made from.
+    INPUTS = ("transaction_time", "transaction_amount", "available_cash", "pos_entry_mode")
+
     dictionary: DataFrame
     model: PipelineModel
 

@@ -18,11 +18,11 @@ _QUANTILE_ACCURACY = 5_000
 
 def monthly_cardinality(rows: DataFrame, features: Sequence[str] = CATEGORICAL_COLUMNS) -> DataFrame:
     """Estimated distinct values of each feature, per month and for the period ``all``."""
+    # The sketch would skip the empty text, which is a value here, so it is given hashes.
+    hashes = [F.when(F.isnotnull(feature), F.xxhash64(feature)).alias(feature) for feature in features]
 
     def sketch(feature: str) -> Column:
-        # The sketch would skip the empty text, which is a value here, so it is given hashes.
-        hashed = F.when(F.isnotnull(feature), F.xxhash64(feature))
-        values = F.hll_sketch_agg(hashed, _HLL_PRECISION)
+        values = F.hll_sketch_agg(feature, _HLL_PRECISION)
         return F.struct(F.count(feature).alias("count"), values.alias("values")).alias(feature)
 
     def merged(feature: str) -> list[Column]:
@@ -32,7 +32,7 @@ def monthly_cardinality(rows: DataFrame, features: Sequence[str] = CATEGORICAL_C
         ]
 
     return (
-        rows.withColumns({"month_index": month_index(), "_lane": task_lane()})
+        rows.select(month_index().alias("month_index"), task_lane().alias("_lane"), *hashes)
         .groupBy("month_index", "_lane")
         .agg(*map(sketch, features))
         .withColumn("period", F.explode(F.array(year_month(), F.lit("all"))))

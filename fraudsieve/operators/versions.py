@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from fraudsieve.operators.ordering import latest_per_key
 from fraudsieve.schema import TRANSACTION_COLUMNS
+from fraudsieve.sources.scratch import broadcast_if_small
 
 _VALUES = [column for column in TRANSACTION_COLUMNS if column != "event_id"]
 
@@ -21,19 +22,24 @@ def reconcile_copies(rows: DataFrame) -> DataFrame:
     return events.select("event_id", "_lowest.*", (F.col("_lowest") != F.col("_highest")).alias("conflicting"))
 
 
-def with_change_kind(merged: DataFrame, history: DataFrame) -> DataFrame:
-    """Tell for each merged transaction whether it was ``inserted``, ``updated`` or is ``unchanged``.
+def redelivered_events(history: DataFrame, feed: DataFrame) -> DataFrame:
+    """The ids of the stored events that the feed brings again. They are few, and broadcast if so."""
+    return broadcast_if_small(history.select("event_id").join(feed.select("event_id").distinct(), "event_id"))
 
-    Only rows that came from a message, and so have a ``message_id``, are compared with the history.
-    """
-    from_message = F.col("message_id").isNotNull()
+
+def new_events(history: DataFrame, feed: DataFrame) -> DataFrame:
+    """The current versions of the feed's events that the history lacks."""
+    return current_versions(feed).join(history, "event_id", "left_anti")
+
+
+def with_change_kind(merged: DataFrame, history: DataFrame, feed: DataFrame) -> DataFrame:
+    """Tell what merging the feed into the history did to each row: ``inserted``, ``updated`` or ``unchanged``."""
+    values = F.struct(*_VALUES)
+    before = history.join(redelivered_events(history, feed), "event_id").select("event_id", values.alias("_before"))
     kind = (
-        F.when(F.isnull("_before"), "inserted")
-        .when(F.col("_before") == F.struct(*_VALUES), "unchanged")
+        F.when(F.isnull("message_id") | (F.col("_before") == values), "unchanged")
+        .when(F.isnull("_before"), "inserted")
         .otherwise("updated")
     )
-    touched = merged.where(from_message)
-    before = history.select("event_id", F.struct(*_VALUES).alias("_before"))
-    compared = touched.join(before, "event_id", "left").select(*TRANSACTION_COLUMNS, kind.alias("change_kind"))
-    untouched = merged.where(~from_message).select(*TRANSACTION_COLUMNS, F.lit("unchanged").alias("change_kind"))
-    return untouched.unionByName(compared)
+    compared = merged.join(broadcast_if_small(before), "event_id", "left")
+    return compared.select(*TRANSACTION_COLUMNS, kind.alias("change_kind"))

@@ -12,7 +12,7 @@ from fraudsieve.operators.datasets import experiment_dataset
 from fraudsieve.operators.labels import enrich, sample_events
 from fraudsieve.plans.experiments import monthly_test_losses, score_challenger_and_baseline
 from fraudsieve.schema import TRANSACTION_COLUMNS
-from fraudsieve.session import run_concurrently
+from fraudsieve.session import run_concurrently, run_together
 from fraudsieve.sources.tables import small_table, write_table
 
 # A section's name, the name of one of its figures, and the figure.
@@ -55,13 +55,14 @@ def explore(
         scores = score_challenger_and_baseline(experiment_dataset(enriched), destination)
         return store(scores, _model_sections(test_capacity))
 
-    strands = [
+    strands = run_together(
+        spark,
         compare_models,
         lambda: store(enriched, _profile_sections(baseline_capacity)),
         lambda: store(baselines.hash_review_ledger(enriched, baseline_capacity), _baseline_sections()),
         lambda: _findings("enriched", enriched, {"fraud_rate": F.avg("is_fraud_flag")}),
-    ]
-    digest = sorted(finding for found in run_concurrently(spark, lambda run: run(), strands) for finding in found)
+    )
+    digest = sorted(finding for strand in strands for finding in strand)
     findings = small_table(spark, digest, "section string, finding string, value double")
     return write_table(findings, f"{destination}/findings")
 

@@ -7,6 +7,7 @@ from fraudsieve import defaults
 from fraudsieve.operators.splits import TRAIN, VALIDATE, ValidationSplit, is_held_out, split_for
 from fraudsieve.operators.versions import reconcile_copies
 from fraudsieve.schema import TRANSACTION_COLUMNS
+from fraudsieve.session import run_together
 from fraudsieve.sources.csv_exports import REPORT_EXPORT, TRANSACTION_EXPORT, read_export, rejected_lines
 from fraudsieve.sources.scratch import checkpointed
 from fraudsieve.sources.tables import write_table
@@ -42,10 +43,12 @@ def write_split(
     if validate is None:
         raise ValueError("a split needs a destination for its validation side")
     held_out = is_held_out(transactions, split)
-    return {
-        TRAIN: write_table(transactions.where(~held_out), train),
-        VALIDATE: write_table(transactions.where(held_out), validate),
-    }
+    sides = run_together(
+        transactions.sparkSession,
+        lambda: write_table(transactions.where(~held_out), train),
+        lambda: write_table(transactions.where(held_out), validate),
+    )
+    return dict(zip((TRAIN, VALIDATE), sides))
 
 
 def ingest_transactions(
@@ -83,14 +86,10 @@ def ingest_and_split(
     Rejected lines go to ``<quarantine>/transactions`` and ``<quarantine>/reports``. A rerun replaces
     the outputs.
     """
-    sides = ingest_transactions(
+    split = split_for(salt, validate_fraction)
+    accepted, _ = run_together(
         spark,
-        transaction_exports,
-        train=train,
-        validate=validate,
-        quarantine=f"{quarantine}/transactions",
-        salt=salt,
-        validate_fraction=validate_fraction,
+        lambda: accept_transactions(spark, transaction_exports, f"{quarantine}/transactions"),
+        lambda: ingest_reports(spark, report_exports, labels, f"{quarantine}/reports"),
     )
-    ingest_reports(spark, report_exports, labels, f"{quarantine}/reports")
-    return sides
+    return write_split(accepted, split, train, validate)

@@ -127,7 +127,7 @@ def run_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fraud that each model and random review prevent on the validation side of every configured run."""
     tables = Tables(spark, data_dir)
     configured = runs.list_runs(tables.read("run_configs"))
-    return runs.run_results(evaluation_frame(spark, data_dir), tables.transactions, configured)
+    return runs.run_results(tables.predictions, labelled_history(spark, data_dir), configured)
 
 
 def final_metrics(spark: SparkSession, data_dir: str) -> DataFrame:

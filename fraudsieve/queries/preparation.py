@@ -11,6 +11,7 @@ from fraudsieve.operators import datasets, encoding, labels, runs, splits, weigh
 from fraudsieve.operators.splits import TRAIN, VALIDATE, ValidationSplit
 from fraudsieve.plans import ingest, stages
 from fraudsieve.schema import CATEGORICAL_COLUMNS, MODEL_FEATURES, TRANSACTION_COLUMNS
+from fraudsieve.session import run_concurrently
 from fraudsieve.sources import csv_exports
 from fraudsieve.sources.dictionaries import load_dictionary
 from fraudsieve.sources.scratch import scratch_folder
@@ -36,10 +37,12 @@ def store_model_datasets(tables: Tables, folder: str) -> dict[str, DataFrame]:
     sides = {TRAIN: tables.transactions.where(~held_out), VALIDATE: tables.transactions.where(held_out)}
     dictionary = f"{folder}/dictionary.json"
     stages.fit_dictionary(tables.spark, sides[TRAIN], ["pos_entry_mode"], dictionary)
-    return {
-        side: stages.build_dataset(tables.spark, rows, f"{folder}/{side}", labels=tables.reports, dictionary=dictionary)
-        for side, rows in sides.items()
-    }
+
+    def build(side: str) -> DataFrame:
+        path = f"{folder}/{side}"
+        return stages.build_dataset(tables.spark, sides[side], path, labels=tables.reports, dictionary=dictionary)
+
+    return dict(zip(sides, run_concurrently(tables.spark, build, sides)))
 
 
 def csv_rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:

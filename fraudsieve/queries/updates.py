@@ -21,7 +21,7 @@ def merge_transaction_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     table = maintenance.store_history(tables.transactions, scratch_folder(spark, "history"))
     maintenance.merge_feed(table, tables.feed)
-    return versions.with_change_kind(table.read(), tables.transactions)
+    return versions.with_change_kind(table.read(), tables.transactions, tables.feed)
 
 
 def apply_late_reports(spark: SparkSession, data_dir: str, built_at: str = "2024-02-01 00:00:00") -> DataFrame:
@@ -38,7 +38,7 @@ def refresh_encoding_dictionary(spark: SparkSession, data_dir: str) -> DataFrame
     """Save the history's dictionary, add the feed's new events to its counts, and show how each encoding moves."""
     tables, folder = Tables(spark, data_dir), scratch_folder(spark, "encoding")
     stages.fit_dictionary(spark, tables.transactions, CATEGORICAL_COLUMNS, f"{folder}/old")
-    new_events = versions.current_versions(tables.feed).join(tables.transactions, "event_id", "left_anti")
+    new_events = versions.new_events(tables.transactions, tables.feed)
     return maintenance.refresh_dictionary(f"{folder}/old", new_events, CATEGORICAL_COLUMNS, f"{folder}/new")
 
 

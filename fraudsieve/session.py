@@ -45,3 +45,8 @@ def run_concurrently(
             return [future.result() for future in futures]
         finally:
             pool.shutdown(cancel_futures=True)
+
+
+def run_together(spark: SparkSession, *jobs: Callable[[], Result]) -> list[Result]:
+    """Run a few independent jobs at the same time, and return their results in order."""
+    return run_concurrently(spark, lambda job: job(), jobs, len(jobs))

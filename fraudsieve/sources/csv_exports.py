@@ -62,16 +62,18 @@ def read_export(
     together without a shuffle. Larger files are read in parallel blocks and joined to their header.
     """
     size, file_name = F.col("_metadata.file_size"), F.col("_metadata.file_path").alias("file_name")
-    small_files = spark.read.text(path, wholetext=True, recursiveFileLookup=True)
+    whole_files = spark.read.text(path, wholetext=True, recursiveFileLookup=True)
     lines = (
-        small_files.where(size.between(1, whole_file_bytes))
+        whole_files.where(size.between(1, whole_file_bytes))
         .select(file_name, _layout(F.substring_index("value", "\n", 1), fields, file_name), "value")
-        .select("*", F.posexplode(F.split(without_suffix(F.col("value"), "\n"), "\n")))
-        .select("file_name", (F.col("pos").cast("long") + 1).alias("line_no"), F.col("col").alias("line_text"), "layout")
+        .select("*", F.posexplode(F.split(without_suffix(F.col("value"), "\n"), "\n")).alias("index", "line_text"))
+        .withColumn("line_no", F.col("index").cast("long") + 1)
+        .select(*_LINE, "layout")
     )
 
-    large_files = spark.read.text(path, lineSep="\n", recursiveFileLookup=True).where(size > whole_file_bytes)
-    if not large_files.isEmpty():
+    # Files are filtered by size while planning, so this reads nothing.
+    if whole_files.where(size > whole_file_bytes).rdd.getNumPartitions():
+        large_files = spark.read.text(path, lineSep="\n", recursiveFileLookup=True).where(size > whole_file_bytes)
         blocks = large_files.select(
             file_name,
             F.col("_metadata.file_block_start").alias("block"),
@@ -115,27 +117,27 @@ def _any(conditions: Iterable[Column]) -> Column:
 
 
 def _parse(lines: DataFrame, fields: Sequence[ExportField]) -> DataFrame:
+    def text(field: ExportField) -> str:
+        return f"{field.column}_text"
+
     def unreadable(kind: str) -> Column:
-        return _any(F.isnotnull(f.header + "_text") & F.isnull(f.column) for f in fields if f.kind == kind)
+        return _any(F.isnotnull(text(field)) & F.isnull(field.column) for field in fields if field.kind == kind)
 
-    texts = {
-        f"{field.header}_text": field_text(F.get("fields", F.col("layout.positions")[index]))
-        for index, field in enumerate(fields)
-    }
-    values = {field.column: _READERS[field.kind](F.col(f"{field.header}_text")) for field in fields}
+    positions = F.col("layout.positions")
+    texts = {text(field): field_text(F.get("fields", positions[index])) for index, field in enumerate(fields)}
+    values = {field.column: _READERS[field.kind](F.col(text(field))) for field in fields}
     reason = (
         F.when(~F.array_size("fields").eqNullSafe(F.col("layout.width")), "field_count")
-        .when(_any(F.isnull(f"{field.header}_text") for field in fields if field.required), "missing_value")
+        .when(_any(F.isnull(text(field)) for field in fields if field.required), "missing_value")
         .when(unreadable("time"), "bad_time")
         .when(unreadable("decimal"), "bad_number")
     )
-    # Exploding a one-element array makes the fields a real column. Otherwise Spark would copy the
-    # split into every condition of a later filter and run it dozens of times per line.
-    split_once = F.explode(F.array(split_fields(F.col("line_text"))))
     return (
         lines.where(F.col("line_no") > 1)
-        .withColumn("fields", split_once)
+        .withColumn("fields", split_fields(F.col("line_text")))
         .withColumns(texts)
         .withColumns(values)
-        .select(*_LINE, reason.alias("reason"), *values)
+        # A filter cannot move below a generator. Without this one, Spark would copy the whole parse
+        # into each condition of a filter on the reason, and split every line dozens of times.
+        .select(*_LINE, F.explode(F.array(reason)).alias("reason"), *values)
     )

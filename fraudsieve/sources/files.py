@@ -12,8 +12,9 @@ def _locate(spark: SparkSession, path: str):
 
 
 def _hidden_sibling(path: str, purpose: str) -> str:
+    """A path beside ``path`` that Spark skips when reading their folder: it starts with _ and has no =."""
     folder, slash, name = path.rstrip("/").rpartition("/")
-    return f"{folder}{slash}_{name}.{purpose}-{uuid.uuid4().hex[:12]}"
+    return f"{folder}{slash}_{name.replace('=', '-')}.{purpose}-{uuid.uuid4().hex[:12]}"
 
 
 def _rename(spark: SparkSession, source: str, target: str) -> None:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from fraudsieve.operators.ordering import latest_per_key
 from fraudsieve.sources import files
+from fraudsieve.sources.scratch import broadcast_if_small
 
 _COMPLETE = "_COMPLETE"
 _CHANGES_BEFORE_COMPACTION = 8
@@ -57,9 +58,11 @@ class UpsertTable:
         keys = list(self.keys)
         before = snapshot.withColumn("_change", F.lit(-1))
         changes = self.spark.read.schema(before.schema).parquet(*change_folders)
-        contenders = before.join(changes.select(keys), keys, "left_semi").unionByName(changes)
+        # Most changes are new keys. Finding the few updated ones first spares shuffling whole rows.
+        updated = broadcast_if_small(snapshot.select(keys).join(changes, keys, "left_semi"))
+        contenders = before.join(updated, keys, "left_semi").unionByName(changes)
         winners = latest_per_key(contenders, keys, [self.version, "_change"] if self.version else ["_change"])
-        untouched = snapshot.join(changes.select(keys), keys, "left_anti")
+        untouched = snapshot.join(updated, keys, "left_anti")
         return untouched.unionByName(winners.drop("_change")).select(snapshot.columns)
 
     def replace(self, rows: DataFrame) -> None:

@@ -1,14 +1,18 @@
 """Streaming jobs on the transaction feed, which repeats, reorders and corrects its messages."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from fraudsieve.functions.money import sum_where
 from fraudsieve.operators.labels import fraud_flag
 from fraudsieve.operators.scoring import Scorer
 from fraudsieve.plans.maintenance import labelled_table, merge_feed, transaction_table
+from fraudsieve.sources.tables import write_table
 from fraudsieve.sources.upsert_table import UpsertTable
-from fraudsieve.streaming.job import StreamJob
+from fraudsieve.streaming.job import StreamJob, accumulate, first_arrivals
 
 
 class FeedIngest(StreamJob):
@@ -36,9 +40,14 @@ class FeedScoring(StreamJob):
 
     def start(self, feed: DataFrame, scorer_folder: str) -> StreamingQuery:
         """Start or resume on a stream of feed messages, with the dictionary and model saved in a folder."""
-        scored = Scorer.load(self.spark, scorer_folder).score(feed).select(*self._COLUMNS)
-        writer = scored.dropDuplicates(["message_id"]).writeStream.format("parquet")
-        return self._launch(writer.partitionBy("status").option("path", self.table_path))
+        scorer = Scorer.load(self.spark, scorer_folder)
+
+        def score(batch: DataFrame, batch_id: int) -> None:
+            # A replayed batch replaces its own folder, so no row is doubled.
+            write_table(scorer.score(batch).select(*self._COLUMNS), f"{self.table_path}/batch={batch_id}", ["status"])
+
+        messages = first_arrivals(feed.select("message_id", "event_id", *Scorer.INPUTS))
+        return self._launch(messages.writeStream.outputMode("update").foreachBatch(score))
 
     def result(self) -> DataFrame:
         """One row per message so far."""
@@ -82,24 +91,29 @@ class FeedQuality(StreamJob):
         """Start or resume on a stream of feed messages, with the static table of documented modes."""
         documented = entry_modes.select("pos_entry_mode", F.lit(True).alias("documented"))
         delay = F.col("received_time") - F.col("transaction_time")
-        days = (
-            feed.join(documented, "pos_entry_mode", "left")
-            .select(
-                "message_id",
-                F.col("transaction_time").cast("date").alias("txn_date"),
-                (delay > F.expr("INTERVAL 24 HOURS")).alias("late"),
-                F.isnull("merchant_zip").alias("missing_zip"),
-                F.isnull("documented").alias("undocumented_mode"),
-            )
-            .dropDuplicates(["message_id"])
-            .groupBy("txn_date")
-            .agg(
-                F.count("*").alias("message_count"),
-                *(F.count_if(flaw).alias(f"{flaw}_count") for flaw in ("late", "missing_zip", "undocumented_mode")),
-            )
+        messages = feed.select(
+            "message_id",
+            "pos_entry_mode",
+            F.col("transaction_time").cast("date").alias("txn_date"),
+            (delay > timedelta(hours=24)).alias("late"),
+            F.isnull("merchant_zip").alias("missing_zip"),
         )
-        table = self._table()
-        return self._launch(days.writeStream.outputMode("complete").foreachBatch(lambda rows, _: table.replace(rows)))
+
+        def daily_counts(batch: DataFrame) -> DataFrame:
+            kinds = batch.groupBy("txn_date", "pos_entry_mode", "late", "missing_zip").count()
+            count = F.col("count")
+            return (
+                kinds.join(documented, "pos_entry_mode", "left")
+                .groupBy("txn_date")
+                .agg(
+                    F.sum(count).alias("message_count"),
+                    sum_where(F.col("late"), count).alias("late_count"),
+                    sum_where(F.col("missing_zip"), count).alias("missing_zip_count"),
+                    sum_where(F.isnull("documented"), count).alias("undocumented_mode_count"),
+                )
+            )
+
+        return self._launch(accumulate(messages, self._table(), daily_counts))
 
     def result(self) -> DataFrame:
         """One row per day of transaction time."""

@@ -1,12 +1,14 @@
-"""What all streaming jobs share: where they keep things, and how they are started."""
+"""What all streaming jobs share: where they keep things, how they start, and how they count a row once."""
 
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from fraudsieve.sources.upsert_table import UpsertTable
+
 # Without a watermark state only grows, so it belongs on disk rather than on the executors' heaps.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -47,15 +49,37 @@ class StreamJob:
                 self.spark.conf.unset(key)
 
 
-@contextmanager
-def measured(batch: DataFrame) -> Iterator[DataFrame]:
-    """Compute a micro-batch once, so that Spark knows its true size.
+def first_arrivals(stream: DataFrame) -> DataFrame:
+    """Each distinct row of a stream, in the micro-batch that first brings it. Needs update mode.
+
+    ``dropDuplicates`` would shuffle every copy of a row to one task. An aggregate merges copies
+    before the shuffle; a row is new while all its copies carry the time of a single micro-batch.
+    """
+    stamped = stream.withColumn("_batch_time", F.unix_micros(F.current_timestamp()))
+    seen = stamped.groupBy(*stream.columns).agg((F.min("_batch_time") == F.max("_batch_time")).alias("_is_new"))
+    return seen.where("_is_new").drop("_is_new")
+
+
+def accumulate(
+    stream: DataFrame, table: UpsertTable, totals_of: Callable[[DataFrame], DataFrame]
+) -> DataStreamWriter:
+    """A writer that adds ``totals_of`` each micro-batch's new rows to the sums stored in ``table``.
 
-    A small batch is then broadcast to a static table, which is scanned but not shuffled.
+    Every micro-batch makes one generation of the table, so a replayed batch is recognised and skipped.
     """
-    batch.persist()
-    try:
-        batch.count()
-        yield batch
-    finally:
-        batch.unpersist()
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        # Once it is cached and counted, Spark knows the batch's size. It can then broadcast a small
+        # batch to a static table, which is scanned but not shuffled.
+        batch.persist().count()
+        try:
+            if table.generation() < batch_id:
+                totals = totals_of(batch)
+                sums = [F.sum(column).alias(column) for column in totals.columns if column not in table.keys]
+                if table.exists():
+                    totals = totals.unionByName(table.read()).groupBy(*table.keys).agg(*sums)
+                table.replace(totals)
+        finally:
+            batch.unpersist()
+
+    return first_arrivals(stream).writeStream.outputMode("update").foreachBatch(add)

@@ -10,7 +10,7 @@ from fraudsieve.operators import review
 from fraudsieve.plans.end_to_end import run_once
 from fraudsieve.sources.tables import write_table
 from fraudsieve.sources.upsert_table import UpsertTable
-from fraudsieve.streaming.job import StreamJob, measured
+from fraudsieve.streaming.job import StreamJob, accumulate
 
 _MONTH = ("model_name", "month_index")
 
@@ -29,12 +29,12 @@ class LiveReviewQueues(StreamJob):
         table = self._table()
 
         def merge(batch: DataFrame, _: int) -> None:
-            with measured(batch.select("event_id", "model_name", "score").distinct()) as scores:
-                queues = review.review_queue(transactions.join(scores, "event_id").select(*self._ENTRY), capacity)
-                if table.exists():
-                    candidates = queues.unionByName(table.read()).select(*self._ENTRY).distinct()
-                    queues = review.review_queue(candidates, capacity)
-                table.replace(queues)
+            scores = batch.select("event_id", "model_name", "score").distinct()
+            queues = review.review_queue(transactions.join(scores, "event_id").select(*self._ENTRY), capacity)
+            if table.exists():
+                candidates = queues.unionByName(table.read()).select(*self._ENTRY).distinct()
+                queues = review.review_queue(candidates, capacity)
+            table.replace(queues)
 
         return self._launch(predictions.writeStream.foreachBatch(merge))
 
@@ -50,35 +50,36 @@ class LiveReviewQueues(StreamJob):
 class LiveFraudLosses(StreamJob):
     """Restates each month's prevented and lost fraud value as reports come in.
 
-    Spark's state lets only an event's first dated report through. Each micro-batch adds its new frauds
-    to the stored totals as one generation of the table, so a replayed batch is recognised and skipped.
+    Only an event's first dated report counts. The reviews are decided once, at the first start.
     """
 
-    _TOTALS = ("caught_count", "caught_pence", "missed_count", "missed_pence")
-
-    def start(self, reports: DataFrame, predictions: DataFrame, transactions: DataFrame, capacity: int) -> StreamingQuery:
-        """Start or resume on a stream of reports. The reviews are decided at the first start, and stay."""
-        decisions_path = f"{self.folder}/decisions"
-        run_once(
-            self.spark,
-            self.folder,
-            "decisions",
-            lambda: write_table(_review_decisions(predictions, transactions, capacity), decisions_path),
-        )
-        decisions, table = self.spark.read.parquet(decisions_path), self._table()
-
-        def add(batch: DataFrame, batch_id: int) -> None:
-            with measured(batch) as new_frauds:
-                if table.generation() >= batch_id:
-                    return
-                totals = _monthly_totals(decisions.join(new_frauds, "event_id", "left_semi"))
-                if table.exists():
-                    both = totals.unionByName(table.read())
-                    totals = both.groupBy(*_MONTH).agg(*(F.sum(total).alias(total) for total in self._TOTALS))
-                table.replace(totals)
+    def start(
+        self, reports: DataFrame, predictions: DataFrame, transactions: DataFrame, capacity: int
+    ) -> StreamingQuery:
+        """Start or resume on a stream of reports, with the static tables of predictions and transactions."""
+        queue_path = f"{self.folder}/queues"
+        queues = review.review_queue(review.scored_transactions(predictions, transactions), capacity)
+        queues = queues.select("event_id", "model_name", "review_rank")
+        run_once(self.spark, self.folder, "queues", lambda: write_table(queues, queue_path))
+        stored_queues = self.spark.read.schema(queues.schema).parquet(queue_path)
+        reviewed = F.isnotnull("review_rank")
+
+        def monthly_totals(new_frauds: DataFrame) -> DataFrame:
+            scores, frauds = (rows.join(new_frauds, "event_id", "left_semi") for rows in (predictions, transactions))
+            return (
+                review.with_month(review.scored_transactions(scores, frauds))
+                .join(stored_queues, ["event_id", "model_name"], "left")
+                .groupBy(*_MONTH)
+                .agg(
+                    F.count_if(reviewed).alias("caught_count"),
+                    sum_where(reviewed, pence()).alias("caught_pence"),
+                    F.count_if(~reviewed).alias("missed_count"),
+                    sum_where(~reviewed, pence()).alias("missed_pence"),
+                )
+            )
 
-        frauds = reports.where(F.isnotnull("reported_time")).select("event_id").dropDuplicates()
-        return self._launch(frauds.writeStream.foreachBatch(add))
+        reported = reports.where(F.isnotnull("reported_time")).select("event_id")
+        return self._launch(accumulate(reported, self._table(), monthly_totals))
 
     def result(self) -> DataFrame:
         """One row per model and month with a fraud so far."""
@@ -97,23 +98,3 @@ class LiveFraudLosses(StreamJob):
 
     def _table(self) -> UpsertTable:
         return UpsertTable(self.spark, self.table_path, keys=_MONTH)
-
-
-def _review_decisions(predictions: DataFrame, transactions: DataFrame, capacity: int) -> DataFrame:
-    scored = review.scored_transactions(predictions, transactions)
-    queue = review.review_queue(scored, capacity).select("event_id", "model_name", "review_rank")
-    return (
-        review.with_month(scored)
-        .join(queue, ["event_id", "model_name"], "left")
-        .select("event_id", *_MONTH, pence().alias("pence"), F.isnotnull("review_rank").alias("reviewed"))
-    )
-
-
-def _monthly_totals(frauds: DataFrame) -> DataFrame:
-    reviewed, value = F.col("reviewed"), F.col("pence")
-    return frauds.groupBy(*_MONTH).agg(
-        F.count_if(reviewed).alias("caught_count"),
-        sum_where(reviewed, value).alias("caught_pence"),
-        F.count_if(~reviewed).alias("missed_count"),
-        sum_where(~reviewed, value).alias("missed_pence"),
-    )

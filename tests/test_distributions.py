@@ -136,7 +136,8 @@ def test_condensed_precision_recall(spark, any_dir):
         assert points.recall_pct.tolist() == list(range(1, 101))
         assert points.threshold.is_monotonic_decreasing
         for point in points.itertuples():
-            assert is_within_places(point.threshold, frauds, len(frauds) * point.recall_pct / 100, 0.005 * len(frauds) + 1)
+            place = len(frauds) * point.recall_pct / 100
+            assert is_within_places(point.threshold, frauds, place, 0.005 * len(frauds) + 1)
             caught = (frauds >= point.threshold).sum()
             assert point.recall == pytest.approx(caught / len(frauds))
             assert point.precision == pytest.approx(caught / (scored.score >= point.threshold).sum())

@@ -53,7 +53,8 @@ def test_training_only_writes_no_validation_table_and_a_rerun_replaces_it(spark,
     assert run_ingest(spark, tmp_path, validate_fraction=-1)["train"].count() == 200
     assert not (tmp_path / "validate").exists()
     run_ingest(spark, tmp_path)
-    assert [spark.read.parquet(f"{tmp_path}/{name}").count() for name in ("train", "validate", "labels")] == [140, 60, 1]
+    sizes = [spark.read.parquet(f"{tmp_path}/{name}").count() for name in ("train", "validate", "labels")]
+    assert sizes == [140, 60, 1]
 
 
 def test_a_bad_fraction_is_refused_before_anything_is_written(spark, tmp_path, exported):
@@ -89,7 +90,8 @@ def test_reports_keep_repeats_and_missing_times_but_not_unreadable_ones(spark, t
     source = write_export(tmp_path / "reports.csv", lines)
     labels = ingest.ingest_reports(spark, source, f"{tmp_path}/labels", f"{tmp_path}/quarantine")
     assert sorted(map(tuple, labels.collect())) == [("a", at("2023-05-09")), ("a", at("2023-05-09")), ("b", None)]
-    assert by_key(spark.read.parquet(f"{tmp_path}/quarantine"), "line_no", "reason") == {5: "bad_time", 6: "missing_value"}
+    set_aside = spark.read.parquet(f"{tmp_path}/quarantine")
+    assert by_key(set_aside, "line_no", "reason") == {5: "bad_time", 6: "missing_value"}
 
 
 @pytest.mark.parametrize("whole_file_bytes", [0, 10**6], ids=["in blocks", "whole"])

@@ -16,7 +16,8 @@ ROWS = [
     (f"id{n}", _draw.choice(["hot"] * 5 + ["a", "b"]), _draw.choice([0.5, 0.5, _draw.random()]), _draw.randint(-9, 9))
     for n in range(2_000)
 ] + [("lone", "c", 0.0, 1)]
-GROUPS = {group: sorted((r for r in ROWS if r[1] == group), key=lambda r: (-r[2], r[0])) for group in "hot a b c".split()}
+RANKED = sorted(ROWS, key=lambda row: (-row[2], row[0]))
+GROUPS = {team: [row for row in RANKED if row[1] == team] for team in ("hot", "a", "b", "c")}
 
 
 @pytest.fixture(params=[{}, LIKE_A_CLUSTER], ids=["one slice", "many slices"])

@@ -21,7 +21,8 @@ def test_queues_are_trimmed_before_each_shuffle(plan_of):
 
 
 def test_evaluation_reads_only_the_columns_it_needs(plan_of):
-    read = set(re.findall(r"(\w+):", " ".join(re.findall(r"ReadSchema: struct<(.*)>", plan_of(evaluation.monthly_fraud_loss)))))
+    scanned = re.findall(r"ReadSchema: struct<(.*)>", plan_of(evaluation.monthly_fraud_loss))
+    read = set(re.findall(r"(\w+):", " ".join(scanned)))
     assert read == {"event_id", "model_name", "score", "transaction_time", "transaction_amount", "reported_time"}
 
 

@@ -16,7 +16,8 @@ def held_out_ids(rows, split):
 
 
 @pytest.mark.parametrize(
-    ("row_count", "fraction", "held_out"), [(0, 0.3, 0), (3, 0.3, 0), (10, 0.3, 3), (100, 0.29, 28), (2_000, 0.999, 1_998)]
+    ("row_count", "fraction", "held_out"),
+    [(0, 0.3, 0), (3, 0.3, 0), (10, 0.3, 3), (100, 0.29, 28), (2_000, 0.999, 1_998)],
 )
 def test_the_first_rows_in_hash_order_are_held_out(spark, row_count, fraction, held_out):
     rows = ROWS[:row_count]

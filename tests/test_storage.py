@@ -89,7 +89,8 @@ def test_a_merge_that_stops_midway_changes_nothing_and_can_be_repeated(history,
 
 
 def test_late_reports_only_ever_set_flags_and_move_times_earlier(spark, history, tmp_path):
-    stored = maintenance.store_labelled(history, table(spark, [report("old", "2024-01-05")], FRAUD_REPORTS), str(tmp_path))
+    known = table(spark, [report("old", "2024-01-05")], FRAUD_REPORTS)
+    stored = maintenance.store_labelled(history, known, str(tmp_path))
     batches = [[report("kept", "2024-03-09"), report("old", None), report("nobody")], [report("kept", "2024-03-01")]]
     for batch in [*batches, batches[0], [report("old", "2024-04-01")]]:
         maintenance.merge_reports(stored, table(spark, batch, FRAUD_REPORTS))

@@ -29,7 +29,8 @@ def deliver(spark, tables, tmp_path):
         job, pieces = job_class(spark, f"{tmp_path}/job"), {}
         for name in streamed:
             rows = pq.read_table(tables.path(name))
-            pieces[name] = [rows.take(part) for part in np.array_split(np.random.default_rng(0).permutation(len(rows)), 3)]
+            shuffled = np.random.default_rng(0).permutation(len(rows))
+            pieces[name] = [rows.take(part) for part in np.array_split(shuffled, 3)]
             (tmp_path / name).mkdir()
 
         def arrive_and_drain(*numbers):
