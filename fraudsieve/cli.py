@@ -15,6 +15,7 @@ from fraudsieve.operators.runs import list_runs
 from fraudsieve.plans import end_to_end, experiments, exploration, ingest, stages
 from fraudsieve.schema import MODEL_FEATURES
 from fraudsieve.session import build_session
+from fraudsieve.sources.tables import as_table
 
 
 def _run(spark: SparkSession, destination: str, run_id: str | None, **settings) -> DataFrame:
@@ -23,12 +24,12 @@ def _run(spark: SparkSession, destination: str, run_id: str | None, **settings)
 
 
 def _explore(spark: SparkSession, transactions: str, labels: str, destination: str) -> DataFrame:
-    return exploration.explore(spark.read.parquet(transactions), spark.read.parquet(labels), destination)
+    return exploration.explore(as_table(spark, transactions), as_table(spark, labels), destination)
 
 
 def _compare(spark: SparkSession, transactions: str, labels: str, run_configs: str, destination: str) -> DataFrame:
-    labelled = attach_labels(spark.read.parquet(transactions), spark.read.parquet(labels))
-    return experiments.compare_configs(labelled, list_runs(spark.read.parquet(run_configs)), destination)
+    labelled = attach_labels(as_table(spark, transactions), as_table(spark, labels))
+    return experiments.compare_configs(labelled, list_runs(as_table(spark, run_configs)), destination)
 
 
 def build_parser() -> argparse.ArgumentParser:

@@ -18,7 +18,8 @@ from fraudsieve.sources.scratch import checkpointed
 
 def hash_review_ledger(labelled: DataFrame, capacity: int, salt: str = defaults.REVIEW_SALT) -> DataFrame:
     """The ledger of one repeatable random review, with ``rel_month``: months since the first one."""
-    ledger = checkpointed(review.monthly_ledger(labelled, capacity, by=(), order=review.random_order(salt)))
+    shuffled = review.with_random_order(labelled, salt)
+    ledger = checkpointed(review.monthly_ledger(shuffled, capacity, by=(), order=["random_order"]))
     first_month = ledger.agg(F.min("month_index")).scalar()
     return ledger.withColumn("rel_month", F.col("month_index") - first_month)
 

@@ -45,11 +45,10 @@ def precision_recall_curve(frame: DataFrame) -> DataFrame:
     return _threshold_totals(frame).select("model_name", F.inline(points))
 
 
-def scored_by_every_model(frame: DataFrame, predictions: DataFrame) -> DataFrame:
-    """The rows of an evaluation frame whose event was scored by all the models in ``predictions``."""
+def scored_by_every_model(events: DataFrame, predictions: DataFrame) -> DataFrame:
+    """The scored events whose ``scores`` hold a value from each model in ``predictions``."""
     model_count = predictions.agg(F.count_distinct("model_name")).scalar()
-    counted = frame.withColumn("_models", F.count("*").over(Window.partitionBy("event_id")))
-    return counted.where(F.col("_models") == model_count).drop("_models")
+    return events.where(F.size(F.array_compact(F.map_values("scores"))) == model_count)
 
 
 def lift_curves(frame: DataFrame) -> DataFrame:
@@ -68,10 +67,10 @@ def condensed_precision_recall(frame: DataFrame) -> DataFrame:
     """
     shares_below = [pct / 100 for pct in range(99, -1, -1)]
     falling = F.percentile_approx("score", shares_below, _QUANTILE_ACCURACY)
-    models = broadcast_if_small(frame.where(is_fraud()).groupBy("model_name").agg(falling.alias("thresholds")))
+    models = checkpointed(frame.where(is_fraud()).groupBy("model_name").agg(falling.alias("thresholds")))
 
     # Binary search for the number of thresholds above each score.
-    rows = frame.join(models, "model_name").withColumn("above", F.lit(0))
+    rows = frame.join(broadcast_if_small(models), "model_name").withColumn("above", F.lit(0))
     for step in (64, 32, 16, 8, 4, 2, 1):
         probe = F.col("above") + step
         beyond = F.try_element_at("thresholds", probe) > F.col("score")

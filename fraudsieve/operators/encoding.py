@@ -108,7 +108,8 @@ def apply_encoding(
     )
     sizes = {size.feature: size for size in measured.where(F.col("feature").isin(*features)).collect()}
     lacking = [feature for feature in features if feature not in sizes]
-    if lacking:
+    # Fitting on no rows gives no entries, and that dictionary still suits no rows.
+    if lacking and not rows.isEmpty():
         raise ValueError(f"no encoding dictionary for {', '.join(lacking)}")
 
     columns = rows.columns
@@ -117,7 +118,7 @@ def apply_encoding(
             F.col("category").alias("_category"), F.col("encoded").alias("_encoded"), "row_count"
         )
         rows = rows.withColumn("_category", _category(feature))
-        if sizes[feature].bytes <= broadcast_bytes:
+        if feature in lacking or sizes[feature].bytes <= broadcast_bytes:
             rows = rows.join(F.broadcast(entries.drop("row_count")), "_category", "left")
         else:
             rows = _look_up_by_shuffle(rows, entries, sizes[feature].fitted_rows)

@@ -7,13 +7,11 @@ every transaction still counts in full, while the number of cells levels off as
 """
 
 import math
-import operator
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import GBTClassifier, LogisticRegression
+from pyspark.ml.classification import GBTClassificationModel, GBTClassifier, LogisticRegression
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
@@ -131,8 +129,7 @@ class TrainingCells:
             maxBins=128,
             seed=config.seed,
         ).fit(assembler.transform(arranged))
-        trees.setProbabilityCol("_probability").setRawPredictionCol("").setPredictionCol("")
-        return PipelineModel([_banding(self.features), assembler, trees])
+        return PipelineModel([_banding(self.features), assembler, _for_scoring(trees)])
 
     def _task_count(self) -> int:
         cell_count = self.cells.count()
@@ -184,17 +181,23 @@ def with_score(dataset: DataFrame, model: PipelineModel, name: str = "score") ->
     return model.transform(dataset).select(*dataset.columns, probability.alias(name))
 
 
-def with_staged_log_odds(dataset: DataFrame, model: PipelineModel, stages: Sequence[int]) -> DataFrame:
-    """Repeat each row per stage, with ``rounds`` and the ``log_odds`` that so many first trees give."""
+def with_staged_scores(dataset: DataFrame, model: PipelineModel, stages: Sequence[int]) -> DataFrame:
+    """Repeat each row per stage, with ``rounds`` and the ``score`` of the model's first so many trees."""
     *preparation, boosted = model.stages
     rows = PipelineModel(preparation).transform(dataset)
-    votes = []
-    for index, (tree, weight) in enumerate(zip(boosted.trees, boosted.treeWeights)):
-        rows = tree.setFeaturesCol("_features").setPredictionCol(f"_tree_{index}").transform(rows)
-        # Spark's boosted trees add up to half the log-odds.
-        votes.append(F.col(f"_tree_{index}") * (2 * weight))
-    staged = [
-        F.struct(F.lit(rounds).alias("rounds"), reduce(operator.add, votes[:rounds]).alias("log_odds"))
-        for rounds in stages
-    ]
-    return rows.select(*dataset.columns, F.inline(F.array(*staged)))
+    for rounds in stages:
+        rows = _for_scoring(_first_trees(boosted, rounds), f"_probability_{rounds}").transform(rows)
+    scores = F.array(*(vector_to_array(f"_probability_{rounds}")[1] for rounds in stages))
+    by_stage = F.map_from_arrays(F.lit(list(stages)), scores)
+    return rows.select(*dataset.columns, F.explode(by_stage).alias("rounds", "score"))
+
+
+def _first_trees(boosted: GBTClassificationModel, rounds: int) -> GBTClassificationModel:
+    # Spark offers the constructor that takes finished trees only on the JVM.
+    whole = boosted._java_obj
+    trees, weights = whole.trees()[:rounds], whole.treeWeights()[:rounds]
+    return GBTClassificationModel(boosted._new_java_obj(whole.getClass().getName(), boosted.uid, trees, weights))
+
+
+def _for_scoring(trees: GBTClassificationModel, output: str = "_probability") -> GBTClassificationModel:
+    return trees.setFeaturesCol("_features").setProbabilityCol(output).setRawPredictionCol("").setPredictionCol("")

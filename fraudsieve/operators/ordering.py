@@ -46,6 +46,8 @@ def number_rows(rows: DataFrame, groups: Sequence[str], order: Order, name: str)
     One range shuffle cuts the order into even slices. A row's number is its place in its slice
     plus the sizes of the slices before it.
     """
+    if not groups:
+        return number_rows(rows.withColumn("_whole", F.lit(True)), ["_whole"], order, name).drop("_whole")
     placed = checkpointed(
         rows.repartitionByRange(*groups, *order)
         .sortWithinPartitions(*groups, *order)

@@ -44,7 +44,7 @@ def cutoff_policy_backtest(frame: DataFrame, capacity: int) -> DataFrame:
     keys = ["model_name", "month_index"]
     caught = pounds(sum_where(is_fraud(), pence()))
     by_month = Window.partitionBy("model_name").orderBy("month_index")
-    months = broadcast_if_small(
+    months = checkpointed(
         review.review_queue(frame, capacity)
         .groupBy(*keys)
         .agg(F.min("score").alias("lowest_score"), caught.alias("hindsight_prevented_fraud_loss"))
@@ -53,7 +53,7 @@ def cutoff_policy_backtest(frame: DataFrame, capacity: int) -> DataFrame:
     )
     alerts = checkpointed(
         review.with_month(frame)
-        .join(months, keys)
+        .join(broadcast_if_small(months), keys)
         .where(F.col("score") >= F.col("cutoff"))
         .select("model_name", "event_id", "transaction_time", "transaction_amount", "is_fraud_flag")
     )

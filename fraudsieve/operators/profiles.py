@@ -151,12 +151,12 @@ def class_separation(labelled: DataFrame, features: Sequence[str] = CANDIDATE_FE
     0 means alike and 1 means that they share no category. It is null if either class is empty.
     """
     gap = F.try_divide("target_count", "target_total") - F.try_divide("non_target_count", "non_target_total")
-    distance = F.sum(F.abs(gap)) / 2
-    return (
-        category_class_counts(labelled.withColumns(calendar_parts()), features)
-        .groupBy("feature")
-        .agg(
-            F.count("*").alias("category_count"),
-            F.when(distance > 1, 1.0).otherwise(distance).alias("separation"),
-        )
-    )
+
+    def figures(feature: str) -> list[Column]:
+        own = F.col("feature") == feature
+        distance = F.sum(F.when(own, F.abs(gap))) / 2
+        within_range = F.when(distance > 1, 1.0).otherwise(distance)
+        return [F.count_if(own).alias("category_count"), within_range.alias("separation")]
+
+    counts = category_class_counts(labelled.withColumns(calendar_parts()), features)
+    return counts.select(row_per_feature({feature: figures(feature) for feature in features}))

@@ -32,15 +32,20 @@ PER_MODEL = ("model_name",)
 # What a ledger needs to know of a transaction, besides its place in the review order.
 LEDGER_INPUTS = ("event_id", "transaction_time", "transaction_amount", "is_fraud_flag")
 
+_PIVOTED_MODELS = 32
+
 
 def highest_first(column: str = "score") -> Order:
     """Review order by a falling column. Ties go to the lowest event id, nulls last."""
     return [F.desc(column), "event_id"]
 
 
-def random_order(salt: str = defaults.REVIEW_SALT) -> Order:
-    """One repeatable random review order."""
-    return [hash_order(F.col("event_id"), salt)]
+def with_random_order(rows: DataFrame, salt: str = defaults.REVIEW_SALT) -> DataFrame:
+    """Add ``random_order``, a key for one repeatable random review order.
+
+    As a column it is hashed once per row. As a sort expression it would be hashed at every comparison.
+    """
+    return rows.withColumn("random_order", hash_order(F.col("event_id"), salt))
 
 
 def with_month(rows: DataFrame) -> DataFrame:
@@ -48,14 +53,41 @@ def with_month(rows: DataFrame) -> DataFrame:
     return rows.withColumn("month_index", month_index())
 
 
+def scores_per_event(predictions: DataFrame) -> DataFrame:
+    """One row per event, with ``scores``: a map from model name to score, null where a model gave none.
+
+    Copies merge before the one shuffle, and the result is already partitioned for joins on the event.
+    """
+    models = predictions.select("model_name").distinct().take(_PIVOTED_MODELS + 1)
+    if 0 < len(models) <= _PIVOTED_MODELS:
+        # A plain number per model keeps the aggregate in generated code, unlike a collection.
+        names = sorted(model.model_name for model in models)
+        values = [F.max(F.when(F.col("model_name") == name, F.col("score"))) for name in names]
+        scores = F.map_from_arrays(F.lit(names), F.array(*values))
+    else:
+        scores = F.map_from_entries(F.collect_set(F.struct("model_name", "score")))
+    return predictions.groupBy("event_id").agg(scores.alias("scores"))
+
+
+def row_per_score(events: DataFrame) -> DataFrame:
+    """Unfold ``scores`` into one row per event and model, with ``model_name`` and ``score``."""
+    unfolded = events.select("*", F.explode("scores").alias("model_name", "score"))
+    return unfolded.where(F.isnotnull("score")).drop("scores")
+
+
 def scored_transactions(predictions: DataFrame, transactions: DataFrame) -> DataFrame:
     """One row per model and transaction that it scored. Copies count once; unmatched scores drop."""
-    return predictions.select("event_id", "model_name", "score").distinct().join(transactions, "event_id")
+    return row_per_score(scores_per_event(predictions).join(transactions, "event_id"))
+
+
+def scored_events(predictions: DataFrame, transactions: DataFrame, reports: DataFrame) -> DataFrame:
+    """One row per scored transaction, with its ``scores`` and its label."""
+    return attach_labels(scores_per_event(predictions).join(transactions, "event_id"), reports)
 
 
 def evaluation_frame(predictions: DataFrame, transactions: DataFrame, reports: DataFrame) -> DataFrame:
-    """Scored transactions with their labels."""
-    return attach_labels(scored_transactions(predictions, transactions), reports)
+    """One row per model and transaction that it scored, with the label."""
+    return row_per_score(scored_events(predictions, transactions, reports))
 
 
 def review_queue(

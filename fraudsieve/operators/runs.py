@@ -100,25 +100,21 @@ def split_balance(labelled: DataFrame, runs: Sequence[Run]) -> DataFrame:
     )
 
 
-def run_results(predictions: DataFrame, labelled: DataFrame, runs: Sequence[Run]) -> DataFrame:
-    """Evaluate delivered scores on each run's validation side of the labelled transactions.
+def run_results(predictions: DataFrame, transactions: DataFrame, reports: DataFrame, runs: Sequence[Run]) -> DataFrame:
+    """Evaluate delivered scores on each run's validation side of the transactions.
 
     All runs share the same passes over the data. One row per run and model that has rows there.
     """
-    cuts = find_cuts(labelled, [run.split for run in runs])
+    cuts = find_cuts(transactions, [run.split for run in runs])
 
     def of_run(values: list) -> Column:
         return F.lit(values)[F.col("_run")]
 
     # Each scored event is hashed once per run, however many models scored it.
-    sides = F.array(*(run.split.key() <= cuts[run.run_id] for run in runs))
-    scored_events = labelled.join(predictions.select("event_id").distinct(), "event_id")
-    events = checkpointed(scored_events.select(*review.LEDGER_INPUTS, sides.alias("_sides")))
-    held_out = (
-        review.scored_transactions(predictions, events)
-        .select("*", F.posexplode("_sides").alias("_run", "_held_out"))
-        .where("_held_out")
-    )
+    sides = F.array(*(run.split.key() <= cuts[run.run_id] for run in runs)).alias("_sides")
+    events = review.scored_events(predictions, transactions, reports).select(*review.LEDGER_INPUTS, "scores", sides)
+    in_runs = checkpointed(events).select("*", F.posexplode("_sides").alias("_run", "_held_out"))
+    held_out = review.row_per_score(in_runs.where("_held_out"))
     by, capacities = ["_run", "model_name"], [run.monthly_capacity for run in runs]
     queue = review.review_queue(held_out, max(capacities), by).where(F.col("review_rank") <= of_run(capacities))
     return (

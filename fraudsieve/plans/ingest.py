@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from fraudsieve import defaults
 from fraudsieve.operators.splits import TRAIN, VALIDATE, ValidationSplit, is_held_out, split_for
 from fraudsieve.operators.versions import reconcile_copies
-from fraudsieve.schema import TRANSACTION_COLUMNS
+from fraudsieve.schema import REPORT_EXPORT, TRANSACTION_COLUMNS, TRANSACTION_EXPORT
 from fraudsieve.session import run_together
-from fraudsieve.sources.csv_exports import REPORT_EXPORT, TRANSACTION_EXPORT, read_export, rejected_lines
+from fraudsieve.sources.csv_exports import read_export, rejected_lines
 from fraudsieve.sources.scratch import checkpointed
 from fraudsieve.sources.tables import write_table
 

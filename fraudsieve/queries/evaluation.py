@@ -114,8 +114,9 @@ def approx_precision_recall(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_lift_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     """Precision relative to the fraud rate, against recall, on the transactions that every model scored."""
-    predictions = Tables(spark, data_dir).predictions
-    return curves.lift_curves(curves.scored_by_every_model(evaluation_frame(spark, data_dir), predictions))
+    tables = Tables(spark, data_dir)
+    events = review.scored_events(tables.predictions, tables.transactions, tables.reports)
+    return curves.lift_curves(review.row_per_score(curves.scored_by_every_model(events, tables.predictions)))
 
 
 def run_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -127,7 +128,7 @@ def run_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fraud that each model and random review prevent on the validation side of every configured run."""
     tables = Tables(spark, data_dir)
     configured = runs.list_runs(tables.read("run_configs"))
-    return runs.run_results(tables.predictions, labelled_history(spark, data_dir), configured)
+    return runs.run_results(tables.predictions, tables.transactions, tables.reports, configured)
 
 
 def final_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -145,6 +146,14 @@ def hash_review_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     return baselines.hash_review_months(_hash_review(spark, data_dir))
 
 
+def hash_review_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows behind ``hash_review_baseline``: each transaction's place in the random order, and its outcome."""
+    rows = labelled_history(spark, data_dir).select("event_id", "transaction_time", "is_fraud_flag")
+    return review.rank_monthly(review.with_random_order(rows), by=(), order=["random_order"]).select(
+        "event_id", year_month(), "review_rank", review.review_outcome(TRAIN_CAPACITY).alias("txn_classification")
+    )
+
+
 def monthly_loss_fraction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fraud as a percentage of each month's turnover, with no review and with random review."""
     return baselines.loss_fractions(_hash_review(spark, data_dir))

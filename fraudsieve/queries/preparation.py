@@ -10,7 +10,7 @@ from fraudsieve.functions.calendar import calendar_parts
 from fraudsieve.operators import datasets, encoding, labels, runs, splits, weights
 from fraudsieve.operators.splits import TRAIN, VALIDATE, ValidationSplit
 from fraudsieve.plans import ingest, stages
-from fraudsieve.schema import CATEGORICAL_COLUMNS, MODEL_FEATURES, TRANSACTION_COLUMNS
+from fraudsieve.schema import CATEGORICAL_COLUMNS, MODEL_FEATURES, TRANSACTION_COLUMNS, TRANSACTION_EXPORT
 from fraudsieve.session import run_concurrently
 from fraudsieve.sources import csv_exports
 from fraudsieve.sources.dictionaries import load_dictionary
@@ -48,7 +48,7 @@ def store_model_datasets(tables: Tables, folder: str) -> dict[str, DataFrame]:
 def csv_rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine every line of the landed transaction exports that cannot be typed, with the reason."""
     lines = Tables(spark, data_dir).read("transaction_csv_lines")
-    parsed = csv_exports.parse_export_lines(lines, csv_exports.TRANSACTION_EXPORT)
+    parsed = csv_exports.parse_export_lines(lines, TRANSACTION_EXPORT)
     return write_table(csv_exports.rejected_lines(parsed), f"{scratch_folder(spark, 'exports')}/quarantine")
 
 

@@ -1,4 +1,6 @@
-"""Schemas of the stored tables, and the roles that their columns play."""
+"""Schemas of the stored tables and of the raw exports, and the roles that their columns play."""
+
+from dataclasses import dataclass
 
 from pyspark.sql.types import (
     DataType,
@@ -75,3 +77,33 @@ EXTENDED_FEATURES = (
     "mcc",
     "pos_entry_mode",
 )
+
+
+@dataclass(frozen=True)
+class ExportField:
+    """A field of an export: its header name, the column it becomes and how it is read."""
+
+    header: str
+    column: str
+    kind: str = "text"
+    required: bool = False
+
+
+# The header names that the card processor's exports use.
+TRANSACTION_EXPORT = (
+    ExportField("transactionTime", "transaction_time", "time", required=True),
+    ExportField("eventId", "event_id", required=True),
+    ExportField("accountNumber", "account_number", required=True),
+    ExportField("merchantId", "merchant_id"),
+    ExportField("mcc", "mcc"),
+    ExportField("merchantCountry", "merchant_country"),
+    ExportField("merchantZip", "merchant_zip"),
+    ExportField("posEntryMode", "pos_entry_mode"),
+    ExportField("transactionAmount", "transaction_amount", "decimal", required=True),
+    ExportField("availableCash", "available_cash", "decimal"),
+)
+REPORT_EXPORT = (
+    ExportField("reportedTime", "reported_time", "time"),
+    ExportField("eventId", "event_id", required=True),
+)
+COLUMN_OF_HEADER = {field.header: field.column for field in (*TRANSACTION_EXPORT, *REPORT_EXPORT)}

@@ -9,7 +9,6 @@ and ``reason``, which says why a line is invalid and is null for a valid one.
 
 import operator
 from collections.abc import Iterable, Sequence
-from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,6 +16,8 @@ from pyspark.sql import functions as F
 
 from fraudsieve.functions.csv_fields import field_text, read_decimal, read_time, split_fields, without_suffix
 from fraudsieve.operators.ordering import number_rows
+from fraudsieve.schema import ExportField
+from fraudsieve.sources.scratch import broadcast_if_small
 
 WHOLE_FILE_BYTES = 16 * 2**20
 
@@ -24,35 +25,6 @@ _LINE = ("file_name", "line_no", "line_text")
 _READERS = {"text": lambda text: text, "time": read_time, "decimal": read_decimal}
 
 
-@dataclass(frozen=True)
-class ExportField:
-    """A field of an export: its header name, the column it becomes and how it is read."""
-
-    header: str
-    column: str
-    kind: str = "text"
-    required: bool = False
-
-
-# The header names that the card processor's exports use.
-TRANSACTION_EXPORT = (
-    ExportField("transactionTime", "transaction_time", "time", required=True),
-    ExportField("eventId", "event_id", required=True),
-    ExportField("accountNumber", "account_number", required=True),
-    ExportField("merchantId", "merchant_id"),
-    ExportField("mcc", "mcc"),
-    ExportField("merchantCountry", "merchant_country"),
-    ExportField("merchantZip", "merchant_zip"),
-    ExportField("posEntryMode", "pos_entry_mode"),
-    ExportField("transactionAmount", "transaction_amount", "decimal", required=True),
-    ExportField("availableCash", "available_cash", "decimal"),
-)
-REPORT_EXPORT = (
-    ExportField("reportedTime", "reported_time", "time"),
-    ExportField("eventId", "event_id", required=True),
-)
-
-
 def read_export(
     spark: SparkSession, path: str, fields: Sequence[ExportField], whole_file_bytes: int = WHOLE_FILE_BYTES
 ) -> DataFrame:
@@ -98,12 +70,13 @@ def rejected_lines(parsed: DataFrame) -> DataFrame:
 def _with_layout(lines: DataFrame, fields: Sequence[ExportField]) -> DataFrame:
     headers = lines.where(F.col("line_no") == 1)
     layouts = headers.select("file_name", _layout(F.col("line_text"), fields, F.col("file_name")))
-    return lines.select(*_LINE).join(layouts, "file_name")
+    return lines.select(*_LINE).join(broadcast_if_small(layouts), "file_name")
 
 
 def _layout(header: Column, fields: Sequence[ExportField], file_name: Column) -> Column:
     """A header's number of fields (``width``) and where each wanted field stands (``positions``)."""
-    names = F.transform(split_fields(F.ltrim(header, F.lit("\ufeff"))), field_text)
+    without_byte_order_mark = F.regexp_replace(header, "^\ufeff", "")
+    names = F.transform(split_fields(without_byte_order_mark), field_text)
     wanted = F.lit([field.header for field in fields])
     lacking = F.coalesce(F.array_except(wanted, names), wanted)
     complaint = F.concat(F.lit("the header of "), file_name, F.lit(" lacks "), F.array_join(lacking, ", "))

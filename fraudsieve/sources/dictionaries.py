@@ -4,6 +4,7 @@ import json
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fraudsieve.schema import COLUMN_OF_HEADER
 from fraudsieve.sources import files
 from fraudsieve.sources.tables import small_table, write_table
 
@@ -44,7 +45,7 @@ def load_dictionary(spark: SparkSession, path: str) -> DataFrame:
     if files.size_in_bytes(spark, path) > MAX_JSON_BYTES:
         raise _too_large(path)
     entries = [
-        (feature, category, None, float(encoded))
+        (COLUMN_OF_HEADER.get(feature, feature), category, None, float(encoded))
         for feature, encodings in json.loads(files.read_text(spark, path)).items()
         for category, encoded in encodings.items()
     ]

@@ -27,8 +27,9 @@ TableSource = str | DataFrame
 
 
 def as_table(spark: SparkSession, source: TableSource) -> DataFrame:
-    """The rows of a source."""
-    return spark.read.parquet(source) if isinstance(source, str) else source
+    """The rows of a source. Columns that still carry an export's header name, such as ``eventId``, are renamed."""
+    rows = spark.read.parquet(source) if isinstance(source, str) else source
+    return rows.toDF(*(schema.COLUMN_OF_HEADER.get(column, column) for column in rows.columns))
 
 
 def small_table(spark: SparkSession, rows: Sequence[Sequence], ddl: str) -> DataFrame:
@@ -45,6 +46,17 @@ def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
     return spark.read.schema(rows.schema).parquet(path).select(rows.columns)
 
 
+def write_bucketed(rows: DataFrame, name: str, path: str, buckets: int) -> DataFrame:
+    """Store ``rows`` as a new catalog table bucketed by ``event_id``, and return it.
+
+    Transactions, reports and predictions with the same number of buckets join without a shuffle.
+    That pays once the reports have outgrown a broadcast.
+    """
+    one_file_per_bucket = rows.repartition(buckets, "event_id")
+    one_file_per_bucket.write.bucketBy(buckets, "event_id").saveAsTable(name, format="parquet", path=path)
+    return rows.sparkSession.table(name)
+
+
 def stream_table(
     spark: SparkSession, path: str, table_schema: StructType, batch_bytes: int = MICRO_BATCH_BYTES
 ) -> DataFrame:

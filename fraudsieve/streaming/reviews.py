@@ -29,8 +29,7 @@ class LiveReviewQueues(StreamJob):
         table = self._table()
 
         def merge(batch: DataFrame, _: int) -> None:
-            scores = batch.select("event_id", "model_name", "score").distinct()
-            queues = review.review_queue(transactions.join(scores, "event_id").select(*self._ENTRY), capacity)
+            queues = review.review_queue(review.scored_transactions(batch, transactions).select(*self._ENTRY), capacity)
             if table.exists():
                 candidates = queues.unionByName(table.read()).select(*self._ENTRY).distinct()
                 queues = review.review_queue(candidates, capacity)
@@ -67,7 +66,8 @@ class LiveFraudLosses(StreamJob):
         def monthly_totals(new_frauds: DataFrame) -> DataFrame:
             scores, frauds = (rows.join(new_frauds, "event_id", "left_semi") for rows in (predictions, transactions))
             return (
-                review.with_month(review.scored_transactions(scores, frauds))
+                review.with_month(frauds)
+                .join(scores.select("event_id", "model_name").distinct(), "event_id")
                 .join(stored_queues, ["event_id", "model_name"], "left")
                 .groupBy(*_MONTH)
                 .agg(

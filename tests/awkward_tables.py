@@ -7,12 +7,12 @@ from datetime import datetime, timedelta
 
 import pyarrow.parquet as pq
 
-from fraudsieve.sources.csv_exports import TRANSACTION_EXPORT
+from fraudsieve.schema import TRANSACTION_EXPORT
 from fraudsieve.sources.tables import SCHEMAS
 from tests.support import arrow_table, prediction
 
 # Texts that look alike, or that sort differently by code point than by UTF-16 unit.
-TEXTS = [None, "NULL", "", " ", "0", "05", "5", "05 ", "ab1", "AB1", "é", "é", "Ｑ", "\U0001d410"]
+TEXTS = [None, "NULL", "", " ", "0", "05", "5", "05 ", "ab1", "AB1", "é", "e\u0301", "\uff31", "\U0001d410"]
 TEXTS += ['say "hi", twice', "long" * 600]
 
 # The start of a month, the end of a leap day, and a time that London's clocks skipped.

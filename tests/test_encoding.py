@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from fraudsieve.operators import encoding
 from fraudsieve.operators.datasets import model_dataset
 from fraudsieve.plans import maintenance, stages
-from fraudsieve.schema import CATEGORICAL_COLUMNS, FRAUD_REPORTS
+from fraudsieve.schema import CATEGORICAL_COLUMNS, COLUMN_OF_HEADER, FRAUD_REPORTS
 from fraudsieve.sources import dictionaries
 from fraudsieve.sources.scratch import checkpointed
 from tests.awkward_tables import made_up_transactions
@@ -38,7 +38,7 @@ def dictionary(history):
         ("abacba", {"a": 3 / 6, "b": 5 / 6, "c": 1.0}),
         ("ba", {"a": 0.5, "b": 1.0}),
         ([None, "NULL", "", " "], {"NULL": 0.5, "": 0.75, " ": 1.0}),
-        (["\U0001d410", "Ｑ"], {"Ｑ": 0.5, "\U0001d410": 1.0}),
+        (["\U0001d410", "\uff31"], {"\uff31": 0.5, "\U0001d410": 1.0}),
     ],
 )
 def test_worked_examples(spark, modes, expected):
@@ -103,6 +103,15 @@ def test_no_labels_mean_unknown_and_empty_labels_mean_honest(spark, history, dic
         assert by_key(flags, "is_fraud_flag", "count") == {flag: 1_200}
 
 
+def test_tables_and_dictionaries_may_use_the_header_names_of_the_exports(spark, tmp_path):
+    headers = {column: header for header, column in COLUMN_OF_HEADER.items()}
+    with_modes(spark, "ab").withColumnsRenamed(headers).write.parquet(f"{tmp_path}/transactions")
+    (tmp_path / "modes.json").write_text('{"posEntryMode": {"a": 0.5, "b": 1}}')
+    paths = f"{tmp_path}/transactions", f"{tmp_path}/dataset"
+    dataset = stages.build_dataset(spark, *paths, dictionary=f"{tmp_path}/modes.json")
+    assert by_key(dataset, "event_id", "pos_entry_mode") == {"e0": 0.5, "e1": 1.0}
+
+
 def test_a_refresh_equals_a_fresh_fit_and_keeps_the_old_version(spark, tmp_path):
     old, new = f"{tmp_path}/old", f"{tmp_path}/new"
     stages.fit_dictionary(spark, with_modes(spark, "aab"), MODE, old)

@@ -5,8 +5,8 @@ import gzip
 import pytest
 
 from fraudsieve.plans import ingest
-from fraudsieve.schema import TRANSACTIONS
-from fraudsieve.sources.csv_exports import REPORT_EXPORT, TRANSACTION_EXPORT, read_export
+from fraudsieve.schema import REPORT_EXPORT, TRANSACTION_EXPORT, TRANSACTIONS
+from fraudsieve.sources.csv_exports import read_export
 from tests.awkward_tables import export_lines, made_up_transactions
 from tests.support import arrow_table, assert_same_rows, at, by_key, in_hash_order, physical_plan, settings
 
@@ -115,6 +115,6 @@ def test_small_files_are_parsed_without_a_shuffle(spark, tmp_path, exported):
 
 
 def test_compression_a_byte_order_mark_and_no_final_line_feed(spark, tmp_path):
-    (tmp_path / "reports.csv.gz").write_bytes(gzip.compress('﻿"eventId",reportedTime\na,'.encode()))
+    (tmp_path / "reports.csv.gz").write_bytes(gzip.compress('\ufeff"eventId",reportedTime\na,'.encode()))
     (tmp_path / "empty.csv").write_bytes(b"")
     assert by_key(read_export(spark, str(tmp_path), REPORT_EXPORT), "event_id", "reason") == {"a": None}

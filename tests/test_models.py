@@ -2,6 +2,7 @@
 
 import subprocess
 import sys
+from dataclasses import replace
 
 import numpy as np
 import pytest
@@ -132,10 +133,11 @@ print(max(row["_probability"][1] for row in rows))
     assert float(run.stdout.split()[-1]) == max(scores(dataset, model).values())
 
 
-def test_the_last_stage_of_a_model_is_the_model(dataset, model):
-    staged = models.with_staged_log_odds(dataset, model, [1, 3]).where("rounds = 3")
-    probabilities = by_key(staged.withColumn("score", 1 / (1 + F.exp(-F.col("log_odds")))), "event_id", "score")
-    assert probabilities == pytest.approx(scores(dataset, model))
+def test_the_first_trees_of_a_model_are_a_shorter_training(dataset, config, model):
+    shorter = models.train_trees(dataset, replace(config, rounds=2))
+    staged = models.with_staged_scores(dataset, model, [2, 3])
+    assert by_key(staged.where("rounds = 2"), "event_id", "score") == scores(dataset, shorter)
+    assert by_key(staged.where("rounds = 3"), "event_id", "score") == scores(dataset, model)
 
 
 @pytest.mark.parametrize(

@@ -4,10 +4,10 @@ import re
 
 import pytest
 
-from fraudsieve.operators import splits
+from fraudsieve.operators import review, splits
 from fraudsieve.queries import evaluation, preparation, profiling
-from fraudsieve.sources.tables import Tables
-from tests.support import LIKE_A_CLUSTER, physical_plan, settings
+from fraudsieve.sources.tables import Tables, write_bucketed
+from tests.support import LIKE_A_CLUSTER, assert_same_rows, physical_plan, settings
 
 
 @pytest.fixture
@@ -51,3 +51,11 @@ def test_a_sample_is_drawn_on_both_sides_of_the_label_join(plan_of):
 )
 def test_nothing_that_grows_is_broadcast_and_no_row_passes_through_python(plan_of, query):
     assert not re.search("Broadcast|Cartesian|Python", plan_of(query))
+
+
+def test_bucketed_tables_are_labelled_and_scored_without_a_shuffle(spark, tiny_dir, plan_of, tmp_path):
+    tables, names = Tables(spark, tiny_dir), ("predictions", "transactions", "fraud_reports")
+    bucketed = [write_bucketed(tables.read(name), f"bucketed_{name}", f"{tmp_path}/{name}", 4) for name in names]
+    assert "Exchange" not in plan_of(lambda *_: review.evaluation_frame(*bucketed))
+    plain = review.evaluation_frame(*map(tables.read, names))
+    assert_same_rows(review.evaluation_frame(*bucketed).toArrow(), plain.toArrow())
