@@ -37,6 +37,13 @@ def attach_labels(rows: DataFrame, reports: DataFrame | None) -> DataFrame:
     return rows.join(first_reports(reports), "event_id", "left").withColumn("is_fraud_flag", fraud_flag())
 
 
+def attach_dataset_flags(rows: DataFrame, dataset: DataFrame) -> DataFrame:
+    """The rows that a model dataset covers, with its ``is_fraud_flag``. An unlabelled dataset fails the job."""
+    flag = F.col("is_fraud_flag")
+    known = F.when(flag.isin(0, 1), flag).otherwise(F.raise_error("the dataset was built without labels"))
+    return rows.join(dataset.select("event_id", known.alias("is_fraud_flag")), "event_id")
+
+
 def enrich(transactions: DataFrame, reports: DataFrame) -> DataFrame:
     """The base table for analysis: transactions with calendar fields, labels and ``fraud_value``."""
     dated = transactions.withColumns({**calendar_parts(), "year_month": year_month(month_index())})

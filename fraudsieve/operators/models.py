@@ -44,7 +44,7 @@ class TreeConfig:
 # Spark's trees follow the plain gradient, which is tiny while frauds weigh little, so they take full
 # steps. With class weights the two classes balance, and steps must be shorter and leaves larger.
 MODEL_CONFIGS = {
-    "v0.0": TreeConfig(Weighting.NONE, rounds=2),
+    "v0.0": TreeConfig(Weighting.NONE, rounds=2, depth=1),
     "v0.1": TreeConfig(Weighting.NONE),
     "v0.2": TreeConfig(Weighting.CLASS, step_size=0.3, min_leaf_share=0.02),
     "v0.3": TreeConfig(Weighting.AMOUNT),
@@ -72,7 +72,7 @@ def _banding(features: Sequence[str]) -> SQLTransformer:
     def banded(feature: str) -> str:
         if feature not in MONEY_COLUMNS:
             return f"`{feature}`"
-        return f"int(signum({feature}) * {_BANDS_PER_DOUBLING} * log2(1 + abs({feature})))"
+        return f"try_cast(signum({feature}) * {_BANDS_PER_DOUBLING} * log2(1 + abs({feature})) AS int)"
 
     return _preparation(features, [f"coalesce({banded(feature)}, {_MISSING})" for feature in features])
 
@@ -87,7 +87,9 @@ class TrainingCells:
 
     @classmethod
     def of(cls, dataset: DataFrame, features: Sequence[str] = MODEL_FEATURES):
-        """Fold a labelled dataset, in one pass."""
+        """Fold a labelled dataset, in one pass. Only amount weights need it to have an amount column."""
+        if "transaction_amount" not in dataset.columns:
+            dataset = dataset.withColumn("transaction_amount", F.lit(None).cast("double"))
         cells = checkpointed(
             _banding(features)
             .transform(dataset)

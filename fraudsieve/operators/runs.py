@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from fraudsieve.functions.calendar import year_month
 from fraudsieve.functions.money import pence, pounds, sum_where
 from fraudsieve.operators import review
+from fraudsieve.operators.labels import attach_labels
 from fraudsieve.operators.splits import TRAIN, VALIDATE, ValidationSplit, find_cuts, tally_sides
-from fraudsieve.sources.scratch import checkpointed
+from fraudsieve.sources.scratch import checkpointed, spread_if_small
 
 MAX_RUNS = 1_000
 
@@ -82,8 +83,9 @@ def review_capacity(transactions: DataFrame, split: ValidationSplit, team_capaci
     )
 
 
-def split_balance(labelled: DataFrame, runs: Sequence[Run]) -> DataFrame:
+def split_balance(transactions: DataFrame, reports: DataFrame, runs: Sequence[Run]) -> DataFrame:
     """How each run's split shares each month's rows, frauds and fraud value between its sides."""
+    labelled = attach_labels(_for_hashing(transactions), reports)
     measures = {"fraud_count": (F.sum, "is_fraud_flag"), "fraud_pence": (F.sum, F.col("is_fraud_flag") * pence())}
     sides = tally_sides(review.with_month(labelled), [run.split for run in runs], ["month_index"], measures)
     figures = {
@@ -105,6 +107,7 @@ def run_results(predictions: DataFrame, transactions: DataFrame, reports: DataFr
 
     All runs share the same passes over the data. One row per run and model that has rows there.
     """
+    transactions = _for_hashing(transactions)
     cuts = find_cuts(transactions, [run.split for run in runs])
 
     def of_run(values: list) -> Column:
@@ -147,6 +150,10 @@ def headline_metrics(results: DataFrame, by: str = "model_name") -> DataFrame:
     return _mean_and_spread(results.unpivot(by, metrics, "metric", "value"), [by, "metric"], "value")
 
 
+def _for_hashing(transactions: DataFrame) -> DataFrame:
+    return spread_if_small(transactions.select("event_id", "transaction_time", "transaction_amount"))
+
+
 def _with_whole(sides: DataFrame) -> DataFrame:
     return sides.withColumn("dataset", F.explode(F.array("split", F.lit("all"))))
 

@@ -16,6 +16,11 @@ _HLL_PRECISION = 14
 _QUANTILE_ACCURACY = 5_000
 
 
+def one_task_per_core(rows: DataFrame) -> DataFrame:
+    """Limit how many partial quantile summaries there are. Spark merges those of a group in one task."""
+    return rows.coalesce(rows.sparkSession.sparkContext.defaultParallelism)
+
+
 def monthly_cardinality(rows: DataFrame, features: Sequence[str] = CATEGORICAL_COLUMNS) -> DataFrame:
     """Estimated distinct values of each feature, per month and for the period ``all``."""
     # The sketch would skip the empty text, which is a value here, so it is given hashes.
@@ -77,7 +82,8 @@ def class_quantiles(
     estimates = F.percentile_approx("value", [percentile / 100 for percentile in percentiles], _QUANTILE_ACCURACY)
     by_percentile = F.map_from_arrays(F.lit(list(percentiles)), "estimates")
     return (
-        labelled.unpivot("is_fraud_flag", list(features), "feature", "value")
+        one_task_per_core(labelled)
+        .unpivot("is_fraud_flag", list(features), "feature", "value")
         .where(F.col("value").isNotNull())
         .groupBy("feature", "is_fraud_flag")
         .agg(F.count("*").alias("value_count"), estimates.alias("estimates"))

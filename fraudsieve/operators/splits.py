@@ -8,7 +8,6 @@ counts the rows on either side of the band and keeps the keys inside it, about 5
 Should the cut ever fall outside, the pass is repeated with a wider band.
 """
 
-import itertools
 import math
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
@@ -30,7 +29,6 @@ TRAIN, VALIDATE = "train", "validate"
 
 _BAND_DEVIATIONS = 5.0
 _EDGE_DIGITS = 13
-_ROWS_PER_BUSY_CORE = 2_000_000
 
 
 @dataclass(frozen=True)
@@ -135,17 +133,14 @@ def _ever_wider_bands(
         raise ValueError("splits that are made together need different salts")
     row_count = rows.count()
     rows = rows.withColumn("_identity", splits[0].identity())
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    if len(splits) > 1 and row_count < cores * _ROWS_PER_BUSY_CORE:
-        # A table this small has too few files to keep every core hashing.
-        rows = rows.repartition(cores, "_identity")
 
     key = F.greatest("_low", F.least("_high", hash_order(F.col("_identity"), F.col("salt"))))
     in_order = Window.partitionBy("salt").orderBy("key").rowsBetween(Window.unboundedPreceding, 0)
     held_out = F.col("_reached") - F.col("row_count") < F.col("_quota")
     is_cut = held_out & (F.col("_reached") >= F.col("_quota"))
     verdicts = {"held_out": held_out, "is_cut": is_cut, "missed": is_cut & (F.length("key") <= _EDGE_DIGITS)}
-    for attempt in itertools.count():
+    # The last band is at least as many deviations wide as there are rows, and so holds every key.
+    for attempt in range(row_count.bit_length() // 2 + 1):
         bands = [_band(split, row_count, _BAND_DEVIATIONS * 4**attempt) for split in splits]
         yield (
             rows.select("*", F.inline(F.array(*bands)))
@@ -157,6 +152,7 @@ def _ever_wider_bands(
             .withColumn("_reached", F.sum("row_count").over(in_order))
             .withColumns(verdicts)
         )
+    raise ValueError("rows without an event id cannot be split")
 
 
 def _band(split: ValidationSplit, row_count: int, deviations: float) -> Column:

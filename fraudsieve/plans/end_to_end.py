@@ -1,7 +1,5 @@
 """One run from raw CSV exports to the fraud value prevented, restartable after any stage."""
 
-import json
-import logging
 from collections.abc import Callable
 from dataclasses import asdict, dataclass
 
@@ -13,11 +11,9 @@ from fraudsieve.operators.models import MAIN_CONFIG, model_config
 from fraudsieve.operators.splits import ValidationSplit
 from fraudsieve.plans import stages
 from fraudsieve.plans.ingest import ingest_and_split
-from fraudsieve.sources import files
+from fraudsieve.plans.progress import claim_run, run_once
 from fraudsieve.sources.artifacts import read_summaries, run_folder
 
-logger = logging.getLogger(__name__)
-
 
 @dataclass(frozen=True)
 class RunSettings:
@@ -52,30 +48,6 @@ def run_end_to_end(spark: SparkSession, settings: RunSettings, destination: str)
     return summary.select(F.lit(settings.run_id).alias("run_id"), "*")
 
 
-def claim_run(spark: SparkSession, folder: str, settings: dict) -> None:
-    """Record a new run's settings, or check that a restarted run still has the same."""
-    path = f"{folder}/settings.json"
-    if not files.exists(spark, path):
-        files.write_text(spark, path, json.dumps(settings, indent=2))
-    elif json.loads(files.read_text(spark, path)) != settings:
-        raise ValueError(f"{folder} holds a run with other settings; choose a new run id")
-
-
-def is_finished(spark: SparkSession, folder: str, name: str) -> bool:
-    """Whether the run in ``folder`` has completed the stage of that name."""
-    return files.exists(spark, f"{folder}/_finished/{name}")
-
-
-def run_once(spark: SparkSession, folder: str, name: str, stage: Callable[[], object]) -> None:
-    """Run a stage unless it has finished before. It counts as finished once all its outputs are whole."""
-    if is_finished(spark, folder, name):
-        logger.info("%s: stage %s has already finished", folder, name)
-        return
-    logger.info("%s: starting stage %s", folder, name)
-    stage()
-    files.write_text(spark, f"{folder}/_finished/{name}", "")
-
-
 def _stages(spark: SparkSession, settings: RunSettings, folder: str) -> dict[str, Callable[[], object]]:
     labels, dictionary = f"{folder}/labels", f"{folder}/dictionary.json"
     train, validate = f"{folder}/train_transactions", f"{folder}/validate_transactions"

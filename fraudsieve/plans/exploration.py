@@ -90,7 +90,7 @@ def _profile_sections(capacity: int) -> list[_Section]:
         _Section(
             "category_class_bands",
             profiles.category_class_bands,
-            {"clearly_risky_categories": F.count_if(F.expr("target_count > 0 AND target_lower > non_target_upper"))},
+            {"categories_with_fraud": F.count_if(F.col("target_count") > 0)},
         ),
         _Section("periodic_histogram", histograms.periodic_histogram, peak),
         _Section("continuous_histogram", histograms.continuous_histogram, peak),

@@ -9,7 +9,7 @@ from fraudsieve.operators.versions import reconcile_copies
 from fraudsieve.schema import REPORT_EXPORT, TRANSACTION_COLUMNS, TRANSACTION_EXPORT
 from fraudsieve.session import run_together
 from fraudsieve.sources.csv_exports import read_export, rejected_lines
-from fraudsieve.sources.scratch import checkpointed
+from fraudsieve.sources.scratch import broadcast_if_small, checkpointed
 from fraudsieve.sources.tables import write_table
 
 
@@ -29,8 +29,8 @@ def accept_transactions(spark: SparkSession, source: str, quarantine: str) -> Da
     parsed = checkpointed(read_export(spark, source, TRANSACTION_EXPORT))
     events = checkpointed(reconcile_copies(parsed.where(F.isnull("reason"))))
     conflicts = events.where("conflicting").select("event_id", F.lit("conflicting_versions").alias("conflict"))
-    judged = parsed.join(conflicts, "event_id", "left").withColumn("reason", F.coalesce("reason", "conflict"))
-    write_table(rejected_lines(judged), quarantine)
+    judged = parsed.join(broadcast_if_small(conflicts), "event_id", "left")
+    write_table(rejected_lines(judged.withColumn("reason", F.coalesce("reason", "conflict"))), quarantine)
     return events.where(~F.col("conflicting")).select(*TRANSACTION_COLUMNS)
 
 

@@ -11,11 +11,9 @@ from pyspark.sql import functions as F
 
 from fraudsieve.operators.encoding import compare_encodings, extend_encoding
 from fraudsieve.operators.labels import attach_labels, first_reports
-from fraudsieve.operators.scoring import Scorer
 from fraudsieve.operators.versions import current_versions
 from fraudsieve.schema import TRANSACTION_COLUMNS, TRANSACTION_FEED
 from fraudsieve.sources.dictionaries import load_dictionary, save_dictionary
-from fraudsieve.sources.tables import write_table
 from fraudsieve.sources.upsert_table import UpsertTable
 
 
@@ -65,12 +63,3 @@ def refresh_dictionary(source: str, new_rows: DataFrame, features: Sequence[str]
         raise ValueError("save the refreshed dictionary under a new path, so that the old one stays loadable")
     old = load_dictionary(new_rows.sparkSession, source)
     return compare_encodings(old, save_dictionary(extend_encoding(old, new_rows, features), destination))
-
-
-def score_deliveries(feed: DataFrame, scorer_folder: str, destination: str) -> DataFrame:
-    """Score the current version of each delivered event with a saved dictionary and model.
-
-    The table is partitioned by ``status``, which sets rows with an unseen entry mode aside.
-    """
-    scored = Scorer.load(feed.sparkSession, scorer_folder).score(current_versions(feed))
-    return write_table(scored.select("event_id", "message_id", "status", "score"), destination, ["status"])

@@ -14,6 +14,7 @@ from fraudsieve.operators import review
 from fraudsieve.operators.baselines import resampled_ledger
 from fraudsieve.operators.datasets import model_dataset
 from fraudsieve.operators.encoding import fit_encoding
+from fraudsieve.operators.labels import attach_dataset_flags
 from fraudsieve.operators.models import TrainingCells, model_config, with_score
 from fraudsieve.operators.weights import ClassBalance
 from fraudsieve.schema import MODEL_FEATURES
@@ -91,13 +92,17 @@ def evaluate(
 ) -> DataFrame:
     """Write one JSON summary per model of what its monthly reviews prevent, and return them.
 
-    Predictions without a ``model_name`` column are given ``model_name``. The random baseline is its
-    exact expectation, or the mean of ``resamples`` random reviews.
+    ``labels`` is a table of fraud reports or a labelled model dataset. Predictions without a
+    ``model_name`` column are given ``model_name``. The random baseline is its exact expectation, or the
+    mean of ``resamples`` random reviews.
     """
-    scores = as_table(spark, predictions)
+    scores, rows, truth = (as_table(spark, source) for source in (predictions, transactions, labels))
     if "model_name" not in scores.columns:
         scores = scores.withColumn("model_name", F.lit(model_name))
-    frame = review.evaluation_frame(scores, as_table(spark, transactions), as_table(spark, labels))
+    if "is_fraud_flag" in truth.columns:
+        frame = review.scored_transactions(scores, attach_dataset_flags(rows, truth))
+    else:
+        frame = review.evaluation_frame(scores, rows, truth)
     if resamples is None:
         ledger = review.monthly_ledger(frame, capacity)
     else:

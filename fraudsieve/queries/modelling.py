@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from fraudsieve.defaults import VALIDATE_CAPACITY
 from fraudsieve.operators import datasets, encoding, models, runs, splits
-from fraudsieve.operators.scoring import Scorer
 from fraudsieve.operators.splits import TRAIN, VALIDATE
-from fraudsieve.plans import experiments, exploration, maintenance, stages
+from fraudsieve.plans import experiments, exploration, stages
+from fraudsieve.plans.scoring import Scorer, score_deliveries
 from fraudsieve.queries.preparation import both_sides, labelled_history, store_model_datasets
 from fraudsieve.schema import EXTENDED_FEATURES
 from fraudsieve.sources.artifacts import load_model
@@ -47,7 +47,7 @@ def score_new_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train the main model on the whole history, and score the current version of each event in the feed."""
     folder = scratch_folder(spark, "scoring")
     Scorer.fit(labelled_history(spark, data_dir)).save(f"{folder}/scorer")
-    return maintenance.score_deliveries(Tables(spark, data_dir).feed, f"{folder}/scorer", f"{folder}/predictions")
+    return score_deliveries(Tables(spark, data_dir).feed, f"{folder}/scorer", f"{folder}/predictions")
 
 
 def train_logistic_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,12 +72,12 @@ def model_config_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forward_feature_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add the seven features one at a time, in the order that prevents the most fraud value."""
-    return experiments.select_features_forward(*sides_with_features(spark, data_dir), VALIDATE_CAPACITY)
+    return experiments.select_features_forward(*_sides_with_features(spark, data_dir), VALIDATE_CAPACITY)
 
 
 def boosting_round_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training loss and prevented fraud after 2, 5, 10, 20 and 50 trees, to decide how long to train."""
-    return experiments.boosting_curve(*sides_with_features(spark, data_dir), VALIDATE_CAPACITY)
+    return experiments.boosting_curve(*_sides_with_features(spark, data_dir), VALIDATE_CAPACITY)
 
 
 def out_of_time_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,7 +101,7 @@ def _train_and_score(spark: SparkSession, data_dir: str, config: str) -> DataFra
     return scored.select("event_id", "split", "is_fraud_flag", weight.alias("weight"), "score")
 
 
-def sides_with_features(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+def _sides_with_features(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     labelled = labelled_history(spark, data_dir)
     held_out = splits.is_held_out(labelled, splits.ValidationSplit())
     dictionary = checkpointed(encoding.fit_encoding(labelled.where(~held_out), ["pos_entry_mode"]))

@@ -10,11 +10,11 @@ from fraudsieve.functions.calendar import calendar_parts
 from fraudsieve.operators import datasets, encoding, labels, runs, splits, weights
 from fraudsieve.operators.splits import TRAIN, VALIDATE, ValidationSplit
 from fraudsieve.plans import ingest, stages
-from fraudsieve.schema import CATEGORICAL_COLUMNS, MODEL_FEATURES, TRANSACTION_COLUMNS, TRANSACTION_EXPORT
+from fraudsieve.schema import CATEGORICAL_COLUMNS, MODEL_FEATURES, MODEL_INPUTS, TRANSACTION_COLUMNS, TRANSACTION_EXPORT
 from fraudsieve.session import run_concurrently
 from fraudsieve.sources import csv_exports
 from fraudsieve.sources.dictionaries import load_dictionary
-from fraudsieve.sources.scratch import scratch_folder
+from fraudsieve.sources.scratch import scratch_folder, spread_if_small
 from fraudsieve.sources.tables import Tables, write_table
 
 _DATASET_COLUMNS = (*MODEL_FEATURES[:-1], "is_fraud_flag", "pos_entry_mode")
@@ -33,8 +33,9 @@ def both_sides(sides: Mapping[str, DataFrame]) -> DataFrame:
 
 def store_model_datasets(tables: Tables, folder: str) -> dict[str, DataFrame]:
     """Store the dataset of each side of the default split as ``<folder>/<side>``, and return them by side."""
-    held_out = splits.is_held_out(tables.transactions, ValidationSplit())
-    sides = {TRAIN: tables.transactions.where(~held_out), VALIDATE: tables.transactions.where(held_out)}
+    transactions = spread_if_small(tables.transactions.select("event_id", *MODEL_INPUTS))
+    held_out = splits.is_held_out(transactions, ValidationSplit())
+    sides = {TRAIN: transactions.where(~held_out), VALIDATE: transactions.where(held_out)}
     dictionary = f"{folder}/dictionary.json"
     stages.fit_dictionary(tables.spark, sides[TRAIN], ["pos_entry_mode"], dictionary)
 
@@ -81,8 +82,8 @@ def dataset_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def split_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """How evenly each configured run's split shares every month's rows and fraud value."""
-    configured = runs.list_runs(Tables(spark, data_dir).read("run_configs"))
-    return runs.split_balance(labelled_history(spark, data_dir), configured)
+    tables = Tables(spark, data_dir)
+    return runs.split_balance(tables.transactions, tables.reports, runs.list_runs(tables.read("run_configs")))
 
 
 def fit_encoding_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:

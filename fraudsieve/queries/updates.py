@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from fraudsieve.defaults import VALIDATE_CAPACITY
 from fraudsieve.functions.calendar import month_index, year_month
 from fraudsieve.operators import versions
-from fraudsieve.operators.scoring import Scorer
 from fraudsieve.plans import maintenance, stages
+from fraudsieve.plans.scoring import Scorer
 from fraudsieve.queries.preparation import labelled_history
 from fraudsieve.schema import CATEGORICAL_COLUMNS
 from fraudsieve.sources.scratch import scratch_folder

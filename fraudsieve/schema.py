@@ -55,7 +55,8 @@ CATEGORICAL_COLUMNS = (
 )
 MONEY_COLUMNS = ("transaction_amount", "available_cash")
 
-# What the production model sees.
+# The transaction columns that the production model needs, and the features that it makes of them.
+MODEL_INPUTS = ("transaction_time", "transaction_amount", "available_cash", "pos_entry_mode")
 MODEL_FEATURES = (
     "txn_month",
     "txn_day_of_month",

@@ -19,7 +19,7 @@ from fraudsieve.operators.ordering import number_rows
 from fraudsieve.schema import ExportField
 from fraudsieve.sources.scratch import broadcast_if_small
 
-WHOLE_FILE_BYTES = 16 * 2**20
+WHOLE_FILE_BYTES = 8 * 2**20
 
 _LINE = ("file_name", "line_no", "line_text")
 _READERS = {"text": lambda text: text, "time": read_time, "decimal": read_decimal}

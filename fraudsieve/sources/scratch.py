@@ -33,6 +33,17 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def spread_if_small(table: DataFrame) -> DataFrame:
+    """Deal a stored table out to all cores if its files are too few to keep them busy.
+
+    That pays for work that makes several costly passes. A large table is returned as it is.
+    """
+    cores = table.sparkSession.sparkContext.defaultParallelism
+    if 2 * table.rdd.getNumPartitions() >= cores:
+        return table
+    return checkpointed(table.repartition(cores, "event_id"))
+
+
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """Compute a lookup table, measure it, and mark it for broadcast only if it is small."""
     rows = checkpointed(rows)

@@ -8,8 +8,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from fraudsieve.functions.money import sum_where
 from fraudsieve.operators.labels import fraud_flag
-from fraudsieve.operators.scoring import Scorer
 from fraudsieve.plans.maintenance import labelled_table, merge_feed, transaction_table
+from fraudsieve.plans.scoring import Scorer
+from fraudsieve.schema import MODEL_INPUTS
 from fraudsieve.sources.tables import write_table
 from fraudsieve.sources.upsert_table import UpsertTable
 from fraudsieve.streaming.job import StreamJob, accumulate, first_arrivals
@@ -46,7 +47,7 @@ class FeedScoring(StreamJob):
             # A replayed batch replaces its own folder, so no row is doubled.
             write_table(scorer.score(batch).select(*self._COLUMNS), f"{self.table_path}/batch={batch_id}", ["status"])
 
-        messages = first_arrivals(feed.select("message_id", "event_id", *Scorer.INPUTS))
+        messages = first_arrivals(feed.select("message_id", "event_id", *MODEL_INPUTS))
         return self._launch(messages.writeStream.outputMode("update").foreachBatch(score))
 
     def result(self) -> DataFrame:

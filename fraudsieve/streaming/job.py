@@ -69,17 +69,14 @@ def accumulate(
     """
 
     def add(batch: DataFrame, batch_id: int) -> None:
-        # Once it is cached and counted, Spark knows the batch's size. It can then broadcast a small
-        # batch to a static table, which is scanned but not shuffled.
-        batch.persist().count()
-        try:
-            if table.generation() < batch_id:
-                totals = totals_of(batch)
-                sums = [F.sum(column).alias(column) for column in totals.columns if column not in table.keys]
-                if table.exists():
-                    totals = totals.unionByName(table.read()).groupBy(*table.keys).agg(*sums)
-                table.replace(totals)
-        finally:
-            batch.unpersist()
+        if table.generation() >= batch_id:
+            # The batch must still be read to its end, or Spark would not rebuild its state.
+            batch.count()
+            return
+        totals = totals_of(batch)
+        if table.exists():
+            sums = [F.sum(column).alias(column) for column in totals.columns if column not in table.keys]
+            totals = totals.unionByName(table.read()).groupBy(*table.keys).agg(*sums)
+        table.replace(totals)
 
     return first_arrivals(stream).writeStream.outputMode("update").foreachBatch(add)

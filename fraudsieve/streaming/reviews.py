@@ -7,7 +7,8 @@ from pyspark.sql.streaming import StreamingQuery
 from fraudsieve.functions.calendar import year_month
 from fraudsieve.functions.money import pence, pounds, sum_where
 from fraudsieve.operators import review
-from fraudsieve.plans.end_to_end import run_once
+from fraudsieve.plans.progress import run_once
+from fraudsieve.sources.scratch import broadcast_if_small
 from fraudsieve.sources.tables import write_table
 from fraudsieve.sources.upsert_table import UpsertTable
 from fraudsieve.streaming.job import StreamJob, accumulate
@@ -57,13 +58,17 @@ class LiveFraudLosses(StreamJob):
     ) -> StreamingQuery:
         """Start or resume on a stream of reports, with the static tables of predictions and transactions."""
         queue_path = f"{self.folder}/queues"
-        queues = review.review_queue(review.scored_transactions(predictions, transactions), capacity)
-        queues = queues.select("event_id", "model_name", "review_rank")
-        run_once(self.spark, self.folder, "queues", lambda: write_table(queues, queue_path))
-        stored_queues = self.spark.read.schema(queues.schema).parquet(queue_path)
-        reviewed = F.isnotnull("review_rank")
 
-        def monthly_totals(new_frauds: DataFrame) -> DataFrame:
+        def decide_reviews() -> None:
+            queues = review.review_queue(review.scored_transactions(predictions, transactions), capacity)
+            write_table(queues.select("event_id", "model_name", "review_rank"), queue_path)
+
+        run_once(self.spark, self.folder, "queues", decide_reviews)
+        stored_queues, reviewed = self.spark.read.parquet(queue_path), F.isnotnull("review_rank")
+
+        def monthly_totals(batch: DataFrame) -> DataFrame:
+            # A batch of ordinary size is broadcast, so the static tables are scanned but not shuffled.
+            new_frauds = broadcast_if_small(batch)
             scores, frauds = (rows.join(new_frauds, "event_id", "left_semi") for rows in (predictions, transactions))
             return (
                 review.with_month(frauds)

@@ -4,8 +4,10 @@ import os
 
 import pytest
 
+from fraudsieve.queries import modelling, updates
 from fraudsieve.session import build_session
 from tests.awkward_tables import write_awkward_tables
+from tests.support import SideBySide
 
 
 @pytest.fixture(scope="session")
@@ -40,3 +42,24 @@ def awkward_dir(tmp_path_factory):
 @pytest.fixture(params=["data_dir", "awkward_dir"])
 def any_dir(request):
     return request.getfixturevalue(request.param)
+
+
+@pytest.fixture(scope="session")
+def modelled(spark, data_dir):
+    """The rows of each modelling query on the supplied tables, in pandas. The slowest start first."""
+    queries = [
+        modelling.forward_feature_selection,
+        modelling.boosting_round_curve,
+        modelling.model_config_comparison,
+        modelling.challenger_vs_baseline,
+        modelling.train_sanity_model,
+        modelling.train_default_model,
+        modelling.train_class_weighted_model,
+        modelling.train_amount_weighted_model,
+        modelling.score_transactions,
+        modelling.score_new_transactions,
+        modelling.out_of_time_backtest,
+        updates.stream_score_feed,
+    ]
+    results = SideBySide(spark, data_dir, queries)
+    return lambda name: results[name].to_pandas()

@@ -13,6 +13,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from fraudsieve import schema
 from fraudsieve.queries.sql import with_shared
+from fraudsieve.session import run_concurrently
 from fraudsieve.sources.tables import SCHEMAS
 
 # Makes small test data take the plans of a large cluster: many partitions and no automatic broadcast.
@@ -82,6 +83,28 @@ def by_key(frame, key, value):
     return {row[key]: row[value] for row in frame.collect()}
 
 
+class SideBySide:
+    """The rows of several queries, by name. Running them at the same time saves minutes.
+
+    A query's error is raised when its rows are asked for, so that it fails only its own tests.
+    """
+
+    def __init__(self, spark, folder, queries):
+        def outcome(query):
+            try:
+                return query(spark, folder).toArrow()
+            except Exception as error:
+                return error
+
+        outcomes = run_concurrently(spark, outcome, queries, parallelism=4)
+        self._outcomes = {query.__name__: result for query, result in zip(queries, outcomes)}
+
+    def __getitem__(self, name):
+        if isinstance(self._outcomes[name], Exception):
+            raise self._outcomes[name]
+        return self._outcomes[name]
+
+
 def json_lines(folder):
     return [json.loads(line) for part in sorted(folder.glob("*.json")) for line in part.read_text().splitlines()]
 

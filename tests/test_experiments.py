@@ -1,6 +1,6 @@
 """Experiments that train several models."""
 
-from datetime import datetime
+from datetime import date
 
 import numpy as np
 import pytest
@@ -10,6 +10,7 @@ from fraudsieve.operators.runs import Run
 from fraudsieve.plans import experiments, exploration
 from fraudsieve.queries import modelling, sql
 from fraudsieve.queries.preparation import labelled_history
+from fraudsieve.schema import MODEL_FEATURES
 from fraudsieve.sources.tables import Tables
 from tests.support import in_hash_order, json_lines, pandas_of, prevented_fraud, roc_auc, run_sql, shared_rows
 
@@ -64,37 +65,41 @@ def test_every_configured_run_has_a_row_even_if_it_holds_nothing_out(spark, awkw
     assert result.config_mean["none"] == result.relative_prevented_loss["r|1"]
 
 
-def test_forward_selection_takes_the_best_feature_of_each_step(spark, data_dir, random_prevention):
-    sides = modelling.sides_with_features(spark, data_dir)
-    result = pandas_of(experiments.select_features_forward(*sides, 120, ["txn_day_of_week", "transaction_amount"]))
-    assert result[["step", "feature", "chosen"]].values.tolist() == [
-        [1, "transaction_amount", True],
-        [1, "txn_day_of_week", False],
-        [2, "txn_day_of_week", True],
-    ]
+def test_every_config_beats_random_review(modelled, data_dir):
+    result = modelled("model_config_comparison")
+    assert len(result.merge(shared_rows(data_dir, "run_configs"))) == len(result) == 12
+    assert (result[result.model_config != "v0.0"].config_mean > 2).all()
+
+
+def test_forward_selection_takes_the_best_feature_of_each_step(modelled, random_prevention):
+    result, remaining = modelled("forward_feature_selection"), sorted(MODEL_FEATURES)
+    for _, tried in result.groupby("step"):
+        assert sorted(tried.feature) == remaining
+        best = tried.sort_values(["prevented_fraud_loss", "feature"], ascending=[False, True]).iloc[0]
+        assert tried[tried.chosen].feature.tolist() == [best.feature]
+        remaining.remove(best.feature)
+    assert not remaining and best.prevented_fraud_loss > 2 * random_prevention
     np.testing.assert_allclose(result.baseline_prevented_fraud_loss, random_prevention)
-    assert result.prevented_fraud_loss[0] > result.prevented_fraud_loss[1]
-    assert result.prevented_fraud_loss[2] > 2 * random_prevention
 
 
-def test_more_trees_lower_the_training_loss(spark, data_dir, random_prevention):
-    curve = pandas_of(modelling.boosting_round_curve(spark, data_dir)).set_index("rounds").sort_index()
+def test_more_trees_lower_the_training_loss(modelled, random_prevention):
+    curve = modelled("boosting_round_curve").set_index("rounds").sort_index()
     assert curve.index.tolist() == [2, 5, 10, 20, 50]
     assert curve.train_log_loss.is_monotonic_decreasing and curve.train_log_loss[50] > 0
     np.testing.assert_allclose(curve.baseline_prevented_fraud_loss, random_prevention)
     assert curve.prevented_fraud_loss[50] > 2 * random_prevention
 
 
-def test_the_backtest_knows_nothing_from_after_its_cut(spark, data_dir):
+def test_the_backtest_knows_nothing_from_after_its_cut(modelled, spark, data_dir):
     tables = Tables(spark, data_dir)
-    result = pandas_of(modelling.out_of_time_backtest(spark, data_dir))
+    result = modelled("out_of_time_backtest")
     month = shared_rows(data_dir, "labelled").query("year_month == '2024_1'")
     assert len(result.merge(month, on=["event_id", "is_fraud_flag"])) == len(result) == len(month)
     ranked = result.sort_values(["score", "event_id"], ascending=[False, True])
     assert ranked.reviewed.tolist() == [True] * 120 + [False] * (len(month) - 120)
     assert roc_auc(result) >= 0.7
 
-    known_then = tables.reports.where(F.col("reported_time") < F.lit(datetime(2024, 1, 1).date()))
+    known_then = tables.reports.where(F.col("reported_time") < F.lit(date(2024, 1, 1)))
     blind = pandas_of(experiments.backtest_latest_month(tables.transactions, known_then, 120))
     assert dict(zip(blind.event_id, blind.score)) == dict(zip(result.event_id, result.score))
 
@@ -107,9 +112,9 @@ def test_the_study_stores_every_section_that_it_reports(spark, data_dir, study):
     assert findings["loss_totals", "change_pct"] == pytest.approx(totals["change_pct"])
 
 
-def test_the_challenger_beats_random_review_and_losses_follow_from_the_stored_scores(spark, data_dir, study):
+def test_the_challenger_beats_random_review_and_losses_follow_from_the_stored_scores(modelled, spark, data_dir, study):
     scores = pandas_of(spark.read.parquet(f"{study[0]}/test_scores"))
-    losses = pandas_of(modelling.challenger_vs_baseline(spark, data_dir)).groupby("model_name").sum(numeric_only=True)
+    losses = modelled("challenger_vs_baseline").groupby("model_name").sum(numeric_only=True)
     test_rows = run_sql(data_dir, sql.statements()["extended_feature_dataset"]).to_pandas().query("is_test_flag == 1")
     for name in ("challenger", "baseline"):
         rows = scores[scores.model_name == name]

@@ -14,7 +14,7 @@ from fraudsieve.queries import modelling, preparation, sql
 from fraudsieve.schema import EXTENDED_FEATURES, MODEL_FEATURES
 from fraudsieve.sources.artifacts import save_model
 from fraudsieve.sources.tables import Tables
-from tests.support import by_key, pandas_of, roc_auc, run_sql, shared_rows
+from tests.support import by_key, roc_auc, run_sql, shared_rows
 
 
 @pytest.fixture(scope="module")
@@ -44,15 +44,15 @@ def scores(dataset, model):
 @pytest.mark.parametrize(
     ("query", "fraud_weight", "least_auc"),
     [
-        (modelling.train_sanity_model, None, 0.0),
-        (modelling.train_default_model, None, 0.8),
-        (modelling.train_class_weighted_model, lambda amounts, rate: 1 / rate, 0.8),
-        (modelling.train_amount_weighted_model, lambda amounts, rate: abs(amounts / (rate * amounts.max())), 0.8),
+        ("train_sanity_model", None, 0.0),
+        ("train_default_model", None, 0.8),
+        ("train_class_weighted_model", lambda amounts, rate: 1 / rate, 0.8),
+        ("train_amount_weighted_model", lambda amounts, rate: abs(amounts / (rate * amounts.max())), 0.8),
     ],
     ids=models.MODEL_CONFIGS,
 )
-def test_each_config_weighs_and_scores_every_row(spark, data_dir, expected_dataset, query, fraud_weight, least_auc):
-    rows = pandas_of(query(spark, data_dir)).merge(expected_dataset, on=["event_id", "split", "is_fraud_flag"])
+def test_each_config_weighs_and_scores_every_row(modelled, expected_dataset, query, fraud_weight, least_auc):
+    rows = modelled(query).merge(expected_dataset, on=["event_id", "split", "is_fraud_flag"])
     train, validate = rows[rows.split == "train"], rows[rows.split == "validate"]
     assert len(rows) == len(expected_dataset)
     assert rows.score.between(0, 1).all()
@@ -64,16 +64,16 @@ def test_each_config_weighs_and_scores_every_row(spark, data_dir, expected_datas
         assert validate.weight.isna().all()
 
 
-def test_stored_validation_rows_are_scored(spark, data_dir, expected_dataset):
+def test_stored_validation_rows_are_scored(modelled, expected_dataset):
     validate = expected_dataset[expected_dataset.split == "validate"]
-    result = pandas_of(modelling.score_transactions(spark, data_dir))
+    result = modelled("score_transactions")
     assert sorted(result.event_id) == sorted(validate.event_id)
     assert roc_auc(result.merge(validate)) >= 0.8
 
 
-def test_new_transactions_are_scored_or_set_aside(spark, data_dir):
+def test_new_transactions_are_scored_or_set_aside(modelled, data_dir):
     messages, reports = shared_rows(data_dir, "current_messages"), shared_rows(data_dir, "fraud_reports").dropna()
-    rows = pandas_of(modelling.score_new_transactions(spark, data_dir)).merge(messages)
+    rows = modelled("score_new_transactions").merge(messages)
     known = rows.pos_entry_mode.fillna("NULL").isin(shared_rows(data_dir, "transactions").pos_entry_mode.fillna("NULL"))
     assert len(rows) == len(messages) and not known.all()
     assert rows.status.tolist() == np.where(known, "scored", "unseen_mode").tolist()
@@ -106,6 +106,13 @@ def test_folding_rows_into_cells_keeps_every_weight(dataset):
     assert totals == pytest.approx(repeated.agg(F.count("*"), F.sum(F.abs("transaction_amount"))).first())
 
 
+def test_a_dataset_may_hold_any_of_the_features(spark, dataset, tmp_path):
+    narrow = dataset.select("event_id", "available_cash", "is_fraud_flag").fillna(float("nan"), "available_cash")
+    stages.train_model(spark, narrow, "v0.2", f"{tmp_path}/model", rounds=1, depth=1)
+    stored = stages.score_dataset(spark, narrow, f"{tmp_path}/model", f"{tmp_path}/predictions")
+    assert stored.select("score").distinct().count() == 2
+
+
 def test_training_ignores_row_order_and_partitions(dataset, config, model):
     shuffled = dataset.repartition(5, "event_id").sortWithinPartitions(F.desc("transaction_amount"))
     assert scores(dataset, models.train_trees(shuffled, config)) == scores(dataset, model)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from fraudsieve.operators import splits
 from fraudsieve.operators.splits import ExperimentSplit, ValidationSplit
 from tests.awkward_tables import made_up_transactions
-from tests.support import by_key, in_hash_order, settings, table
+from tests.support import by_key, in_hash_order, settings, table, transaction
 
 ROWS = made_up_transactions(2_000)
 
@@ -42,6 +42,11 @@ def test_one_side_of_a_split_can_be_split_again_with_the_same_salt(spark, part):
     assert by_key(sides, "split", "last_id") == {"train": max(ordered[200:]), "validate": max(ordered[:200])}
 
 
+def test_rows_without_an_id_cannot_be_split(spark):
+    with pytest.raises(ValueError, match="without an event id"):
+        held_out_ids(table(spark, [transaction(None)] * 10), ValidationSplit())
+
+
 @pytest.mark.parametrize(("row_count", "flagged"), [(0, 0), (3, 0), (10, 2), (11, 3), (1_000, 299)])
 def test_the_experiment_split_stops_strictly_below_its_fraction(row_count, flagged):
     assert ExperimentSplit().held_out_count(row_count) == flagged

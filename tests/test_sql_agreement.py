@@ -3,46 +3,36 @@
 import pytest
 
 from fraudsieve.queries import evaluation, preparation, profiling, sql, updates
-from fraudsieve.session import run_concurrently
 from tests.awkward_tables import write_tables
-from tests.support import LIKE_A_CLUSTER, assert_same_rows, message, prediction, run_sql, settings, transaction
+from tests.support import (
+    LIKE_A_CLUSTER,
+    SideBySide,
+    assert_same_rows,
+    message,
+    prediction,
+    run_sql,
+    settings,
+    transaction,
+)
 
 STATEMENTS = sql.statements()
-QUERIES = {
-    name: getattr(module, name)
-    for module in (preparation, profiling, evaluation, updates)
+QUERIES = [
+    getattr(module, name)
+    for module in (updates, preparation, evaluation, profiling)
     for name in STATEMENTS
     if hasattr(module, name)
-}
-
-
-def results_of_all(spark, folder):
-    """Each query's rows, or the error that it raised. Running them side by side saves minutes."""
-
-    def result(name):
-        try:
-            return QUERIES[name](spark, folder).toArrow()
-        except Exception as error:
-            return error
-
-    return dict(zip(QUERIES, run_concurrently(spark, result, QUERIES, parallelism=4)))
-
-
-def check(results, folder, name):
-    if isinstance(results[name], Exception):
-        raise results[name]
-    assert_same_rows(results[name], run_sql(folder, STATEMENTS[name]))
+]
 
 
 @pytest.fixture(scope="module")
 def supplied_results(spark, data_dir):
-    return results_of_all(spark, data_dir)
+    return SideBySide(spark, data_dir, QUERIES)
 
 
 @pytest.fixture(scope="module")
 def awkward_results(spark, awkward_dir):
     with settings(spark, LIKE_A_CLUSTER):
-        return results_of_all(spark, awkward_dir)
+        return SideBySide(spark, awkward_dir, QUERIES)
 
 
 @pytest.fixture(scope="module")
@@ -58,22 +48,24 @@ def lone_dir(tmp_path_factory):
 
 @pytest.fixture(scope="module")
 def lone_results(spark, lone_dir):
-    return results_of_all(spark, lone_dir)
+    return SideBySide(spark, lone_dir, QUERIES)
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
 def test_on_the_supplied_tables(supplied_results, data_dir, name):
-    check(supplied_results, data_dir, name)
+    assert_same_rows(supplied_results[name], run_sql(data_dir, STATEMENTS[name]))
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
 def test_on_awkward_tables_with_cluster_plans(awkward_results, awkward_dir, name):
-    check(awkward_results, awkward_dir, name)
+    assert_same_rows(awkward_results[name], run_sql(awkward_dir, STATEMENTS[name]))
 
 
-@pytest.mark.parametrize("name", STATEMENTS)
+@pytest.mark.parametrize("name", sorted(set(STATEMENTS) - {"training_weights"}))
 def test_on_one_honest_transaction_of_no_value(lone_results, lone_dir, name):
-    if name == "training_weights":
-        assert "no fraud" in str(lone_results[name])
-    else:
-        check(lone_results, lone_dir, name)
+    assert_same_rows(lone_results[name], run_sql(lone_dir, STATEMENTS[name]))
+
+
+def test_weights_need_a_fraud(lone_results):
+    with pytest.raises(ValueError, match="no fraud"):
+        lone_results["training_weights"]

@@ -4,13 +4,13 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
-from fraudsieve.operators.scoring import Scorer
-from fraudsieve.queries import sql, updates
+from fraudsieve.plans.scoring import Scorer
+from fraudsieve.queries import sql
 from fraudsieve.queries.preparation import labelled_history
 from fraudsieve.sources.tables import SCHEMAS, Tables, stream_table
 from fraudsieve.streaming.feed import FeedIngest, FeedLabelling, FeedQuality, FeedScoring
 from fraudsieve.streaming.reviews import LiveFraudLosses, LiveReviewQueues
-from tests.support import assert_same_rows, pandas_of, roc_auc, run_sql, shared_rows
+from tests.support import assert_same_rows, roc_auc, run_sql, shared_rows
 
 
 @pytest.fixture
@@ -87,8 +87,8 @@ def test_feed_scoring_gives_the_batch_scores(spark, deliver, tables, tmp_path):
     assert_same_rows(result, scorer.score(tables.feed.distinct()).select(result.column_names).toArrow())
 
 
-def test_streamed_scores_find_the_frauds_of_the_feed(spark, data_dir):
-    result = pandas_of(updates.stream_score_feed(spark, data_dir))
+def test_streamed_scores_find_the_frauds_of_the_feed(modelled, data_dir):
+    result = modelled("stream_score_feed")
     assert sorted(result.message_id) == sorted(set(shared_rows(data_dir, "transaction_feed").message_id))
     frauds = shared_rows(data_dir, "fraud_reports").dropna().event_id
     assert roc_auc(result.assign(is_fraud_flag=result.event_id.isin(frauds)).dropna()) >= 0.7
