@@ -8,7 +8,8 @@ every transaction still counts in full, while the number of cells levels off as
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from typing import Self
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier, LogisticRegression
@@ -86,7 +87,7 @@ class TrainingCells:
     balance: ClassBalance
 
     @classmethod
-    def of(cls, dataset: DataFrame, features: Sequence[str] = MODEL_FEATURES):
+    def of(cls, dataset: DataFrame, features: Sequence[str] = MODEL_FEATURES) -> Self:
         """Fold a labelled dataset, in one pass. Only amount weights need it to have an amount column."""
         if "transaction_amount" not in dataset.columns:
             dataset = dataset.withColumn("transaction_amount", F.lit(None).cast("double"))
@@ -102,12 +103,12 @@ class TrainingCells:
         )
         return cls(cells, features, ClassBalance.of(cells, "max_amount", F.col("row_count")))
 
-    def narrowed_to(self, features: Sequence[str]) -> "TrainingCells":
+    def narrowed_to(self, features: Sequence[str]) -> Self:
         """The same training set with only some of its features, folded further."""
         cells = self.cells.groupBy(*_inputs(features), "is_fraud_flag").agg(
             F.sum("row_count").alias("row_count"), F.sum("absolute_pence").alias("absolute_pence")
         )
-        return TrainingCells(checkpointed(cells), features, self.balance)
+        return replace(self, cells=checkpointed(cells), features=features)
 
     def fit(self, config: TreeConfig) -> PipelineModel:
         """Grow boosted trees. The model takes unbanded features and finds them by name."""

@@ -87,11 +87,11 @@ def is_held_out(rows: DataFrame, split: ValidationSplit) -> Column:
 
 
 def number_in_hash_order(transactions: DataFrame, split: ValidationSplit) -> DataFrame:
-    """Each event's ``random_row_order``, from 1 to N, and its side of the split."""
-    keyed = transactions.select("event_id", split.key().alias("_key"))
-    numbered = number_rows(keyed, [], ["_key"], "random_row_order")
+    """Each event's ``random_row_order``, from 1 to N, its side of the split and the ``key`` that decided both."""
+    keyed = transactions.select("event_id", split.key().alias("key"))
+    numbered = number_rows(keyed, [], ["key"], "random_row_order")
     held_out = F.col("random_row_order") <= split.held_out_count(transactions.count())
-    return numbered.select("event_id", "random_row_order", side_name(held_out))
+    return numbered.select("event_id", "random_row_order", side_name(held_out), "key")
 
 
 def find_cuts(rows: DataFrame, splits: Sequence[ValidationSplit]) -> dict[str, str]:

@@ -2,6 +2,7 @@
 
 from dataclasses import dataclass
 from enum import Enum
+from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,7 +28,7 @@ class ClassBalance:
     max_amount: float | None
 
     @classmethod
-    def of(cls, dataset: DataFrame, amount: Column | str = "transaction_amount", rows: Column | int = 1):
+    def of(cls, dataset: DataFrame, amount: Column | str = "transaction_amount", rows: Column | int = 1) -> Self:
         """Measure a dataset, refusing one that cannot be trained on.
 
         Where a row stands for several transactions, ``rows`` says how many and ``amount`` is their largest.

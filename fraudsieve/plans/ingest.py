@@ -1,10 +1,10 @@
 """From raw CSV exports to typed tables. A line is either stored whole or set aside with a reason."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fraudsieve import defaults
-from fraudsieve.operators.splits import TRAIN, VALIDATE, ValidationSplit, is_held_out, split_for
+from fraudsieve.operators.splits import TRAIN, VALIDATE, ValidationSplit, is_held_out, number_in_hash_order, split_for
 from fraudsieve.operators.versions import reconcile_copies
 from fraudsieve.schema import REPORT_EXPORT, TRANSACTION_COLUMNS, TRANSACTION_EXPORT
 from fraudsieve.session import run_together
@@ -42,7 +42,18 @@ def write_split(
         return {TRAIN: write_table(transactions, train)}
     if validate is None:
         raise ValueError("a split needs a destination for its validation side")
-    held_out = is_held_out(transactions, split)
+    return _write_sides(transactions, is_held_out(transactions, split), train, validate)
+
+
+def write_numbered_split(transactions: DataFrame, split: ValidationSplit, train: str, validate: str) -> DataFrame:
+    """Store the sides of a split, and return each event's side and its place in the hash order."""
+    numbered = number_in_hash_order(transactions, split)
+    cut = numbered.where(F.col("split") == VALIDATE).agg(F.max("key")).first()[0] or ""
+    _write_sides(transactions, split.key() <= cut, train, validate)
+    return numbered.drop("key")
+
+
+def _write_sides(transactions: DataFrame, held_out: Column, train: str, validate: str) -> dict[str, DataFrame]:
     sides = run_together(
         transactions.sparkSession,
         lambda: write_table(transactions.where(~held_out), train),

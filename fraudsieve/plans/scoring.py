@@ -1,6 +1,7 @@
 """Scoring raw transactions, in batch or on a stream, with a dictionary and the model trained on it."""
 
 from dataclasses import dataclass
+from typing import Self
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -27,14 +28,14 @@ class Scorer:
     model: PipelineModel
 
     @classmethod
-    def fit(cls, labelled: DataFrame, config: str = MAIN_CONFIG):
+    def fit(cls, labelled: DataFrame, config: str = MAIN_CONFIG) -> Self:
         """Fit both on labelled transactions."""
         trees = model_config(config)
         dictionary = checkpointed(fit_encoding(labelled, text_features(labelled)))
         return cls(dictionary, train_trees(with_features(labelled, dictionary), trees))
 
     @classmethod
-    def load(cls, spark: SparkSession, folder: str):
+    def load(cls, spark: SparkSession, folder: str) -> Self:
         """Load what ``save`` wrote."""
         return cls(load_dictionary(spark, f"{folder}/dictionary.json"), load_model(f"{folder}/model"))
 

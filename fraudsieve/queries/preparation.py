@@ -71,8 +71,7 @@ def transaction_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 def hash_split_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store both sides of the 70/30 split, and give each event's side and place in the hash order."""
     transactions, folder = Tables(spark, data_dir).transactions, scratch_folder(spark, "split")
-    ingest.write_split(transactions, ValidationSplit(), f"{folder}/{TRAIN}", f"{folder}/{VALIDATE}")
-    return splits.number_in_hash_order(transactions, ValidationSplit())
+    return ingest.write_numbered_split(transactions, ValidationSplit(), f"{folder}/{TRAIN}", f"{folder}/{VALIDATE}")
 
 
 def dataset_stats(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,11 +9,10 @@ from pyspark.sql.streaming import StreamingQuery
 from fraudsieve.functions.money import sum_where
 from fraudsieve.operators.labels import fraud_flag
 from fraudsieve.plans.maintenance import labelled_table, merge_feed, transaction_table
-from fraudsieve.plans.scoring import Scorer
+from fraudsieve.plans.scoring import SCORED, Scorer
 from fraudsieve.schema import MODEL_INPUTS
-from fraudsieve.sources.tables import write_table
 from fraudsieve.sources.upsert_table import UpsertTable
-from fraudsieve.streaming.job import StreamJob, accumulate, first_arrivals
+from fraudsieve.streaming.job import StreamJob, accumulate
 
 
 class FeedIngest(StreamJob):
@@ -34,25 +33,32 @@ class FeedIngest(StreamJob):
 
 
 class FeedScoring(StreamJob):
-    """Scores every message once. The table is partitioned by ``status``, which sets unseen modes aside."""
+    """Scores every message, and sets those with an unseen entry mode aside in ``<folder>/set_aside``.
 
-    _SCHEMA = "message_id bigint, event_id string, status string, score double"
-    _COLUMNS = ("message_id", "event_id", "status", "score")
+    It needs no state: both tables are keyed by message, and a repeat gets the same score again.
+    """
 
     def start(self, feed: DataFrame, scorer_folder: str) -> StreamingQuery:
         """Start or resume on a stream of feed messages, with the dictionary and model saved in a folder."""
         scorer = Scorer.load(self.spark, scorer_folder)
+        scores, set_aside = self._tables()
 
-        def score(batch: DataFrame, batch_id: int) -> None:
-            # A replayed batch replaces its own folder, so no row is doubled.
-            write_table(scorer.score(batch).select(*self._COLUMNS), f"{self.table_path}/batch={batch_id}", ["status"])
+        def score(batch: DataFrame, _: int) -> None:
+            messages = scorer.score(batch.select("message_id", "event_id", *MODEL_INPUTS).distinct())
+            was_scored = F.col("status") == SCORED
+            scores.upsert(messages.where(was_scored).drop(*MODEL_INPUTS))
+            # These keep their values, so that a later model can score them.
+            set_aside.upsert(messages.where(~was_scored))
 
-        messages = first_arrivals(feed.select("message_id", "event_id", *MODEL_INPUTS))
-        return self._launch(messages.writeStream.outputMode("update").foreachBatch(score))
+        return self._launch(feed.writeStream.foreachBatch(score))
 
     def result(self) -> DataFrame:
-        """One row per message so far."""
-        return self.spark.read.schema(self._SCHEMA).parquet(self.table_path).select(*self._COLUMNS)
+        """One row per message so far, scored or not."""
+        scores, set_aside = self._tables()
+        return scores.read().unionByName(set_aside.read().drop(*MODEL_INPUTS))
+
+    def _tables(self) -> list[UpsertTable]:
+        return [UpsertTable(self.spark, path, ["message_id"]) for path in (self.table_path, f"{self.folder}/set_aside")]
 
 
 class FeedLabelling(StreamJob):
