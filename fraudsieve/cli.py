@@ -5,6 +5,7 @@ import logging
 import secrets
 from collections.abc import Callable, Sequence
 from datetime import date
+from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -32,6 +33,22 @@ def _compare(spark: SparkSession, transactions: str, labels: str, run_configs: s
     return experiments.compare_configs(labelled, list_runs(as_table(spark, run_configs)), destination)
 
 
+def _query(spark: SparkSession, query: Callable, data_dir: str, destination: str | None) -> None:
+    result = query(spark, data_dir)
+    if destination:
+        write_table(result, destination)
+    else:
+        result.show(truncate=False)
+
+
+def _ready_made(name: str) -> Callable:
+    area, _, function = name.partition(".")
+    try:
+        return getattr(import_module(f"fraudsieve.queries.{area}"), function)
+    except (ModuleNotFoundError, AttributeError):
+        raise argparse.ArgumentTypeError(f"there is no query {name}") from None
+
+
 def build_parser() -> argparse.ArgumentParser:
     """The parser of all commands. A command's options are the keyword arguments of its job."""
     parser = argparse.ArgumentParser(prog="fraudsieve", description="Choose card transactions for fraud review.")
@@ -92,6 +109,10 @@ def build_parser() -> argparse.ArgumentParser:
         show=True,
     )
 
+    query = command("query", _query, "run a ready-made query on a folder of tables", "data-dir")
+    query.add_argument("query", type=_ready_made, help="such as evaluation.monthly_fraud_loss")
+    query.add_argument("--destination", metavar="PATH", help="store the result instead of showing its first rows")
+
     for options in (run, load):
         options.add_argument("--validate-fraction", type=float, default=defaults.VALIDATE_FRACTION)
     for options in (run, train):

@@ -61,8 +61,8 @@ def share_band(count: Column | str, total: Column | str, lower: float = 0.05, up
     @F.pandas_udf("lower double, upper double")
     def band(counts: pd.Series, totals: pd.Series) -> pd.DataFrame:
         # Long tails repeat the same few counts, so each pair is solved once per batch.
-        row_pair, pairs = pd.MultiIndex.from_arrays([counts, totals - counts]).factorize()
-        alpha, beta = (pairs.get_level_values(side).to_numpy(float) + 1 for side in (0, 1))
+        shapes = np.array([counts + 1, totals - counts + 1], dtype=float)
+        (alpha, beta), row_pair = np.unique(shapes, axis=1, return_inverse=True)
         return pd.DataFrame(
             {
                 "lower": beta_quantile(lower, alpha, beta)[row_pair],

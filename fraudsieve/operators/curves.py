@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from fraudsieve.operators.labels import is_fraud
 from fraudsieve.operators.ordering import running_totals
+from fraudsieve.operators.sketches import one_task_per_core
 from fraudsieve.sources.scratch import broadcast_if_small, checkpointed
 
 _QUANTILE_ACCURACY = 2_000
@@ -65,9 +66,11 @@ def condensed_precision_recall(frame: DataFrame) -> DataFrame:
     The thresholds are approximate quantiles of the frauds' scores. Precision and recall are then
     counted exactly for those thresholds.
     """
+    frame = checkpointed(frame.select("model_name", "score", "is_fraud_flag"))
     shares_below = [pct / 100 for pct in range(99, -1, -1)]
     falling = F.percentile_approx("score", shares_below, _QUANTILE_ACCURACY)
-    models = checkpointed(frame.where(is_fraud()).groupBy("model_name").agg(falling.alias("thresholds")))
+    frauds = one_task_per_core(frame.where(is_fraud()))
+    models = checkpointed(frauds.groupBy("model_name").agg(falling.alias("thresholds")))
 
     # Binary search for the number of thresholds above each score.
     rows = frame.join(broadcast_if_small(models), "model_name").withColumn("above", F.lit(0))

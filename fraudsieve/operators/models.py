@@ -27,7 +27,8 @@ _BANDS_PER_DOUBLING = 4
 # Below every band and calendar field, so that one split can set missing values apart.
 _MISSING = -10_000
 _MIN_CELLS_PER_TASK = 25_000
-_MAX_CELLS_PER_TASK = 2_000_000
+_MAX_CELLS_PER_TASK = 500_000
+_TASKS_FOR_SMALL_SETS = 8
 
 
 @dataclass(frozen=True)
@@ -135,10 +136,10 @@ class TrainingCells:
         return PipelineModel([_banding(self.features), assembler, _for_scoring(trees)])
 
     def _task_count(self) -> int:
+        """It follows from the data alone, so that a cluster of another size trains the same model."""
         cell_count = self.cells.count()
-        cores = self.cells.sparkSession.sparkContext.defaultParallelism
-        busy_cores = min(cores, math.ceil(cell_count / _MIN_CELLS_PER_TASK))
-        return max(busy_cores, math.ceil(cell_count / _MAX_CELLS_PER_TASK))
+        at_least = min(_TASKS_FOR_SMALL_SETS, math.ceil(cell_count / _MIN_CELLS_PER_TASK))
+        return max(at_least, math.ceil(cell_count / _MAX_CELLS_PER_TASK))
 
 
 def train_trees(dataset: DataFrame, config: TreeConfig, features: Sequence[str] = MODEL_FEATURES) -> PipelineModel:

@@ -42,6 +42,7 @@ def cutoff_policy_backtest(frame: DataFrame, capacity: int) -> DataFrame:
     that reach it raise alerts, which are reviewed in time order until the capacity is spent.
     """
     keys = ["model_name", "month_index"]
+    frame = checkpointed(frame.select("model_name", "score", *review.LEDGER_INPUTS))
     caught = pounds(sum_where(is_fraud(), pence()))
     by_month = Window.partitionBy("model_name").orderBy("month_index")
     months = checkpointed(
@@ -51,12 +52,7 @@ def cutoff_policy_backtest(frame: DataFrame, capacity: int) -> DataFrame:
         .withColumn("cutoff", F.max("lowest_score").over(by_month.rangeBetween(-1, -1)))
         .where(F.col("cutoff").isNotNull())
     )
-    alerts = checkpointed(
-        review.with_month(frame)
-        .join(broadcast_if_small(months), keys)
-        .where(F.col("score") >= F.col("cutoff"))
-        .select("model_name", "event_id", "transaction_time", "transaction_amount", "is_fraud_flag")
-    )
+    alerts = review.with_month(frame).join(broadcast_if_small(months), keys).where(F.col("score") >= F.col("cutoff"))
     ledger = review.monthly_ledger(alerts, capacity, order=["transaction_time", "event_id"])
     return (
         months.join(ledger, keys, "left")

@@ -9,7 +9,9 @@ from fraudsieve.functions.beta import share_band
 from fraudsieve.functions.calendar import calendar_parts
 from fraudsieve.operators.labels import is_fraud
 from fraudsieve.operators.ordering import top_k
+from fraudsieve.operators.versions import redelivered_events
 from fraudsieve.schema import CATEGORICAL_COLUMNS
+from fraudsieve.sources.scratch import checkpointed
 
 CANDIDATE_FEATURES = (
     *CATEGORICAL_COLUMNS,
@@ -54,7 +56,8 @@ def category_profile(
     their id. All others are simply counted, and collapse before the shuffle.
     """
     delivered = deliveries.withColumn("repeatable_id", F.col("event_id"))
-    history = transactions.join(delivered.select("event_id", "repeatable_id").distinct(), "event_id", "left")
+    repeated = redelivered_events(transactions, deliveries).withColumn("repeatable_id", F.col("event_id"))
+    history = transactions.join(repeated, "event_id", "left")
     columns = ["repeatable_id", *features]
     events = F.when(F.isnull("repeatable_id"), F.col("count")).otherwise(1)
     return (
@@ -118,7 +121,7 @@ def category_class_counts(labelled: DataFrame, features: Sequence[str]) -> DataF
     # Adding 0.0 turns a negative zero into the plain one, which has another text.
     numbers = {name: F.col(name) + 0.0 for name, kind in labelled.dtypes if kind == "double"}
     values = [numbers.get(feature, F.col(feature)).cast("string").alias(feature) for feature in features]
-    counts = (
+    counts = checkpointed(
         labelled.unpivot("is_fraud_flag", values, *_CATEGORY)
         .groupBy(*_CATEGORY)
         .agg(F.count_if(~is_fraud()).alias("non_target_count"), F.count_if(is_fraud()).alias("target_count"))

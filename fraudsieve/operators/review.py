@@ -27,6 +27,7 @@ from fraudsieve.functions.hashing import hash_order
 from fraudsieve.functions.money import pence, pounds, sum_where
 from fraudsieve.operators.labels import attach_labels, is_fraud
 from fraudsieve.operators.ordering import Order, number_rows, top_k
+from fraudsieve.sources.scratch import broadcast_if_small, checkpointed
 
 PER_MODEL = ("model_name",)
 # What a ledger needs to know of a transaction, besides its place in the review order.
@@ -99,6 +100,16 @@ def review_queue(
     return top_k(with_month(rows), ["month_index", *by], order or highest_first(), capacity, "review_rank")
 
 
+def analyst_queue(predictions: DataFrame, transactions: DataFrame, capacity: int) -> DataFrame:
+    """Each model's review queue with all columns of its transactions.
+
+    Only ids and times go through the shuffle. The other columns are fetched for the few rows chosen.
+    """
+    scored = scored_transactions(predictions, transactions.select("event_id", "transaction_time"))
+    queue = review_queue(scored, capacity).drop("transaction_time")
+    return transactions.join(broadcast_if_small(queue), "event_id")
+
+
 def rank_monthly(rows: DataFrame, by: Sequence[str] = PER_MODEL, order: Order | None = None) -> DataFrame:
     """All rows with ``month_index`` and their ``review_rank`` in that month, reviewed or not."""
     return number_rows(with_month(rows), ["month_index", *by], order or highest_first(), "review_rank")
@@ -216,6 +227,7 @@ def mean_loss_reduction(ledger: DataFrame, by: Sequence[str] = PER_MODEL) -> Dat
 def missed_fraud_by_segment(frame: DataFrame, capacity: int, segments: Sequence[str]) -> DataFrame:
     """Where each model spends its reviews and misses fraud. Reviews are chosen across all segments."""
     keys = [*PER_MODEL, *segments]
+    frame = checkpointed(frame.select(*keys, "score", *LEDGER_INPUTS))
     return review_totals(frame, review_queue(frame, capacity), keys).select(
         *keys,
         "txn_count",

@@ -27,8 +27,7 @@ def evaluation_frame(spark: SparkSession, data_dir: str) -> DataFrame:
 def review_queue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's 120 riskiest transactions of each month, in the order in which to review them."""
     tables = Tables(spark, data_dir)
-    scored = review.scored_transactions(tables.predictions, tables.transactions)
-    return review.review_queue(scored, VALIDATE_CAPACITY).select(
+    return review.analyst_queue(tables.predictions, tables.transactions, VALIDATE_CAPACITY).select(
         "model_name",
         year_month(),
         "review_rank",

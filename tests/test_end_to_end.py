@@ -88,3 +88,10 @@ def test_the_stage_commands_add_up_to_a_run(run_settings, finished_run, tmp_path
     for command in commands.strip().splitlines():
         cli.main(command.replace("@", f"{tmp_path}/").split())
     assert json_lines(tmp_path / "summary")[0]["prevented_fraud_loss"] == finished_run[1].prevented_fraud_loss
+
+
+def test_the_query_command_stores_a_ready_made_query(spark, tiny_dir, tmp_path):
+    cli.main(f"query profiling.missingness_profile --data-dir {tiny_dir} --destination {tmp_path}/out".split())
+    assert spark.read.parquet(f"{tmp_path}/out").count() == 10
+    with pytest.raises(SystemExit):
+        cli.main(f"query profiling.nothing --data-dir {tiny_dir}".split())

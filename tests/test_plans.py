@@ -17,7 +17,7 @@ def plan_of(spark, tiny_dir):
 
 
 def test_queues_are_trimmed_before_each_shuffle(plan_of):
-    assert len(re.findall(r"WindowGroupLimit .*Partial", plan_of(evaluation.review_queue))) == 2
+    assert len(re.findall(r"WindowGroupLimit .*Partial", plan_of(evaluation.monthly_fraud_loss))) == 2
 
 
 def test_evaluation_reads_only_the_columns_it_needs(plan_of):
