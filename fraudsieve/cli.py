@@ -16,7 +16,7 @@ from fraudsieve.operators.runs import list_runs
 from fraudsieve.plans import end_to_end, experiments, exploration, ingest, stages
 from fraudsieve.schema import MODEL_FEATURES
 from fraudsieve.session import build_session
-from fraudsieve.sources.tables import as_table
+from fraudsieve.sources.tables import as_table, write_table
 
 
 def _run(spark: SparkSession, destination: str, run_id: str | None, **settings) -> DataFrame:
