@@ -9,9 +9,8 @@ from fraudsieve.functions.beta import share_band
 from fraudsieve.functions.calendar import calendar_parts
 from fraudsieve.operators.labels import is_fraud
 from fraudsieve.operators.ordering import top_k
-from fraudsieve.operators.versions import redelivered_events
 from fraudsieve.schema import CATEGORICAL_COLUMNS
-from fraudsieve.sources.scratch import checkpointed
+from fraudsieve.sources.scratch import broadcast_if_small, checkpointed
 
 CANDIDATE_FEATURES = (
     *CATEGORICAL_COLUMNS,
@@ -47,24 +46,18 @@ def category_sizes(rows: DataFrame, features: Sequence[str] = CATEGORICAL_COLUMN
     return categories.groupBy(*_CATEGORY).agg(F.count("*").alias("per_cat_count"))
 
 
-def category_profile(
-    transactions: DataFrame, deliveries: DataFrame, features: Sequence[str] = CATEGORICAL_COLUMNS
-) -> DataFrame:
-    """Rows and distinct events per category, over the history and deliveries that may repeat events.
+def category_profile(rows: DataFrame, features: Sequence[str] = CATEGORICAL_COLUMNS) -> DataFrame:
+    """Rows and exactly counted distinct events per category, where an event may have several rows.
 
-    The history holds an event once, so only events that were also delivered need telling apart by
-    their id. All others are simply counted, and collapse before the shuffle.
+    Only such events need telling apart by their id. The rows of all others are simply counted, and
+    collapse before the shuffle.
     """
-    delivered = deliveries.withColumn("repeatable_id", F.col("event_id"))
-    repeated = redelivered_events(transactions, deliveries).withColumn("repeatable_id", F.col("event_id"))
-    history = transactions.join(repeated, "event_id", "left")
-    columns = ["repeatable_id", *features]
-    events = F.when(F.isnull("repeatable_id"), F.col("count")).otherwise(1)
+    repeated = rows.groupBy("event_id").count().where("count > 1").select(F.col("event_id").alias("repeated_id"))
+    events = F.when(F.isnull("repeated_id"), F.col("count")).otherwise(1)
     return (
-        history.select(columns)
-        .unionByName(delivered.select(columns))
-        .unpivot("repeatable_id", list(features), *_CATEGORY)
-        .groupBy(*_CATEGORY, "repeatable_id")
+        rows.join(broadcast_if_small(repeated), F.col("event_id") == F.col("repeated_id"), "left")
+        .unpivot("repeated_id", list(features), *_CATEGORY)
+        .groupBy(*_CATEGORY, "repeated_id")
         .count()
         .groupBy(*_CATEGORY)
         .agg(F.sum(events).alias("distinct_per_cat_count"), F.sum("count").alias("per_cat_count"))

@@ -22,11 +22,6 @@ def reconcile_copies(rows: DataFrame) -> DataFrame:
     return events.select("event_id", "_lowest.*", (F.col("_lowest") != F.col("_highest")).alias("conflicting"))
 
 
-def redelivered_events(history: DataFrame, feed: DataFrame) -> DataFrame:
-    """The ids of the stored events that the feed brings again. They are few, and broadcast if so."""
-    return broadcast_if_small(history.select("event_id").join(feed.select("event_id").distinct(), "event_id"))
-
-
 def new_events(history: DataFrame, feed: DataFrame) -> DataFrame:
     """The current versions of the feed's events that the history lacks."""
     return current_versions(feed).join(history, "event_id", "left_anti")
@@ -35,7 +30,8 @@ def new_events(history: DataFrame, feed: DataFrame) -> DataFrame:
 def with_change_kind(merged: DataFrame, history: DataFrame, feed: DataFrame) -> DataFrame:
     """Tell what merging the feed into the history did to each row: ``inserted``, ``updated`` or ``unchanged``."""
     values = F.struct(*_VALUES)
-    before = history.join(redelivered_events(history, feed), "event_id").select("event_id", values.alias("_before"))
+    redelivered = history.select("event_id").join(feed.select("event_id").distinct(), "event_id")
+    before = history.join(broadcast_if_small(redelivered), "event_id").select("event_id", values.alias("_before"))
     kind = (
         F.when(F.isnull("message_id") | (F.col("_before") == values), "unchanged")
         .when(F.isnull("_before"), "inserted")

@@ -83,7 +83,7 @@ def _profile_sections(capacity: int) -> list[_Section]:
             lambda rows: profiles.missingness(rows, TRANSACTION_COLUMNS),
             {"highest_missing_pct": F.max("missing_pct")},
         ),
-        _Section("category_sizes", profiles.category_sizes, {"largest_category": F.max("per_cat_count")}),
+        _Section("category_profile", profiles.category_profile, {"largest_category": F.max("per_cat_count")}),
         _Section("category_cardinality", profiles.category_cardinality, {"most_categories": F.max("category_count")}),
         _Section("category_size_histogram", profiles.category_size_histogram),
         _Section("top_categories", profiles.top_categories),

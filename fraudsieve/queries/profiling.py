@@ -15,7 +15,7 @@ def missingness_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def category_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows and distinct events per category across history and feed. A gap between the two shows repeats."""
     tables = Tables(spark, data_dir)
-    return profiles.category_profile(tables.transactions, tables.feed)
+    return profiles.category_profile(tables.transactions.unionByName(tables.feed, allowMissingColumns=True))
 
 
 def category_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
