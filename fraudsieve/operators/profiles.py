@@ -10,7 +10,8 @@ from fraudsieve.functions.calendar import calendar_parts
 from fraudsieve.operators.labels import is_fraud
 from fraudsieve.operators.ordering import top_k
 from fraudsieve.schema import CATEGORICAL_COLUMNS
-from fraudsieve.sources.scratch import broadcast_if_small, checkpointed
+from fraudsieve.sources.scratch import checkpointed, scratch_folder
+from fraudsieve.sources.tables import write_table
 
 CANDIDATE_FEATURES = (
     *CATEGORICAL_COLUMNS,
@@ -53,9 +54,11 @@ def category_profile(rows: DataFrame, features: Sequence[str] = CATEGORICAL_COLU
     collapse before the shuffle.
     """
     repeated = rows.groupBy("event_id").count().where("count > 1").select(F.col("event_id").alias("repeated_id"))
+    # Once stored, their size is known, and Spark broadcasts them while they are few.
+    repeated = write_table(repeated, f"{scratch_folder(rows.sparkSession, 'profile')}/repeated")
     events = F.when(F.isnull("repeated_id"), F.col("count")).otherwise(1)
     return (
-        rows.join(broadcast_if_small(repeated), F.col("event_id") == F.col("repeated_id"), "left")
+        rows.join(repeated, F.col("event_id") == F.col("repeated_id"), "left")
         .unpivot("repeated_id", list(features), *_CATEGORY)
         .groupBy(*_CATEGORY, "repeated_id")
         .count()

@@ -5,9 +5,10 @@ import re
 import pytest
 
 from fraudsieve.operators import review, splits
-from fraudsieve.queries import evaluation, preparation, profiling
+from fraudsieve.queries import evaluation, preparation, profiling, sql, updates
+from fraudsieve.sources import scratch
 from fraudsieve.sources.tables import Tables, write_bucketed
-from tests.support import LIKE_A_CLUSTER, assert_same_rows, physical_plan, settings
+from tests.support import LIKE_A_CLUSTER, assert_same_rows, physical_plan, run_sql, settings
 
 
 @pytest.fixture
@@ -53,6 +54,23 @@ def test_nothing_that_grows_is_broadcast_and_no_row_passes_through_python(plan_o
     assert not re.search("Broadcast|Cartesian|Python", plan_of(query))
 
 
+@pytest.mark.parametrize(
+    "query",
+    [
+        preparation.csv_rejected_lines,
+        evaluation.review_outcomes,
+        evaluation.cutoff_policy_backtest,
+        updates.merge_transaction_feed,
+    ],
+)
+def test_lookups_that_outgrow_a_broadcast_are_shuffled_with_the_same_result(spark, awkward_dir, monkeypatch, query):
+    monkeypatch.setattr(scratch, "BROADCAST_BYTES", 0)
+    with settings(spark, LIKE_A_CLUSTER):
+        result = query(spark, awkward_dir)
+        assert "Broadcast" not in physical_plan(result)
+        assert_same_rows(result.toArrow(), run_sql(awkward_dir, sql.statements()[query.__name__]))
+
+
 def test_bucketed_tables_are_labelled_and_scored_without_a_shuffle(spark, tiny_dir, plan_of, tmp_path):
     tables, names = Tables(spark, tiny_dir), ("predictions", "transactions", "fraud_reports")
     bucketed = [write_bucketed(tables.read(name), f"bucketed_{name}", f"{tmp_path}/{name}", 4) for name in names]
