@@ -66,16 +66,9 @@ def running_totals(rows: DataFrame, groups: Sequence[str], order: Order, columns
 
     Sums run within even slices of the order, each starting from the total of the slices before it.
     """
+    # A range shuffle reads its input twice: once for a sample, once for the rows.
     rows = checkpointed(rows)
     group = Window.partitionBy(*groups)
-    if rows.rdd.getNumPartitions() <= 1:
-        # Spark has found the rows few enough for one task, so they are a single slice already.
-        return rows.coalesce(1).select(
-            "*",
-            *(F.sum(column).over(group.orderBy(*order)).alias(f"running_{column}") for column in columns),
-            *(F.sum(column).over(group).alias(f"total_{column}") for column in columns),
-        )
-
     sliced = checkpointed(rows.repartitionByRange(*groups, *order).withColumn("_slice", F.spark_partition_id()))
     keys = [*groups, "_slice"]
     starts = (

@@ -37,6 +37,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def uri(spark: SparkSession, path: str) -> str:
+    """``path`` with its file system spelled out, for readers and writers other than Spark's."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toUri().toASCIIString()
+
+
 def is_file(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` is a single file."""
     system, location = _locate(spark, path)
@@ -77,20 +83,25 @@ def publish(spark: SparkSession, path: str, write: Callable[[str], None]) -> Non
         write(path)
 
 
-def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small UTF-8 file that appears whole or not at all. An earlier one is kept beside it."""
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small file that appears whole or not at all. An earlier one is kept beside it."""
 
     def write(target: str) -> None:
         system, location = _locate(spark, target)
         stream = system.create(location, False)
         try:
-            stream.write(bytearray(text.encode()))
+            stream.write(bytearray(content))
         finally:
             stream.close()
 
     _swap_in(spark, path, write)
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small UTF-8 file, in the manner of ``write_bytes``."""
+    write_bytes(spark, path, text.encode())
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """Read a small UTF-8 file."""
     system, location = _locate(spark, path)
