@@ -5,6 +5,9 @@ from collections.abc import Callable
 
 from pyspark.sql import SparkSession
 
+# Produces a file or folder at the path that it is given.
+Writer = Callable[[str], None]
+
 
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -23,11 +26,10 @@ def _rename(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not rename {source} to {target}")
 
 
-def _swap_in(spark: SparkSession, path: str, write: Callable[[str], None]) -> None:
+def _swap_in(spark: SparkSession, path: str, write: Writer) -> None:
     incoming = _hidden_sibling(path, "incoming")
     write(incoming)
-    if exists(spark, path):
-        _rename(spark, path, _hidden_sibling(path, "replaced"))
+    retire(spark, path)
     _rename(spark, incoming, path)
 
 
@@ -37,10 +39,15 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
-def uri(spark: SparkSession, path: str) -> str:
-    """``path`` with its file system spelled out, for readers and writers other than Spark's."""
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` in full, with its file system spelled out."""
     system, location = _locate(spark, path)
-    return system.makeQualified(location).toUri().toASCIIString()
+    return system.makeQualified(location).toString()
+
+
+def uri(spark: SparkSession, path: str) -> str:
+    """``path`` in full and percent-encoded, for readers and writers other than Spark's."""
+    return _locate(spark, qualified(spark, path))[1].toUri().toASCIIString()
 
 
 def is_file(spark: SparkSession, path: str) -> bool:
@@ -62,16 +69,41 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
     return system.getContentSummary(location).getLength()
 
 
-def new_temporary_folder(spark: SparkSession, parent: str, label: str) -> str:
-    """Make a uniquely named folder inside ``parent``. It is removed when the application ends."""
-    path = f"{parent.rstrip('/')}/{label}-{uuid.uuid4().hex}"
+def _temporary(spark: SparkSession, path: str) -> str:
     system, location = _locate(spark, path)
     system.mkdirs(location)
     system.deleteOnExit(location)
     return path
 
 
-def publish(spark: SparkSession, path: str, write: Callable[[str], None]) -> None:
+def new_temporary_folder(spark: SparkSession, parent: str, label: str) -> str:
+    """Make a uniquely named folder inside ``parent``. It is removed when the application ends."""
+    return _temporary(spark, f"{parent.rstrip('/')}/{label}-{uuid.uuid4().hex}")
+
+
+def new_staging_folder(spark: SparkSession, path: str) -> str:
+    """Make a hidden, uniquely named folder beside ``path``. It is removed when the application ends."""
+    return _temporary(spark, _hidden_sibling(path, "incoming"))
+
+
+def deliver(spark: SparkSession, staged: str, target: str) -> None:
+    """Bring a staged folder to a new path: by renaming it, or by copying it if that is on another file system."""
+    (source_system, source), (target_system, location) = _locate(spark, staged), _locate(spark, target)
+    target_system.mkdirs(target_system.makeQualified(location).getParent())
+    if source_system.getUri().equals(target_system.getUri()):
+        _rename(spark, staged, target)
+    else:
+        copy = spark._jvm.org.apache.hadoop.fs.FileUtil.copy
+        copy(source_system, source, target_system, location, False, target_system.getConf())
+
+
+def retire(spark: SparkSession, path: str) -> None:
+    """Take the output at ``path``, if there is one, out of use. It is kept beside it as ``_<name>.replaced-<id>``."""
+    if exists(spark, path):
+        _rename(spark, path, _hidden_sibling(path, "replaced"))
+
+
+def publish(spark: SparkSession, path: str, write: Writer) -> None:
     """Let ``write`` produce the output at ``path``, replacing an earlier one without deleting it.
 
     An earlier output stays in place until the new one is complete. It is then kept beside it as

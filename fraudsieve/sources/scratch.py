@@ -8,6 +8,10 @@ from pyspark.sql import functions as F
 from fraudsieve.sources import files
 
 BROADCAST_BYTES = 8 * 2**20
+FAST_COMPRESSION = {"compression": "zstd", "parquet.compression.codec.zstd.level": "1"}
+
+# Stored like this, a table's files are about as large as its rows are in memory.
+_NO_COMPRESSION = {"compression": "none", "parquet.enable.dictionary": "false"}
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -33,19 +37,18 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def spread_if_small(table: DataFrame) -> DataFrame:
-    """Deal a stored table out to all cores if its files are too few to keep them busy.
+def _store(rows: DataFrame, options: dict[str, str]) -> tuple[DataFrame, str]:
+    path = f"{scratch_folder(rows.sparkSession, 'table')}/rows"
+    rows.write.options(**options).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path), path
+
 
-    That pays for work that makes several costly passes. A large table is returned as it is.
-    """
-    cores = table.sparkSession.sparkContext.defaultParallelism
-    if 2 * table.rdd.getNumPartitions() >= cores:
-        return table
-    return checkpointed(table.repartition(cores, "event_id"))
+def stored(rows: DataFrame) -> DataFrame:
+    """Like ``checkpointed``, but as Parquet: later steps know its size, and read only the columns they need."""
+    return _store(rows, FAST_COMPRESSION)[0]
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """Compute a lookup table, measure it, and mark it for broadcast only if it is small."""
-    rows = checkpointed(rows)
-    size = rows.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
-    return F.broadcast(rows) if size <= BROADCAST_BYTES else rows
+    """Store a lookup table, and mark it for broadcast only if its stored size is small."""
+    rows, path = _store(rows, _NO_COMPRESSION)
+    return F.broadcast(rows) if files.size_in_bytes(rows.sparkSession, path) <= BROADCAST_BYTES else rows

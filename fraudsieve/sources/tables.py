@@ -1,10 +1,14 @@
 """Parquet tables."""
 
-from collections.abc import Sequence
+import json
+import uuid
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fraudsieve import schema
@@ -39,6 +43,13 @@ def small_table(spark: SparkSession, rows: Sequence[Sequence], ddl: str) -> Data
     return spark.createDataFrame(pa.table(columns), table_schema)
 
 
+def for_each(rows: Sequence[Sequence], ddl: str) -> Column:
+    """A generator that repeats a table's row for each of a few local rows, and adds their columns."""
+    names = StructType.fromDDL(ddl).fieldNames()
+    listing = json.dumps([dict(zip(names, row)) for row in rows])
+    return F.inline(F.from_json(F.lit(listing), f"array<struct<{ddl}>>"))
+
+
 def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Store ``rows`` as Parquet, in place of any earlier table, and return what was stored."""
     spark = rows.sparkSession
@@ -46,15 +57,65 @@ def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
     return spark.read.schema(rows.schema).parquet(path).select(rows.columns)
 
 
-def write_bucketed(rows: DataFrame, name: str, path: str, buckets: int) -> DataFrame:
-    """Store ``rows`` as a new catalog table bucketed by ``event_id``, and return it.
+def write_parts(rows: DataFrame, part: Column, paths: Mapping[str, str]) -> dict[str, DataFrame]:
+    """Store the rows of each value of ``part`` as a table of its own, all in one pass, and return them by value.
+
+    Earlier tables stay until that pass is complete. All are then retired before the first new one
+    appears, so that parts of different runs are never in place together.
+    """
+    spark = rows.sparkSession
+    staging = f"{files.new_staging_folder(spark, next(iter(paths.values())))}/parts"
+    rows.withColumn("_part", part).write.partitionBy("_part").parquet(staging)
+    for path in paths.values():
+        files.retire(spark, path)
+    for value, path in paths.items():
+        if files.exists(spark, f"{staging}/_part={value}"):
+            files.deliver(spark, f"{staging}/_part={value}", path)
+        else:
+            rows.limit(0).write.parquet(path)
+    return {value: spark.read.schema(rows.schema).parquet(path) for value, path in paths.items()}
+
+
+def write_bucketed(rows: DataFrame, name: str, path: str, buckets: int, key: str = "event_id") -> DataFrame:
+    """Store ``rows`` as a new catalog table bucketed by ``key``, and return it.
 
     Transactions, reports and predictions with the same number of buckets join without a shuffle.
     That pays once the reports have outgrown a broadcast.
     """
-    one_file_per_bucket = rows.repartition(buckets, "event_id")
-    one_file_per_bucket.write.bucketBy(buckets, "event_id").saveAsTable(name, format="parquet", path=path)
-    return rows.sparkSession.table(name)
+    spark, one_file_per_bucket = rows.sparkSession, rows.repartition(buckets, key)
+    one_file_per_bucket.write.bucketBy(buckets, key).saveAsTable(name, "parquet", path=files.qualified(spark, path))
+    return spark.table(name)
+
+
+@contextmanager
+def _passing_name(spark: SparkSession) -> Iterator[str]:
+    """A catalog name for a moment. Spark knows buckets only through the catalog; dropping the name keeps the files."""
+    name = f"fraudsieve_{uuid.uuid4().hex}"
+    try:
+        yield name
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+
+
+def write_buckets(rows: DataFrame, path: str, key: str) -> None:
+    """Store ``rows`` in a new folder, in one bucket by ``key`` per shuffle partition. No catalog entry remains."""
+    spark = rows.sparkSession
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    with _passing_name(spark) as name:
+        columns = write_bucketed(rows, name, path, buckets, key).schema.jsonValue()
+    files.write_text(spark, f"{path}/_buckets", json.dumps({"columns": columns, "key": key, "buckets": buckets}))
+
+
+def read_buckets(spark: SparkSession, path: str) -> DataFrame:
+    """What ``write_buckets`` stored, read so that joining it on its key does not shuffle it."""
+    layout = json.loads(files.read_text(spark, f"{path}/_buckets"))
+    with _passing_name(spark) as name:
+        spark.sql(
+            f"CREATE TABLE {name} ({StructType.fromJson(layout['columns']).toDDL()}) USING parquet "
+            f"CLUSTERED BY (`{layout['key']}`) INTO {layout['buckets']:d} BUCKETS LOCATION {{path}}",
+            path=files.qualified(spark, path),
+        )
+        return spark.table(name)
 
 
 def stream_table(

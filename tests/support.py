@@ -159,5 +159,30 @@ def prevented_fraud(scored, capacity):
     return months.head(capacity).sum(), (months.sum() * months.size().clip(upper=capacity) / months.size()).sum()
 
 
+def lose_executors(spark):
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    for rdd_id in spark.sparkContext._jsc.getPersistentRDDs():
+        environment.blockManager().removeRdd(rdd_id)
+
+
 def physical_plan(frame):
     return frame._jdf.queryExecution().executedPlan().toString()
+
+
+@contextmanager
+def executed_plans(spark):
+    """Gathers the final physical plan of everything that runs inside the block."""
+    store, plans = spark._jsparkSession.sharedState().statusStore(), []
+
+    def executions():
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        return store.executionsList()
+
+    earlier = executions()
+    last = -1 if earlier.isEmpty() else earlier.last().executionId()
+    with settings(spark, {"spark.sql.ui.explainMode": "simple", "spark.sql.maxMetadataStringLength": "2000"}):
+        yield plans
+    newest_first = executions().reverseIterator()
+    while newest_first.hasNext() and (execution := newest_first.next()).executionId() > last:
+        plans.insert(0, execution.physicalPlanDescription().partition("== Initial Plan ==")[0])

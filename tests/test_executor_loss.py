@@ -3,14 +3,7 @@
 import pytest
 
 from fraudsieve.queries import evaluation, preparation, sql
-from tests.support import LIKE_A_CLUSTER, assert_same_rows, run_sql, settings
-
-
-def lose_executors(spark):
-    environment = spark._jvm.org.apache.spark.SparkEnv.get()
-    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
-    for rdd_id in spark.sparkContext._jsc.getPersistentRDDs():
-        environment.blockManager().removeRdd(rdd_id)
+from tests.support import LIKE_A_CLUSTER, assert_same_rows, lose_executors, run_sql, settings
 
 
 @pytest.mark.parametrize(
