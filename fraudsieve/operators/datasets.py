@@ -46,13 +46,18 @@ def model_dataset(
     return labelled.select("event_id", *features, "is_fraud_flag")
 
 
-def experiment_dataset(labelled: DataFrame, split: ExperimentSplit = ExperimentSplit()) -> DataFrame:
-    """The nine-feature table of the exploratory study, with ``is_test_flag`` set in place.
+def with_extended_features(labelled: DataFrame) -> DataFrame:
+    """Add the nine features of the exploratory study.
 
     Its dictionaries are fitted on all rows, test rows included, so that no value is ever unseen.
     """
     dictionary = checkpointed(fit_encoding(labelled, text_features(labelled, EXTENDED_FEATURES)))
-    return with_features(labelled, dictionary, EXTENDED_FEATURES).select(
+    return with_features(labelled, dictionary, EXTENDED_FEATURES)
+
+
+def experiment_dataset(labelled: DataFrame, split: ExperimentSplit = ExperimentSplit()) -> DataFrame:
+    """The nine-feature table of the exploratory study, with ``is_test_flag`` set in place."""
+    return with_extended_features(labelled).select(
         "event_id",
         "transaction_time",
         "txn_year",

@@ -1,9 +1,7 @@
 """Risk models on Spark ML: four boosted-tree configs and a logistic baseline.
 
-Boosting reads its training data once per tree level, dozens of times in all. So the rows are
-first folded into *cells*: money is cut into narrow logarithmic bands, and rows that then agree in
-every feature and in their label become one weighted row. Trees only ever use sums of weights, so
-every transaction still counts in full, while the number of cells levels off as the data grows.
+Trees are fitted on every row's real values. Spark finds the candidate split points itself, at the
+quantiles of each feature.
 """
 
 import math
@@ -15,31 +13,33 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier, LogisticRegression
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fraudsieve.functions.money import pence, pounds
+from fraudsieve.operators.labels import is_fraud
 from fraudsieve.operators.weights import ClassBalance, Weighting
-from fraudsieve.schema import MODEL_FEATURES, MONEY_COLUMNS
+from fraudsieve.schema import MODEL_FEATURES
 from fraudsieve.sources.scratch import checkpointed
 
-_BANDS_PER_DOUBLING = 4
-# Below every band and calendar field, so that one split can set missing values apart.
-_MISSING = -10_000
-_MIN_CELLS_PER_TASK = 25_000
-_MAX_CELLS_PER_TASK = 500_000
-_TASKS_FOR_SMALL_SETS = 8
+# Below every real value, so that one split can set missing values apart.
+_MISSING = -1e18
+_TASK_ROWS = 500_000
+_MIN_TASKS = 4
 
 
 @dataclass(frozen=True)
 class TreeConfig:
-    """How boosted trees are grown. ``min_leaf_share`` is the least share of all weight in a leaf."""
+    """How boosted trees are grown. ``min_leaf_share`` is the least share of all weight in a leaf.
+
+    ``bins`` is how many ranges of a feature's values a tree can tell apart.
+    """
 
     weighting: Weighting
     rounds: int = 10
     depth: int = 4
     step_size: float = 1.0
     min_leaf_share: float = 0.002
+    bins: int = 256
     seed: int = 42
 
 
@@ -54,11 +54,14 @@ MODEL_CONFIGS = {
 MAIN_CONFIG = "v0.3"
 
 
-def model_config(name: str) -> TreeConfig:
-    """The config of that name."""
+def model_config(name: str, rounds: int | None = None, depth: int | None = None) -> TreeConfig:
+    """The config of that name, with another number of trees or of their levels if one is given."""
     if name not in MODEL_CONFIGS:
         raise ValueError(f"unknown model config {name!r}; choose one of {', '.join(MODEL_CONFIGS)}")
-    return MODEL_CONFIGS[name]
+    changes = {setting: value for setting, value in (("rounds", rounds), ("depth", depth)) if value is not None}
+    if min(changes.values(), default=1) < 1:
+        raise ValueError("a model needs at least one tree of at least one level")
+    return replace(MODEL_CONFIGS[name], **changes)
 
 
 def _inputs(features: Sequence[str]) -> list[str]:
@@ -70,58 +73,31 @@ def _preparation(features: Sequence[str], expressions: Sequence[str]) -> SQLTran
     return SQLTransformer(statement=f"SELECT *, {columns} FROM __THIS__")
 
 
-def _banding(features: Sequence[str]) -> SQLTransformer:
-    def banded(feature: str) -> str:
-        if feature not in MONEY_COLUMNS:
-            return f"`{feature}`"
-        return f"try_cast(signum({feature}) * {_BANDS_PER_DOUBLING} * log2(1 + abs({feature})) AS int)"
-
-    return _preparation(features, [f"coalesce({banded(feature)}, {_MISSING})" for feature in features])
-
-
 @dataclass(frozen=True)
-class TrainingCells:
-    """A training set folded into cells, ready for any number of fits."""
+class TrainingSet:
+    """A labelled dataset that has been measured, ready for any number of fits. Each fit reads it once."""
 
-    cells: DataFrame
-    features: Sequence[str]
+    rows: DataFrame
     balance: ClassBalance
 
     @classmethod
-    def of(cls, dataset: DataFrame, features: Sequence[str] = MODEL_FEATURES) -> Self:
-        """Fold a labelled dataset, in one pass. Only amount weights need it to have an amount column."""
-        if "transaction_amount" not in dataset.columns:
-            dataset = dataset.withColumn("transaction_amount", F.lit(None).cast("double"))
-        cells = checkpointed(
-            _banding(features)
-            .transform(dataset)
-            .groupBy(*_inputs(features), "is_fraud_flag")
-            .agg(
-                F.count("*").alias("row_count"),
-                F.sum(F.abs(pence())).alias("absolute_pence"),
-                F.max("transaction_amount").alias("max_amount"),
-            )
-        )
-        return cls(cells, features, ClassBalance.of(cells, "max_amount", F.col("row_count")))
-
-    def narrowed_to(self, features: Sequence[str]) -> Self:
-        """The same training set with only some of its features, folded further."""
-        cells = self.cells.groupBy(*_inputs(features), "is_fraud_flag").agg(
-            F.sum("row_count").alias("row_count"), F.sum("absolute_pence").alias("absolute_pence")
-        )
-        return replace(self, cells=checkpointed(cells), features=features)
-
-    def fit(self, config: TreeConfig) -> PipelineModel:
-        """Grow boosted trees. The model takes unbanded features and finds them by name."""
-        inputs = _inputs(self.features)
-        weight = self.balance.weight(config.weighting, pounds("absolute_pence"), F.col("row_count"))
-        # Spark picks split points from a sample of each task, so fix which cell lies where.
+    def of(cls, dataset: DataFrame) -> Self:
+        """Measure a labelled dataset. Only amount weights need it to have an amount column."""
+        amount = "transaction_amount" if "transaction_amount" in dataset.columns else F.lit(None)
+        return cls(dataset, ClassBalance.of(dataset, amount))
+
+    def fit(self, config: TreeConfig, features: Sequence[str] = MODEL_FEATURES) -> PipelineModel:
+        """Grow boosted trees. The model finds its features by name."""
+        filling = _preparation(features, [f"coalesce(nanvl(`{name}`, NULL), {_MISSING})" for name in features])
+        assembler = VectorAssembler(inputCols=_inputs(features), outputCol="_features")
+        weight = self.balance.weight(config.weighting).alias("_weight")
+        # Spark picks split points from a sample of each task. Fixing which row lies where, from the data
+        # alone, makes a rerun, other files or a cluster of another size train the very same model.
         arranged = (
-            self.cells.repartition(self._task_count(), *inputs)
-            .sortWithinPartitions(*inputs, "is_fraud_flag")
-            .withColumn("_weight", weight)
+            self.rows.select("event_id", *features, "is_fraud_flag", weight)
+            .repartition(max(_MIN_TASKS, math.ceil(self.balance.row_count / _TASK_ROWS)), "event_id")
+            .sortWithinPartitions("event_id")
         )
-        assembler = VectorAssembler(inputCols=inputs, outputCol="_features")
         trees = GBTClassifier(
             featuresCol="_features",
             labelCol="is_fraud_flag",
@@ -130,21 +106,15 @@ class TrainingCells:
             maxDepth=config.depth,
             stepSize=config.step_size,
             minWeightFractionPerNode=config.min_leaf_share,
-            maxBins=128,
+            maxBins=config.bins,
             seed=config.seed,
-        ).fit(assembler.transform(arranged))
-        return PipelineModel([_banding(self.features), assembler, _for_scoring(trees)])
-
-    def _task_count(self) -> int:
-        """It follows from the data alone, so that a cluster of another size trains the same model."""
-        cell_count = self.cells.count()
-        at_least = min(_TASKS_FOR_SMALL_SETS, math.ceil(cell_count / _MIN_CELLS_PER_TASK))
-        return max(at_least, math.ceil(cell_count / _MAX_CELLS_PER_TASK))
+        ).fit(assembler.transform(filling.transform(arranged)))
+        return PipelineModel([filling, assembler, _for_scoring(trees)])
 
 
 def train_trees(dataset: DataFrame, config: TreeConfig, features: Sequence[str] = MODEL_FEATURES) -> PipelineModel:
-    """Train boosted trees on a labelled dataset."""
-    return TrainingCells.of(dataset, features).fit(config)
+    """Train boosted trees on a labelled dataset, which is read twice."""
+    return TrainingSet.of(dataset).fit(config, features)
 
 
 def train_logistic(dataset: DataFrame, features: Sequence[str]) -> PipelineModel:
@@ -186,14 +156,21 @@ def with_score(dataset: DataFrame, model: PipelineModel, name: str = "score") ->
 
 
 def with_staged_scores(dataset: DataFrame, model: PipelineModel, stages: Sequence[int]) -> DataFrame:
-    """Repeat each row per stage, with ``rounds`` and the ``score`` of the model's first so many trees."""
+    """Repeat each row per stage, with ``rounds`` and the ``score`` and ``log_odds`` of the first so many trees."""
     *preparation, boosted = model.stages
-    rows = PipelineModel(preparation).transform(dataset)
+    rows, outcomes = PipelineModel(preparation).transform(dataset), []
     for rounds in stages:
-        rows = _for_scoring(_first_trees(boosted, rounds), f"_probability_{rounds}").transform(rows)
-    scores = F.array(*(vector_to_array(f"_probability_{rounds}")[1] for rounds in stages))
-    by_stage = F.map_from_arrays(F.lit(list(stages)), scores)
-    return rows.select(*dataset.columns, F.explode(by_stage).alias("rounds", "score"))
+        first_trees = _for_scoring(_first_trees(boosted, rounds), f"_probability_{rounds}")
+        rows = first_trees.setRawPredictionCol(f"_margins_{rounds}").transform(rows)
+        score, margins = vector_to_array(f"_probability_{rounds}")[1], vector_to_array(f"_margins_{rounds}")
+        outcomes.append(F.struct(F.lit(rounds).alias("rounds"), score.alias("score"), (2 * margins[1]).alias("log_odds")))
+    return rows.select(*dataset.columns, F.inline(F.array(*outcomes)))
+
+
+def log_loss() -> Column:
+    """Minus the logarithm of the probability that ``log_odds`` gives a row's true class, however small that is."""
+    against = F.when(is_fraud(), -F.col("log_odds")).otherwise(F.col("log_odds"))
+    return F.greatest(against, F.lit(0.0)) + F.log1p(F.exp(-F.abs(against)))
 
 
 def _first_trees(boosted: GBTClassificationModel, rounds: int) -> GBTClassificationModel:

@@ -7,7 +7,6 @@ from typing import Self
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fraudsieve.functions.money import sum_where
 from fraudsieve.operators.labels import is_fraud
 
 
@@ -28,17 +27,11 @@ class ClassBalance:
     max_amount: float | None
 
     @classmethod
-    def of(cls, dataset: DataFrame, amount: Column | str = "transaction_amount", rows: Column | int = 1) -> Self:
-        """Measure a dataset, refusing one that cannot be trained on.
-
-        Where a row stands for several transactions, ``rows`` says how many and ``amount`` is their largest.
-        """
-        flag, rows = F.col("is_fraud_flag"), F.lit(rows)
+    def of(cls, dataset: DataFrame, amount: Column | str = "transaction_amount") -> Self:
+        """Measure a dataset, refusing one that cannot be trained on."""
+        flag = F.col("is_fraud_flag")
         honest, frauds, unknown, max_amount = dataset.agg(
-            sum_where(flag == 0, rows),
-            sum_where(flag == 1, rows),
-            sum_where(flag.isNull() | ~flag.isin(0, 1), rows),
-            F.max(amount),
+            F.count_if(flag == 0), F.count_if(flag == 1), F.count_if(flag.isNull() | ~flag.isin(0, 1)), F.max(amount)
         ).first()
         if unknown:
             raise ValueError(f"{unknown} rows have no label; build the dataset with a report table")
@@ -51,22 +44,15 @@ class ClassBalance:
         """The share of rows that are frauds."""
         return self.fraud_count / self.row_count
 
-    def weight(
-        self, weighting: Weighting, amount: Column | str = "transaction_amount", rows: Column | int = 1
-    ) -> Column:
-        """The weight of a row.
-
-        Where it stands for several transactions, ``rows`` says how many and ``amount`` is the sum of
-        their absolute amounts.
-        """
-        rows = F.lit(rows).cast("double")
+    def weight(self, weighting: Weighting) -> Column:
+        """The weight of a row."""
         if weighting is Weighting.NONE:
-            return rows
+            return F.lit(1.0)
         if weighting is Weighting.CLASS:
-            return F.when(is_fraud(), rows / self.fraud_rate).otherwise(rows)
+            return F.when(is_fraud(), 1 / self.fraud_rate).otherwise(1.0)
         if not self.max_amount:
             raise ValueError("amount weights need a largest amount other than 0")
-        return F.when(is_fraud(), F.abs(amount) / abs(self.fraud_rate * self.max_amount)).otherwise(rows)
+        return F.when(is_fraud(), F.abs("transaction_amount") / abs(self.fraud_rate * self.max_amount)).otherwise(1.0)
 
 
 def training_weights(labelled: DataFrame) -> DataFrame:

@@ -4,7 +4,6 @@ Each takes the paths of stored tables (or DataFrames), writes one output and can
 """
 
 from collections.abc import Sequence
-from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +14,7 @@ from fraudsieve.operators.baselines import resampled_ledger
 from fraudsieve.operators.datasets import model_dataset
 from fraudsieve.operators.encoding import fit_encoding
 from fraudsieve.operators.labels import attach_dataset_flags
-from fraudsieve.operators.models import TrainingCells, model_config, with_score
+from fraudsieve.operators.models import TrainingSet, model_config, with_score
 from fraudsieve.operators.weights import ClassBalance
 from fraudsieve.schema import MODEL_FEATURES
 from fraudsieve.sources.artifacts import load_model, read_summaries, save_model, write_summaries
@@ -23,9 +22,11 @@ from fraudsieve.sources.dictionaries import load_dictionary, save_dictionary
 from fraudsieve.sources.tables import TableSource, as_table, write_table
 
 
-def fit_dictionary(spark: SparkSession, source: TableSource, features: Sequence[str], destination: str) -> DataFrame:
-    """Fit the encoding of ``features`` and save it: as JSON if ``destination`` ends in ``.json``."""
-    return save_dictionary(fit_encoding(as_table(spark, source), features), destination)
+def fit_dictionary(
+    spark: SparkSession, source: TableSource, features: Sequence[str], destination: str, json_copy: bool = False
+) -> DataFrame:
+    """Fit the encoding of ``features`` and save it: as JSON if ``destination`` ends in ``.json``, else as Parquet."""
+    return save_dictionary(fit_encoding(as_table(spark, source), features), destination, json_copy)
 
 
 def build_dataset(
@@ -64,13 +65,11 @@ def train_model(
     ``rounds`` and ``depth`` override the config's. Returns the figures of the dataset from which its
     rows' weights follow.
     """
-    trees = model_config(config)
-    trees = replace(trees, rounds=rounds or trees.rounds, depth=depth or trees.depth)
-    rows = as_table(spark, dataset)
-    features = [column for column in rows.columns if column not in ("event_id", "is_fraud_flag")]
-    cells = TrainingCells.of(rows, features)
-    save_model(spark, cells.fit(trees), destination)
-    return cells.balance
+    trees = model_config(config, rounds, depth)
+    training = TrainingSet.of(as_table(spark, dataset))
+    features = [column for column in training.rows.columns if column not in ("event_id", "is_fraud_flag")]
+    save_model(spark, training.fit(trees, features), destination)
+    return training.balance
 
 
 def score_dataset(spark: SparkSession, dataset: TableSource, model: str, destination: str) -> DataFrame:

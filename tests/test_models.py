@@ -1,5 +1,6 @@
 """Training, saving and scoring."""
 
+import shutil
 import subprocess
 import sys
 from dataclasses import replace
@@ -10,11 +11,14 @@ from pyspark.sql import functions as F
 
 from fraudsieve.operators import models
 from fraudsieve.plans import stages
+from fraudsieve.plans.scoring import Scorer
 from fraudsieve.queries import modelling, preparation, sql
 from fraudsieve.schema import EXTENDED_FEATURES, MODEL_FEATURES
+from fraudsieve.sources import dictionaries
 from fraudsieve.sources.artifacts import save_model
-from fraudsieve.sources.tables import Tables
-from tests.support import by_key, roc_auc, run_sql, shared_rows
+from fraudsieve.sources.tables import Tables, small_table
+from tests.awkward_tables import write_tables
+from tests.support import SideBySide, by_key, pandas_of, report, roc_auc, run_sql, shared_rows
 
 
 @pytest.fixture(scope="module")
@@ -98,12 +102,54 @@ def test_the_logistic_baseline_reaches_the_minimum_that_newtons_method_finds(spa
     assert objective(np.array([terms[name] for name in names])) == pytest.approx(objective(best), rel=1e-5)
 
 
-def test_folding_rows_into_cells_keeps_every_weight(dataset):
-    repeated = dataset.withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(5))))
-    once, five_times = (models.TrainingCells.of(rows).cells for rows in (dataset, repeated))
-    assert five_times.count() == once.count()
-    totals = five_times.agg(F.sum("row_count"), F.sum("absolute_pence") / 100).first()
-    assert totals == pytest.approx(repeated.agg(F.count("*"), F.sum(F.abs("transaction_amount"))).first())
+def test_trees_learn_a_rule_on_a_narrow_range_of_amounts(spark):
+    amount = F.col("id") / 100
+    rows = spark.range(20_000).select(
+        F.col("id").cast("string").alias("event_id"),
+        amount.alias("transaction_amount"),
+        amount.between(97, 99.99).cast("int").alias("is_fraud_flag"),
+    )
+    scored = pandas_of(models.with_score(rows, models.train_trees(rows, models.model_config("v0.1", 3), ["transaction_amount"])))
+    riskiest = scored[scored.score == scored.score.max()]
+    assert riskiest.is_fraud_flag.all() and len(riskiest) >= 150
+
+
+def test_the_sanity_model_has_two_trees(dataset):
+    assert models.train_trees(dataset, models.model_config("v0.0")).stages[-1].getNumTrees == 2
+
+
+def test_validation_labels_never_affect_scores(spark, modelled, expected_dataset, data_dir, tmp_path):
+    reports, validate = shared_rows(data_dir, "fraud_reports"), expected_dataset.query("split == 'validate'")
+    kept = reports[~reports.event_id.isin(validate.event_id)].dropna().to_dict("records")
+    write_tables(tmp_path, fraud_reports=[*kept, *map(report, validate.query("is_fraud_flag == 0").event_id)])
+    shutil.copyfile(f"{data_dir}/transactions.parquet", tmp_path / "transactions.parquet")
+
+    queries = [
+        modelling.train_sanity_model,
+        modelling.train_default_model,
+        modelling.train_class_weighted_model,
+        modelling.train_amount_weighted_model,
+    ]
+    flipped = SideBySide(spark, str(tmp_path), queries)
+    for query in queries:
+        rows = flipped[query.__name__].to_pandas().merge(modelled(query.__name__), on=["event_id", "split"])
+        assert rows.score_x.equals(rows.score_y)
+        assert (rows.is_fraud_flag_x != rows.is_fraud_flag_y).tolist() == (rows.split == "validate").tolist()
+
+
+def test_the_log_loss_of_a_confident_mistake_has_no_ceiling(spark):
+    rows = small_table(spark, [(1, -900.0), (0, 50.0), (1, 0.0), (0, -900.0)], "is_fraud_flag int, log_odds double")
+    assert [loss for (loss,) in rows.select(models.log_loss()).collect()] == pytest.approx([900, 50, np.log(2), 0])
+
+
+def test_a_scorer_whose_dictionary_is_too_large_for_json_is_saved_and_used(spark, awkward_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(dictionaries, "MAX_JSON_ENTRIES", 1)
+    labelled = preparation.labelled_history(spark, awkward_dir)
+    scorer = Scorer.fit(labelled, models.model_config("v0.0"))
+    scorer.save(f"{tmp_path}/scorer")
+    assert not (tmp_path / "scorer/dictionary.json").exists()
+    loaded = Scorer.load(spark, f"{tmp_path}/scorer")
+    assert by_key(loaded.score(labelled), "event_id", "score") == by_key(scorer.score(labelled), "event_id", "score")
 
 
 def test_a_dataset_may_hold_any_of_the_features(spark, dataset, tmp_path):
