@@ -13,19 +13,22 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fraudsieve.operators.ordering import running_totals
+from fraudsieve.operators.skew import salted_join
 from fraudsieve.sources.scratch import BROADCAST_BYTES
 
 NULL_CATEGORY = "NULL"
 
 _ENTRY = ["feature", "category"]
 _ENTRY_OVERHEAD_BYTES = 32
-# The part of a large dictionary that is still broadcast: at most 10,000 entries of 512 bytes.
-_HOT_CATEGORIES = 10_000
-_HOT_CATEGORY_BYTES = 512
+
+
+def _text(column: str) -> Column:
+    """A column as text. Its name may come from an export's header, and so hold dots or backticks."""
+    return F.col(f"`{column.replace('`', '``')}`").cast("string")
 
 
 def _category(column: str) -> Column:
-    return F.coalesce(F.col(column).cast("string"), F.lit(NULL_CATEGORY))
+    return F.coalesce(_text(column), F.lit(NULL_CATEGORY))
 
 
 def _categories(rows: DataFrame, features: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
@@ -101,44 +104,35 @@ def apply_encoding(
 
     A feature without a dictionary is an error. So is a value that its dictionary lacks, unless
     ``allow_unseen`` asks for null instead. The dictionary is read several times, so pass a stored one.
+    A large one is joined by shuffle, with the rows of common values spread out, be they known to it or not.
     """
-    measured = dictionary.groupBy("feature").agg(
-        F.sum(F.octet_length("category") + _ENTRY_OVERHEAD_BYTES).alias("bytes"),
-        F.coalesce(F.sum("row_count"), F.lit(0)).alias("fitted_rows"),
-    )
-    sizes = {size.feature: size for size in measured.where(F.col("feature").isin(*features)).collect()}
+    size = F.sum(F.octet_length("category") + _ENTRY_OVERHEAD_BYTES)
+    sizes = dict(dictionary.where(F.col("feature").isin(*features)).groupBy("feature").agg(size).collect())
     lacking = [feature for feature in features if feature not in sizes]
     # Fitting on no rows gives no entries, and that dictionary still suits no rows.
     if lacking and not rows.isEmpty():
         raise ValueError(f"no encoding dictionary for {', '.join(lacking)}")
 
-    columns = rows.columns
+    result = rows
     for feature in features:
         entries = dictionary.where(F.col("feature") == feature).select(
-            F.col("category").alias("_category"), F.col("encoded").alias("_encoded"), "row_count"
+            F.col("category").alias("_category"), F.col("encoded").alias("_encoded")
         )
-        rows = rows.withColumn("_category", _category(feature))
-        if feature in lacking or sizes[feature].bytes <= broadcast_bytes:
-            rows = rows.join(F.broadcast(entries.drop("row_count")), "_category", "left")
+        result = result.withColumn("_category", _category(feature))
+        if sizes.get(feature, 0) <= broadcast_bytes:
+            result = result.join(F.broadcast(entries), "_category", "left")
         else:
-            rows = _look_up_by_shuffle(rows, entries, sizes[feature].fitted_rows)
+            counts = rows.groupBy(_category(feature).alias("_category")).count()
+            result = salted_join(result, entries, "_category", "left", counts)
         complaint = F.concat(F.lit(f"the dictionary of {feature} lacks the value '"), "_category", F.lit("'"))
         encoded = F.col("_encoded") if allow_unseen else F.coalesce("_encoded", F.raise_error(complaint))
-        rows = rows.withColumn(feature, encoded).select(columns)
-    return rows
-
+        result = result.withColumn(feature, encoded).drop("_category", "_encoded")
+    return result
 
-def _look_up_by_shuffle(rows: DataFrame, entries: DataFrame, fitted_rows: int) -> DataFrame:
-    """Join a dictionary that is too large to broadcast, without piling a common category on one task.
 
-    Common categories are resolved by a small broadcast. Their rows then pass through the shuffle
-    keyed by their event id, which scatters them, while the other rows meet their entry there.
-    """
-    is_common = F.col("row_count") > fitted_rows / _HOT_CATEGORIES
-    hot = entries.where(is_common & (F.octet_length("_category") <= _HOT_CATEGORY_BYTES))
-    return (
-        rows.join(F.broadcast(hot.select("_category", F.col("_encoded").alias("_hot"))), "_category", "left")
-        .withColumn("_key", F.when(F.isnull("_hot"), F.col("_category")).otherwise(F.col("event_id")))
-        .join(entries.select(F.col("_category").alias("_key"), "_encoded"), "_key", "left")
-        .withColumn("_encoded", F.coalesce("_hot", "_encoded"))
-    )
+def encoded_values(rows: DataFrame, dictionary: DataFrame, features: Sequence[str], keep: Sequence[str]) -> DataFrame:
+    """A row for each row and ``feature``, with its ``category`` as it is and ``encoded``, null if it is unseen."""
+    texts = F.map_from_arrays(F.lit(list(features)), F.array(*map(_text, features))).cast("map<string, string>")
+    values = rows.select(*keep, F.explode(texts).alias(*_ENTRY))
+    entry = F.struct("feature", _category("category").alias("category")).alias("_entry")
+    return salted_join(values.select("*", entry), dictionary.select(entry, "encoded"), "_entry", "left").drop("_entry")

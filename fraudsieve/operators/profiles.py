@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from fraudsieve.functions.beta import share_band
 from fraudsieve.functions.calendar import calendar_parts
 from fraudsieve.operators.labels import is_fraud
-from fraudsieve.operators.ordering import top_k
+from fraudsieve.operators.ordering import task_lane, top_k
+from fraudsieve.operators.skew import salted_join
 from fraudsieve.schema import CATEGORICAL_COLUMNS
-from fraudsieve.sources.scratch import checkpointed, scratch_folder
-from fraudsieve.sources.tables import write_table
+from fraudsieve.sources.scratch import checkpointed, stored
 
 CANDIDATE_FEATURES = (
     *CATEGORICAL_COLUMNS,
@@ -53,12 +53,13 @@ def category_profile(rows: DataFrame, features: Sequence[str] = CATEGORICAL_COLU
     Only such events need telling apart by their id. The rows of all others are simply counted, and
     collapse before the shuffle.
     """
-    repeated = rows.groupBy("event_id").count().where("count > 1").select(F.col("event_id").alias("repeated_id"))
     # Once stored, their size is known, and Spark broadcasts them while they are few.
-    repeated = write_table(repeated, f"{scratch_folder(rows.sparkSession, 'profile')}/repeated")
+    repeated = stored(rows.groupBy("event_id").count().where("count > 1"))
+    # The task's number tells exact copies apart, so that they too are dealt over several lanes.
+    marked = rows.select("event_id", *features, task_lane().alias("_task"))
     events = F.when(F.isnull("repeated_id"), F.col("count")).otherwise(1)
     return (
-        rows.join(repeated, F.col("event_id") == F.col("repeated_id"), "left")
+        salted_join(marked, repeated.select("event_id", F.col("event_id").alias("repeated_id")), "event_id", "left", repeated)
         .unpivot("repeated_id", list(features), *_CATEGORY)
         .groupBy(*_CATEGORY, "repeated_id")
         .count()

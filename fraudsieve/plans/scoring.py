@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 
 from fraudsieve.operators.datasets import text_features, with_features
 from fraudsieve.operators.encoding import fit_encoding
-from fraudsieve.operators.models import MAIN_CONFIG, model_config, train_trees, with_score
+from fraudsieve.operators.models import MAIN_CONFIG, MODEL_CONFIGS, TreeConfig, train_trees, with_score
 from fraudsieve.operators.versions import current_versions
+from fraudsieve.schema import MODEL_INPUTS
 from fraudsieve.sources import files
 from fraudsieve.sources.artifacts import load_model, save_model
 from fraudsieve.sources.dictionaries import load_dictionary, save_dictionary
-from fraudsieve.sources.scratch import checkpointed
+from fraudsieve.sources.scratch import checkpointed, stored
 from fraudsieve.sources.tables import write_table
 
 SCORED, UNSEEN_MODE = "scored", "unseen_mode"
@@ -28,23 +29,23 @@ class Scorer:
     model: PipelineModel
 
     @classmethod
-    def fit(cls, labelled: DataFrame, config: str = MAIN_CONFIG) -> Self:
-        """Fit both on labelled transactions."""
-        trees = model_config(config)
-        dictionary = checkpointed(fit_encoding(labelled, text_features(labelled)))
-        return cls(dictionary, train_trees(with_features(labelled, dictionary), trees))
+    def fit(cls, labelled: DataFrame, trees: TreeConfig = MODEL_CONFIGS[MAIN_CONFIG]) -> Self:
+        """Fit both on labelled transactions, which are computed once."""
+        rows = stored(labelled.select("event_id", *MODEL_INPUTS, "is_fraud_flag"))
+        dictionary = checkpointed(fit_encoding(rows, text_features(rows)))
+        return cls(dictionary, train_trees(with_features(rows, dictionary), trees))
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> Self:
         """Load what ``save`` wrote."""
-        return cls(load_dictionary(spark, f"{folder}/dictionary.json"), load_model(f"{folder}/model"))
+        return cls(load_dictionary(spark, f"{folder}/dictionary"), load_model(f"{folder}/model"))
 
     def save(self, folder: str) -> None:
-        """Save ``dictionary.json`` and ``model`` as one folder."""
+        """Save ``dictionary`` and ``model`` as one folder, with ``dictionary.json`` too unless that is too large."""
         spark = self.dictionary.sparkSession
 
         def write(target: str) -> None:
-            save_dictionary(self.dictionary, f"{target}/dictionary.json")
+            save_dictionary(self.dictionary, f"{target}/dictionary", json_copy=True)
             save_model(spark, self.model, f"{target}/model")
 
         files.publish(spark, folder, write)

@@ -2,7 +2,7 @@
 
 import json
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 
 from fraudsieve.schema import COLUMN_OF_HEADER
 from fraudsieve.sources import files
@@ -16,25 +16,41 @@ _SCHEMA = "feature string, category string, row_count bigint, encoded double"
 _COLUMNS = ("feature", "category", "row_count", "encoded")
 
 
-def save_dictionary(dictionary: DataFrame, path: str) -> DataFrame:
-    """Save a dictionary and return its rows.
+def empty_dictionary(spark: SparkSession) -> DataFrame:
+    """The dictionary of no features."""
+    return small_table(spark, [], _SCHEMA)
 
-    A path ending in ``.json`` gets ``{feature: {category: encoding}}``, without the counts. Any other
-    path gets a Parquet table.
-    """
-    dictionary, spark = dictionary.select(*_COLUMNS), dictionary.sparkSession
-    if not path.endswith(".json"):
-        return write_table(dictionary, path)
 
+def _json_entries(dictionary: DataFrame) -> tuple[list[Row], str] | None:
+    """A dictionary's rows and their JSON text, unless they are too many for one object."""
     entries = dictionary.take(MAX_JSON_ENTRIES + 1)
     nested: dict[str, dict[str, float]] = {}
     for entry in sorted(entries, key=lambda entry: (entry.feature, entry.encoded)):
         nested.setdefault(entry.feature, {})[entry.category] = entry.encoded
     text = json.dumps(nested, indent=2)
-    if len(entries) > MAX_JSON_ENTRIES or len(text) > MAX_JSON_BYTES:
-        raise _too_large(path)
-    files.write_text(spark, path, text)
-    return small_table(spark, entries, _SCHEMA)
+    return (entries, text) if len(entries) <= MAX_JSON_ENTRIES and len(text) <= MAX_JSON_BYTES else None
+
+
+def save_dictionary(dictionary: DataFrame, path: str, json_copy: bool = False) -> DataFrame:
+    """Save a dictionary and return its rows.
+
+    A path ending in ``.json`` gets ``{feature: {category: encoding}}``, without the counts. Any other
+    path gets a Parquet table, which has no limit. ``json_copy`` then adds ``<path>.json`` for other
+    tools to read, if the dictionary is small enough.
+    """
+    dictionary, spark = dictionary.select(*_COLUMNS), dictionary.sparkSession
+    if path.endswith(".json"):
+        if not (small := _json_entries(dictionary)):
+            raise _too_large(path)
+        files.write_text(spark, path, small[1])
+        return small_table(spark, small[0], _SCHEMA)
+
+    saved = write_table(dictionary, path)
+    if json_copy:
+        files.retire(spark, f"{path}.json")
+        if small := _json_entries(saved):
+            files.write_text(spark, f"{path}.json", small[1])
+    return saved
 
 
 def load_dictionary(spark: SparkSession, path: str) -> DataFrame:

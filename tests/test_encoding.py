@@ -75,9 +75,16 @@ def test_large_dictionaries_give_the_same_numbers(history, dictionary):
     assert_same_rows(by_shuffle.toArrow(), encoding.apply_encoding(history, dictionary, CATEGORICAL_COLUMNS).toArrow())
 
 
-def test_a_common_category_is_spread_over_the_shuffle(spark, history, dictionary):
+@pytest.mark.parametrize("case", ["counted", "json", "long", "unseen"])
+def test_a_common_category_is_spread_over_the_shuffle(spark, tmp_path, case):
+    common = "m" * (2_000 if case == "long" else 1)
+    history = table(spark, [transaction(f"e{n}", merchant_id=f"m{n}" if n % 3 else common) for n in range(1_200)])
+    known = history.where(F.col("merchant_id") != common) if case == "unseen" else history
+    path = f"{tmp_path}/dictionary{'.json' * (case == 'json')}"
+    stages.fit_dictionary(spark, known, ["merchant_id"], path)
+    dictionary = dictionaries.load_dictionary(spark, path)
     with settings(spark, LIKE_A_CLUSTER):
-        encoded = encoding.apply_encoding(history, dictionary, ["merchant_id"], broadcast_bytes=0)
+        encoded = encoding.apply_encoding(history, dictionary, ["merchant_id"], allow_unseen=True, broadcast_bytes=0)
         task_sizes = by_key(encoded.groupBy(F.spark_partition_id().alias("task")).count(), "task", "count")
     assert max(task_sizes.values()) < 1_200 / 4
 
