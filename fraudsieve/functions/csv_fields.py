@@ -4,13 +4,18 @@ Spark's CSV reader forgives broken quoting and its casts accept texts such as ``
 date. Each function here gives null for such input, so that the caller can reject the line.
 """
 
+import re
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A field stands either in double quotes, with inner quotes doubled, or holds no quote or comma.
-_FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
-# The two accepted ways to write a time: 2023-05-09T14:03:27Z and 2023-05-09 14:03:27.
-_TIME = r"\A(?!0000)\d{4}-\d\d-\d\d(?:T\d\d:\d\d:\d\dZ| \d\d:\d\d:\d\d)\z"
+# The usual ways to write a time, 2023-05-09T14:03:27Z and 2023-05-09 14:03:27, and the shape of each.
+_TIME_SHAPES = {
+    "yyyy-MM-dd'T'HH:mm:ss'Z'": r"\d{4}-\d\d-\d\dT\d\d:\d\d:\d\dZ",
+    "yyyy-MM-dd HH:mm:ss": r"\d{4}-\d\d-\d\d \d\d:\d\d:\d\d",
+}
+TIME_FORMS = tuple(_TIME_SHAPES)
 _PLAIN_DECIMAL = r"\A-?\d++(?:\.\d++)?\z"
 
 
@@ -20,12 +25,14 @@ def without_suffix(text: Column, suffix: str) -> Column:
     return F.when(text.endswith(suffix), shortened).otherwise(text)
 
 
-def split_fields(line: Column) -> Column:
+def split_fields(line: Column, delimiter: str = ",") -> Column:
     """The raw fields of a line, less a final carriage return. Null if the quoting is broken."""
-    record = without_suffix(line, "\r")
-    raw_fields = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
-    return F.when(~line.contains('"'), F.split(record, ",")).when(
-        record.rlike(rf"\A{_FIELD}(?:,{_FIELD})*+\z"), raw_fields
+    record, gap = without_suffix(line, "\r"), re.escape(delimiter)
+    # A field stands either in double quotes, with inner quotes doubled, or holds no quote or delimiter.
+    field = f'(?:"(?:[^"]++|"")*+"|[^"{gap}]*+)'
+    raw_fields = F.regexp_extract_all(F.concat(record, F.lit(delimiter)), F.lit(f"({field}){gap}"), 1)
+    return F.when(~line.contains('"'), F.split(record, gap)).when(
+        record.rlike(rf"\A{field}(?:{gap}{field})*+\z"), raw_fields
     )
 
 
@@ -35,9 +42,20 @@ def field_text(field: Column) -> Column:
     return F.when(field.isin("", '""'), None).when(field.startswith('"'), inner).otherwise(field)
 
 
-def read_time(text: Column) -> Column:
-    """The clock time as written, never shifted. Null unless it is a real time in an accepted form."""
-    return F.when(text.rlike(_TIME), F.substring(text, 1, 19).try_cast("timestamp_ntz"))
+def _read_time_as(text: Column, form: str) -> Column:
+    # Read as UTC, a clock time cannot fall into a gap of the session's zone.
+    instant = F.try_to_timestamp(F.concat(text, F.lit(" Z")), F.lit(f"{form} X"))
+    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), F.lit("1970-01-01").cast("timestamp_ntz"))
+
+
+def read_time(text: Column, forms: Sequence[str] = TIME_FORMS) -> Column:
+    """The clock time as written, never shifted. Null unless it is a real time in one of the datetime patterns."""
+    readings = [_read_time_as(text, form) for form in forms if form not in _TIME_SHAPES]
+    if shapes := "|".join(_TIME_SHAPES[form] for form in forms if form in _TIME_SHAPES):
+        # A cast is several times faster than a pattern, and as strict once the shape has been checked.
+        cast = F.substring(text, 1, 19).try_cast("timestamp_ntz")
+        readings.insert(0, F.when(text.rlike(rf"\A(?!0000)(?:{shapes})\z"), cast))
+    return F.coalesce(*readings)
 
 
 def read_decimal(text: Column) -> Column:

@@ -12,6 +12,7 @@ import math
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -21,6 +22,7 @@ from fraudsieve.functions.calendar import clock_text
 from fraudsieve.functions.hashing import hash_order
 from fraudsieve.operators.ordering import number_rows
 from fraudsieve.sources.scratch import checkpointed
+from fraudsieve.sources.tables import for_each
 
 # An aggregate that can be applied again to its own results (sum, min, max), and what it reads.
 Measure = tuple[Callable[[Column | str], Column], Column | str]
@@ -81,6 +83,11 @@ def side_name(held_out: Column) -> Column:
     return F.when(held_out, VALIDATE).otherwise(TRAIN).alias("split")
 
 
+def both_sides(sides: Mapping[str, DataFrame]) -> DataFrame:
+    """The sides of a split as one table, with each row's side in ``split``."""
+    return reduce(DataFrame.union, (rows.withColumn("split", F.lit(side)) for side, rows in sides.items()))
+
+
 def is_held_out(rows: DataFrame, split: ValidationSplit) -> Column:
     """A condition that is true for exactly those of ``rows`` that the split holds out."""
     return split.key() <= find_cuts(rows, [split])[split.salt]
@@ -88,7 +95,8 @@ def is_held_out(rows: DataFrame, split: ValidationSplit) -> Column:
 
 def number_in_hash_order(transactions: DataFrame, split: ValidationSplit) -> DataFrame:
     """Each event's ``random_row_order``, from 1 to N, its side of the split and the ``key`` that decided both."""
-    keyed = transactions.select("event_id", split.key().alias("key"))
+    # A range shuffle reads its input twice, and would hash twice.
+    keyed = checkpointed(transactions.select("event_id", split.key().alias("key")))
     numbered = number_rows(keyed, [], ["key"], "random_row_order")
     held_out = F.col("random_row_order") <= split.held_out_count(transactions.count())
     return numbered.select("event_id", "random_row_order", side_name(held_out), "key")
@@ -143,7 +151,7 @@ def _ever_wider_bands(
     for attempt in range(row_count.bit_length() // 2 + 1):
         bands = [_band(split, row_count, _BAND_DEVIATIONS * 4**attempt) for split in splits]
         yield (
-            rows.select("*", F.inline(F.array(*bands)))
+            rows.select("*", for_each(bands, "salt string, _quota long, _low string, _high string"))
             .groupBy("salt", "_quota", key.alias("key"), *groups)
             .agg(
                 F.count("*").alias("row_count"),
@@ -155,14 +163,9 @@ def _ever_wider_bands(
     raise ValueError("rows without an event id cannot be split")
 
 
-def _band(split: ValidationSplit, row_count: int, deviations: float) -> Column:
+def _band(split: ValidationSplit, row_count: int, deviations: float) -> tuple[str, int, str, str]:
     margin = deviations * (math.sqrt(split.fraction * (1 - split.fraction) * row_count) + 1) / (row_count + 1)
-    return F.struct(
-        F.lit(split.salt).alias("salt"),
-        F.lit(split.held_out_count(row_count)).cast("long").alias("_quota"),
-        F.lit(_edge(split.fraction - margin)).alias("_low"),
-        F.lit(_edge(split.fraction + margin)).alias("_high"),
-    )
+    return split.salt, split.held_out_count(row_count), _edge(split.fraction - margin), _edge(split.fraction + margin)
 
 
 def _edge(share: float) -> str:

@@ -1,11 +1,12 @@
 """Settling on one version of each event, where a source repeats or corrects itself."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fraudsieve.operators.ordering import latest_per_key
 from fraudsieve.schema import TRANSACTION_COLUMNS
-from fraudsieve.sources.scratch import broadcast_if_small
 
 _VALUES = [column for column in TRANSACTION_COLUMNS if column != "event_id"]
 
@@ -15,11 +16,20 @@ def current_versions(feed: DataFrame) -> DataFrame:
     return latest_per_key(feed, ["event_id"], ["message_id"])
 
 
-def reconcile_copies(rows: DataFrame) -> DataFrame:
-    """One row per event. ``conflicting`` tells whether its rows differ, so that none can be trusted."""
-    values = F.struct(*_VALUES)
-    events = rows.groupBy("event_id").agg(F.min(values).alias("_lowest"), F.max(values).alias("_highest"))
-    return events.select("event_id", "_lowest.*", (F.col("_lowest") != F.col("_highest")).alias("conflicting"))
+def reconcile_copies(rows: DataFrame, extras: Sequence[str] = ()) -> DataFrame:
+    """One row per event, with the ``count`` of its rows and the lowest value of each of ``extras``.
+
+    ``conflicting`` tells whether those rows differ in a transaction column, so that none can be trusted.
+    They are compared by a 64-bit hash, so that each task sends an event's values only once.
+    """
+    # The hash passes over nulls, so it is also told where they are.
+    version = F.xxhash64(*_VALUES, *map(F.isnull, _VALUES))
+    return rows.groupBy("event_id").agg(
+        *(F.first(column).alias(column) for column in _VALUES),
+        *(F.min(column).alias(column) for column in extras),
+        F.count("*").alias("count"),
+        (F.min(version) != F.max(version)).alias("conflicting"),
+    )
 
 
 def new_events(history: DataFrame, feed: DataFrame) -> DataFrame:
@@ -27,15 +37,8 @@ def new_events(history: DataFrame, feed: DataFrame) -> DataFrame:
     return current_versions(feed).join(history, "event_id", "left_anti")
 
 
-def with_change_kind(merged: DataFrame, history: DataFrame, feed: DataFrame) -> DataFrame:
-    """Tell what merging the feed into the history did to each row: ``inserted``, ``updated`` or ``unchanged``."""
-    values = F.struct(*_VALUES)
-    redelivered = history.select("event_id").join(feed.select("event_id").distinct(), "event_id")
-    before = history.join(broadcast_if_small(redelivered), "event_id").select("event_id", values.alias("_before"))
-    kind = (
-        F.when(F.isnull("message_id") | (F.col("_before") == values), "unchanged")
-        .when(F.isnull("_before"), "inserted")
-        .otherwise("updated")
-    )
-    compared = merged.join(broadcast_if_small(before), "event_id", "left")
-    return compared.select(*TRANSACTION_COLUMNS, kind.alias("change_kind"))
+def with_change_kind(merged: DataFrame) -> DataFrame:
+    """Tell what merging did to each row, given its earlier ``snapshot``: ``inserted``, ``updated`` or ``unchanged``."""
+    same = F.struct(*(f"snapshot.{column}" for column in _VALUES)) == F.struct(*_VALUES)
+    kind = F.when(F.isnull("snapshot"), "inserted").when(same, "unchanged").otherwise("updated")
+    return merged.select(*TRANSACTION_COLUMNS, kind.alias("change_kind"))

@@ -13,11 +13,15 @@ from fraudsieve.plans import stages
 from fraudsieve.plans.ingest import ingest_and_split
 from fraudsieve.plans.progress import claim_run, run_once
 from fraudsieve.sources.artifacts import read_summaries, run_folder
+from fraudsieve.sources.csv_exports import Dialect
 
 
 @dataclass(frozen=True)
 class RunSettings:
-    """Everything that decides a run's result. The run id names its outputs and salts its split."""
+    """Everything that decides a run's result. The run id names its outputs and salts its split.
+
+    ``rounds`` and ``depth`` override the config's number of trees and of their levels.
+    """
 
     transaction_exports: str
     report_exports: str
@@ -26,9 +30,12 @@ class RunSettings:
     validate_fraction: float = defaults.VALIDATE_FRACTION
     capacity: int = defaults.VALIDATE_CAPACITY
     resamples: int | None = None
+    rounds: int | None = None
+    depth: int | None = None
+    dialect: Dialect = Dialect()
 
     def __post_init__(self) -> None:
-        model_config(self.config)
+        model_config(self.config, self.rounds, self.depth)
         ValidationSplit(self.run_id, self.validate_fraction)
         if self.capacity < 0:
             raise ValueError(f"the monthly capacity cannot be negative: {self.capacity}")
@@ -49,7 +56,7 @@ def run_end_to_end(spark: SparkSession, settings: RunSettings, destination: str)
 
 
 def _stages(spark: SparkSession, settings: RunSettings, folder: str) -> dict[str, Callable[[], object]]:
-    labels, dictionary = f"{folder}/labels", f"{folder}/dictionary.json"
+    labels, dictionary = f"{folder}/labels", f"{folder}/dictionary"
     train, validate = f"{folder}/train_transactions", f"{folder}/validate_transactions"
     train_dataset, validate_dataset = f"{folder}/train_dataset", f"{folder}/validate_dataset"
     model, predictions = f"{folder}/model", f"{folder}/predictions"
@@ -64,15 +71,18 @@ def _stages(spark: SparkSession, settings: RunSettings, folder: str) -> dict[str
             quarantine=f"{folder}/quarantine",
             salt=settings.run_id,
             validate_fraction=settings.validate_fraction,
+            dialect=settings.dialect,
         ),
-        "dictionary": lambda: stages.fit_dictionary(spark, train, ["pos_entry_mode"], dictionary),
+        "dictionary": lambda: stages.fit_dictionary(spark, train, ["pos_entry_mode"], dictionary, json_copy=True),
         "train_dataset": lambda: stages.build_dataset(
             spark, train, train_dataset, labels=labels, dictionary=dictionary
         ),
         "validate_dataset": lambda: stages.build_dataset(
             spark, validate, validate_dataset, labels=labels, dictionary=dictionary
         ),
-        "model": lambda: stages.train_model(spark, train_dataset, settings.config, model),
+        "model": lambda: stages.train_model(
+            spark, train_dataset, settings.config, model, rounds=settings.rounds, depth=settings.depth
+        ),
         "predictions": lambda: stages.score_dataset(spark, validate_dataset, model, predictions),
         "summary": lambda: stages.evaluate(
             spark,

@@ -1,67 +1,66 @@
 """From raw CSV exports to typed tables. A line is either stored whole or set aside with a reason."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fraudsieve import defaults
-from fraudsieve.operators.splits import TRAIN, VALIDATE, ValidationSplit, is_held_out, number_in_hash_order, split_for
+from fraudsieve.operators.encoding import encoded_values, fit_encoding
+from fraudsieve.operators.splits import (
+    TRAIN,
+    VALIDATE,
+    ValidationSplit,
+    both_sides,
+    is_held_out,
+    number_in_hash_order,
+    side_name,
+    split_for,
+)
+from fraudsieve.operators.skew import salted_join
 from fraudsieve.operators.versions import reconcile_copies
 from fraudsieve.schema import REPORT_EXPORT, TRANSACTION_COLUMNS, TRANSACTION_EXPORT
 from fraudsieve.session import run_together
-from fraudsieve.sources.csv_exports import read_export, rejected_lines
-from fraudsieve.sources.scratch import broadcast_if_small, checkpointed
-from fraudsieve.sources.tables import write_table
+from fraudsieve.sources import files
+from fraudsieve.sources.csv_exports import Dialect, read_export
+from fraudsieve.sources.dictionaries import empty_dictionary, save_dictionary
+from fraudsieve.sources.scratch import stored
+from fraudsieve.sources.tables import write_parts, write_table
 
 
-def ingest_reports(spark: SparkSession, source: str, destination: str, quarantine: str) -> DataFrame:
+def ingest_reports(
+    spark: SparkSession, source: str, destination: str, quarantine: str, dialect: Dialect = Dialect()
+) -> DataFrame:
     """Store every valid line of the report exports as the labels table, and return that table."""
-    parsed = checkpointed(read_export(spark, source, REPORT_EXPORT))
-    write_table(rejected_lines(parsed), quarantine)
-    return write_table(parsed.where(F.isnull("reason")).select("event_id", "reported_time"), destination)
-
-
-def accept_transactions(spark: SparkSession, source: str, quarantine: str) -> DataFrame:
-    """The transactions of the exports, one row per event.
-
-    Equal rows count once. Invalid lines go to ``quarantine``, and so do all lines of an event whose
-    valid rows differ, with the reason ``conflicting_versions``.
-    """
-    parsed = checkpointed(read_export(spark, source, TRANSACTION_EXPORT))
-    events = checkpointed(reconcile_copies(parsed.where(F.isnull("reason"))))
-    conflicts = events.where("conflicting").select("event_id", F.lit("conflicting_versions").alias("conflict"))
-    judged = parsed.join(broadcast_if_small(conflicts), "event_id", "left")
-    write_table(rejected_lines(judged.withColumn("reason", F.coalesce("reason", "conflict"))), quarantine)
-    return events.where(~F.col("conflicting")).select(*TRANSACTION_COLUMNS)
+    export = read_export(spark, source, REPORT_EXPORT, dialect)
+    write_table(export.rejected(), quarantine)
+    return write_table(export.valid().select("event_id", "reported_time"), destination)
 
 
 def write_split(
     transactions: DataFrame, split: ValidationSplit | None, train: str, validate: str | None = None
 ) -> dict[str, DataFrame]:
-    """Store the sides of a split as separate tables, and return them by name. No split: all rows train."""
+    """Store the sides of a split as separate tables, in one pass after the cut, and return them by name.
+
+    Without a split all rows train. An earlier validation table would now overlap them, and is retired.
+    """
     if split is None:
+        if validate is not None:
+            files.retire(transactions.sparkSession, validate)
         return {TRAIN: write_table(transactions, train)}
     if validate is None:
         raise ValueError("a split needs a destination for its validation side")
-    return _write_sides(transactions, is_held_out(transactions, split), train, validate)
+    return write_parts(transactions, side_name(is_held_out(transactions, split)), {TRAIN: train, VALIDATE: validate})
 
 
 def write_numbered_split(transactions: DataFrame, split: ValidationSplit, train: str, validate: str) -> DataFrame:
     """Store the sides of a split, and return each event's side and its place in the hash order."""
     numbered = number_in_hash_order(transactions, split)
     cut = numbered.where(F.col("split") == VALIDATE).agg(F.max("key")).first()[0] or ""
-    _write_sides(transactions, split.key() <= cut, train, validate)
+    write_parts(transactions, side_name(split.key() <= cut), {TRAIN: train, VALIDATE: validate})
     return numbered.drop("key")
 
 
-def _write_sides(transactions: DataFrame, held_out: Column, train: str, validate: str) -> dict[str, DataFrame]:
-    sides = run_together(
-        transactions.sparkSession,
-        lambda: write_table(transactions.where(~held_out), train),
-        lambda: write_table(transactions.where(held_out), validate),
-    )
-    return dict(zip((TRAIN, VALIDATE), sides))
-
-
 def ingest_transactions(
     spark: SparkSession,
     source: str,
@@ -71,13 +70,31 @@ def ingest_transactions(
     quarantine: str,
     salt: str = defaults.SPLIT_SALT,
     validate_fraction: float = defaults.VALIDATE_FRACTION,
+    dialect: Dialect = Dialect(),
+    keep_extras: bool = False,
 ) -> dict[str, DataFrame]:
-    """Store the accepted transactions of the exports, split in two. Returns the stored sides by name.
+    """Store the transactions of the exports, one row per event, split in two. Returns the stored sides by name.
+
+    Equal rows count once. Invalid lines go to ``quarantine``, and so do all lines of an event whose
+    valid rows differ, with the reason ``conflicting_versions``. ``validate_fraction`` must lie between
+    0 and 1, or be -0.5 or less to store a training table only.
 
-    ``validate_fraction`` must lie between 0 and 1, or be -0.5 or less to store a training table only.
+    With ``keep_extras``, the other columns of any export are stored too, as text. They play no part in
+    whether rows are equal; where an event's lines differ in one, its lowest text counts.
     """
     split = split_for(salt, validate_fraction)
-    return write_split(accept_transactions(spark, source, quarantine), split, train, validate)
+    export = read_export(spark, source, TRANSACTION_EXPORT, dialect, keep_extras)
+    events = stored(reconcile_copies(export.valid(), list(export.extras)))
+    accepted = events.where(~F.col("conflicting")).select(*TRANSACTION_COLUMNS, *_named_by_header(export.extras))
+
+    def set_aside() -> None:
+        conflicts = stored(events.where("conflicting").select("event_id", "count"))
+        reasons = conflicts.select("event_id", F.lit("conflicting_versions").alias("reason"))
+        places = export.valid().select("event_id", "file_name", "block", "place", "line_hash")
+        overruled = stored(salted_join(places, reasons, "event_id", counts=conflicts))
+        write_table(export.rejected(overruled), quarantine)
+
+    return run_together(spark, lambda: write_split(accepted, split, train, validate), set_aside)[0]
 
 
 def ingest_and_split(
@@ -91,16 +108,63 @@ def ingest_and_split(
     quarantine: str,
     salt: str = defaults.SPLIT_SALT,
     validate_fraction: float = defaults.VALIDATE_FRACTION,
+    dialect: Dialect = Dialect(),
+    keep_extras: bool = False,
 ) -> dict[str, DataFrame]:
     """Ingest both kinds of export and split the transactions. Returns the stored sides by name.
 
     Rejected lines go to ``<quarantine>/transactions`` and ``<quarantine>/reports``. A rerun replaces
     the outputs.
     """
-    split = split_for(salt, validate_fraction)
-    accepted, _ = run_together(
+    split_for(salt, validate_fraction)
+    sides, _ = run_together(
         spark,
-        lambda: accept_transactions(spark, transaction_exports, f"{quarantine}/transactions"),
-        lambda: ingest_reports(spark, report_exports, labels, f"{quarantine}/reports"),
+        lambda: ingest_transactions(
+            spark,
+            transaction_exports,
+            train=train,
+            validate=validate,
+            quarantine=f"{quarantine}/transactions",
+            salt=salt,
+            validate_fraction=validate_fraction,
+            dialect=dialect,
+            keep_extras=keep_extras,
+        ),
+        lambda: ingest_reports(spark, report_exports, labels, f"{quarantine}/reports", dialect),
+    )
+    return sides
+
+
+def encode_extra_columns(
+    spark: SparkSession,
+    source: str,
+    *,
+    train: str,
+    validate: str,
+    quarantine: str,
+    dictionary: str,
+    dialect: Dialect = Dialect(),
+) -> DataFrame:
+    """Ingest the transactions with their extra columns, and save the encoding of those on the training side.
+
+    The result has each event's ``split``, and per extra column (``feature``) its ``category`` and ``encoded``.
+    """
+    sides = ingest_transactions(
+        spark, source, train=train, validate=validate, quarantine=quarantine, dialect=dialect, keep_extras=True
     )
-    return write_split(accepted, split, train, validate)
+    headers = {field.name: field.metadata["header"] for field in sides[TRAIN].schema if "header" in field.metadata}
+    fitted = fit_encoding(sides[TRAIN], list(headers)) if headers else empty_dictionary(spark)
+    values = encoded_values(both_sides(sides), save_dictionary(fitted, dictionary), list(headers), ["event_id", "split"])
+    return values.replace(headers, subset="feature").select("event_id", "feature", "split", "category", "encoded")
+
+
+def _named_by_header(extras: Mapping[str, str]) -> list[Column]:
+    """Extra columns under their header names. Underscores set apart a name that Spark would take for another."""
+    taken, columns = {*TRANSACTION_COLUMNS, "split"}, []
+    for column, header in extras.items():
+        name = header
+        while name.lower() in taken:
+            name += "_"
+        taken.add(name.lower())
+        columns.append(F.col(column).alias(name, metadata={"header": header}))
+    return columns

@@ -16,7 +16,7 @@ def claim_run(spark: SparkSession, folder: str, settings: dict) -> None:
     path = f"{folder}/settings.json"
     if not files.exists(spark, path):
         files.write_text(spark, path, json.dumps(settings, indent=2))
-    elif json.loads(files.read_text(spark, path)) != settings:
+    elif json.loads(files.read_text(spark, path)) != json.loads(json.dumps(settings)):
         raise ValueError(f"{folder} holds a run with other settings; choose a new run id")
 
 

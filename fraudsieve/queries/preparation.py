@@ -1,20 +1,17 @@
 """Queries that prepare data for modelling: labels, splits, encodings, datasets and weights."""
 
-from collections.abc import Mapping
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fraudsieve.functions.calendar import calendar_parts
 from fraudsieve.operators import datasets, encoding, labels, runs, splits, weights
-from fraudsieve.operators.splits import TRAIN, VALIDATE, ValidationSplit
+from fraudsieve.operators.splits import TRAIN, VALIDATE, ValidationSplit, both_sides
 from fraudsieve.plans import ingest, stages
 from fraudsieve.schema import CATEGORICAL_COLUMNS, MODEL_FEATURES, MODEL_INPUTS, TRANSACTION_COLUMNS, TRANSACTION_EXPORT
 from fraudsieve.session import run_concurrently
 from fraudsieve.sources import csv_exports
 from fraudsieve.sources.dictionaries import load_dictionary
-from fraudsieve.sources.scratch import scratch_folder, spread_if_small
+from fraudsieve.sources.scratch import scratch_folder
 from fraudsieve.sources.tables import Tables, write_table
 
 _DATASET_COLUMNS = (*MODEL_FEATURES[:-1], "is_fraud_flag", "pos_entry_mode")
@@ -26,16 +23,15 @@ def labelled_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return labels.attach_labels(tables.transactions, tables.reports)
 
 
-def both_sides(sides: Mapping[str, DataFrame]) -> DataFrame:
-    """The sides of a split as one table, with each row's side in ``split``."""
-    return reduce(DataFrame.unionByName, (rows.withColumn("split", F.lit(side)) for side, rows in sides.items()))
+def store_model_inputs(tables: Tables, folder: str) -> dict[str, DataFrame]:
+    """Store what a model needs of each side of the default split, and return those tables by side."""
+    transactions = tables.transactions.select("event_id", *MODEL_INPUTS)
+    return ingest.write_split(transactions, ValidationSplit(), f"{folder}/{TRAIN}_inputs", f"{folder}/{VALIDATE}_inputs")
 
 
 def store_model_datasets(tables: Tables, folder: str) -> dict[str, DataFrame]:
     """Store the dataset of each side of the default split as ``<folder>/<side>``, and return them by side."""
-    transactions = spread_if_small(tables.transactions.select("event_id", *MODEL_INPUTS))
-    held_out = splits.is_held_out(transactions, ValidationSplit())
-    sides = {TRAIN: transactions.where(~held_out), VALIDATE: transactions.where(held_out)}
+    sides = store_model_inputs(tables, folder)
     dictionary = f"{folder}/dictionary.json"
     stages.fit_dictionary(tables.spark, sides[TRAIN], ["pos_entry_mode"], dictionary)
 
@@ -49,8 +45,8 @@ def store_model_datasets(tables: Tables, folder: str) -> dict[str, DataFrame]:
 def csv_rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine every line of the landed transaction exports that cannot be typed, with the reason."""
     lines = Tables(spark, data_dir).read("transaction_csv_lines")
-    parsed = csv_exports.parse_export_lines(lines, TRANSACTION_EXPORT)
-    return write_table(csv_exports.rejected_lines(parsed), f"{scratch_folder(spark, 'exports')}/quarantine")
+    rejected = csv_exports.reject_landed_lines(lines, TRANSACTION_EXPORT)
+    return write_table(rejected, f"{scratch_folder(spark, 'exports')}/quarantine")
 
 
 def enriched_transactions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,102 +3,155 @@
 Spark's CSV source binds columns by position and quietly skips blank lines and repeated headers.
 Exports differ in column order and every bad line must be accounted for, so they are read as text.
 
-The readers return *parsed lines*: ``file_name``, ``line_no``, ``line_text``, the typed columns,
-and ``reason``, which says why a line is invalid and is null for a valid one.
+*Parsed lines* have the typed columns and ``reason``, which says why a line is invalid and is null
+for a valid one.
 """
 
 import operator
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fraudsieve.functions.csv_fields import field_text, read_decimal, read_time, split_fields, without_suffix
-from fraudsieve.operators.ordering import number_rows
+from fraudsieve.functions.csv_fields import TIME_FORMS, field_text, read_decimal, read_time, split_fields
+from fraudsieve.operators.skew import salted_join
 from fraudsieve.schema import ExportField
-from fraudsieve.sources.scratch import broadcast_if_small
+from fraudsieve.sources.scratch import checkpointed, stored
 
-WHOLE_FILE_BYTES = 8 * 2**20
+_REJECTED = ("file_name", "line_no", "reason", "line_text")
+_BLOCK = ["file_name", "block"]
 
-_LINE = ("file_name", "line_no", "line_text")
-_READERS = {"text": lambda text: text, "time": read_time, "decimal": read_decimal}
+
+@dataclass(frozen=True)
+class Dialect:
+    """How exports are written. ``time_forms`` are Spark datetime patterns for clock times, without a zone."""
+
+    delimiter: str = ","
+    time_forms: Sequence[str] = TIME_FORMS
+
+    def __post_init__(self) -> None:
+        if len(self.delimiter) != 1 or self.delimiter in '"\r\n' or not self.time_forms:
+            raise ValueError("give at least one time form, and as delimiter one character that is no quote or line end")
+
+
+@dataclass(frozen=True)
+class Export:
+    """Exports that were parsed once and stored, without the text of their valid lines.
+
+    ``extras`` gives the header name of each column that the files have beyond the wanted fields.
+    """
+
+    raw: DataFrame
+    parsed: DataFrame
+    extras: Mapping[str, str]
+
+    def valid(self) -> DataFrame:
+        """The parsed lines that are valid."""
+        return self.parsed.where(F.isnull("reason"))
+
+    def rejected(self, overruled: DataFrame | None = None) -> DataFrame:
+        """The invalid lines, unchanged, with where they stood and why they were rejected.
+
+        ``overruled`` are valid lines that have since been given a ``reason``. Their text is read again.
+        """
+        lines = self.parsed.where(F.isnotnull("reason"))
+        if overruled is not None and not overruled.isEmpty():
+            keys = ["file_name", "line_hash"]
+            wanted = stored(overruled.select(keys).distinct())
+            texts = self.raw.join(wanted, keys, "semi").select(*keys, "line_text").distinct()
+            lines = lines.select(*overruled.columns, "line_text").unionByName(overruled.join(texts, keys))
+
+        # A line's number is its place in its block of the file, after the lines of the blocks before.
+        blocks = self.parsed.groupBy(_BLOCK).agg(F.count("*").alias("lines"), F.max("place").alias("last_place"))
+        last_number = F.sum("lines").over(Window.partitionBy("file_name").orderBy("block"))
+        shifts = blocks.select(*_BLOCK, (last_number - F.col("last_place")).alias("shift"))
+        numbered = lines.join(shifts, _BLOCK).withColumn("line_no", F.col("place") + F.col("shift"))
+        return numbered.where(F.col("line_no") > 1).select(*_REJECTED)
 
 
 def read_export(
-    spark: SparkSession, path: str, fields: Sequence[ExportField], whole_file_bytes: int = WHOLE_FILE_BYTES
-) -> DataFrame:
+    spark: SparkSession,
+    path: str,
+    fields: Sequence[ExportField],
+    dialect: Dialect = Dialect(),
+    keep_extras: bool = False,
+) -> Export:
     """Parse the CSV files at or under ``path``. A header that lacks a field fails the job.
 
-    A file of up to ``whole_file_bytes`` is read in one piece, which brings its lines and its header
-    together without a shuffle. Larger files are read in parallel blocks and joined to their header.
+    Files of any size are read in parallel blocks, and no line is shuffled to meet its header. With
+    ``keep_extras``, every other name in any header becomes a text column too.
     """
-    size, file_name = F.col("_metadata.file_size"), F.col("_metadata.file_path").alias("file_name")
-    whole_files = spark.read.text(path, wholetext=True, recursiveFileLookup=True)
-    lines = (
-        whole_files.where(size.between(1, whole_file_bytes))
-        .select(file_name, _layout(F.substring_index("value", "\n", 1), fields, file_name), "value")
-        .select("*", F.posexplode(F.split(without_suffix(F.col("value"), "\n"), "\n")).alias("index", "line_text"))
-        .withColumn("line_no", F.col("index").cast("long") + 1)
-        .select(*_LINE, "layout")
+    raw = spark.read.text(path, lineSep="\n", recursiveFileLookup=True).select(
+        F.col("_metadata.file_path").alias("file_name"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("place"),
+        F.xxhash64("value").alias("line_hash"),
+        F.col("value").alias("line_text"),
     )
+    # Grouping by the name's hash first lets the aggregate sort numbers rather than long, similar paths.
+    first_blocks = raw.where(F.col("block") == 0).groupBy(F.xxhash64("file_name"), "file_name")
+    first_lines = first_blocks.agg(F.min_by("line_text", "place").alias("line_text"))
+    headers = checkpointed(_header_names(first_lines, dialect))
+    extras = _extra_fields(headers, fields) if keep_extras else []
 
-    # Files are filtered by size while planning, so this reads nothing.
-    if whole_files.where(size > whole_file_bytes).rdd.getNumPartitions():
-        large_files = spark.read.text(path, lineSep="\n", recursiveFileLookup=True).where(size > whole_file_bytes)
-        blocks = large_files.select(
-            file_name,
-            F.col("_metadata.file_block_start").alias("block"),
-            F.monotonically_increasing_id().alias("place"),
-            F.col("value").alias("line_text"),
-        )
-        numbered = number_rows(blocks, ["file_name"], ["block", "place"], "line_no")
-        lines = lines.unionByName(_with_layout(numbered, fields))
-    return _parse(lines, fields)
+    # One short row per file, which is less than Spark itself keeps in memory to list that file.
+    layouts = F.broadcast(_layouts(headers, fields, extras))
+    parsed = _parse(raw.join(layouts, "file_name"), [*fields, *extras], dialect)
+    slim = parsed.withColumn("line_text", F.when(F.isnotnull("reason"), F.col("line_text")))
+    return Export(raw, stored(slim), {extra.column: extra.header for extra in extras})
 
 
-def parse_export_lines(lines: DataFrame, fields: Sequence[ExportField]) -> DataFrame:
-    """Parse exports that were landed as a table of ``file_name``, ``line_no`` and ``line_text``."""
-    return _parse(_with_layout(lines, fields), fields)
+def reject_landed_lines(lines: DataFrame, fields: Sequence[ExportField], dialect: Dialect = Dialect()) -> DataFrame:
+    """The invalid lines of exports that were landed as a table of ``file_name``, ``line_no`` and ``line_text``."""
+    layouts = stored(_layouts(_header_names(lines.where(F.col("line_no") == 1), dialect), fields))
+    records = lines.where(F.col("line_no") > 1).select("file_name", "line_no", "line_text")
+    parsed = _parse(salted_join(records, layouts, "file_name"), fields, dialect)
+    return parsed.where(F.isnotnull("reason")).select(*_REJECTED)
 
 
-def rejected_lines(parsed: DataFrame) -> DataFrame:
-    """The invalid lines, unchanged, with where they stood and why they were rejected."""
-    return parsed.where(F.col("reason").isNotNull()).select("file_name", "line_no", "reason", "line_text")
+def _header_names(first_lines: DataFrame, dialect: Dialect) -> DataFrame:
+    without_byte_order_mark = F.regexp_replace("line_text", "^\ufeff", "")
+    names = F.transform(split_fields(without_byte_order_mark, dialect.delimiter), field_text)
+    return first_lines.select("file_name", names.alias("names"))
 
 
-def _with_layout(lines: DataFrame, fields: Sequence[ExportField]) -> DataFrame:
-    headers = lines.where(F.col("line_no") == 1)
-    layouts = headers.select("file_name", _layout(F.col("line_text"), fields, F.col("file_name")))
-    return lines.select(*_LINE).join(broadcast_if_small(layouts), "file_name")
+def _extra_fields(headers: DataFrame, fields: Sequence[ExportField]) -> list[ExportField]:
+    names = headers.select(F.explode("names").alias("name"))
+    others = names.where(~F.col("name").isin([field.header for field in fields])).distinct().collect()
+    return [ExportField(other.name, f"extra_{index}") for index, other in enumerate(sorted(others))]
 
 
-def _layout(header: Column, fields: Sequence[ExportField], file_name: Column) -> Column:
-    """A header's number of fields (``width``) and where each wanted field stands (``positions``)."""
-    without_byte_order_mark = F.regexp_replace(header, "^\ufeff", "")
-    names = F.transform(split_fields(without_byte_order_mark), field_text)
-    wanted = F.lit([field.header for field in fields])
-    lacking = F.coalesce(F.array_except(wanted, names), wanted)
-    complaint = F.concat(F.lit("the header of "), file_name, F.lit(" lacks "), F.array_join(lacking, ", "))
+def _layouts(headers: DataFrame, fields: Sequence[ExportField], optional: Sequence[ExportField] = ()) -> DataFrame:
+    """Each file's ``layout``: its number of fields (``width``) and where each wanted one stands (``positions``)."""
+    names, required = F.col("names"), F.lit([field.header for field in fields])
+    lacking = F.coalesce(F.array_except(required, names), required)
+    complaint = F.concat(F.lit("the header of "), "file_name", F.lit(" lacks "), F.array_join(lacking, ", "))
+    wanted = F.lit([field.header for field in (*fields, *optional)])
     positions = F.transform(wanted, lambda name: (F.array_position(names, name) - 1).cast("int"))
     layout = F.struct(F.size(names).alias("width"), positions.alias("positions"))
-    return F.when(F.size(lacking) == 0, layout).otherwise(F.raise_error(complaint)).alias("layout")
+    checked = F.when(F.size(lacking) == 0, layout).otherwise(F.raise_error(complaint))
+    return headers.select("file_name", checked.alias("layout"))
 
 
 def _any(conditions: Iterable[Column]) -> Column:
     return reduce(operator.or_, conditions, F.lit(False))
 
 
-def _parse(lines: DataFrame, fields: Sequence[ExportField]) -> DataFrame:
+def _parse(lines: DataFrame, fields: Sequence[ExportField], dialect: Dialect) -> DataFrame:
+    """Parse lines that have their ``layout``. A header comes out as invalid, for its time cannot be read."""
+
     def text(field: ExportField) -> str:
         return f"{field.column}_text"
 
     def unreadable(kind: str) -> Column:
         return _any(F.isnotnull(text(field)) & F.isnull(field.column) for field in fields if field.kind == kind)
 
+    readers = {"text": lambda value: value, "time": lambda value: read_time(value, dialect.time_forms), "decimal": read_decimal}
     positions = F.col("layout.positions")
     texts = {text(field): field_text(F.get("fields", positions[index])) for index, field in enumerate(fields)}
-    values = {field.column: _READERS[field.kind](F.col(text(field))) for field in fields}
+    values = {field.column: readers[field.kind](F.col(text(field))) for field in fields}
     reason = (
         F.when(~F.array_size("fields").eqNullSafe(F.col("layout.width")), "field_count")
         .when(_any(F.isnull(text(field)) for field in fields if field.required), "missing_value")
@@ -106,11 +159,10 @@ def _parse(lines: DataFrame, fields: Sequence[ExportField]) -> DataFrame:
         .when(unreadable("decimal"), "bad_number")
     )
     return (
-        lines.where(F.col("line_no") > 1)
-        .withColumn("fields", split_fields(F.col("line_text")))
+        lines.withColumn("fields", split_fields(F.col("line_text"), dialect.delimiter))
         .withColumns(texts)
         .withColumns(values)
         # A filter cannot move below a generator. Without this one, Spark would copy the whole parse
         # into each condition of a filter on the reason, and split every line dozens of times.
-        .select(*_LINE, F.explode(F.array(reason)).alias("reason"), *values)
+        .select(*lines.drop("layout").columns, F.explode(F.array(reason)).alias("reason"), *values)
     )

@@ -7,6 +7,8 @@ import pytest
 
 from fraudsieve import cli
 from fraudsieve.plans import end_to_end, stages
+from fraudsieve.schema import TRANSACTION_EXPORT
+from fraudsieve.sources.artifacts import load_model
 from tests.support import json_lines, pandas_of, prevented_fraud, shared_rows
 
 
@@ -61,7 +63,7 @@ def test_a_run_id_cannot_be_reused_with_other_settings(spark, run_settings, fini
         end_to_end.run_end_to_end(spark, replace(run_settings, config="v0.1"), str(finished_run[0].parent))
 
 
-@pytest.mark.parametrize("setting", [{"config": "v9"}, {"validate_fraction": -1}, {"capacity": -1}])
+@pytest.mark.parametrize("setting", [{"config": "v9"}, {"validate_fraction": -1}, {"capacity": -1}, {"rounds": 0}])
 def test_bad_settings_are_refused_before_the_run_starts(run_settings, setting):
     with pytest.raises(ValueError):
         replace(run_settings, **setting)
@@ -74,6 +76,19 @@ def test_the_run_command_prints_the_summary(run_settings, finished_run, capsys):
     assert str(summary.relative_prevented_loss) in capsys.readouterr().out
 
 
+def test_a_run_takes_another_dialect_and_training_length(spark, tmp_path):
+    names = ";".join(field.header for field in TRANSACTION_EXPORT)
+    lines = [f"09.05.2023 14:{n:02d};e{n};a;;;;;05;{n};" for n in range(60)]
+    (tmp_path / "transactions.csv").write_text("\n".join([names, *lines]))
+    (tmp_path / "reports.csv").write_text("\n".join(["eventId;reportedTime", *(f"e{n};01.06.2023 00:00" for n in range(9))]))
+    command = "run --transaction-exports @transactions.csv --report-exports @reports.csv --destination @ --run-id r"
+    options = ["--rounds", "3", "--depth", "1", "--delimiter", ";", "--time-forms", "dd.MM.yyyy HH:mm"]
+    cli.main([*command.replace("@", f"{tmp_path}/").split(), *options])
+    trees = load_model(f"{tmp_path}/run-r/model").stages[-1]
+    assert (trees.getNumTrees, trees.getMaxDepth()) == (3, 1)
+    assert json_lines(tmp_path / "run-r/summary")[0]["average_txn_count"] == 18
+
+
 def test_the_stage_commands_add_up_to_a_run(run_settings, finished_run, tmp_path):
     exports = f"--transaction-exports {run_settings.transaction_exports} --report-exports {run_settings.report_exports}"
     commands = f"""

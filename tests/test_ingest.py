@@ -1,14 +1,16 @@
 """Reading CSV exports. The corrupted lines here are made up for the tests."""
 
 import gzip
+import re
 
 import pytest
 
 from fraudsieve.plans import ingest
 from fraudsieve.schema import REPORT_EXPORT, TRANSACTION_EXPORT, TRANSACTIONS
-from fraudsieve.sources.csv_exports import read_export
+from fraudsieve.sources.csv_exports import Dialect, read_export
+from fraudsieve.sources.dictionaries import load_dictionary
 from tests.awkward_tables import export_lines, made_up_transactions
-from tests.support import arrow_table, assert_same_rows, at, by_key, in_hash_order, physical_plan, settings
+from tests.support import arrow_table, assert_same_rows, at, by_key, executed_plans, in_hash_order, settings, transaction
 
 HEADER = export_lines([])[0]
 
@@ -30,6 +32,11 @@ def run_ingest(spark, folder, **options):
     return ingest.ingest_and_split(spark, **{name: f"{folder}/{name}" for name in names}, **options)
 
 
+def accept_all(spark, source, folder, **options):
+    outputs = {"train": f"{folder}/train", "quarantine": f"{folder}/quarantine"}
+    return ingest.ingest_transactions(spark, source, **outputs, validate_fraction=-1, **options)["train"]
+
+
 @pytest.fixture
 def exported(tmp_path):
     rows = made_up_transactions(200)
@@ -57,6 +64,13 @@ def test_training_only_writes_no_validation_table_and_a_rerun_replaces_it(spark,
     assert sizes == [140, 60, 1]
 
 
+def test_a_rerun_for_training_only_retires_the_earlier_validation_table(spark, tmp_path, exported):
+    run_ingest(spark, tmp_path)
+    assert run_ingest(spark, tmp_path, validate_fraction=-1)["train"].count() == 200
+    assert not (tmp_path / "validate").exists()
+    assert len(list(tmp_path.glob("_validate.replaced-*"))) == 1
+
+
 def test_a_bad_fraction_is_refused_before_anything_is_written(spark, tmp_path, exported):
     with pytest.raises(ValueError, match="fraction"):
         run_ingest(spark, tmp_path, validate_fraction=0)
@@ -78,7 +92,7 @@ def test_every_line_is_either_accepted_or_set_aside(spark, tmp_path):
         "2023-05-09 14:03:27,cash,a,,,,,05,5,n/a": "bad_number",
     }
     source = write_export(tmp_path / "export.csv", [HEADER, *verdicts])
-    accepted = ingest.accept_transactions(spark, source, f"{tmp_path}/quarantine")
+    accepted = accept_all(spark, source, tmp_path)
     assert [row.event_id for row in accepted.collect()] == ["twice"]
     set_aside = spark.read.parquet(f"{tmp_path}/quarantine").select("line_no", "line_text", "reason")
     expected = [(n, f"{line}\r", reason) for n, (line, reason) in enumerate(verdicts.items(), start=2) if reason]
@@ -94,27 +108,74 @@ def test_reports_keep_repeats_and_missing_times_but_not_unreadable_ones(spark, t
     assert by_key(set_aside, "line_no", "reason") == {5: "bad_time", 6: "missing_value"}
 
 
-@pytest.mark.parametrize("whole_file_bytes", [0, 10**6], ids=["in blocks", "whole"])
 @pytest.mark.parametrize("lines", [["eventId,time", "a,"], ["eventId,time"]], ids=["with data", "header only"])
-def test_a_header_that_lacks_a_column_fails(spark, tmp_path, lines, whole_file_bytes):
+def test_a_header_that_lacks_a_column_fails(spark, tmp_path, lines):
     source = write_export(tmp_path / "reports.csv", lines)
     with pytest.raises(Exception, match="reports.csv lacks reportedTime"):
-        read_export(spark, source, REPORT_EXPORT, whole_file_bytes).collect()
+        read_export(spark, source, REPORT_EXPORT)
 
 
-def test_a_large_file_is_read_in_blocks_with_the_same_result(spark, tmp_path, exported):
-    source = f"{tmp_path}/transaction_exports"
-    write_export(tmp_path / "transaction_exports/small.csv", [HEADER, "", "too,few"])
+def test_lines_keep_their_numbers_in_a_file_of_many_blocks(spark, tmp_path):
+    lines = export_lines(made_up_transactions(300))
+    torn = [f"2023-05-09 14:03:27,torn,a,,,,,05,{amount}," for amount in (5, 6, 5)]
+    strays = {2: "too,few", 90: torn[0], 150: HEADER, 151: "", 222: torn[1], 280: torn[2], 308: "last"}
+    for number, line in strays.items():
+        lines.insert(number - 1, line)
+    write_export(tmp_path / "exports/large.csv", lines, "\n")
+    write_export(tmp_path / "exports/small.csv", [HEADER, lines[5], "too,few"], "\n")
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "4096"}):
-        in_blocks = read_export(spark, source, TRANSACTION_EXPORT, whole_file_bytes=1_000).toArrow()
-    assert_same_rows(in_blocks, read_export(spark, source, TRANSACTION_EXPORT).toArrow())
-
-
-def test_small_files_are_parsed_without_a_shuffle(spark, tmp_path, exported):
-    assert "Exchange" not in physical_plan(read_export(spark, f"{tmp_path}/transaction_exports", TRANSACTION_EXPORT))
+        assert accept_all(spark, f"{tmp_path}/exports", tmp_path).count() == 300
+    set_aside = spark.read.parquet(f"{tmp_path}/quarantine").collect()
+    found = sorted((row.file_name.rpartition("/")[2], row.line_no, row.line_text) for row in set_aside)
+    assert found == [*(("large.csv", *stray) for stray in strays.items()), ("small.csv", 3, "too,few")]
+
+
+def test_valid_lines_are_parsed_without_a_shuffle_and_stored_without_their_text(spark, tmp_path, exported):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}), executed_plans(spark) as plans:
+        export = read_export(spark, f"{tmp_path}/transaction_exports", TRANSACTION_EXPORT)
+    headers, parsing = plans
+    assert re.search(r"Exchange.*\n.*partial_min_by", headers)
+    assert "FileScan text" in parsing and not re.search(r"\bExchange|Sort", parsing)
+    assert export.valid().where("line_text IS NOT NULL").isEmpty()
+
+
+def test_another_delimiter_and_other_time_forms(spark, tmp_path):
+    lines = ["eventId|reportedTime", '"a|b"|2023-03-26T01:30:00.123Z', "c,d|26/03/2023", "e|31/02/2023", "f|2023-03-26 01:30:00"]
+    dialect = Dialect("|", ("yyyy-MM-dd'T'HH:mm:ss.SSS'Z'", "dd/MM/yyyy"))
+    export = read_export(spark, write_export(tmp_path / "reports.csv", lines), REPORT_EXPORT, dialect)
+    times = by_key(export.valid(), "event_id", "reported_time")
+    assert times == {"a|b": at("2023-03-26 01:30:00.123"), "c,d": at("2023-03-26")}
+    assert by_key(export.rejected(), "line_no", "reason") == {4: "bad_time", 5: "bad_time"}
+    with pytest.raises(ValueError, match="delimiter"):
+        Dialect('"')
+
+
+def test_extra_columns_are_stored_and_encoded(spark, tmp_path):
+    def line(event, extras=""):
+        return f"2023-05-09 14:03:27,{event},a,,,,,05,5,{extras}"
+
+    held_out, a, b, c = in_hash_order([transaction(event) for event in "wxyz"], "42fish")
+    write_export(tmp_path / "exports/1.csv", [f"{HEADER},a.`b`,,a.`b`", line(a, ",pos,1,x"), line(b, ',"web",2,x')])
+    write_export(tmp_path / "exports/2.csv", [f"{HEADER},Split,a.`b`", line(b, ",s,pos"), line(held_out, ",,atm")])
+    write_export(tmp_path / "exports/3.csv", [HEADER, line(a), line(c)])
+    outputs = {name: f"{tmp_path}/{name}" for name in ("train", "validate", "quarantine", "dictionary")}
+
+    assert set(map(tuple, ingest.encode_extra_columns(spark, f"{tmp_path}/exports", **outputs).collect())) == {
+        (a, "a.`b`", "train", "pos", 2 / 3),
+        (b, "a.`b`", "train", "pos", 2 / 3),
+        (c, "a.`b`", "train", None, 1.0),
+        (held_out, "a.`b`", "validate", "atm", None),
+        (a, "Split", "train", None, 2 / 3),
+        (b, "Split", "train", "s", 1.0),
+        (c, "Split", "train", None, 2 / 3),
+        (held_out, "Split", "validate", None, 2 / 3),
+    }
+    assert spark.read.parquet(outputs["validate"]).columns == [*TRANSACTIONS.fieldNames(), "Split_", "a.`b`"]
+    assert load_dictionary(spark, outputs["dictionary"]).count() == 4
+    assert ingest.encode_extra_columns(spark, f"{tmp_path}/exports/3.csv", **outputs).isEmpty()
 
 
 def test_compression_a_byte_order_mark_and_no_final_line_feed(spark, tmp_path):
     (tmp_path / "reports.csv.gz").write_bytes(gzip.compress('\ufeff"eventId",reportedTime\na,'.encode()))
     (tmp_path / "empty.csv").write_bytes(b"")
-    assert by_key(read_export(spark, str(tmp_path), REPORT_EXPORT), "event_id", "reason") == {"a": None}
+    assert by_key(read_export(spark, str(tmp_path), REPORT_EXPORT).valid(), "event_id", "reason") == {"a": None}
