@@ -18,8 +18,8 @@ from fraudsieve.sources.scratch import checkpointed
 
 def hash_review_ledger(labelled: DataFrame, capacity: int, salt: str = defaults.REVIEW_SALT) -> DataFrame:
     """The ledger of one repeatable random review, with ``rel_month``: months since the first one."""
-    shuffled = review.with_random_order(labelled, salt)
-    ledger = checkpointed(review.monthly_ledger(shuffled, capacity, by=(), order=["random_order"]))
+    shuffled = review.with_random_order(review.ledger_rows(labelled), salt)
+    ledger = checkpointed(review.ordered_ledger(shuffled, capacity, ["random_order"]))
     first_month = ledger.agg(F.min("month_index")).scalar()
     return ledger.withColumn("rel_month", F.col("month_index") - first_month)
 
@@ -66,7 +66,7 @@ def loss_totals(ledger: DataFrame) -> DataFrame:
 
 def amount_rule_review(labelled: DataFrame, capacity: int) -> DataFrame:
     """Per month, what reviewing the largest transactions prevents, against reviewing at random."""
-    ledger = review.monthly_ledger(labelled, capacity, by=(), order=review.highest_first("transaction_amount"))
+    ledger = review.ordered_ledger(review.ledger_rows(labelled), capacity, review.highest_first("transaction_amount"))
     return ledger.select(
         year_month(),
         "txn_count",
@@ -136,9 +136,10 @@ def resampled_ledger(
 ) -> DataFrame:
     """A ledger by score whose random baseline is the mean of ``draws`` reviews, not its expectation."""
     keys = [*by, "month_index"]
-    frame = checkpointed(frame.select(*by, "score", *review.LEDGER_INPUTS))
-    resampled = resample_reviews(frame, capacity, draws, by).select(*keys, "random_pence")
-    return review.monthly_ledger(frame, capacity, by).drop("random_pence").join(resampled, keys)
+    rows = review.ledger_rows(frame, *by, "score")
+    resampled = resample_reviews(rows, capacity, draws, by).select(*keys, "random_pence")
+    ledger = review.ledger_of_queue(rows, review.review_queue(rows, capacity, by), capacity, by)
+    return ledger.drop("random_pence").join(resampled, keys)
 
 
 def _drawn_fraud_seats(seed: Column, capacity: int) -> Column:

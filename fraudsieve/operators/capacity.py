@@ -18,6 +18,7 @@ def capacity_sweep(frame: DataFrame, max_capacity: int) -> DataFrame:
     """
     if max_capacity < 1:
         raise ValueError(f"the largest capacity must be at least 1, not {max_capacity}")
+    frame = review.ledger_rows(frame, "model_name", "score")
     keys = ["model_name", "monthly_capacity"]
     reviewed = F.least("monthly_capacity", "txn_count")
     random_reviews = (

@@ -42,7 +42,7 @@ def cutoff_policy_backtest(frame: DataFrame, capacity: int) -> DataFrame:
     that reach it raise alerts, which are reviewed in time order until the capacity is spent.
     """
     keys = ["model_name", "month_index"]
-    frame = checkpointed(frame.select("model_name", "score", *review.LEDGER_INPUTS))
+    frame = review.ledger_rows(frame, "model_name", "score")
     caught = pounds(sum_where(is_fraud(), pence()))
     by_month = Window.partitionBy("model_name").orderBy("month_index")
     months = checkpointed(
@@ -53,7 +53,7 @@ def cutoff_policy_backtest(frame: DataFrame, capacity: int) -> DataFrame:
         .where(F.col("cutoff").isNotNull())
     )
     alerts = review.with_month(frame).join(broadcast_if_small(months), keys).where(F.col("score") >= F.col("cutoff"))
-    ledger = review.monthly_ledger(alerts, capacity, order=["transaction_time", "event_id"])
+    ledger = review.ordered_ledger(alerts, capacity, ["transaction_time", "event_id"], review.PER_MODEL)
     return (
         months.join(ledger, keys, "left")
         .fillna(0, ["txn_count", "reviewed_count", "caught_pence"])

@@ -13,7 +13,7 @@ per month (and per model or run) with these columns:
 ``caught_count``, ``caught_pence``
     the reviewed frauds
 ``random_pence``
-    the fraud value that as many reviews would catch if they were chosen at random
+    the fraud value that the same capacity would catch if the reviews were chosen at random
 """
 
 from collections.abc import Sequence
@@ -27,14 +27,12 @@ from fraudsieve.functions.hashing import hash_order
 from fraudsieve.functions.money import pence, pounds, sum_where
 from fraudsieve.operators.labels import attach_labels, is_fraud
 from fraudsieve.operators.ordering import Order, number_rows, top_k
-from fraudsieve.sources.scratch import broadcast_if_small, checkpointed
+from fraudsieve.sources.scratch import broadcast_if_small, stored
 
 PER_MODEL = ("model_name",)
 # What a ledger needs to know of a transaction, besides its place in the review order.
 LEDGER_INPUTS = ("event_id", "transaction_time", "transaction_amount", "is_fraud_flag")
 
-_PIVOTED_MODELS = 32
-
 
 def highest_first(column: str = "score") -> Order:
     """Review order by a falling column. Ties go to the lowest event id, nulls last."""
@@ -55,18 +53,11 @@ def with_month(rows: DataFrame) -> DataFrame:
 
 
 def scores_per_event(predictions: DataFrame) -> DataFrame:
-    """One row per event, with ``scores``: a map from model name to score, null where a model gave none.
+    """One row per event, with ``scores``: a map from the name of each model that scored it to the score.
 
     Copies merge before the one shuffle, and the result is already partitioned for joins on the event.
     """
-    models = predictions.select("model_name").distinct().take(_PIVOTED_MODELS + 1)
-    if 0 < len(models) <= _PIVOTED_MODELS:
-        # A plain number per model keeps the aggregate in generated code, unlike a collection.
-        names = sorted(model.model_name for model in models)
-        values = [F.max(F.when(F.col("model_name") == name, F.col("score"))) for name in names]
-        scores = F.map_from_arrays(F.lit(names), F.array(*values))
-    else:
-        scores = F.map_from_entries(F.collect_set(F.struct("model_name", "score")))
+    scores = F.map_from_entries(F.collect_set(F.struct("model_name", "score")))
     return predictions.groupBy("event_id").agg(scores.alias("scores"))
 
 
@@ -94,10 +85,14 @@ def evaluation_frame(predictions: DataFrame, transactions: DataFrame, reports: D
 def review_queue(
     rows: DataFrame, capacity: int, by: Sequence[str] = PER_MODEL, order: Order | None = None
 ) -> DataFrame:
-    """The rows reviewed each month, with ``month_index`` and ``review_rank``. By score unless ordered."""
+    """The rows reviewed each month, with ``month_index`` and ``review_rank``.
+
+    Unless an order is given they are those of highest score, and a row without a score is never reviewed.
+    """
     if capacity < 0:
         raise ValueError(f"the monthly capacity cannot be negative: {capacity}")
-    return top_k(with_month(rows), ["month_index", *by], order or highest_first(), capacity, "review_rank")
+    eligible = rows if order else rows.where(F.isnotnull("score"))
+    return top_k(with_month(eligible), ["month_index", *by], order or highest_first(), capacity, "review_rank")
 
 
 def analyst_queue(predictions: DataFrame, transactions: DataFrame, capacity: int) -> DataFrame:
@@ -121,6 +116,11 @@ def review_outcome(capacity: int) -> Column:
     return F.when(reviewed & is_fraud(), "TP").when(reviewed, "FP").when(is_fraud(), "FN").otherwise("TN")
 
 
+def prevented_fraud(scored: DataFrame, capacity: int) -> float:
+    """The fraud value among each month's ``capacity`` highest scores of one model."""
+    return review_queue(scored, capacity, by=()).agg(pounds(sum_where(is_fraud(), pence()))).first()[0]
+
+
 def review_totals(rows: DataFrame, queue: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The ledger's counts and sums for any grouping of ``rows``, of which ``queue`` were reviewed."""
 
@@ -150,17 +150,30 @@ def expected_random_catch(reviewed_count: Column) -> Column:
     return F.col("fraud_pence") * (reviewed_count / F.col("txn_count"))
 
 
-def monthly_ledger(
-    labelled: DataFrame, capacity: int, by: Sequence[str] = PER_MODEL, order: Order | None = None
-) -> DataFrame:
-    """The ledger of reviewing each month's first ``capacity`` rows. By score unless ordered."""
-    return ledger_of_queue(labelled, review_queue(labelled, capacity, by, order), by)
+def ledger_rows(labelled: DataFrame, *columns: str) -> DataFrame:
+    """Store what a ledger needs of ``labelled``, and ``columns``.
+
+    A ledger reads its rows twice, for the totals and for the queue. This way the joins and the scoring
+    that made them run only once.
+    """
+    return stored(labelled.select(*dict.fromkeys([*LEDGER_INPUTS, *columns])))
+
+
+def monthly_ledger(labelled: DataFrame, capacity: int, by: Sequence[str] = PER_MODEL) -> DataFrame:
+    """The ledger of reviewing each month's ``capacity`` highest scores. Rows without one still count in the totals."""
+    rows = ledger_rows(labelled, *by, "score")
+    return ledger_of_queue(rows, review_queue(rows, capacity, by), capacity, by)
+
+
+def ordered_ledger(rows: DataFrame, capacity: int, order: Order, by: Sequence[str] = ()) -> DataFrame:
+    """The ledger of reviewing each month's first ``capacity`` of some ``ledger_rows``, in any order."""
+    return ledger_of_queue(rows, review_queue(rows, capacity, by, order), capacity, by)
 
 
-def ledger_of_queue(labelled: DataFrame, queue: DataFrame, by: Sequence[str]) -> DataFrame:
+def ledger_of_queue(rows: DataFrame, queue: DataFrame, capacity: Column | int, by: Sequence[str]) -> DataFrame:
     """The ledger of a given review queue."""
-    totals = review_totals(with_month(labelled), queue, [*by, "month_index"])
-    return totals.withColumn("random_pence", expected_random_catch(F.col("reviewed_count")))
+    totals = review_totals(with_month(rows), queue, [*by, "month_index"])
+    return totals.withColumn("random_pence", expected_random_catch(F.least(F.lit(capacity), "txn_count")))
 
 
 def missed_pence() -> Column:
@@ -227,7 +240,7 @@ def mean_loss_reduction(ledger: DataFrame, by: Sequence[str] = PER_MODEL) -> Dat
 def missed_fraud_by_segment(frame: DataFrame, capacity: int, segments: Sequence[str]) -> DataFrame:
     """Where each model spends its reviews and misses fraud. Reviews are chosen across all segments."""
     keys = [*PER_MODEL, *segments]
-    frame = checkpointed(frame.select(*keys, "score", *LEDGER_INPUTS))
+    frame = ledger_rows(frame, *keys, "score")
     return review_totals(frame, review_queue(frame, capacity), keys).select(
         *keys,
         "txn_count",

@@ -1,22 +1,34 @@
 """Splits and repeated runs: how even they are, and how much results vary from one to the next."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fraudsieve.functions.calendar import year_month
+from fraudsieve.functions.hashing import hash_order
 from fraudsieve.functions.money import pence, pounds, sum_where
 from fraudsieve.operators import review
 from fraudsieve.operators.labels import attach_labels
 from fraudsieve.operators.splits import TRAIN, VALIDATE, ValidationSplit, find_cuts, tally_sides
-from fraudsieve.sources.scratch import checkpointed, spread_if_small
+from fraudsieve.sources.scratch import checkpointed
+from fraudsieve.sources.tables import for_each, small_table
 
-MAX_RUNS = 1_000
+# So many runs share a pass over the data.
+BATCH_RUNS = 250
 
 _NEGLIGIBLE_SPREAD = 1e-9
+_BALANCE_COLUMNS = """
+    run_id string, year_month string, train_count long, validate_count long, train_fraud_count long,
+    validate_fraud_count long, train_fraud_amount double, validate_fraud_amount double
+"""
+_RESULT_COLUMNS = """
+    run_id string, model_name string, full_txns_amount double, full_fraud double, prevented_fraud_loss double,
+    baseline_prevented_fraud_loss double
+"""
 
 
 @dataclass(frozen=True)
@@ -35,12 +47,14 @@ class Run:
 
 
 def list_runs(run_configs: DataFrame) -> list[Run]:
-    """The runs of a settings table, which must hold between one and ``MAX_RUNS`` of them."""
+    """The runs of a settings table, by id."""
     settings = run_configs.select("run_id", "model_config", "validate_fraction", "monthly_capacity")
-    rows = settings.take(MAX_RUNS + 1)
-    if not 1 <= len(rows) <= MAX_RUNS:
-        raise ValueError(f"configure between 1 and {MAX_RUNS} runs")
-    return [Run(*row) for row in sorted(rows)]
+    return [Run(*row) for row in sorted(settings.collect())]
+
+
+def in_batches(runs: Sequence[Run]) -> Iterator[Sequence[Run]]:
+    """The runs in groups of ``BATCH_RUNS``, which bounds the size of a plan however many there are."""
+    return (runs[first : first + BATCH_RUNS] for first in range(0, len(runs), BATCH_RUNS))
 
 
 def dataset_stats(labelled: DataFrame, split: ValidationSplit) -> DataFrame:
@@ -85,51 +99,53 @@ def review_capacity(transactions: DataFrame, split: ValidationSplit, team_capaci
 
 def split_balance(transactions: DataFrame, reports: DataFrame, runs: Sequence[Run]) -> DataFrame:
     """How each run's split shares each month's rows, frauds and fraud value between its sides."""
-    labelled = attach_labels(_for_hashing(transactions), reports)
+    labelled = review.with_month(review.ledger_rows(attach_labels(transactions, reports)))
     measures = {"fraud_count": (F.sum, "is_fraud_flag"), "fraud_pence": (F.sum, F.col("is_fraud_flag") * pence())}
-    sides = tally_sides(review.with_month(labelled), [run.split for run in runs], ["month_index"], measures)
     figures = {
         "count": F.col("row_count"),
         "fraud_count": F.col("fraud_count"),
         "fraud_amount": pounds("fraud_pence"),
     }
-    return sides.groupBy(F.col("salt").alias("run_id"), year_month()).agg(
-        *(
-            sum_where(F.col("split") == side, value).alias(f"{side}_{name}")
-            for name, value in figures.items()
-            for side in (TRAIN, VALIDATE)
+
+    def balance(batch: Sequence[Run]) -> DataFrame:
+        sides = tally_sides(labelled, [run.split for run in batch], ["month_index"], measures)
+        return sides.groupBy(F.col("salt").alias("run_id"), year_month()).agg(
+            *(
+                sum_where(F.col("split") == side, value).alias(f"{side}_{name}")
+                for name, value in figures.items()
+                for side in (TRAIN, VALIDATE)
+            )
         )
-    )
+
+    return _over_batches(transactions.sparkSession, runs, balance, _BALANCE_COLUMNS)
 
 
 def run_results(predictions: DataFrame, transactions: DataFrame, reports: DataFrame, runs: Sequence[Run]) -> DataFrame:
     """Evaluate delivered scores on each run's validation side of the transactions.
 
-    All runs share the same passes over the data. One row per run and model that has rows there.
+    The tables are joined once for all runs. One row per run and model that has rows there.
     """
-    transactions = _for_hashing(transactions)
-    cuts = find_cuts(transactions, [run.split for run in runs])
-
-    def of_run(values: list) -> Column:
-        return F.lit(values)[F.col("_run")]
-
-    # Each scored event is hashed once per run, however many models scored it.
-    sides = F.array(*(run.split.key() <= cuts[run.run_id] for run in runs)).alias("_sides")
-    events = review.scored_events(predictions, transactions, reports).select(*review.LEDGER_INPUTS, "scores", sides)
-    in_runs = checkpointed(events).select("*", F.posexplode("_sides").alias("_run", "_held_out"))
-    held_out = review.row_per_score(in_runs.where("_held_out"))
-    by, capacities = ["_run", "model_name"], [run.monthly_capacity for run in runs]
-    queue = review.review_queue(held_out, max(capacities), by).where(F.col("review_rank") <= of_run(capacities))
-    return (
-        review.ledger_of_queue(held_out, queue, by)
-        .groupBy(of_run([run.run_id for run in runs]).alias("run_id"), "model_name")
-        .agg(
+    events = review.ledger_rows(review.scored_events(predictions, transactions, reports), "scores")
+    events = events.withColumn("_identity", ValidationSplit.identity())
+    by, capacity = ["run_id", "capacity", "model_name"], F.col("capacity")
+
+    def results(batch: Sequence[Run]) -> DataFrame:
+        cuts = find_cuts(transactions, [run.split for run in batch])
+        settings = [(run.run_id, run.monthly_capacity, cuts[run.run_id]) for run in batch]
+        # Each scored event is hashed once per run, however many models scored it.
+        in_runs = events.select("*", for_each(settings, "run_id string, capacity int, cut string"))
+        sides = in_runs.where(hash_order(F.col("_identity"), F.col("run_id")) <= F.col("cut"))
+        held_out = review.row_per_score(checkpointed(sides.drop("_identity", "cut")))
+        longest = review.review_queue(held_out, max(run.monthly_capacity for run in batch), by)
+        ledger = review.ledger_of_queue(held_out, longest.where(F.col("review_rank") <= capacity), capacity, by)
+        return ledger.groupBy("run_id", "model_name").agg(
             pounds(F.sum("txn_pence")).alias("full_txns_amount"),
             pounds(F.sum("fraud_pence")).alias("full_fraud"),
             *review.prevention_totals(),
         )
-        .withColumn("relative_prevented_loss", F.try_divide("prevented_fraud_loss", "baseline_prevented_fraud_loss"))
-    )
+
+    totals = _over_batches(transactions.sparkSession, runs, results, _RESULT_COLUMNS)
+    return totals.withColumn("relative_prevented_loss", F.try_divide("prevented_fraud_loss", "baseline_prevented_fraud_loss"))
 
 
 def compare_runs(results: DataFrame, by: str = "model_name") -> DataFrame:
@@ -150,8 +166,10 @@ def headline_metrics(results: DataFrame, by: str = "model_name") -> DataFrame:
     return _mean_and_spread(results.unpivot(by, metrics, "metric", "value"), [by, "metric"], "value")
 
 
-def _for_hashing(transactions: DataFrame) -> DataFrame:
-    return spread_if_small(transactions.select("event_id", "transaction_time", "transaction_amount"))
+def _over_batches(
+    spark: SparkSession, runs: Sequence[Run], job: Callable[[Sequence[Run]], DataFrame], columns: str
+) -> DataFrame:
+    return reduce(DataFrame.unionByName, map(job, in_batches(runs)), small_table(spark, [], columns))
 
 
 def _with_whole(sides: DataFrame) -> DataFrame:

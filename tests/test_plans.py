@@ -8,7 +8,10 @@ from fraudsieve.operators import review, splits
 from fraudsieve.queries import evaluation, preparation, profiling, sql, updates
 from fraudsieve.sources import scratch
 from fraudsieve.sources.tables import Tables, write_bucketed
-from tests.support import LIKE_A_CLUSTER, assert_same_rows, physical_plan, run_sql, settings
+from tests.support import LIKE_A_CLUSTER, assert_same_rows, executed_plans, physical_plan, run_sql, settings
+
+# Any broadcast join but that of a salted join's hot keys, whose number is limited.
+UNBOUNDED_BROADCAST = r"Broadcast\w+Join (?!\[_hot#)"
 
 
 @pytest.fixture
@@ -17,12 +20,50 @@ def plan_of(spark, tiny_dir):
         yield lambda query: physical_plan(query(spark, tiny_dir))
 
 
+@pytest.fixture
+def work_of(spark, tiny_dir):
+    """The plans of everything that a query runs, on the way and for its result."""
+
+    def run(query):
+        with settings(spark, LIKE_A_CLUSTER), executed_plans(spark) as plans:
+            query(spark, tiny_dir).write.format("noop").mode("overwrite").save()
+        return "\n".join(plans)
+
+    return run
+
+
+def test_building_the_evaluation_frame_runs_nothing(spark, tiny_dir):
+    with executed_plans(spark) as plans:
+        evaluation.evaluation_frame(spark, tiny_dir)
+    assert not plans
+
+
+@pytest.mark.parametrize("query", [evaluation.monthly_fraud_loss, evaluation.capacity_sweep])
+def test_a_ledger_joins_scores_and_labels_once_each(work_of, query):
+    assert len(re.findall(r"Join \[event_id", work_of(query))) == 2
+
+
+def test_both_sides_of_a_split_are_written_in_one_pass_after_the_cut(work_of):
+    assert len(re.findall(r"transactions\.parquet.*ReadSchema: struct<\w", work_of(preparation.build_model_dataset))) == 2
+
+
+def test_a_merge_stores_the_history_and_reads_it_once_more_without_a_shuffle(work_of, plan_of):
+    work = work_of(updates.merge_transaction_feed)
+    assert len(re.findall(r"FileScan .*(transactions\.parquet|/snapshot)", work)) == 2
+    reading = plan_of(updates.merge_transaction_feed)
+    assert "Bucketed: true" in reading and reading.count("Exchange") == 1
+
+
+def test_quantiles_are_sketched_by_all_tasks(plan_of):
+    assert "Coalesce" not in plan_of(profiling.approx_class_quantiles)
+
+
 def test_queues_are_trimmed_before_each_shuffle(plan_of):
     assert len(re.findall(r"WindowGroupLimit .*Partial", plan_of(evaluation.monthly_fraud_loss))) == 2
 
 
-def test_evaluation_reads_only_the_columns_it_needs(plan_of):
-    scanned = re.findall(r"ReadSchema: struct<(.*)>", plan_of(evaluation.monthly_fraud_loss))
+def test_evaluation_reads_only_the_columns_it_needs(work_of, tiny_dir):
+    scanned = re.findall(rf"{tiny_dir}.*ReadSchema: struct<(.*)>", work_of(evaluation.monthly_fraud_loss))
     read = set(re.findall(r"(\w+):", " ".join(scanned)))
     assert read == {"event_id", "model_name", "score", "transaction_time", "transaction_amount", "reported_time"}
 
@@ -51,7 +92,7 @@ def test_a_sample_is_drawn_on_both_sides_of_the_label_join(plan_of):
     ],
 )
 def test_nothing_that_grows_is_broadcast_and_no_row_passes_through_python(plan_of, query):
-    assert not re.search("Broadcast|Cartesian|Python", plan_of(query))
+    assert not re.search(f"{UNBOUNDED_BROADCAST}|Cartesian|Python", plan_of(query))
 
 
 @pytest.mark.parametrize(
@@ -67,7 +108,7 @@ def test_lookups_that_outgrow_a_broadcast_are_shuffled_with_the_same_result(spar
     monkeypatch.setattr(scratch, "BROADCAST_BYTES", 0)
     with settings(spark, LIKE_A_CLUSTER):
         result = query(spark, awkward_dir)
-        assert "Broadcast" not in physical_plan(result)
+        assert not re.search(UNBOUNDED_BROADCAST, physical_plan(result))
         assert_same_rows(result.toArrow(), run_sql(awkward_dir, sql.statements()[query.__name__]))
 
 
