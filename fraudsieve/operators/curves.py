@@ -5,11 +5,9 @@ from pyspark.sql import functions as F
 
 from fraudsieve.operators.labels import is_fraud
 from fraudsieve.operators.ordering import running_totals
-from fraudsieve.operators.sketches import one_task_per_core
+from fraudsieve.operators.sketches import approximate_quantiles
 from fraudsieve.sources.scratch import broadcast_if_small, checkpointed
 
-_QUANTILE_ACCURACY = 2_000
-
 
 def _threshold_totals(frame: DataFrame) -> DataFrame:
     """Per model and distinct score, the ``rows`` and ``frauds`` at that score, from the top, and in all."""
@@ -68,9 +66,8 @@ def condensed_precision_recall(frame: DataFrame) -> DataFrame:
     """
     frame = checkpointed(frame.select("model_name", "score", "is_fraud_flag"))
     shares_below = [pct / 100 for pct in range(99, -1, -1)]
-    falling = F.percentile_approx("score", shares_below, _QUANTILE_ACCURACY)
-    frauds = one_task_per_core(frame.where(is_fraud()))
-    models = checkpointed(frauds.groupBy("model_name").agg(falling.alias("thresholds")))
+    falling = approximate_quantiles(frame.where(is_fraud()), ["model_name"], "score", shares_below)
+    models = checkpointed(falling.select("model_name", F.col("quantiles").alias("thresholds")))
 
     # Binary search for the number of thresholds above each score.
     rows = frame.join(broadcast_if_small(models), "model_name").withColumn("above", F.lit(0))

@@ -12,13 +12,27 @@ from fraudsieve.schema import CATEGORICAL_COLUMNS, MONEY_COLUMNS
 
 # 2**14 registers give a standard error of about 0.8%.
 _HLL_PRECISION = 14
-# A quantile's rank is off by at most one 5,000th of the values.
-_QUANTILE_ACCURACY = 5_000
+# A KLL sketch of this size is exact up to so many values. Beyond, ranks are off by about 0.02% at most.
+_KLL_SIZE = 2**14
 
 
-def one_task_per_core(rows: DataFrame) -> DataFrame:
-    """Limit how many partial quantile summaries there are. Spark merges those of a group in one task."""
-    return rows.coalesce(rows.sparkSession.sparkContext.defaultParallelism)
+def approximate_quantiles(rows: DataFrame, groups: Sequence[str], column: str, shares: Sequence[float]) -> DataFrame:
+    """Each group's ``value_count``, and as ``quantiles`` the values that about each of ``shares`` do not exceed.
+
+    Every task sketches its own rows, and the sketches of a group are merged in lanes first. Nulls are left out.
+    """
+    merged = F.kll_merge_agg_double("sketch", _KLL_SIZE)
+    return (
+        rows.where(F.isnotnull(column))
+        .withColumn("_lane", task_lane())
+        .groupBy(*groups, "_lane")
+        .agg(F.count("*").alias("count"), F.kll_sketch_agg_double(column, _KLL_SIZE).alias("sketch"))
+        .groupBy(*groups)
+        .agg(
+            F.sum("count").alias("value_count"),
+            F.kll_sketch_get_quantile_double(merged, F.lit(list(shares))).alias("quantiles"),
+        )
+    )
 
 
 def monthly_cardinality(rows: DataFrame, features: Sequence[str] = CATEGORICAL_COLUMNS) -> DataFrame:
@@ -79,14 +93,11 @@ def class_quantiles(
     percentiles: Sequence[int] = (1, 5, 25, 50, 75, 95, 99),
 ) -> DataFrame:
     """Estimated percentiles of each feature, for frauds and for other rows. Nulls are left out."""
-    estimates = F.percentile_approx("value", [percentile / 100 for percentile in percentiles], _QUANTILE_ACCURACY)
-    by_percentile = F.map_from_arrays(F.lit(list(percentiles)), "estimates")
+    values = labelled.unpivot("is_fraud_flag", list(features), "feature", "value")
+    shares = [percentile / 100 for percentile in percentiles]
+    by_percentile = F.map_from_arrays(F.lit(list(percentiles)), "quantiles")
     return (
-        one_task_per_core(labelled)
-        .unpivot("is_fraud_flag", list(features), "feature", "value")
-        .where(F.col("value").isNotNull())
-        .groupBy("feature", "is_fraud_flag")
-        .agg(F.count("*").alias("value_count"), estimates.alias("estimates"))
+        approximate_quantiles(values, ["feature", "is_fraud_flag"], "value", shares)
         .select("*", F.explode(by_percentile).alias("percentile", "estimate"))
         .select("feature", "is_fraud_flag", "percentile", "value_count", "estimate")
     )
