@@ -19,7 +19,7 @@ from fraudsieve.sources.upsert_table import UpsertTable
 
 def transaction_table(spark: SparkSession, path: str) -> UpsertTable:
     """The table of current transactions at ``path``. A higher ``message_id`` wins, and any beats none."""
-    return UpsertTable(spark, path, keys=["event_id"], version="message_id")
+    return UpsertTable(spark, path, key="event_id", version="message_id")
 
 
 def store_history(transactions: DataFrame, path: str) -> UpsertTable:
@@ -36,7 +36,7 @@ def merge_feed(table: UpsertTable, feed: DataFrame) -> None:
 
 def labelled_table(spark: SparkSession, path: str) -> UpsertTable:
     """The table of labelled transactions at ``path``."""
-    return UpsertTable(spark, path, keys=["event_id"])
+    return UpsertTable(spark, path, key="event_id")
 
 
 def store_labelled(transactions: DataFrame, reports: DataFrame, path: str) -> UpsertTable:

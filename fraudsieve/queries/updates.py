@@ -21,7 +21,7 @@ def merge_transaction_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     table = maintenance.store_history(tables.transactions, scratch_folder(spark, "history"))
     maintenance.merge_feed(table, tables.feed)
-    return versions.with_change_kind(table.read(), tables.transactions, tables.feed)
+    return versions.with_change_kind(table.read_with_snapshot())
 
 
 def apply_late_reports(spark: SparkSession, data_dir: str, built_at: str = "2024-02-01 00:00:00") -> DataFrame:

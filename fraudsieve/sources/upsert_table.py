@@ -1,40 +1,36 @@
-"""A Parquet table that takes keyed updates at a cost that follows the update, not the table."""
+"""Parquet tables that are replaced or updated in steps, each of which happens wholly or not at all.
+
+::
+
+    <path>/generation-000000002/snapshot/
+    <path>/generation-000000002/change-000000001/
+
+A folder counts once it is marked complete, so a write that stops midway leaves the table as it was and
+can simply be repeated. Nothing is deleted: generations before the last are never read again and may be
+expired. There must be one writer at a time.
+"""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fraudsieve.operators.ordering import latest_per_key
 from fraudsieve.sources import files
-from fraudsieve.sources.scratch import broadcast_if_small
+from fraudsieve.sources.tables import read_buckets, write_buckets
 
 _COMPLETE = "_COMPLETE"
 _CHANGES_BEFORE_COMPACTION = 8
 
 
 @dataclass(frozen=True)
-class UpsertTable:
-    """One row per key, stored as a full snapshot and the changes made since.
-
-    ::
-
-        <path>/generation-000000002/snapshot/
-        <path>/generation-000000002/change-000000000/
-
-    A folder counts once it is marked complete, so a write that stops midway leaves the table as it
-    was and can simply be repeated. Nothing is deleted: generations before the last are never read
-    again and may be expired. There must be one writer at a time.
-
-    Of two rows with one key the later write wins, unless ``version`` names a column: then the row
-    with the higher value wins, in whatever order the two were written.
-    """
+class SnapshotTable:
+    """A table that is only ever replaced as a whole."""
 
     spark: SparkSession
     path: str
-    keys: Sequence[str]
-    version: str | None = None
 
     def generation(self) -> int:
         """The number of the current snapshot, from 0; -1 if nothing has been written."""
@@ -46,42 +42,91 @@ class UpsertTable:
         return self.generation() >= 0
 
     def read(self) -> DataFrame:
-        """The current rows. Only changed keys are regrouped; the rest stream from the snapshot."""
-        generation = self.generation()
-        if generation < 0:
+        """The current rows."""
+        return self.spark.read.parquet(self._snapshot(self._current()))
+
+    def replace(self, rows: DataFrame) -> None:
+        """Make ``rows`` the whole table, as the next generation."""
+        self._write(self._snapshot(self.generation() + 1), rows.write.parquet)
+
+    def _current(self) -> int:
+        if (generation := self.generation()) < 0:
             raise FileNotFoundError(f"no table has been written to {self.path}")
-        snapshot = self.spark.read.parquet(self._snapshot(generation))
-        change_folders = self._changes(generation)
-        if not change_folders:
-            return snapshot
-
-        keys = list(self.keys)
-        before = snapshot.withColumn("_change", F.lit(-1))
-        changes = self.spark.read.schema(before.schema).parquet(*change_folders)
-        # Most changes are new keys. Finding the few updated ones first spares shuffling whole rows.
-        updated = broadcast_if_small(snapshot.select(keys).join(changes, keys, "left_semi"))
-        contenders = before.join(updated, keys, "left_semi").unionByName(changes)
-        winners = latest_per_key(contenders, keys, [self.version, "_change"] if self.version else ["_change"])
-        untouched = snapshot.join(updated, keys, "left_anti")
-        return untouched.unionByName(winners.drop("_change")).select(snapshot.columns)
+        return generation
+
+    def _folder(self, generation: int) -> str:
+        return f"{self.path}/generation-{generation:09d}"
+
+    def _snapshot(self, generation: int) -> str:
+        return f"{self._folder(generation)}/snapshot"
+
+    def _numbers(self, folder: str, kind: str) -> list[int]:
+        names = files.list_names(self.spark, folder)
+        return [int(name.removeprefix(f"{kind}-")) for name in names if name.startswith(f"{kind}-")]
+
+    def _is_complete(self, folder: str) -> bool:
+        return files.exists(self.spark, f"{folder}/{_COMPLETE}")
+
+    def _write(self, folder: str, write: files.Writer) -> None:
+        files.publish(self.spark, folder, write)
+        files.write_text(self.spark, f"{folder}/{_COMPLETE}", "")
+
+
+@dataclass(frozen=True)
+class UpsertTable(SnapshotTable):
+    """One row per ``key``, which takes updates at a cost that follows the update, not the table.
+
+    The snapshot is bucketed by the key, so reading joins it to the changes in one pass and without
+    shuffling it. Of two rows with one key the later write wins, unless ``version`` names a column:
+    then the row with the higher value wins, in whatever order the two were written.
+    """
+
+    key: str
+    version: str | None = None
+
+    def read(self) -> DataFrame:
+        """The current rows."""
+        return self.read_with_snapshot().drop("snapshot")
+
+    def read_with_snapshot(self) -> DataFrame:
+        """The current rows, each with the row that the snapshot has for its key, or null, in ``snapshot``."""
+        generation = self._current()
+        before = read_buckets(self.spark, self._snapshot(generation))
+        numbers = self._live_changes(generation)
+        if not numbers:
+            return before.withColumn("snapshot", F.struct("*"))
+
+        changes = self._latest([self._read_change(generation, number) for number in numbers])
+        whole = F.struct(*before.columns)
+        old, new = before.select(self.key, whole.alias("snapshot")), changes.select(self.key, whole.alias("change"))
+        stands = F.isnull("change")
+        if self.version:
+            stands |= F.struct(f"snapshot.{self.version}") > F.struct(f"change.{self.version}")
+        current = (
+            F.when(stands, F.col("snapshot")[column]).otherwise(F.col("change")[column]).alias(column)
+            for column in before.columns
+        )
+        return old.join(new, self.key, "full").select(*current, "snapshot")
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table, as the next generation."""
-        self._write(rows, self._snapshot(self.generation() + 1))
+        self._write(self._snapshot(self.generation() + 1), lambda folder: write_buckets(rows, folder, self.key))
 
     def upsert(self, rows: DataFrame) -> None:
         """Insert or update ``rows``, which hold each key at most once.
 
-        Changes are folded into a new snapshot once they outweigh the old one, so that all
-        compactions together write no more than a small multiple of what was upserted.
+        Changes are folded together like the digits of a binary counter, so that after n of them at most
+        log2(n) + 1 are read. They are folded into a new snapshot once as much has been written as it holds.
         """
         generation = self.generation()
         if generation < 0:
             self.replace(rows)
             return
-        number = len(self._changes(generation))
-        self._write(rows.withColumn("_change", F.lit(number)), self._change(generation, number))
-        if (number + 1) % _CHANGES_BEFORE_COMPACTION == 0:
+        live = self._live_changes(generation)
+        number = max(live, default=0) + 1
+        absorbed = [self._read_change(generation, earlier) for earlier in live if earlier > number & (number - 1)]
+        self._write(self._change(generation, number), self._latest([*absorbed, rows]).write.parquet)
+        if number % _CHANGES_BEFORE_COMPACTION == 0:
             snapshot_bytes = files.size_in_bytes(self.spark, self._snapshot(generation))
             if files.size_in_bytes(self.spark, self._folder(generation)) > 2 * snapshot_bytes:
                 self.compact()
@@ -90,27 +135,21 @@ class UpsertTable:
         """Fold the changes into a new snapshot."""
         self.replace(self.read())
 
-    def _folder(self, generation: int) -> str:
-        return f"{self.path}/generation-{generation:09d}"
-
-    def _snapshot(self, generation: int) -> str:
-        return f"{self._folder(generation)}/snapshot"
-
     def _change(self, generation: int, number: int) -> str:
         return f"{self._folder(generation)}/change-{number:09d}"
 
-    def _changes(self, generation: int) -> list[str]:
-        folders = [self._change(generation, n) for n in self._numbers(self._folder(generation), "change")]
-        # A change is only begun once the one before it is complete, so only the last can be cut short.
-        return folders if not folders or self._is_complete(folders[-1]) else folders[:-1]
-
-    def _numbers(self, folder: str, kind: str) -> list[int]:
-        names = files.list_names(self.spark, folder)
-        return [int(name.removeprefix(f"{kind}-")) for name in names if name.startswith(f"{kind}-")]
-
-    def _is_complete(self, folder: str) -> bool:
-        return files.exists(self.spark, f"{folder}/{_COMPLETE}")
-
-    def _write(self, rows: DataFrame, folder: str) -> None:
-        files.publish(self.spark, folder, rows.write.parquet)
-        files.write_text(self.spark, f"{folder}/{_COMPLETE}", "")
+    def _read_change(self, generation: int, number: int) -> DataFrame:
+        return self.spark.read.parquet(self._change(generation, number))
+
+    def _live_changes(self, generation: int) -> list[int]:
+        """The changes that no later one has absorbed, oldest first: after 13, these are 8, 12 and 13."""
+        numbers = reversed(self._numbers(self._folder(generation), "change"))
+        last = next((number for number in numbers if self._is_complete(self._change(generation, number))), 0)
+        return [last >> bit << bit for bit in reversed(range(last.bit_length())) if last >> bit & 1]
+
+    def _latest(self, changes: Sequence[DataFrame]) -> DataFrame:
+        """The winning row of each key among some changes, which are given oldest first."""
+        if len(changes) == 1:
+            return changes[0]
+        numbered = reduce(DataFrame.unionByName, (rows.withColumn("_turn", F.lit(n)) for n, rows in enumerate(changes)))
+        return latest_per_key(numbered, [self.key], [*filter(None, [self.version]), "_turn"]).drop("_turn")

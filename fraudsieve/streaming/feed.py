@@ -11,7 +11,8 @@ from fraudsieve.operators.labels import fraud_flag
 from fraudsieve.plans.maintenance import labelled_table, merge_feed, transaction_table
 from fraudsieve.plans.scoring import SCORED, Scorer
 from fraudsieve.schema import MODEL_INPUTS
-from fraudsieve.sources.upsert_table import UpsertTable
+from fraudsieve.sources.scratch import checkpointed
+from fraudsieve.sources.upsert_table import SnapshotTable, UpsertTable
 from fraudsieve.streaming.job import StreamJob, accumulate
 
 
@@ -44,7 +45,7 @@ class FeedScoring(StreamJob):
         scores, set_aside = self._tables()
 
         def score(batch: DataFrame, _: int) -> None:
-            messages = scorer.score(batch.select("message_id", "event_id", *MODEL_INPUTS).distinct())
+            messages = checkpointed(scorer.score(batch.select("message_id", "event_id", *MODEL_INPUTS).distinct()))
             was_scored = F.col("status") == SCORED
             scores.upsert(messages.where(was_scored).drop(*MODEL_INPUTS))
             # These keep their values, so that a later model can score them.
@@ -58,7 +59,7 @@ class FeedScoring(StreamJob):
         return scores.read().unionByName(set_aside.read().drop(*MODEL_INPUTS))
 
     def _tables(self) -> list[UpsertTable]:
-        return [UpsertTable(self.spark, path, ["message_id"]) for path in (self.table_path, f"{self.folder}/set_aside")]
+        return [UpsertTable(self.spark, path, "message_id") for path in (self.table_path, f"{self.folder}/set_aside")]
 
 
 class FeedLabelling(StreamJob):
@@ -120,11 +121,11 @@ class FeedQuality(StreamJob):
                 )
             )
 
-        return self._launch(accumulate(messages, self._table(), daily_counts))
+        return self._launch(accumulate(messages, self._table(), ["txn_date"], daily_counts))
 
     def result(self) -> DataFrame:
         """One row per day of transaction time."""
         return self._table().read()
 
-    def _table(self) -> UpsertTable:
-        return UpsertTable(self.spark, self.table_path, keys=["txn_date"])
+    def _table(self) -> SnapshotTable:
+        return SnapshotTable(self.spark, self.table_path)

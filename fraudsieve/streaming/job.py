@@ -1,13 +1,13 @@
 """What all streaming jobs share: where they keep things, how they start, and how they count a row once."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from fraudsieve.sources.upsert_table import UpsertTable
+from fraudsieve.sources.upsert_table import SnapshotTable
 
 # Without a watermark state only grows, so it belongs on disk rather than on the executors' heaps.
 _STATE_SETTINGS = {
@@ -61,9 +61,9 @@ def first_arrivals(stream: DataFrame) -> DataFrame:
 
 
 def accumulate(
-    stream: DataFrame, table: UpsertTable, totals_of: Callable[[DataFrame], DataFrame]
+    stream: DataFrame, table: SnapshotTable, keys: Sequence[str], totals_of: Callable[[DataFrame], DataFrame]
 ) -> DataStreamWriter:
-    """A writer that adds ``totals_of`` each micro-batch's new rows to the sums stored in ``table``.
+    """A writer that adds ``totals_of`` each micro-batch's new rows to the sums that ``table`` has by ``keys``.
 
     Every micro-batch makes one generation of the table, so a replayed batch is recognised and skipped.
     """
@@ -75,8 +75,8 @@ def accumulate(
             return
         totals = totals_of(batch)
         if table.exists():
-            sums = [F.sum(column).alias(column) for column in totals.columns if column not in table.keys]
-            totals = totals.unionByName(table.read()).groupBy(*table.keys).agg(*sums)
+            sums = [F.sum(column).alias(column) for column in totals.columns if column not in keys]
+            totals = totals.unionByName(table.read()).groupBy(*keys).agg(*sums)
         table.replace(totals)
 
     return first_arrivals(stream).writeStream.outputMode("update").foreachBatch(add)

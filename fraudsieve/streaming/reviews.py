@@ -1,4 +1,8 @@
-"""Streaming jobs on the monthly reviews: the queues as scores arrive, and the losses as reports arrive."""
+"""Streaming jobs on the monthly reviews: the queues as scores arrive, and the losses as reports arrive.
+
+Each stores what it needs of its static tables once, at its first start, so that the cost of a
+micro-batch follows the batch rather than the history.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,12 +12,14 @@ from fraudsieve.functions.calendar import year_month
 from fraudsieve.functions.money import pence, pounds, sum_where
 from fraudsieve.operators import review
 from fraudsieve.plans.progress import run_once
-from fraudsieve.sources.scratch import broadcast_if_small
-from fraudsieve.sources.tables import write_table
-from fraudsieve.sources.upsert_table import UpsertTable
+from fraudsieve.sources.scratch import broadcast_if_small, checkpointed, stored
+from fraudsieve.sources.upsert_table import SnapshotTable
 from fraudsieve.streaming.job import StreamJob, accumulate
+from fraudsieve.streaming.lookup import EventLookup
 
 _MONTH = ("model_name", "month_index")
+_EVENT = ("event_id", "transaction_time", "transaction_amount")
+_ENTRY = ("model_name", "score", *_EVENT)
 
 
 class LiveReviewQueues(StreamJob):
@@ -23,16 +29,20 @@ class LiveReviewQueues(StreamJob):
     queue can never return. Merging a batch twice gives the same queues.
     """
 
-    _ENTRY = ("model_name", "event_id", "score", "transaction_time", "transaction_amount")
-
     def start(self, predictions: DataFrame, transactions: DataFrame, capacity: int) -> StreamingQuery:
         """Start or resume on a stream of predictions, with the static table of transactions."""
-        table = self._table()
+        table, path = self._table(), f"{self.folder}/events"
+
+        def store_events() -> None:
+            EventLookup.store(transactions.select(*_EVENT), path, transactions.count())
+
+        run_once(self.spark, self.folder, "events", store_events)
+        events = EventLookup.load(self.spark, path)
 
         def merge(batch: DataFrame, _: int) -> None:
-            queues = review.review_queue(review.scored_transactions(batch, transactions).select(*self._ENTRY), capacity)
+            queues = review.review_queue(review.scored_transactions(batch, events.near(batch)).select(*_ENTRY), capacity)
             if table.exists():
-                candidates = queues.unionByName(table.read()).select(*self._ENTRY).distinct()
+                candidates = queues.unionByName(table.read()).select(*_ENTRY).distinct()
                 queues = review.review_queue(candidates, capacity)
             table.replace(queues)
 
@@ -43,8 +53,8 @@ class LiveReviewQueues(StreamJob):
         queues = self._table().read()
         return queues.select("model_name", year_month(), "review_rank", "event_id", "score", "transaction_amount")
 
-    def _table(self) -> UpsertTable:
-        return UpsertTable(self.spark, self.table_path, keys=[*_MONTH, "review_rank"])
+    def _table(self) -> SnapshotTable:
+        return SnapshotTable(self.spark, self.table_path)
 
 
 class LiveFraudLosses(StreamJob):
@@ -57,23 +67,21 @@ class LiveFraudLosses(StreamJob):
         self, reports: DataFrame, predictions: DataFrame, transactions: DataFrame, capacity: int
     ) -> StreamingQuery:
         """Start or resume on a stream of reports, with the static tables of predictions and transactions."""
-        queue_path = f"{self.folder}/queues"
+        path, reviewed = f"{self.folder}/reviews", F.isnotnull("review_rank")
 
         def decide_reviews() -> None:
-            queues = review.review_queue(review.scored_transactions(predictions, transactions), capacity)
-            write_table(queues.select("event_id", "model_name", "review_rank"), queue_path)
+            scored = stored(review.scored_transactions(predictions, transactions).select(*_ENTRY))
+            ranks = review.review_queue(scored, capacity).select("event_id", "model_name", "review_rank")
+            decided = scored.drop("score").join(broadcast_if_small(ranks), ["event_id", "model_name"], "left")
+            EventLookup.store(decided, path, scored.count())
 
-        run_once(self.spark, self.folder, "queues", decide_reviews)
-        stored_queues, reviewed = self.spark.read.parquet(queue_path), F.isnotnull("review_rank")
+        run_once(self.spark, self.folder, "reviews", decide_reviews)
+        reviews = EventLookup.load(self.spark, path)
 
         def monthly_totals(batch: DataFrame) -> DataFrame:
-            # A batch of ordinary size is broadcast, so the static tables are scanned but not shuffled.
-            new_frauds = broadcast_if_small(batch)
-            scores, frauds = (rows.join(new_frauds, "event_id", "left_semi") for rows in (predictions, transactions))
+            new_frauds = checkpointed(batch)
             return (
-                review.with_month(frauds)
-                .join(scores.select("event_id", "model_name").distinct(), "event_id")
-                .join(stored_queues, ["event_id", "model_name"], "left")
+                review.with_month(reviews.near(new_frauds).join(new_frauds, "event_id", "left_semi"))
                 .groupBy(*_MONTH)
                 .agg(
                     F.count_if(reviewed).alias("caught_count"),
@@ -84,7 +92,7 @@ class LiveFraudLosses(StreamJob):
             )
 
         reported = reports.where(F.isnotnull("reported_time")).select("event_id")
-        return self._launch(accumulate(reported, self._table(), monthly_totals))
+        return self._launch(accumulate(reported, self._table(), _MONTH, monthly_totals))
 
     def result(self) -> DataFrame:
         """One row per model and month with a fraud so far."""
@@ -101,5 +109,5 @@ class LiveFraudLosses(StreamJob):
             )
         )
 
-    def _table(self) -> UpsertTable:
-        return UpsertTable(self.spark, self.table_path, keys=_MONTH)
+    def _table(self) -> SnapshotTable:
+        return SnapshotTable(self.spark, self.table_path)

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from fraudsieve.plans import maintenance
 from fraudsieve.schema import FRAUD_REPORTS, TRANSACTION_FEED
 from fraudsieve.sources import files, scratch
-from fraudsieve.sources.tables import write_table
+from fraudsieve.sources.tables import write_parts, write_table
+from fraudsieve.sources.upsert_table import UpsertTable
 from tests.support import LIKE_A_CLUSTER, at, by_key, message, physical_plan, report, settings, table, transaction
 
 
@@ -42,6 +43,26 @@ def test_replacing_an_output_destroys_nothing(spark, tmp_path):
     assert [path.read_text() for path in tmp_path.glob("_out.replaced-*/notes.txt")] == ["mine"]
 
 
+def test_parts_are_written_together_and_an_empty_one_is_still_a_table(spark, tmp_path):
+    paths = {"low": f"{tmp_path}/new folder/low", "high": f"{tmp_path}/other/high"}
+    for count, expected in [(5, [3, 2]), (2, [2, 0])]:
+        write_parts(spark.range(count), F.when(F.col("id") < 3, "low").otherwise("high"), paths)
+        assert [spark.read.parquet(path).count() for path in paths.values()] == expected
+
+
+def test_few_change_folders_are_read_however_many_upserts_there_were(spark, tmp_path):
+    stored = UpsertTable(spark, f"{tmp_path}/a table", "id")
+    stored.replace(spark.range(50_000).withColumn("value", F.sha2(F.col("id").cast("string"), 512)))
+    folders_read = []
+    for turn in range(1, 101):
+        stored.upsert(spark.range(turn % 7, turn % 7 + 1, numPartitions=1).withColumn("value", F.lit(str(turn))))
+        if turn in (63, 64, 100):
+            folders_read.append(len({path.rpartition("/")[0] for path in stored.read().inputFiles()}) - 1)
+    assert stored.generation() == 0 and folders_read == [6, 1, 3]
+    assert by_key(stored.read().where("length(value) < 9"), "id", "value") == {n % 7: str(n) for n in range(94, 101)}
+    assert not [table for table in spark.catalog.listTables() if table.name.startswith("fraudsieve")]
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
@@ -49,9 +70,10 @@ def test_a_cluster_must_name_its_shared_folder():
 
 
 def test_only_a_small_table_is_broadcast(spark, monkeypatch):
-    monkeypatch.setattr(scratch, "BROADCAST_BYTES", 1_000)
+    monkeypatch.setattr(scratch, "BROADCAST_BYTES", 50_000)
     with settings(spark, LIKE_A_CLUSTER):
-        plans = [physical_plan(spark.range(9).join(scratch.broadcast_if_small(spark.range(n)), "id")) for n in (9, 999)]
+        lookups = [scratch.broadcast_if_small(spark.range(n).select(F.lit(1).alias("id"))) for n in (9, 99_999)]
+        plans = [physical_plan(spark.range(9).join(lookup, "id")) for lookup in lookups]
     assert ["BroadcastExchange" in plan for plan in plans] == [True, False]
 
 

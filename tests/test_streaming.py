@@ -1,16 +1,20 @@
 """Streaming jobs end at the batch result, whatever the arrival order, the batches and the restarts."""
 
+import re
+
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
+from fraudsieve.operators.models import model_config
 from fraudsieve.plans.scoring import Scorer
 from fraudsieve.queries import sql
 from fraudsieve.queries.preparation import labelled_history
 from fraudsieve.sources.tables import SCHEMAS, Tables, stream_table
 from fraudsieve.streaming.feed import FeedIngest, FeedLabelling, FeedQuality, FeedScoring
+from fraudsieve.streaming.lookup import EventLookup
 from fraudsieve.streaming.reviews import LiveFraudLosses, LiveReviewQueues
-from tests.support import assert_same_rows, roc_auc, run_sql, shared_rows
+from tests.support import assert_same_rows, executed_plans, roc_auc, run_sql, shared_rows
 
 
 @pytest.fixture
@@ -79,8 +83,31 @@ def test_fraud_losses(deliver, expected, tables):
     assert_same_rows(result, expected("stream_monthly_fraud_loss"))
 
 
+def test_a_lookup_reads_only_the_parts_of_a_batch(spark, tables, tmp_path):
+    EventLookup.store(tables.transactions, f"{tmp_path}/events", tables.transactions.count())
+    batch = tables.transactions.orderBy("event_id").limit(2)
+    near = EventLookup.load(spark, f"{tmp_path}/events").near(batch)
+    assert near.join(batch, "event_id").count() == 2
+    assert near.count() < tables.transactions.count() / 8
+
+
+@pytest.mark.parametrize("job_class", [LiveReviewQueues, LiveFraudLosses])
+def test_a_later_small_batch_does_not_scan_the_static_tables(spark, tables, tmp_path, job_class):
+    name = "predictions" if job_class is LiveReviewQueues else "fraud_reports"
+    static = [tables.transactions] if job_class is LiveReviewQueues else [tables.predictions, tables.transactions]
+    (tmp_path / name).mkdir()
+    for number in range(2):
+        pq.write_table(pq.read_table(tables.path(name)).drop_null().take([number]), tmp_path / name / f"{number}.parquet")
+        with executed_plans(spark) as plans:
+            stream = stream_table(spark, f"{tmp_path}/{name}", SCHEMAS[name])
+            job_class(spark, f"{tmp_path}/job").start(stream, *static, 120).awaitTermination()
+    assert tables.folder not in "".join(plans)
+    lookups = re.findall(r"FileScan .*/job/(?:events|reviews)\].*PartitionFilters: \[(.*?)\]", "\n".join(plans))
+    assert lookups and all(re.search(r"part#\d+ = \d+", condition) for condition in lookups)
+
+
 def test_feed_scoring_gives_the_batch_scores(spark, deliver, tables, tmp_path):
-    scorer = Scorer.fit(labelled_history(spark, tables.folder), "v0.0")
+    scorer = Scorer.fit(labelled_history(spark, tables.folder), model_config("v0.0"))
     scorer.save(f"{tmp_path}/scorer")
     result = deliver(FeedScoring, ["transaction_feed"], f"{tmp_path}/scorer")
     assert set(result["status"].to_pylist()) == {"scored", "unseen_mode"}
