@@ -13,9 +13,10 @@ from fraudsieve import defaults
 from fraudsieve.operators.labels import attach_labels
 from fraudsieve.operators.models import MAIN_CONFIG, MODEL_CONFIGS
 from fraudsieve.operators.runs import list_runs
-from fraudsieve.plans import end_to_end, experiments, exploration, ingest, stages
+from fraudsieve.plans import end_to_end, experiments, exploration, ingest, promotion, stages, tuning
 from fraudsieve.schema import MODEL_FEATURES
 from fraudsieve.session import build_session
+from fraudsieve.sources.csv_exports import Dialect
 from fraudsieve.sources.tables import as_table, write_table
 
 
@@ -28,9 +29,19 @@ def _explore(spark: SparkSession, transactions: str, labels: str, destination: s
     return exploration.explore(as_table(spark, transactions), as_table(spark, labels), destination)
 
 
-def _compare(spark: SparkSession, transactions: str, labels: str, run_configs: str, destination: str) -> DataFrame:
+def _compare(
+    spark: SparkSession, transactions: str, labels: str, run_configs: str, destination: str, **trees
+) -> DataFrame:
     labelled = attach_labels(as_table(spark, transactions), as_table(spark, labels))
-    return experiments.compare_configs(labelled, list_runs(as_table(spark, run_configs)), destination)
+    return experiments.compare_configs(labelled, list_runs(as_table(spark, run_configs)), destination, **trees)
+
+
+def _tune(spark: SparkSession, transactions: str, labels: str, **settings) -> DataFrame:
+    return tuning.tune_main_model(as_table(spark, transactions), as_table(spark, labels), **settings)
+
+
+def _promote(spark: SparkSession, transactions: str, feed: str, labels: str, **settings) -> DataFrame:
+    return promotion.retrain_and_promote(*(as_table(spark, path) for path in (transactions, feed, labels)), **settings)
 
 
 def _query(spark: SparkSession, query: Callable, data_dir: str, destination: str | None) -> None:
@@ -79,6 +90,7 @@ def build_parser() -> argparse.ArgumentParser:
     )
     load.add_argument("--validate", metavar="PATH", help="not needed with --validate-fraction=-1")
     load.add_argument("--salt", default=defaults.SPLIT_SALT)
+    load.add_argument("--keep-extras", action="store_true", help="also store the exports' other columns, as text")
 
     encode = command("fit-dictionary", stages.fit_dictionary, "fit category encodings", "source destination")
     encode.add_argument("--features", nargs="+", default=["pos_entry_mode"])
@@ -89,8 +101,6 @@ def build_parser() -> argparse.ArgumentParser:
     dataset.add_argument("--features", nargs="+", default=MODEL_FEATURES)
 
     train = command("train", stages.train_model, "train and save a model", "dataset destination")
-    train.add_argument("--rounds", type=int, help="number of trees (default: the config's)")
-    train.add_argument("--depth", type=int, help="levels of a tree (default: the config's)")
 
     command("score", stages.score_dataset, "score a dataset with a saved model", "dataset model destination")
     evaluate = command(
@@ -101,7 +111,7 @@ def build_parser() -> argparse.ArgumentParser:
         show=True,
     )
     command("explore", _explore, "run the exploratory study", "transactions labels destination", show=True)
-    command(
+    compare = command(
         "compare",
         _compare,
         "train and evaluate every configured run",
@@ -109,12 +119,24 @@ def build_parser() -> argparse.ArgumentParser:
         show=True,
     )
 
+    tune = command("tune", _tune, "cross-validate the main model's settings", "transactions labels destination", True)
+    tune.add_argument("--rounds", type=int, nargs="+", default=[10, 50], help="numbers of trees to try")
+    tune.add_argument("--depths", type=int, nargs="+", default=[4, 6], help="numbers of levels to try")
+
+    promote = command("promote", _promote, "retrain, and go live if better", "transactions feed labels folder", True)
+    promote.add_argument("--incumbent", metavar="PATH", help="a saved scorer (default: the folder's live one)")
+
     query = command("query", _query, "run a ready-made query on a folder of tables", "data-dir")
     query.add_argument("query", type=_ready_made, help="such as evaluation.monthly_fraud_loss")
     query.add_argument("--destination", metavar="PATH", help="store the result instead of showing its first rows")
 
     for options in (run, load):
         options.add_argument("--validate-fraction", type=float, default=defaults.VALIDATE_FRACTION)
+        options.add_argument("--delimiter", default=Dialect.delimiter)
+        options.add_argument("--time-forms", nargs="+", default=Dialect.time_forms, help="Spark datetime patterns")
+    for options in (run, train, compare):
+        options.add_argument("--rounds", type=int, help="number of trees (default: the config's)")
+        options.add_argument("--depth", type=int, help="levels of a tree (default: the config's)")
     for options in (run, train):
         options.add_argument("--config", choices=MODEL_CONFIGS, default=MAIN_CONFIG)
     for options in (run, evaluate):
@@ -127,6 +149,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     """Run one command. Commands that end in a small report print it."""
     options = vars(build_parser().parse_args(argv))
     job, show, master = options.pop("job"), options.pop("show"), options.pop("master")
+    if "delimiter" in options:
+        options["dialect"] = Dialect(options.pop("delimiter"), tuple(options.pop("time_forms")))
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("fraudsieve").setLevel(logging.INFO)
     result = job(build_session(master), **options)

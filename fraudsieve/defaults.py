@@ -13,6 +13,8 @@ TEST_FRACTION = 0.3
 TEAM_CAPACITY = 400
 TRAIN_CAPACITY = 280
 VALIDATE_CAPACITY = 120
+# A tight budget, under which the study of repeated splits can tell models apart.
+STUDY_CAPACITY = 36
 
 # Number of random reviews drawn for a resampled baseline.
 RESAMPLES = 300

@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fraudsieve.defaults import VALIDATE_CAPACITY
-from fraudsieve.operators import datasets, encoding, models, runs, splits
-from fraudsieve.operators.splits import TRAIN, VALIDATE
-from fraudsieve.plans import experiments, exploration, stages
+from fraudsieve.operators import datasets, encoding, labels, models, runs
+from fraudsieve.operators.splits import TRAIN, VALIDATE, both_sides
+from fraudsieve.plans import experiments, exploration, promotion, stages, tuning
 from fraudsieve.plans.scoring import Scorer, score_deliveries
-from fraudsieve.queries.preparation import both_sides, labelled_history, store_model_datasets
+from fraudsieve.queries.preparation import labelled_history, store_model_datasets, store_model_inputs
 from fraudsieve.schema import EXTENDED_FEATURES
 from fraudsieve.sources.artifacts import load_model
 from fraudsieve.sources.scratch import checkpointed, scratch_folder
@@ -70,6 +70,24 @@ def model_config_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     return experiments.compare_configs(labelled_history(spark, data_dir), configured, scratch_folder(spark, "runs"))
 
 
+def repeated_split_study(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Retrain weighted and unweighted nine-feature trees on ten test splits, and compare their monthly losses."""
+    return experiments.study_repeated_splits(datasets.with_extended_features(labelled_history(spark, data_dir)))
+
+
+def tune_main_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Choose the main model's length and depth by cross-validated fraud prevented, then refit and save it."""
+    tables = Tables(spark, data_dir)
+    return tuning.tune_main_model(tables.transactions, tables.reports, scratch_folder(spark, "tuning"))
+
+
+def retrain_and_promote(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train on the history, retrain with the feed merged in, and put live whichever prevents more new fraud."""
+    tables, folder = Tables(spark, data_dir), scratch_folder(spark, "promotion")
+    Scorer.fit(labelled_history(spark, data_dir)).save(f"{folder}/incumbent")
+    return promotion.retrain_and_promote(tables.transactions, tables.feed, tables.reports, folder, f"{folder}/incumbent")
+
+
 def forward_feature_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add the seven features one at a time, in the order that prevents the most fraud value."""
     return experiments.select_features_forward(*_sides_with_features(spark, data_dir), VALIDATE_CAPACITY)
@@ -102,8 +120,8 @@ def _train_and_score(spark: SparkSession, data_dir: str, config: str) -> DataFra
 
 
 def _sides_with_features(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    labelled = labelled_history(spark, data_dir)
-    held_out = splits.is_held_out(labelled, splits.ValidationSplit())
-    dictionary = checkpointed(encoding.fit_encoding(labelled.where(~held_out), ["pos_entry_mode"]))
-    rows = datasets.with_features(labelled, dictionary)
-    return rows.where(~held_out), rows.where(held_out)
+    tables = Tables(spark, data_dir)
+    sides = store_model_inputs(tables, scratch_folder(spark, "sides"))
+    dictionary = checkpointed(encoding.fit_encoding(sides[TRAIN], ["pos_entry_mode"]))
+    train, validate = (datasets.with_features(sides[side], dictionary) for side in (TRAIN, VALIDATE))
+    return labels.attach_labels(train, tables.reports), labels.attach_labels(validate, tables.reports)

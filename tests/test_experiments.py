@@ -1,18 +1,33 @@
 """Experiments that train several models."""
 
+import hashlib
+import json
+import math
 from datetime import date
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from fraudsieve.operators.datasets import with_extended_features
+from fraudsieve.operators.models import model_config
 from fraudsieve.operators.runs import Run
 from fraudsieve.plans import experiments, exploration
 from fraudsieve.queries import modelling, sql
 from fraudsieve.queries.preparation import labelled_history
 from fraudsieve.schema import MODEL_FEATURES
 from fraudsieve.sources.tables import Tables
-from tests.support import in_hash_order, json_lines, pandas_of, prevented_fraud, roc_auc, run_sql, shared_rows
+from tests.support import (
+    in_hash_order,
+    json_lines,
+    pandas_of,
+    prevented_fraud,
+    roc_auc,
+    run_sql,
+    shared_rows,
+    table,
+    transaction,
+)
 
 
 @pytest.fixture(scope="module")
@@ -43,7 +58,7 @@ def test_a_stopped_comparison_goes_on_with_the_unfinished_runs(spark, data_dir,
     with pytest.raises(OSError, match="stopped"):
         experiments.compare_configs(labelled, runs, str(tmp_path), parallelism=1)
     result = pandas_of(experiments.compare_configs(labelled, runs, str(tmp_path))).set_index("run_id")
-    assert fitted == ["v0.0", "v0.0", "v0.3", "v0.3"]
+    assert fitted == [model_config(name) for name in ("v0.0", "v0.0", "v0.3", "v0.3")]
 
     history = shared_rows(data_dir, "labelled")
     for run in runs:
@@ -65,6 +80,45 @@ def test_every_configured_run_has_a_row_even_if_it_holds_nothing_out(spark, awkw
     assert result.config_mean["none"] == result.relative_prevented_loss["r|1"]
 
 
+def test_a_comparison_of_no_runs_has_no_rows(spark, awkward_dir, tmp_path):
+    assert experiments.compare_configs(labelled_history(spark, awkward_dir), [], str(tmp_path)).isEmpty()
+
+
+def test_a_fraud_without_a_score_is_not_credited_to_a_run(spark, tmp_path):
+    rows = [transaction(f"e{n}", amount=n + 1) for n in range(10)]
+    unseen, scored, _, trained, *_ = in_hash_order(rows, "run")
+    labelled = table(spark, rows).withColumns(
+        {
+            "is_fraud_flag": F.col("event_id").isin(unseen, scored, trained).cast("int"),
+            "pos_entry_mode": F.when(F.col("event_id") == unseen, "new").otherwise("05"),
+        }
+    )
+    [result] = experiments.compare_configs(labelled, [Run("run", "v0.1", 0.3, 120)], str(tmp_path), rounds=1).collect()
+    amount = {row["event_id"]: row["transaction_amount"] for row in rows}
+    assert result.prevented_fraud_loss == amount[scored]
+    assert result.full_fraud == result.baseline_prevented_fraud_loss == amount[scored] + amount[unseen]
+    assert json.loads((tmp_path / "run-run/settings.json").read_text())["rounds"] == 1
+
+
+def test_the_study_of_repeated_splits_sums_up_each_splits_own_test_rows(spark, data_dir):
+    dataset = with_extended_features(labelled_history(spark, data_dir))
+    result = pandas_of(experiments.study_repeated_splits(dataset, split_count=2, rounds=4))
+    history = shared_rows(data_dir, "labelled").astype({"fraud_amount": float})
+    for (number, _), months in result.set_index("year_month").sort_index().groupby(["split_no", "model_name"]):
+        order = [hashlib.md5(f"{event}|76yg6acbvbj92piyh|{number}".encode()).hexdigest() for event in history.event_id]
+        test = history.iloc[np.argsort(order)[: math.ceil(3 * len(history) / 10) - 1]].groupby("year_month").fraud_amount
+        assert months.txn_count.to_dict() == test.size().to_dict()
+        np.testing.assert_allclose(months.random_fraud_loss, test.sum() * (1 - 36 / test.size()).clip(lower=0))
+        lossy = months[months.random_fraud_loss != 0]
+        np.testing.assert_allclose(months.split_reduction, (1 - lossy.loss / lossy.random_fraud_loss).mean())
+    assert sorted(set(result.model_name)) == ["unweighted", "weighted"]
+    for _, rows in result.groupby("model_name"):
+        reductions = rows.groupby("split_no").split_reduction.first()
+        np.testing.assert_allclose(rows.model_mean, reductions.mean())
+        np.testing.assert_allclose(rows.model_sd, reductions.std(ddof=0))
+        assert (rows.fraud - rows.loss).sum() > 2 * (rows.fraud - rows.random_fraud_loss).sum()
+
+
 def test_every_config_beats_random_review(modelled, data_dir):
     result = modelled("model_config_comparison")
     assert len(result.merge(shared_rows(data_dir, "run_configs"))) == len(result) == 12
