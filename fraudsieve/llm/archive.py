@@ -8,9 +8,11 @@ that come before each record's payload, and that payload's digest. A join gives
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fraudsieve.llm.frames import salted_join, write_parquet
+from fraudsieve.llm.frames import freeing_shuffles
 from fraudsieve.llm.warc import BLANK_LINE, field, head_length, warc_header
+from fraudsieve.operators.skew import salted_join
 from fraudsieve.sources import files
+from fraudsieve.sources.scratch import FAST_COMPRESSION
 
 _SCHEMA = "digest string, bytes binary, has_payload boolean, count long, part string"
 
@@ -48,7 +50,9 @@ def write_archive(records: DataFrame, folder: str) -> None:
     spark = records.sparkSession
 
     def write(target: str) -> None:
-        write_parquet(_entries(records).groupBy("part", "digest", "bytes", "has_payload").count(), target, ["part"])
+        merged = _entries(records).groupBy("part", "digest", "bytes", "has_payload").count()
+        with freeing_shuffles(spark):
+            merged.write.options(**FAST_COMPRESSION).partitionBy("part").parquet(target)
         if not _part(spark, target, "payloads").groupBy("digest").count().where(F.col("count") > 1).isEmpty():
             raise ValueError(f"two different payloads in {target} have the same digest")
 

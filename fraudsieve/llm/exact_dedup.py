@@ -17,16 +17,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fraudsieve.llm.batches import map_batches, unpack
-from fraudsieve.llm.frames import KEY_TYPE, broadcast_if_few, row_key, salted_join, stored, take_copies
+from fraudsieve.llm.frames import KEY_TYPE, broadcast_if_few, row_key, stored, take_copies
 from fraudsieve.llm.perfect_hash import PerfectHash
 from fraudsieve.llm.words import lower_ascii, text_bytes, whole_text
+from fraudsieve.operators.skew import salted_join
 from fraudsieve.sources.scratch import scratch_folder
 from fraudsieve.sources.tables import write_table
 
 SHARD_DIGESTS = 2**14
 LOOKUP_DIGESTS = 2**17
 
-_SHARD_SCHEMA = f"shard long, level_sizes array<long>, bits binary, slots array<struct<digest: binary, winner: {KEY_TYPE}>>"
+_SLOT = f"struct<digest: binary, winner: {KEY_TYPE}>"
+_ARROW_SLOT = pa.struct({"digest": pa.binary(), "winner": pa.struct({"doc_id": pa.int64(), "content": pa.int64()})})
+_SHARD_SCHEMA = f"shard long, level_sizes array<long>, bits binary, slots array<{_SLOT}>"
 
 
 def _digests(docs: DataFrame) -> DataFrame:
@@ -48,13 +51,13 @@ def _as_integers(digests: pa.Array) -> np.ndarray:
 def _build_shard(winners: pa.Table) -> pa.Table:
     digests = _as_integers(winners["digest"].combine_chunks())
     perfect = PerfectHash.build(digests)
-    slots = winners.select(["digest", "winner"]).take(np.argsort(perfect.slots(digests)))
+    slots = winners.select(["digest", "winner"]).take(np.argsort(perfect.slots(digests))).to_struct_array()
     return pa.table(
         {
             "shard": winners["shard"][:1],
             "level_sizes": [perfect.level_sizes],
             "bits": [perfect.bits],
-            "slots": pa.ListArray.from_arrays([0, len(slots)], slots.to_struct_array().combine_chunks()),
+            "slots": pa.ListArray.from_arrays([0, len(slots)], slots.combine_chunks().cast(_ARROW_SLOT)),
         }
     )
 
@@ -100,7 +103,7 @@ class DigestIndex:
         asked = digests.select("digest", _dealt(shard_count, "shard"), _dealt(parts, "part"))
         copies = self.shards.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1).cast("long"))))
         paired = asked.groupBy("shard", "part").cogroup(copies.groupBy("shard", "part"))
-        return paired.applyInArrow(_probe_shard, f"digest binary, winner {KEY_TYPE}")
+        return paired.applyInArrow(_probe_shard, _SLOT)
 
 
 def _texts(docs: DataFrame) -> DataFrame:

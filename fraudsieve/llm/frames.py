@@ -1,19 +1,19 @@
-"""Table helpers that the corpus operators share: row keys, stored results and joins that withstand skew."""
+"""Table helpers that the corpus operators share: row keys, stored results and the carrying out of verdicts."""
 
-from collections.abc import Sequence
+import threading
+from collections.abc import Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fraudsieve.sources.scratch import scratch_folder
+from fraudsieve.sources import scratch
 
 KEY_TYPE = "struct<doc_id: long, content: long>"
 BROADCAST_ROWS = 250_000
-HOT_KEYS = 10_000
-LANE_ROWS = 256
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-_PARQUET_OPTIONS = {"compression": "zstd", "parquet.compression.codec.zstd.level": "1"}
+_switching = threading.Lock()
 
 
 def row_key(*other_columns: str) -> Column:
@@ -22,22 +22,24 @@ def row_key(*other_columns: str) -> Column:
     return F.struct(F.col("doc_id").cast("long").alias("doc_id"), content.alias("content")).alias("key")
 
 
-def write_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
-    """Write a new table, and free the shuffle files that led to it at once rather than at some later clean-up."""
-    settings = rows.sparkSession.conf
-    cleanup = settings.get(_SHUFFLE_CLEANUP)
-    settings.set(_SHUFFLE_CLEANUP, "true")
+@contextmanager
+def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free the shuffle files of a write as soon as it ends, rather than at some later clean-up."""
+    with _switching:
+        was_off = spark.conf.get(_SHUFFLE_CLEANUP) == "false"
+        spark.conf.set(_SHUFFLE_CLEANUP, "true")
     try:
-        rows.write.options(**_PARQUET_OPTIONS).partitionBy(*partition_by).parquet(path)
+        yield
     finally:
-        settings.set(_SHUFFLE_CLEANUP, cleanup)
+        if was_off:
+            with _switching:
+                spark.conf.set(_SHUFFLE_CLEANUP, "false")
 
 
 def stored(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` now into a table under ``spark.checkpoint.dir``, where it outlasts any executor."""
-    path = f"{scratch_folder(rows.sparkSession, 'corpus')}/rows"
-    write_parquet(rows, path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    with freeing_shuffles(rows.sparkSession):
+        return scratch.stored(rows)
 
 
 def broadcast_if_few(table: DataFrame) -> DataFrame:
@@ -45,35 +47,6 @@ def broadcast_if_few(table: DataFrame) -> DataFrame:
     return F.broadcast(table) if table.count() <= BROADCAST_ROWS else table
 
 
-def salted_join(
-    rows: DataFrame, table: DataFrame, key: str, how: str = "inner", counts: DataFrame | None = None
-) -> DataFrame:
-    """Inner or left join of ``rows`` to a ``table`` with few rows per key, however often a key is in ``rows``.
-
-    The rows of a frequent key are dealt over lanes by their content, and the table's row is copied
-    to each lane. Only the hashes of the ``HOT_KEYS`` most frequent keys are broadcast; any other key
-    holds less than 1 / ``HOT_KEYS`` of the rows. ``counts`` (``key``, ``count``) saves counting them.
-    """
-    counts = rows.groupBy(key).count() if counts is None else counts
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    hot = F.broadcast(
-        counts.where(F.col("count") > LANE_ROWS)
-        .groupBy(F.xxhash64(key).alias("_hot"))
-        .agg(F.ceil(F.sum("count") / LANE_ROWS).alias("_lanes"))
-        .orderBy(F.desc("_lanes"), "_hot")
-        .limit(HOT_KEYS)
-    )
-    lanes = F.least(F.coalesce("_lanes", F.lit(1)), F.lit(partitions))
-
-    def in_lanes(side: DataFrame, lane: Column) -> DataFrame:
-        marked = side.withColumn("_hot", F.xxhash64(key)).join(hot, "_hot", "left")
-        return marked.select(*side.columns, lane.alias("_lane"))
-
-    dealt = in_lanes(rows, F.pmod(F.xxhash64(*rows.columns), lanes))
-    copied = in_lanes(table, F.explode(F.sequence(F.lit(0), lanes - 1)))
-    return dealt.join(copied, [key, "_lane"], how).drop("_lane")
-
-
 def take_copies(docs: DataFrame, plan: DataFrame, key: Column, copies: Column) -> DataFrame:
     """The rows of ``docs`` with all their columns, each as many times as ``plan`` says.
 

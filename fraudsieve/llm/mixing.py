@@ -11,9 +11,10 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fraudsieve.llm.frames import row_key, salted_join, stored, take_copies
+from fraudsieve.llm.frames import row_key, stored, take_copies
 from fraudsieve.llm.words import SYMBOL, WORD, whole_text
 from fraudsieve.operators.ordering import number_rows, running_totals
+from fraudsieve.operators.skew import salted_join
 
 # A weight by source, where sources not named weigh 0; or weights that repeat over the sources in order.
 Weights = Mapping[str | None, float] | Sequence[float]

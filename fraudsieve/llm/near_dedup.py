@@ -17,9 +17,10 @@ from pyspark.sql import functions as F
 
 from fraudsieve.llm.batches import map_batches
 from fraudsieve.llm.components import connected_components, relabel
-from fraudsieve.llm.frames import KEY_TYPE, broadcast_if_few, row_key, salted_join, stored, take_copies
+from fraudsieve.llm.frames import KEY_TYPE, broadcast_if_few, row_key, stored, take_copies
 from fraudsieve.llm.minhash import MinHash
 from fraudsieve.llm.words import text_bytes
+from fraudsieve.operators.skew import salted_join
 
 
 def _bucket_members(nodes: DataFrame) -> DataFrame:

@@ -17,8 +17,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fraudsieve.llm.batches import map_batches
-from fraudsieve.llm.frames import row_key, salted_join, stored
+from fraudsieve.llm.frames import row_key, stored
 from fraudsieve.llm.words import text_bytes
+from fraudsieve.operators.skew import salted_join
 from fraudsieve.sources import files
 from fraudsieve.sources.tables import small_table
 
