@@ -8,7 +8,12 @@ from pyspark.sql import functions as F
 from fraudsieve.sources import files
 
 BROADCAST_BYTES = 8 * 2**20
-FAST_COMPRESSION = {"compression": "zstd", "parquet.compression.codec.zstd.level": "1"}
+FAST_COMPRESSION = {
+    "compression": "zstd",
+    "parquet.compression.codec.zstd.level": "1",
+    # Parquet would otherwise buffer a hundred rows before it first looks at how large they are.
+    "parquet.page.size.row.check.min": "1",
+}
 
 # Stored like this, a table's files are about as large as its rows are in memory.
 _NO_COMPRESSION = {"compression": "none", "parquet.enable.dictionary": "false"}

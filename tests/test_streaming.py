@@ -97,7 +97,8 @@ def test_a_later_small_batch_does_not_scan_the_static_tables(spark, tables, tmp_
     static = [tables.transactions] if job_class is LiveReviewQueues else [tables.predictions, tables.transactions]
     (tmp_path / name).mkdir()
     for number in range(2):
-        pq.write_table(pq.read_table(tables.path(name)).drop_null().take([number]), tmp_path / name / f"{number}.parquet")
+        one_row = pq.read_table(tables.path(name)).take([20 * number])
+        pq.write_table(one_row, tmp_path / name / f"{number}.parquet")
         with executed_plans(spark) as plans:
             stream = stream_table(spark, f"{tmp_path}/{name}", SCHEMAS[name])
             job_class(spark, f"{tmp_path}/job").start(stream, *static, 120).awaitTermination()
