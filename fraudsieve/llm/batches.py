@@ -79,7 +79,11 @@ def map_partitions(
 
 
 def map_batches(
-    rows: DataFrame, work: Callable[[pa.RecordBatch], dict], schema: str, column: str = "text"
+    rows: DataFrame, work: Callable[[pa.RecordBatch], dict], schema: str, column: str = "text", size: int = BATCH_BYTES
 ) -> DataFrame:
-    """Turn each batch of ``rows``, bounded in the bytes of ``column``, into the columns that ``work`` returns."""
-    return map_partitions(rows, lambda batches: map(pa.record_batch, map(work, bounded(batches, column))), schema)
+    """Turn each batch of ``rows``, of about ``size`` bytes in ``column``, into the columns that ``work`` returns."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (pa.record_batch(work(batch)) for batch in bounded(batches, column, size))
+
+    return map_partitions(rows, run, schema)
