@@ -163,7 +163,8 @@ def with_staged_scores(dataset: DataFrame, model: PipelineModel, stages: Sequenc
         first_trees = _for_scoring(_first_trees(boosted, rounds), f"_probability_{rounds}")
         rows = first_trees.setRawPredictionCol(f"_margins_{rounds}").transform(rows)
         score, margins = vector_to_array(f"_probability_{rounds}")[1], vector_to_array(f"_margins_{rounds}")
-        outcomes.append(F.struct(F.lit(rounds).alias("rounds"), score.alias("score"), (2 * margins[1]).alias("log_odds")))
+        log_odds = (2 * margins[1]).alias("log_odds")
+        outcomes.append(F.struct(F.lit(rounds).alias("rounds"), score.alias("score"), log_odds))
     return rows.select(*dataset.columns, F.inline(F.array(*outcomes)))
 
 

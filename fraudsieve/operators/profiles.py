@@ -57,9 +57,10 @@ def category_profile(rows: DataFrame, features: Sequence[str] = CATEGORICAL_COLU
     repeated = stored(rows.groupBy("event_id").count().where("count > 1"))
     # The task's number tells exact copies apart, so that they too are dealt over several lanes.
     marked = rows.select("event_id", *features, task_lane().alias("_task"))
+    ids = repeated.select("event_id", F.col("event_id").alias("repeated_id"))
     events = F.when(F.isnull("repeated_id"), F.col("count")).otherwise(1)
     return (
-        salted_join(marked, repeated.select("event_id", F.col("event_id").alias("repeated_id")), "event_id", "left", repeated)
+        salted_join(marked, ids, "event_id", "left", counts=repeated)
         .unpivot("repeated_id", list(features), *_CATEGORY)
         .groupBy(*_CATEGORY, "repeated_id")
         .count()

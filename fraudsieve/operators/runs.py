@@ -145,7 +145,8 @@ def run_results(predictions: DataFrame, transactions: DataFrame, reports: DataFr
         )
 
     totals = _over_batches(transactions.sparkSession, runs, results, _RESULT_COLUMNS)
-    return totals.withColumn("relative_prevented_loss", F.try_divide("prevented_fraud_loss", "baseline_prevented_fraud_loss"))
+    ratio = F.try_divide("prevented_fraud_loss", "baseline_prevented_fraud_loss")
+    return totals.withColumn("relative_prevented_loss", ratio)
 
 
 def compare_runs(results: DataFrame, by: str = "model_name") -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from fraudsieve import defaults
 from fraudsieve.operators.encoding import encoded_values, fit_encoding
+from fraudsieve.operators.skew import salted_join
 from fraudsieve.operators.splits import (
     TRAIN,
     VALIDATE,
@@ -17,7 +18,6 @@ from fraudsieve.operators.splits import (
     side_name,
     split_for,
 )
-from fraudsieve.operators.skew import salted_join
 from fraudsieve.operators.versions import reconcile_copies
 from fraudsieve.schema import REPORT_EXPORT, TRANSACTION_COLUMNS, TRANSACTION_EXPORT
 from fraudsieve.session import run_together
@@ -154,7 +154,8 @@ def encode_extra_columns(
     )
     headers = {field.name: field.metadata["header"] for field in sides[TRAIN].schema if "header" in field.metadata}
     fitted = fit_encoding(sides[TRAIN], list(headers)) if headers else empty_dictionary(spark)
-    values = encoded_values(both_sides(sides), save_dictionary(fitted, dictionary), list(headers), ["event_id", "split"])
+    saved = save_dictionary(fitted, dictionary)
+    values = encoded_values(both_sides(sides), saved, list(headers), ["event_id", "split"])
     return values.replace(headers, subset="feature").select("event_id", "feature", "split", "category", "encoded")
 
 

@@ -80,7 +80,8 @@ def tune_main_model(
     Scorer(dictionary, train_trees(train, model_config(MAIN_CONFIG, *best))).save(folder)
     files.write_text(spark, f"{folder}/settings.json", json.dumps(settings, indent=2))
     scored = Scorer.load(spark, folder).score(validate).select(*review.LEDGER_INPUTS, "score")
-    prevented = review.prevented_fraud(write_table(scored, f"{destination}/validation_scores"), defaults.VALIDATE_CAPACITY)
+    scores = write_table(scored, f"{destination}/validation_scores")
+    prevented = review.prevented_fraud(scores, defaults.VALIDATE_CAPACITY)
 
     outcomes = [(*trial, trial[:2] == best, prevented if trial[:2] == best else None) for trial in sorted(trials)]
     return small_table(spark, outcomes, _RESULT_COLUMNS)

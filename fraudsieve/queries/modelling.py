@@ -85,7 +85,8 @@ def retrain_and_promote(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train on the history, retrain with the feed merged in, and put live whichever prevents more new fraud."""
     tables, folder = Tables(spark, data_dir), scratch_folder(spark, "promotion")
     Scorer.fit(labelled_history(spark, data_dir)).save(f"{folder}/incumbent")
-    return promotion.retrain_and_promote(tables.transactions, tables.feed, tables.reports, folder, f"{folder}/incumbent")
+    sources = tables.transactions, tables.feed, tables.reports
+    return promotion.retrain_and_promote(*sources, folder, f"{folder}/incumbent")
 
 
 def forward_feature_selection(spark: SparkSession, data_dir: str) -> DataFrame:

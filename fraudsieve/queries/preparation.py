@@ -26,7 +26,8 @@ def labelled_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def store_model_inputs(tables: Tables, folder: str) -> dict[str, DataFrame]:
     """Store what a model needs of each side of the default split, and return those tables by side."""
     transactions = tables.transactions.select("event_id", *MODEL_INPUTS)
-    return ingest.write_split(transactions, ValidationSplit(), f"{folder}/{TRAIN}_inputs", f"{folder}/{VALIDATE}_inputs")
+    paths = (f"{folder}/{side}_inputs" for side in (TRAIN, VALIDATE))
+    return ingest.write_split(transactions, ValidationSplit(), *paths)
 
 
 def store_model_datasets(tables: Tables, folder: str) -> dict[str, DataFrame]:

@@ -10,7 +10,7 @@ for a valid one.
 import operator
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -148,7 +148,8 @@ def _parse(lines: DataFrame, fields: Sequence[ExportField], dialect: Dialect) ->
     def unreadable(kind: str) -> Column:
         return _any(F.isnotnull(text(field)) & F.isnull(field.column) for field in fields if field.kind == kind)
 
-    readers = {"text": lambda value: value, "time": lambda value: read_time(value, dialect.time_forms), "decimal": read_decimal}
+    read_clock = partial(read_time, forms=dialect.time_forms)
+    readers = {"text": lambda value: value, "time": read_clock, "decimal": read_decimal}
     positions = F.col("layout.positions")
     texts = {text(field): field_text(F.get("fields", positions[index])) for index, field in enumerate(fields)}
     values = {field.column: readers[field.kind](F.col(text(field))) for field in fields}

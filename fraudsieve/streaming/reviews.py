@@ -40,7 +40,8 @@ class LiveReviewQueues(StreamJob):
         events = EventLookup.load(self.spark, path)
 
         def merge(batch: DataFrame, _: int) -> None:
-            queues = review.review_queue(review.scored_transactions(batch, events.near(batch)).select(*_ENTRY), capacity)
+            scored = review.scored_transactions(batch, events.near(batch))
+            queues = review.review_queue(scored.select(*_ENTRY), capacity)
             if table.exists():
                 candidates = queues.unionByName(table.read()).select(*_ENTRY).distinct()
                 queues = review.review_queue(candidates, capacity)

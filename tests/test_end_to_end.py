@@ -80,7 +80,8 @@ def test_a_run_takes_another_dialect_and_training_length(spark, tmp_path):
     names = ";".join(field.header for field in TRANSACTION_EXPORT)
     lines = [f"09.05.2023 14:{n:02d};e{n};a;;;;;05;{n};" for n in range(60)]
     (tmp_path / "transactions.csv").write_text("\n".join([names, *lines]))
-    (tmp_path / "reports.csv").write_text("\n".join(["eventId;reportedTime", *(f"e{n};01.06.2023 00:00" for n in range(9))]))
+    reports = [f"e{n};01.06.2023 00:00" for n in range(9)]
+    (tmp_path / "reports.csv").write_text("\n".join(["eventId;reportedTime", *reports]))
     command = "run --transaction-exports @transactions.csv --report-exports @reports.csv --destination @ --run-id r"
     options = ["--rounds", "3", "--depth", "1", "--delimiter", ";", "--time-forms", "dd.MM.yyyy HH:mm"]
     cli.main([*command.replace("@", f"{tmp_path}/").split(), *options])

@@ -106,7 +106,8 @@ def test_the_study_of_repeated_splits_sums_up_each_splits_own_test_rows(spark, d
     history = shared_rows(data_dir, "labelled").astype({"fraud_amount": float})
     for (number, _), months in result.set_index("year_month").sort_index().groupby(["split_no", "model_name"]):
         order = [hashlib.md5(f"{event}|76yg6acbvbj92piyh|{number}".encode()).hexdigest() for event in history.event_id]
-        test = history.iloc[np.argsort(order)[: math.ceil(3 * len(history) / 10) - 1]].groupby("year_month").fraud_amount
+        first = np.argsort(order)[: math.ceil(3 * len(history) / 10) - 1]
+        test = history.iloc[first].groupby("year_month").fraud_amount
         assert months.txn_count.to_dict() == test.size().to_dict()
         np.testing.assert_allclose(months.random_fraud_loss, test.sum() * (1 - 36 / test.size()).clip(lower=0))
         lossy = months[months.random_fraud_loss != 0]

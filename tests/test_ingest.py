@@ -10,7 +10,16 @@ from fraudsieve.schema import REPORT_EXPORT, TRANSACTION_EXPORT, TRANSACTIONS
 from fraudsieve.sources.csv_exports import Dialect, read_export
 from fraudsieve.sources.dictionaries import load_dictionary
 from tests.awkward_tables import export_lines, made_up_transactions
-from tests.support import arrow_table, assert_same_rows, at, by_key, executed_plans, in_hash_order, settings, transaction
+from tests.support import (
+    arrow_table,
+    assert_same_rows,
+    at,
+    by_key,
+    executed_plans,
+    in_hash_order,
+    settings,
+    transaction,
+)
 
 HEADER = export_lines([])[0]
 
@@ -140,7 +149,8 @@ def test_valid_lines_are_parsed_without_a_shuffle_and_stored_without_their_text(
 
 
 def test_another_delimiter_and_other_time_forms(spark, tmp_path):
-    lines = ["eventId|reportedTime", '"a|b"|2023-03-26T01:30:00.123Z', "c,d|26/03/2023", "e|31/02/2023", "f|2023-03-26 01:30:00"]
+    readable = ['"a|b"|2023-03-26T01:30:00.123Z', "c,d|26/03/2023"]
+    lines = ["eventId|reportedTime", *readable, "e|31/02/2023", "f|2023-03-26 01:30:00"]
     dialect = Dialect("|", ("yyyy-MM-dd'T'HH:mm:ss.SSS'Z'", "dd/MM/yyyy"))
     export = read_export(spark, write_export(tmp_path / "reports.csv", lines), REPORT_EXPORT, dialect)
     times = by_key(export.valid(), "event_id", "reported_time")

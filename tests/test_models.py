@@ -109,7 +109,8 @@ def test_trees_learn_a_rule_on_a_narrow_range_of_amounts(spark):
         amount.alias("transaction_amount"),
         amount.between(97, 99.99).cast("int").alias("is_fraud_flag"),
     )
-    scored = pandas_of(models.with_score(rows, models.train_trees(rows, models.model_config("v0.1", 3), ["transaction_amount"])))
+    model = models.train_trees(rows, models.model_config("v0.1", 3), ["transaction_amount"])
+    scored = pandas_of(models.with_score(rows, model))
     riskiest = scored[scored.score == scored.score.max()]
     assert riskiest.is_fraud_flag.all() and len(riskiest) >= 150
 

@@ -44,7 +44,8 @@ def test_a_ledger_joins_scores_and_labels_once_each(work_of, query):
 
 
 def test_both_sides_of_a_split_are_written_in_one_pass_after_the_cut(work_of):
-    assert len(re.findall(r"transactions\.parquet.*ReadSchema: struct<\w", work_of(preparation.build_model_dataset))) == 2
+    work = work_of(preparation.build_model_dataset)
+    assert len(re.findall(r"transactions\.parquet.*ReadSchema: struct<\w", work)) == 2
 
 
 def test_a_merge_stores_the_history_and_reads_it_once_more_without_a_shuffle(work_of, plan_of):

@@ -14,7 +14,7 @@ from fraudsieve.sources.tables import SCHEMAS, Tables, stream_table
 from fraudsieve.streaming.feed import FeedIngest, FeedLabelling, FeedQuality, FeedScoring
 from fraudsieve.streaming.lookup import EventLookup
 from fraudsieve.streaming.reviews import LiveFraudLosses, LiveReviewQueues
-from tests.support import assert_same_rows, executed_plans, roc_auc, run_sql, shared_rows
+from tests.support import arrow_table, assert_same_rows, executed_plans, report, roc_auc, run_sql, shared_rows
 
 
 @pytest.fixture
@@ -96,8 +96,8 @@ def test_a_later_small_batch_does_not_scan_the_static_tables(spark, tables, tmp_
     name = "predictions" if job_class is LiveReviewQueues else "fraud_reports"
     static = [tables.transactions] if job_class is LiveReviewQueues else [tables.predictions, tables.transactions]
     (tmp_path / name).mkdir()
-    for number in range(2):
-        one_row = pq.read_table(tables.path(name)).take([20 * number])
+    for number, scored in enumerate(tables.predictions.take(2)):
+        one_row = arrow_table([{**scored.asDict(), **report(scored.event_id)}], SCHEMAS[name])
         pq.write_table(one_row, tmp_path / name / f"{number}.parquet")
         with executed_plans(spark) as plans:
             stream = stream_table(spark, f"{tmp_path}/{name}", SCHEMAS[name])

@@ -277,7 +277,8 @@ def test_earliest_frauds(ask):
 
 def test_label_maturity(ask):
     january = ask(profiling.label_maturity).where("year_month = '2023_1'").drop("year_month")
-    assert_rows(january, *((days, 2, 150, 1, 100, 0.5) for days in (0, 7)), *((days, 2, 150, 2, 150, 1) for days in (30, 60, 90)))
+    half_known = [(days, 2, 150, 1, 100, 0.5) for days in (0, 7)]
+    assert_rows(january, *half_known, *((days, 2, 150, 2, 150, 1) for days in (30, 60, 90)))
 
 
 def test_over_limit_fraud_includes_the_upper_edge_of_each_band(ask):
