@@ -129,7 +129,7 @@ def encode_documents(
 
 
 def decode_documents(encoded: DataFrame, ranks_file: str) -> DataFrame:
-    """Each row's ``doc_id`` and the bytes ``decoded`` from its ``ids``. Null ids are none; an unknown id is an error."""
+    """Each row's ``doc_id`` and the bytes ``decoded`` from its ``ids``. Null is no ids; an unknown id is an error."""
     listing = encoded.sparkSession.sparkContext.broadcast(Path(ranks_file).read_bytes())
     ids = encoded.select(F.col("doc_id").cast("long"), F.coalesce("ids", F.lit(b"")).alias("ids"))
     return map_batches(ids, lambda batch: _decode_batch(batch, listing.value), "doc_id long, decoded binary", "ids")

@@ -1,4 +1,4 @@
-"""Connected components by repeated contraction: tasks join up their own edges, and the smaller graph goes round again."""
+"""Connected components by repeated contraction: each task joins up its own edges, which leaves a smaller graph."""
 
 from collections.abc import Iterator
 from functools import partial
@@ -38,7 +38,8 @@ def _contract(batches: Iterator[pa.RecordBatch], salt: int) -> Iterator[pa.Recor
 
 def relabel(rows: DataFrame, labels: DataFrame, column: str) -> DataFrame:
     """Replace the nodes in ``column`` by their components. A node without a label stands for itself."""
-    joined = salted_join(rows, labels.select(F.col("node").alias(column), F.col("component").alias("_label")), column, "left")
+    renamed = labels.select(F.col("node").alias(column), F.col("component").alias("_label"))
+    joined = salted_join(rows, renamed, column, "left")
     return joined.withColumn(column, F.coalesce("_label", column)).select(rows.columns)
 
 

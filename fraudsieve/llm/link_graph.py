@@ -58,7 +58,8 @@ def propagate(edges: DataFrame, seeds: DataFrame, damping: float = DAMPING, iter
     restarts = ranks = stored(seeds.select(F.struct(walk.alias("walk"), "host").alias("at"), F.lit(1.0).alias("rank")))
 
     for step in range(1, iterations + 1):
-        moved = ranks.join(lanes, "at").join(routes, ["at", "lane"]).select("to", damping * F.col("rank") * F.col("share"))
+        leaving = ranks.join(lanes, "at").join(routes, ["at", "lane"])
+        moved = leaving.select("to", damping * F.col("rank") * F.col("share"))
         ranks = restarts.union(moved).groupBy("at").agg(F.sum("rank").alias("rank"))
         if step % _STEPS_PER_TABLE == 0 or step == iterations:
             ranks = stored(ranks)

@@ -59,7 +59,8 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, minhash: MinHash) -> DataFram
 
 def _spanning(rows: DataFrame, key: str) -> DataFrame:
     """The rows whose ``key`` occurs in more than one component, with the ``count`` of its rows."""
-    spread = rows.groupBy(key).agg(F.count("*").alias("count"), (F.min("component") < F.max("component")).alias("spans"))
+    spans = F.min("component") < F.max("component")
+    spread = rows.groupBy(key).agg(F.count("*").alias("count"), spans.alias("spans"))
     spanning = stored(spread.where("spans").drop("spans"))
     return salted_join(rows, spanning, key, counts=spanning)
 

@@ -53,7 +53,8 @@ def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_file_contents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Write the documents as token files, and read back each one's place in the stream and the checksum of its ids."""
     folder = f"{scratch_folder(spark, 'tokens')}/files"
-    write_token_files(read_table(spark, data_dir, "documents"), folder, tokenizer_file(TOKENIZER, tokenizer_dir), END_ID)
+    docs = read_table(spark, data_dir, "documents")
+    write_token_files(docs, folder, tokenizer_file(TOKENIZER, tokenizer_dir), END_ID)
     return read_token_files(spark, folder).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 

@@ -90,7 +90,8 @@ def test_every_row_is_encoded_and_decoded_again(spark, pattern):
 
 def test_null_ids_decode_to_nothing_and_an_unknown_id_is_an_error(spark):
     def decoded(ids):
-        return decode_documents(small_table(spark, [(1, ids)], "doc_id long, ids binary"), vocabulary_file(RANKS)).first()
+        row = small_table(spark, [(1, ids)], "doc_id long, ids binary")
+        return decode_documents(row, vocabulary_file(RANKS)).first()
 
     assert decoded(None).decoded == b""
     with pytest.raises(PythonException, match="not in the vocabulary"):

@@ -27,7 +27,8 @@ def test_the_excess_of_small_sources_is_passed_on_until_none_is_above_its_limit(
         plan = plan_mix(corpus(spark, sizes), (1, 2, 3)).collect()
     for source, own in sizes.items():
         rows = [row for row in plan if row.source == source]
-        assert [(row.source_size, row.target) for row in rows] == [(sum(own), pytest.approx(targets[source]))] * len(own)
+        assert [row.source_size for row in rows] == [sum(own)] * len(own)
+        assert all(row.target == pytest.approx(targets[source]) for row in rows)
         assert abs(sum(row.taken for row in rows) - targets[source]) <= max(own) / 2
         copies = {row.copies for row in rows if row.size} or {0}
         assert max(copies) - min(copies) <= 1 and max(copies) <= 3
@@ -51,7 +52,7 @@ def test_the_mix_repeats_rows_as_planned_even_if_they_were_repeated_before(spark
     docs = documents(spark, [*small, (1, "a b", "unwanted"), (3, "word " * 200_000, "unwanted")])
     mixed = apply_mix(docs, plan_mix(docs, {None: 1}))
     assert mixed.columns == docs.columns
-    assert tally(mixed, "doc_id", "source", "copies") == Counter({(1, None, "my copies"): 6, (None, None, "my copies"): 3})
+    assert tally(mixed, "doc_id", "source", "copies") == {(1, None, "my copies"): 6, (None, None, "my copies"): 3}
 
 
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, "")]], ids=["no rows", "no words"])

@@ -45,13 +45,15 @@ def test_overlapping_windows_are_judged_on_the_input(spark):
     texts = {n: text_of(draw.choices(["a", "b", "ab", "é"], k=draw.randrange(40))) for n in draw.sample(range(999), 80)}
     remains = remove_repeated_passages(documents(spark, texts.items()), width=6, block_bytes=500)
     expected = brute_force.without_repeats(texts, 6)
-    sizes = {n: (len(texts[n].split()), len(texts[n].split()) - len(rest.split()), rest) for n, rest in expected.items()}
+    words = {n: len(text.split()) for n, text in texts.items()}
+    sizes = {n: (words[n], words[n] - len(rest.split()), rest) for n, rest in expected.items()}
     assert {row.doc_id: tuple(row[1:]) for row in remains.collect()} == sizes
 
 
 def test_a_repeated_row_is_a_later_copy_of_itself_and_a_null_id_comes_last(spark):
     first, second = text_of(prose(0, 20)), text_of(prose(1, 20))
-    remains = remove_repeated_passages(documents(spark, [(None, second), (1, first), (1, first), (1, first), (9, second)]))
+    rows = [(None, second), (1, first), (1, first), (1, first), (9, second)]
+    remains = remove_repeated_passages(documents(spark, rows))
     assert tally(remains, "doc_id", "n_removed") == {(1, 0): 1, (1, 20): 2, (9, 0): 1, (None, 20): 1}
 
 

@@ -86,7 +86,11 @@ def test_foreign_records_pass_through_files_and_the_archive_byte_for_byte(spark,
     assert tally(warc.read_warc_files(spark, f"{tmp_path}/export"), "*") == Counter(zip(FOREIGN + FOREIGN[:3]))
 
 
-@pytest.mark.parametrize("content", [FOREIGN[0][:-1], FOREIGN[0][3:], b"WARC/1.1\r\n\r\n", FOREIGN[2].replace(b"240", b"200")])
+@pytest.mark.parametrize(
+    "content",
+    [FOREIGN[0][:-1], FOREIGN[0][3:], b"WARC/1.1\r\n\r\n", FOREIGN[2].replace(b"240", b"200")],
+    ids=["cut short", "no version", "no length", "wrong length"],
+)
 def test_a_damaged_file_is_an_error(content):
     with pytest.raises(ValueError, match="WARC record"):
         list(warc.split_records(content))
