@@ -84,7 +84,7 @@ def plan_mix(
         docs.select(
             row_key("source"),
             # Wrapped in a struct, a null source joins and groups like any other.
-            F.struct("source").alias("origin"),
+            F.struct(F.col("source").cast("string").alias("source")).alias("origin"),
             F.regexp_count(whole_text(), F.lit(WORD)).cast("long").alias("size"),
             F.try_divide(-F.log(uniform), F.greatest(F.nanvl(quality, F.lit(0.0)), F.lit(0.0))).alias("draw"),
         )

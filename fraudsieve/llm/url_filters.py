@@ -64,7 +64,7 @@ def judge_urls(
     repeated link counts once. No rows give no rows, and other columns are ignored.
     """
     host, path = (F.regexp_extract(whole_text("url"), _HOST_AND_PATH, group) for group in (1, 2))
-    located = pages.select("page_id", lower_ascii(host).alias("host"), path.alias("path"), "html")
+    located = pages.select(F.col("page_id").cast("long"), lower_ascii(host).alias("host"), path.alias("path"), "html")
     winner = _winning_rule(rules)
     ruled = stored(located.select("page_id", "host", "path", winner[0].alias("rule"), winner[1].alias("ruling")))
 

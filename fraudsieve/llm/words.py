@@ -16,7 +16,7 @@ SYMBOL = r"[#*$%&|<>]"
 
 def whole_text(column: str = "text") -> Column:
     """A text column in which null counts as empty."""
-    return F.coalesce(F.col(column), F.lit(""))
+    return F.coalesce(F.col(column).cast("string"), F.lit(""))
 
 
 def text_bytes(column: str = "text") -> Column:

@@ -5,13 +5,14 @@ import re
 import zlib
 from itertools import accumulate, cycle
 
+import duckdb
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
-from fraudsieve.llm import queries
+from fraudsieve.llm import queries, sql
 from tests.llm import brute_force
-from tests.support import SideBySide
+from tests.support import SideBySide, assert_same_rows
 
 QUERIES = [
     queries.near_duplicates,
@@ -53,6 +54,14 @@ def sha256(content):
     return hashlib.sha256(content.encode() if isinstance(content, str) else content).hexdigest()
 
 
+@pytest.mark.parametrize("name", ["exact_duplicates", "repeated_passages", "near_duplicates", "archived_pages"])
+def test_results_agree_with_their_sql(results, data_dir, name):
+    with duckdb.connect() as connection:
+        for table in ("documents", "pages"):
+            connection.read_parquet(f"{data_dir}/{table}.parquet").create_view(table)
+        assert_same_rows(results[name], connection.sql(getattr(sql, name.upper())).to_arrow_table())
+
+
 def test_exact_duplicates(results, texts):
     expected = {
         doc_id: (keep_id, size, doc_id == keep_id, sha256(brute_force.lower(texts[doc_id])))
