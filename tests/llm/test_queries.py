@@ -2,6 +2,7 @@
 
 import hashlib
 import re
+import sys
 import zlib
 from itertools import accumulate, cycle
 
@@ -130,7 +131,8 @@ def test_byte_pair_round_trip(results, texts):
 def test_source_mix(results, texts):
     sizes = {doc_id: len(brute_force.words(text)) for doc_id, text in texts.items()}
     assert column_by_id(results["source_mix"], "size") == sizes
-    sources = dict(list(results["source_mix"].to_pandas().groupby("source", dropna=False)))
+    null_last = results["source_mix"].to_pandas().fillna({"source": chr(sys.maxunicode)})
+    sources = dict(list(null_last.groupby("source")))
     totals = {name: int(rows["size"].sum()) for name, rows in sources.items()}
     targets = brute_force.mix_targets(totals, dict(zip(sources, cycle([1, 2, 3]))), sum(totals.values()))
     for name, rows in sources.items():
