@@ -1,12 +1,13 @@
 """A quality classifier by compression: good text shrinks more under a dictionary made from good text.
 
-Two Zstandard dictionaries are trained, on good and on bad documents. A text's evidence is its compressed size
-under the bad one less that under the good one, per byte. A logistic curve, fitted on documents that the
-dictionaries have not seen, turns the evidence into a probability. Scoring is a map without a shuffle.
+Zstandard dictionaries are trained in pairs, on bad and on good documents. A text's evidence is its compressed
+size under the bad one less that under the good one, per byte. Each pair leaves out one fold of the documents, and
+their evidence calibrates a rising curve from evidence to probability. Scoring is a map without a shuffle.
 """
 
 import base64
 import json
+from collections import namedtuple
 from dataclasses import dataclass
 from itertools import chain, zip_longest
 
@@ -31,6 +32,10 @@ PIECE_BYTES = 1024
 FOLDS = 4
 
 _LEVEL = 3
+# This share of a score follows the evidence itself, so that texts on one flat step of the curve still rank.
+_TILT = 0.001
+
+_Step = namedtuple("_Step", "start end weight good")
 
 
 def _pieces(text: bytes) -> list[bytes]:
@@ -57,64 +62,55 @@ def _evidence(texts: list[bytes], bad: bytes, good: bytes) -> np.ndarray:
     return saved / np.array([max(len(text), 1) for text in texts], float)
 
 
-def _logistic(margin: np.ndarray) -> np.ndarray:
-    return (1 + np.tanh(margin / 2)) / 2
-
-
-def _calibrate(bad: np.ndarray, good: np.ndarray) -> tuple[float, float]:
-    """The slope and intercept of a logistic curve over the two classes' evidence (Platt, 1999)."""
-    evidence = np.concatenate([bad, good])
-    inputs = np.column_stack([evidence, np.ones_like(evidence)])
-    # Targets just short of 0 and 1 keep the slope finite where the classes do not overlap.
-    targets = np.repeat([1 / (len(bad) + 2), (len(good) + 1) / (len(good) + 2)], [len(bad), len(good)])
-
-    def loss(curve: np.ndarray) -> float:
-        return np.sum(np.logaddexp(0, inputs @ curve) - targets * (inputs @ curve))
-
-    curve = np.zeros(2)
-    for _ in range(30):
-        chances = _logistic(inputs @ curve)
-        newton_step = np.linalg.lstsq(inputs.T * (chances * (1 - chances)) @ inputs, inputs.T @ (targets - chances))[0]
-        curve = min((curve + newton_step / 2**halvings for halvings in range(12)), key=loss)
-    return float(curve[0]), float(curve[1])
+def calibration_curve(evidence: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> list[tuple[float, float]]:
+    """The corners of the rising curve that fits the labels best: isotonic regression, by pooling adjacent violators."""
+    values, places = np.unique(evidence, return_inverse=True)
+    steps = []
+    for value, weight, good in zip(values, np.bincount(places, weights), np.bincount(places, weights * labels)):
+        start = value
+        while steps and steps[-1].good / steps[-1].weight >= good / weight:
+            below = steps.pop()
+            start, weight, good = below.start, weight + below.weight, good + below.good
+        steps.append(_Step(start, value, weight, good))
+    return [(float(edge), float(step.good / step.weight)) for step in steps for edge in (step.start, step.end)]
 
 
 @dataclass(frozen=True)
 class QualityModel:
-    """The two dictionaries, and the curve from evidence to probability."""
+    """The pairs of a bad and a good dictionary, and the curve from their mean evidence to a probability."""
 
-    bad: bytes
-    good: bytes
-    slope: float
-    intercept: float
+    dictionaries: list[tuple[bytes, bytes]]
+    curve: list[tuple[float, float]]
 
     @classmethod
-    def fit(cls, bad: list[bytes], good: list[bytes], odds_shift: float = 0.0) -> "QualityModel":
-        """Fit on local texts. ``odds_shift`` is added to the log odds, to undo uneven sampling of the classes."""
-        unseen = [[], []]
+    def fit(cls, bad: list[bytes], good: list[bytes], good_weight: float = 1.0) -> "QualityModel":
+        """Fit on local texts. A good one stands for ``good_weight`` times as many documents as a bad one."""
+        dictionaries, evidence, labels = [], [], []
         for fold in range(FOLDS):
             others = ([text for place, text in enumerate(texts) if place % FOLDS != fold] for texts in (bad, good))
-            dictionaries = list(map(_dictionary, others))
-            for evidence, texts in zip(unseen, (bad, good)):
-                evidence.extend(_evidence(texts[fold::FOLDS], *dictionaries))
-        # With one class alone the evidence says nothing, and the curve is flat.
-        slope, intercept = _calibrate(*(np.array(evidence) * bool(bad and good) for evidence in unseen))
-        return cls(_dictionary(bad), _dictionary(good), slope, intercept + odds_shift)
+            dictionaries.append(tuple(map(_dictionary, others)))
+            for label, unseen in enumerate((bad[fold::FOLDS], good[fold::FOLDS])):
+                evidence.extend(_evidence(unseen, *dictionaries[-1]))
+                labels += [label] * len(unseen)
+        curve = calibration_curve(np.array(evidence), np.array(labels), np.where(labels, good_weight, 1.0))
+        return cls(dictionaries, curve or [(0.0, 0.5)])
 
     def scores(self, texts: list[bytes]) -> np.ndarray:
         """The probability that each text is good."""
-        return _logistic(self.slope * _evidence(texts, self.bad, self.good) + self.intercept)
+        evidence = np.mean([_evidence(texts, *pair) for pair in self.dictionaries], axis=0)
+        return (1 - _TILT) * np.interp(evidence, *zip(*self.curve)) + _TILT * (1 + np.tanh(evidence)) / 2
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Store the model as one JSON file."""
-        dictionaries = {"bad": base64.b64encode(self.bad).decode(), "good": base64.b64encode(self.good).decode()}
-        files.write_text(spark, path, json.dumps({**dictionaries, "slope": self.slope, "intercept": self.intercept}))
+        dictionaries = [[base64.b64encode(content).decode() for content in pair] for pair in self.dictionaries]
+        files.write_text(spark, path, json.dumps({"dictionaries": dictionaries, "curve": self.curve}))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "QualityModel":
         """Read a stored model."""
         saved = json.loads(files.read_text(spark, path))
-        return cls(base64.b64decode(saved["bad"]), base64.b64decode(saved["good"]), saved["slope"], saved["intercept"])
+        dictionaries = [tuple(map(base64.b64decode, pair)) for pair in saved["dictionaries"]]
+        return cls(dictionaries, list(map(tuple, saved["curve"])))
 
 
 def _draw(labelled: DataFrame, documents: int, size: int) -> list[tuple[int, int]]:
@@ -136,7 +132,7 @@ def train_quality_model(
     and ``sample_bytes``. The classes' true proportions are counted over all labelled documents.
 
     Null ids, null labels and ids with both labels teach nothing, and repeated rows count once. With
-    one class every text gets the same score near that class, and with none 0.5.
+    one class every text scores close to that class, and with none close to 0.5.
     """
     answers = labels.where(F.col("quality").isin(0, 1)).groupBy("doc_id").agg(F.avg("quality").alias("quality"))
     sized = stored(docs.select("doc_id", row_key(), F.octet_length(text_bytes()).alias("size")).distinct())
@@ -147,8 +143,8 @@ def train_quality_model(
     wanted = small_table(docs.sparkSession, bad + good, "doc_id long, content long").select(F.struct("*").alias("key"))
     sample = docs.select(row_key(), text_bytes()).join(F.broadcast(wanted), "key", "semi").distinct()
     text_of = {tuple(key): bytes(text) for key, text in sample.collect()}
-    odds_shift = np.log(totals[1] / len(good) * len(bad) / totals[0]) if bad and good else 0.0
-    return QualityModel.fit([text_of[key] for key in bad], [text_of[key] for key in good], float(odds_shift))
+    good_weight = (totals[1] / len(good)) / (totals[0] / len(bad)) if bad and good else 1.0
+    return QualityModel.fit([text_of[key] for key in bad], [text_of[key] for key in good], good_weight)
 
 
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from fraudsieve.llm import queries
-from fraudsieve.llm.quality_classifier import QualityModel, score_quality, train_quality_model
+from fraudsieve.llm.quality_classifier import QualityModel, calibration_curve, score_quality, train_quality_model
 from fraudsieve.sources.tables import small_table
 from tests.llm.corpus import AWKWARD_TEXTS, documents, prose, tally, text_of
 from tests.support import by_key
@@ -37,6 +37,11 @@ def test_unseen_texts_are_told_apart_and_long_ones_count_whole(spark, model):
     assert all(score > 0.9 if doc_id % 2 else score < 0.15 for doc_id, score in scores.items())
 
 
+def test_calibration_pools_neighbours_until_the_curve_rises():
+    curve = calibration_curve(np.array([4, 1, 2, 3, 3, 5]), np.array([1, 0, 1, 0, 1, 1]), np.array([1, 1, 2, 1, 1, 1]))
+    assert curve == [(1, 0), (1, 0), (2, 0.75), (3, 0.75), (4, 1), (5, 1)]
+
+
 def test_scores_are_calibrated_where_labels_are_noisy_and_classes_are_sampled_unevenly(spark):
     docs = documents(spark, [(n, sample_text(n, n % 2, 40)) for n in range(3_000)])
     chances = np.array([0.5, 0.95])
@@ -62,12 +67,12 @@ def test_a_saved_model_loads_unchanged(spark, model, tmp_path):
 
 @pytest.mark.parametrize(
     ("answers", "score"),
-    [([(1, None), (None, 1), (2, 0), (2, 1), (999, 1)], 0.5), ([(1, 1), (1, 1), (2, 1)], 0.75), ([(4, 0)], 1 / 3)],
+    [([(1, None), (None, 1), (2, 0), (2, 1), (999, 1)], 0.5), ([(1, 1), (1, 1), (2, 1)], 1), ([(4, 0)], 0)],
     ids=["nothing usable", "only good", "only bad"],
 )
 def test_without_both_classes_every_text_scores_alike(spark, docs, answers, score):
     model = train_quality_model(docs, labels(spark, answers))
-    assert model.scores([b"", sample_text(0, True).encode(), b"$$$"]) == pytest.approx(score)
+    assert model.scores([b"", sample_text(0, True).encode(), b"$$$"]) == pytest.approx(score, abs=0.001)
 
 
 def test_the_sample_keeps_to_its_bound_in_bytes(spark, docs, monkeypatch):
