@@ -10,6 +10,7 @@ Run it with ``spark-submit corpus_pipeline.py <folder of tables> <destination>``
 import argparse
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fraudsieve.llm.byte_pairs import encode_documents
 from fraudsieve.llm.exact_dedup import drop_duplicates
@@ -43,8 +44,12 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each row's ``doc_id``, ``n_tokens`` and ``ids`` as little-endian unsigned 32-bit integers; none for no text."""
-    return encode_documents(docs, tokenizer_file(RANKS))
+    """Each row's ``doc_id``, ``n_tokens`` and ``ids`` as little-endian unsigned 32-bit integers; none for no text.
+
+    ``decoded_sha256`` is the digest of what the ids decode to, by which they can be held against their text.
+    """
+    encoded = encode_documents(docs, tokenizer_file(RANKS), round_trip=True)
+    return encoded.select("doc_id", "n_tokens", "ids", F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
 STAGES = [

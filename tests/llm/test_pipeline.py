@@ -1,5 +1,6 @@
 """The corpus pipeline."""
 
+import hashlib
 from collections import Counter
 
 import numpy as np
@@ -33,14 +34,15 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark):
     # Of the 400 words, source a is due a third and the null source two thirds.
     assert kept["source_mix"][5] == 3 and kept["source_mix"].total() == 4
     assert kept["byte_pair_encoding"] == kept["source_mix"]
-    ids = np.frombuffer(docs.where("doc_id = 5").first().ids, "<u4")
-    assert ids.tolist() == tiktoken_encoding(queries.RANKS).encode_ordinary(lone)
+    row = docs.where("doc_id = 5").first()
+    assert np.frombuffer(row.ids, "<u4").tolist() == tiktoken_encoding(queries.RANKS).encode_ordinary(lone)
+    assert row.decoded_sha256 == hashlib.sha256(lone.encode()).hexdigest()
 
 
 def test_an_empty_table_gives_an_empty_result(spark, tmp_path):
     documents(spark, []).write.parquet(f"{tmp_path}/documents.parquet")
     result = corpus_pipeline.run(spark, str(tmp_path))
-    assert result.columns == ["doc_id", "n_tokens", "ids"] and result.isEmpty()
+    assert result.columns == ["doc_id", "n_tokens", "ids", "decoded_sha256"] and result.isEmpty()
 
 
 @pytest.mark.parametrize("query", [queries.repeated_passages, queries.source_mix])
