@@ -71,6 +71,7 @@ def write_parts(rows: DataFrame, part: Column, paths: Mapping[str, str]) -> dict
     for value, path in paths.items():
         if files.exists(spark, f"{staging}/_part={value}"):
             files.deliver(spark, f"{staging}/_part={value}", path)
+            files.write_text(spark, f"{path}/_SUCCESS", "")
         else:
             rows.limit(0).write.parquet(path)
     return {value: spark.read.schema(rows.schema).parquet(path) for value, path in paths.items()}
