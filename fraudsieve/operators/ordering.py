@@ -64,33 +64,35 @@ def number_rows(rows: DataFrame, groups: Sequence[str], order: Order, name: str)
 def running_totals(rows: DataFrame, groups: Sequence[str], order: Order, columns: Sequence[str]) -> DataFrame:
     """Add ``running_<column>``, the sum up to and including each row, and the group's ``total_<column>``.
 
-    Sums run within even slices of the order, each starting from the total of the slices before it.
+    Sums run within even slices of the order, each starting from the total of the slices before it. ``rows``
+    are read twice to find the slices, so they should be stored or come straight from a shuffle.
     """
-    # A range shuffle reads its input twice: once for a sample, once for the rows.
-    rows = checkpointed(rows)
-    group = Window.partitionBy(*groups)
     sliced = checkpointed(rows.repartitionByRange(*groups, *order).withColumn("_slice", F.spark_partition_id()))
-    keys = [*groups, "_slice"]
-    starts = (
+    keys, group = [*groups, "_slice"], Window.partitionBy(*groups)
+    # Each slice gets an opening row, which brings forward the sums before it and knows the group's totals.
+    openings = (
         sliced.groupBy(*keys)
-        .agg(*(F.sum(column).alias(column) for column in columns))
+        .agg(*(F.sum(column).alias(f"_own_{column}") for column in columns))
         .select(
             *keys,
-            *((F.sum(c).over(group.orderBy("_slice")) - F.col(c)).alias(f"_before_{c}") for c in columns),
-            *(F.sum(column).over(group).alias(f"total_{column}") for column in columns),
+            F.lit(True).alias("_opens"),
+            *((F.sum(f"_own_{c}").over(group.orderBy("_slice")) - F.col(f"_own_{c}")).alias(c) for c in columns),
+            *(F.sum(f"_own_{column}").over(group).alias(f"_total_{column}") for column in columns),
         )
     )
-    # Hashing the slice numbers would put several slices into one task and leave others idle.
-    one_task_per_slice = sliced.repartitionById(max(sliced.rdd.getNumPartitions(), 1), "_slice")
-    so_far = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    so_far = Window.partitionBy(*keys).orderBy(F.desc("_opens"), *order).rowsBetween(Window.unboundedPreceding, 0)
     return (
-        one_task_per_slice.withColumns({f"_within_{column}": F.sum(column).over(so_far) for column in columns})
-        .join(broadcast_if_small(starts), keys)
+        sliced.unionByName(openings, allowMissingColumns=True)
+        # Hashing the slice numbers would put several slices into one task and leave others idle.
+        .repartitionById(max(sliced.rdd.getNumPartitions(), 1), "_slice")
         .select(
             *rows.columns,
-            *((F.col(f"_before_{c}") + F.col(f"_within_{c}")).alias(f"running_{c}") for c in columns),
-            *(f"total_{column}" for column in columns),
+            "_opens",
+            *(F.sum(column).over(so_far).alias(f"running_{column}") for column in columns),
+            *(F.first(f"_total_{column}").over(so_far).alias(f"total_{column}") for column in columns),
         )
+        .where(F.isnull("_opens"))
+        .drop("_opens")
     )
 
 

@@ -1,7 +1,6 @@
 """Queries that prepare data for modelling: labels, splits, encodings, datasets and weights."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from fraudsieve.functions.calendar import calendar_parts
 from fraudsieve.operators import datasets, encoding, labels, runs, splits, weights

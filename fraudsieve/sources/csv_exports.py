@@ -54,13 +54,13 @@ class Export:
     def rejected(self, overruled: DataFrame | None = None) -> DataFrame:
         """The invalid lines, unchanged, with where they stood and why they were rejected.
 
-        ``overruled`` are valid lines that have since been given a ``reason``. Their text is read again.
+        ``overruled`` is a stored table of valid lines that have since been given a ``reason``. Their text
+        is read again.
         """
         lines = self.parsed.where(F.isnotnull("reason"))
         if overruled is not None and not overruled.isEmpty():
             keys = ["file_name", "line_hash"]
-            wanted = stored(overruled.select(keys).distinct())
-            texts = self.raw.join(wanted, keys, "semi").select(*keys, "line_text").distinct()
+            texts = self.raw.join(overruled, keys, "semi").select(*keys, "line_text").distinct()
             lines = lines.select(*overruled.columns, "line_text").unionByName(overruled.join(texts, keys))
 
         # A line's number is its place in its block of the file, after the lines of the blocks before.
