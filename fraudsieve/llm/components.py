@@ -36,7 +36,7 @@ def _contract(batches: Iterator[pa.RecordBatch], salt: int) -> Iterator[pa.Recor
     yield pa.record_batch({"node": ends[firsts], "component": ends[firsts][roots], "draw": draws[roots]})
 
 
-def relabel(rows: DataFrame, labels: DataFrame, column: str) -> DataFrame:
+def _relabel(rows: DataFrame, labels: DataFrame, column: str) -> DataFrame:
     """Replace the nodes in ``column`` by their components. A node without a label stands for itself."""
     renamed = labels.select(F.col("node").alias(column), F.col("component").alias("_label"))
     joined = salted_join(rows, renamed, column, "left")
@@ -55,9 +55,9 @@ def connected_components(edges: DataFrame, task_edges: int = TASK_EDGES) -> Data
         dealt = edges.repartitionByRange(tasks, "a", "b") if tasks > 1 else edges.coalesce(1)
         pointers = map_partitions(dealt, partial(_contract, salt=salt), "node long, component long, draw long")
         step = stored(pointers.groupBy("node").agg(F.min_by("component", "draw").alias("component")))
-        labels = step if labels is None else stored(relabel(labels, step, "component"))
+        labels = step if labels is None else stored(_relabel(labels, step, "component"))
         if tasks == 1:
             return labels
-        contracted = relabel(stored(relabel(edges, step, "a")), step, "b").where(F.col("a") != F.col("b"))
+        contracted = _relabel(stored(_relabel(edges, step, "a")), step, "b").where(F.col("a") != F.col("b"))
         edges = stored(contracted.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
         salt += 1

@@ -45,8 +45,9 @@ def _targets(sources: DataFrame, share: float, max_epochs: int) -> DataFrame:
     """
     limit = F.col("source_size") * max_epochs
     budget = share * (sources.agg(F.sum("source_size")).first()[0] or 0)
-    wanted = sources.where(F.col("weight") > 0).select("origin", "weight", limit.alias("limit"), F.lit(0).alias("all"))
-    filled = running_totals(wanted, ["all"], [F.col("limit") / F.col("weight"), "origin"], ["limit", "weight"])
+    added = {"limit": limit, "fills_at": limit / F.col("weight"), "all": F.lit(0)}
+    wanted = sources.where(F.col("weight") > 0).withColumns(added)
+    filled = running_totals(wanted, ["all"], ["fills_at", "origin"], ["limit", "weight"])
     words_left = budget - (F.col("running_limit") - F.col("limit"))
     weight_left = F.col("total_weight") - F.col("running_weight") + F.col("weight")
     level = filled.agg(F.max(words_left / weight_left)).first()[0] or 0.0
