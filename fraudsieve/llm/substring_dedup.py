@@ -1,6 +1,6 @@
 """Removal of repeated passages: a count-min sketch finds the windows that may repeat, and only those are grouped.
 
-The corpus is stored in blocks of bounded size, and each pass works on one block at a time.
+The corpus is stored in compressed blocks of bounded size, and each pass works on one block at a time.
 
 1. Every block sketches its windows. The sketch of the corpus is sharded by hash, so that it grows with the
    corpus and is never in one place. Each shard adds up the blocks' sketches and tells every block, in one
@@ -14,20 +14,18 @@ however often it occurs there.
 """
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import partial
 from itertools import compress
 from math import ceil
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fraudsieve.llm.batches import BATCH_BYTES, map_partitions, offsets_of, pack, unpack
+from fraudsieve.llm.batches import BATCH_BYTES, map_batches, map_partitions, offsets_of, pack, unpack
 from fraudsieve.llm.frames import stored
 from fraudsieve.llm.words import scramble, text_bytes, window_hashes, word_hashes
 
@@ -53,15 +51,16 @@ def _groups(ordered: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return ordered[firsts].astype(np.int64), np.append(firsts, len(ordered))
 
 
-def _in_blocks(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[pa.RecordBatch]:
-    """Number a task's rows, and start a new block after every ``block_bytes`` of them."""
-    first_block, rows, filled = TaskContext.get().partitionId() << 32, 0, 0
-    for batch in batches:
-        # Every row weighs something, so that a block of empty texts ends too.
-        offsets = filled + unpack(batch["text"])[1] + _SUSPECT.itemsize * np.arange(len(batch) + 1)
-        numbered = batch.append_column("block", pa.array(first_block + offsets[:-1] // block_bytes))
-        yield numbered.append_column("row", pa.array(rows + np.arange(len(batch))))
-        rows, filled = rows + len(batch), offsets[-1]
+def _as_block(documents: pa.RecordBatch) -> dict:
+    """Some documents as one row."""
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, documents.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as stream:
+        stream.write(documents)
+    return {"size": [documents.nbytes], "documents": [sink.getvalue().to_pybytes()]}
+
+
+def _documents(block: pa.Table) -> pa.Table:
+    return pa.ipc.open_stream(block["documents"][0].as_py()).read_all()
 
 
 def count_min_estimates(keys: np.ndarray) -> np.ndarray:
@@ -104,13 +103,14 @@ def _group_suspects(reports: pa.Table) -> pa.Table:
     reports = reports.sort_by("block")
     firsts, offsets = _joined(reports["firsts"], _SUSPECT)
     repeats = _are_repeats(firsts)
-    across = pa.table({"block": reports["block"], "places": pack(firsts["place"][repeats], offsets_of(repeats)[offsets])})
+    places = pack(firsts["place"][repeats], offsets_of(repeats)[offsets])
+    across = pa.table({"block": reports["block"], "places": places})
     return pa.concat_tables([across, pa.table({"block": reports["block"], "places": reports["places"]})])
 
 
 @dataclass(frozen=True)
 class _Passes:
-    """What is done with a block in each of the three passes."""
+    """What is done with a block, given as a table of its one row, in each of the three passes."""
 
     width: int
     shards: int
@@ -126,7 +126,7 @@ class _Passes:
 
     def sketch(self, block: pa.Table) -> pa.Table:
         """The block's sketch by shard, in sparse form: the keys that it counts once, and those it counts again."""
-        keys, counts = np.unique(self._windows(block["text"].to_pylist())[0], return_counts=True)
+        keys, counts = np.unique(self._windows(_documents(block)["text"].to_pylist())[0], return_counts=True)
         shards, offsets = _groups(keys >> np.uint64(32))
         columns = {"shard": shards, "block": pa.repeat(block["block"][0], len(shards))}
         for name, chosen in (("once", counts == 1), ("again", counts > 1)):
@@ -139,8 +139,8 @@ class _Passes:
         bounds = zip(offsets[starts].tolist(), (offsets[starts + self.width] - 1).tolist())
         return b"".join([hashlib.blake2b(spaced[first:end]).digest()[:16] for first, end in bounds])
 
-    def _suspects(self, block: pa.Table, answers: pa.Table) -> np.ndarray:
-        texts = block["text"].to_pylist()
+    def _suspects(self, documents: pa.Table, answers: pa.Table) -> np.ndarray:
+        texts = documents["text"].to_pylist()
         keys, places, offsets = self._windows(texts)
         _, key_of_window, counts = np.unique(keys, return_inverse=True, return_counts=True)
         suspected = counts > 1
@@ -156,14 +156,14 @@ class _Passes:
         )
         suspects = np.empty(len(places), _SUSPECT)
         suspects["high"], suspects["low"] = np.frombuffer(digests, "<u8").reshape(-1, 2).T
-        suspects["doc_id"] = np.repeat(block["doc_id"].fill_null(_LAST_ID).to_numpy(), per_text)
-        suspects["content"] = np.repeat(block["content"].to_numpy(), per_text)
+        suspects["doc_id"] = np.repeat(documents["doc_id"].fill_null(_LAST_ID).to_numpy(), per_text)
+        suspects["content"] = np.repeat(documents["content"].to_numpy(), per_text)
         suspects["place"] = places
         return suspects
 
     def report(self, block: pa.Table, answers: pa.Table) -> pa.Table:
         """The block's suspects by shard: the earliest of each digest in full, and the places of the others."""
-        suspects = self._suspects(block.sort_by("row"), answers)
+        suspects = self._suspects(_documents(block), answers)
         suspects = suspects[np.argsort(suspects["high"] % np.uint64(self.shards), kind="stable")]
         shards, offsets = _groups(suspects["high"] % np.uint64(self.shards))
         repeats = _are_repeats(suspects)
@@ -178,10 +178,10 @@ class _Passes:
 
     def cut(self, block: pa.Table, repeats: pa.Table) -> pa.Table:
         """The block's documents without the words that repeats cover."""
-        block = block.sort_by("row")
+        documents = _documents(block)
         places = np.sort(_joined(repeats["places"], np.uint32)[0]).astype(np.int64)
         sizes, removed, kept, first = [], [], [], 0
-        for text in block["text"].to_pylist():
+        for text in documents["text"].to_pylist():
             words = text.split()
             size = len(words)
             starts = places[slice(*places.searchsorted([first, first + size]))] - first
@@ -192,7 +192,7 @@ class _Passes:
             removed.append(size - len(words))
             kept.append(b" ".join(words))
             first += size
-        return pa.table({"doc_id": block["doc_id"], "n_words": sizes, "n_removed": removed, "text": kept})
+        return pa.table({"doc_id": documents["doc_id"], "n_words": sizes, "n_removed": removed, "text": kept})
 
 
 def remove_repeated_passages(docs: DataFrame, width: int = WINDOW_WORDS, block_bytes: int = BATCH_BYTES) -> DataFrame:
@@ -211,21 +211,28 @@ def remove_repeated_passages(docs: DataFrame, width: int = WINDOW_WORDS, block_b
     if width < 1:
         raise ValueError("a window needs at least one word")
     texts = docs.select(F.col("doc_id").cast("long"), F.hash("text").alias("content"), text_bytes())
-    numbering = partial(_in_blocks, block_bytes=block_bytes)
-    corpus = stored(map_partitions(texts, numbering, "doc_id long, content int, text binary, block long, row long"))
-    passes = _Passes(width, max(ceil(corpus.select("block").distinct().count() / BLOCKS_PER_SHARD), 1))
-
-    def blocks():
-        # Columns of their own let the passes be cogrouped with each other's results. They share one shuffle.
-        return corpus.toDF(*corpus.columns).groupBy("block")
-
-    sketches = blocks().applyInArrow(lambda block: passes.sketch(block), "shard long, block long, once binary, again binary")
-    answers = stored(sketches.groupBy("shard").applyInArrow(_merge_sketches, "block long, shard long, repeated array<boolean>"))
-    reports = blocks().cogroup(answers.groupBy("block")).applyInArrow(
-        lambda block, rows: passes.report(block, rows), "shard long, block long, firsts binary, places binary"
-    )
-    repeats = reports.groupBy("shard").applyInArrow(_group_suspects, "block long, places binary")
-    remains = blocks().cogroup(repeats.groupBy("block")).applyInArrow(
-        lambda block, rows: passes.cut(block, rows), "doc_id long, n_words long, n_removed long, text binary"
-    )
+    packed = map_batches(texts, _as_block, "size long, documents binary", size=block_bytes)
+    blocks = stored(packed.withColumn("block", F.monotonically_increasing_id()))
+    corpus_bytes = blocks.agg(F.sum("size")).first()[0] or 1
+    passes = _Passes(width, ceil(corpus_bytes / block_bytes / BLOCKS_PER_SHARD))
+
+    def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in range(len(batch)):
+                yield from passes.sketch(pa.table(batch[row : row + 1])).to_batches()
+
+    def at_shards(messages: DataFrame, answer: Callable, schema: str) -> DataFrame:
+        numbered = messages.withColumn("shard", F.col("shard").cast("int"))
+        return numbered.repartitionById(passes.shards, "shard").groupBy("shard").applyInArrow(answer, schema)
+
+    def at_blocks(answers: DataFrame, step: Callable, schema: str) -> DataFrame:
+        # With columns of their own, the blocks can meet a result that came from them. They are shuffled only once.
+        paired = blocks.toDF(*blocks.columns).groupBy("block").cogroup(answers.groupBy("block"))
+        return paired.applyInArrow(lambda block, rows: step(block, rows), schema)
+
+    sketches = map_partitions(blocks, sketch, "shard long, block long, once binary, again binary")
+    estimates = stored(at_shards(sketches, _merge_sketches, "block long, shard int, repeated array<boolean>"))
+    reports = at_blocks(estimates, passes.report, "shard long, block long, firsts binary, places binary")
+    repeats = at_shards(reports, _group_suspects, "block long, places binary")
+    remains = at_blocks(repeats, passes.cut, "doc_id long, n_words long, n_removed long, text binary")
     return remains.withColumn("text", F.col("text").cast("string"))
