@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fraudsieve.llm.batches import map_batches, unpack
+from fraudsieve.llm.batches import map_batches, ship_library, unpack
 from fraudsieve.llm.frames import KEY_TYPE, broadcast_if_few, row_key, stored, take_copies
 from fraudsieve.llm.perfect_hash import PerfectHash
 from fraudsieve.llm.words import lower_ascii, text_bytes, whole_text
@@ -96,6 +96,7 @@ class DigestIndex:
 
     def members(self, digests: DataFrame) -> DataFrame:
         """The ``digest`` and ``winner`` of those rows of a table of distinct digests that the history has."""
+        ship_library(digests.sparkSession)
         described = self.shards.select("shard_count").first()
         shard_count = described.shard_count if described else 1
         # Where the digests far outnumber the history, several tasks answer for each shard.
