@@ -9,11 +9,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fraudsieve.llm.frames import freeing_shuffles
-from fraudsieve.llm.warc import BLANK_LINE, field, head_length, warc_header
+from fraudsieve.llm.warc import BLANK_LINE, field, head_length, page_heads, warc_header
+from fraudsieve.llm.words import text_bytes
 from fraudsieve.operators.skew import salted_join
 from fraudsieve.sources import files
 from fraudsieve.sources.scratch import FAST_COMPRESSION
 
+REVISIT_BYTES = 100
+UNKNOWN_DATE = "1970-01-01T00:00:00Z"
+
 _SCHEMA = "digest string, bytes binary, has_payload boolean, count long, part string"
 
 
@@ -40,17 +44,12 @@ def _entries(records: DataFrame) -> DataFrame:
     return digested.select("digest", "has_payload", both).where(F.col("has_payload") | (F.col("part") == "heads"))
 
 
-def write_archive(records: DataFrame, folder: str) -> None:
-    """Store every ``record``, in place of any earlier archive.
-
-    Payloads are merged by their bytes, first within each task, and the job fails if two different ones
-    then share a digest. Null is no record and is passed over; any other value that is not a whole record
-    is an error. Repeated records are counted, no rows give an empty archive, and other columns are ignored.
-    """
-    spark = records.sparkSession
+def _write(entries: DataFrame, folder: str) -> None:
+    """Merge entries by their bytes, first within each task, and fail if two payloads then share a digest."""
+    spark = entries.sparkSession
 
     def write(target: str) -> None:
-        merged = _entries(records).groupBy("part", "digest", "bytes", "has_payload").count()
+        merged = entries.groupBy("part", "digest", "bytes", "has_payload").count()
         with freeing_shuffles(spark):
             merged.write.options(**FAST_COMPRESSION).partitionBy("part").parquet(target)
         if not _part(spark, target, "payloads").groupBy("digest").count().where(F.col("count") > 1).isEmpty():
@@ -59,6 +58,32 @@ def write_archive(records: DataFrame, folder: str) -> None:
     files.publish(spark, folder, write)
 
 
+def archive_records(records: DataFrame, folder: str) -> None:
+    """Store every ``record``, in place of any earlier archive. Different payloads with one digest fail the job.
+
+    Null is no record and is passed over; any other value that is not a whole record is an error. Repeated
+    records are counted, no rows give an empty archive, and other columns are ignored.
+    """
+    _write(_entries(records), folder)
+
+
+def archive_pages(pages: DataFrame, folder: str, date: str = UNKNOWN_DATE, revisit_bytes: int = REVISIT_BYTES) -> None:
+    """Store a record for every page, captured at ``date``, whose payload is the page's ``html`` in UTF-8.
+
+    Of pages with the same payload of at least ``revisit_bytes``, the smallest ``page_id`` gets a response
+    record, and the others revisit records that refer to it and leave the payload out. The ids are kept in
+    the fields ``Page-ID`` and ``Refers-To-Page-ID``. Revisits are decided on digests, and proved right as
+    the payloads of all pages are merged by their bytes, in the only shuffle that payloads go through.
+
+    Null html is an empty payload, and long html is kept whole. A null url or id leaves its field out, and
+    a null id comes last. Equal ids go by their record ids, which are hashes of the rows, so a repeated row
+    gives the same record again. No rows give an empty archive, and other columns are ignored.
+    """
+    heads, payload = page_heads(pages, date, revisit_bytes), text_bytes("html")
+    payloads = pages.select(payload, F.sha2(payload, 256), F.lit(True), F.lit("payloads"))
+    _write(heads.select("*", F.lit("heads")).union(payloads).toDF("bytes", "digest", "has_payload", "part"), folder)
+
+
 def read_archive(spark: SparkSession, folder: str) -> DataFrame:
     """Every stored ``record``, byte for byte and as often as it was stored, with its full ``payload``.
 

@@ -83,7 +83,7 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive the pages as WARC records, and describe each record that the archive gives back."""
     folder = f"{scratch_folder(spark, 'warc')}/archive"
-    archive.write_archive(warc.page_records(read_table(spark, data_dir, "pages")), folder)
+    archive.archive_pages(read_table(spark, data_dir, "pages"), folder)
     records = archive.read_archive(spark, folder).select(warc.warc_header(F.col("record")).alias("header"), "payload")
     return records.select(
         warc.field(F.col("header"), "Page-ID").cast("long").alias("page_id"),

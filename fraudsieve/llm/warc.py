@@ -1,6 +1,7 @@
 """WARC 1.1 records (ISO 28500): building them from pages, taking them apart, and plain WARC files.
 
-A record is one binary value in a column ``record``, from its version line to its two closing line ends.
+A record is one binary value in a column ``record``, from its version line to its two closing line ends. Its
+*head* is everything before the payload: the WARC header, and the HTTP header if the block has one.
 """
 
 import gzip
@@ -18,8 +19,6 @@ from fraudsieve.operators.skew import salted_join
 from fraudsieve.sources import files
 
 BLANK_LINE = "\r\n\r\n"
-REVISIT_BYTES = 100
-UNKNOWN_DATE = "1970-01-01T00:00:00Z"
 
 # The standard's name for a revisit of an identical payload.
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -36,7 +35,7 @@ def field(header: Column, name: str) -> Column:
 
 
 def head_length(record: Column) -> Column:
-    """The bytes of a record before its payload: the WARC header, and the HTTP header if the block has one."""
+    """How many bytes a record's head has."""
     is_http = F.lower(field(warc_header(record), "Content-Type")).startswith("application/http")
     head = F.when(is_http, F.substring_index(record.cast("string"), BLANK_LINE, 2)).otherwise(warc_header(record))
     return F.least(F.octet_length(head) + len(BLANK_LINE), F.octet_length(record) - len(BLANK_LINE))
@@ -49,64 +48,44 @@ def _lines(first_line: str, fields: dict[str, Column | str]) -> Column:
 
 
 def _captures(pages: DataFrame, date: str) -> DataFrame:
-    """Each page's payload and its digest, and in ``capture`` what names and orders the page's record."""
+    """The ``digest`` and ``size`` of each page's payload, and in ``capture`` what names and orders its record."""
     # A line end inside an address would end its header field.
-    uri = F.replace(F.replace("url", F.lit("\r"), F.lit("%0D")), F.lit("\n"), F.lit("%0A"))
-    payloads = pages.select(F.col("page_id").cast("long"), uri.alias("uri"), text_bytes("html").alias("payload"))
-    digested = payloads.withColumn("digest", F.sha2("payload", 256))
+    uri = F.replace(F.replace("url", F.lit("\r"), F.lit("%0D")), F.lit("\n"), F.lit("%0A")).alias("uri")
+    digest, size = F.sha2(text_bytes("html"), 256).alias("digest"), F.octet_length(text_bytes("html")).alias("size")
     name = F.md5(F.to_json(F.struct("page_id", "uri", "digest", F.lit(date))))
     record_id = F.regexp_replace(name, "(.{8})(.{4}).(.{3}).(.{3})(.{12})", "<urn:uuid:$1-$2-3$3-8$4-$5>")
     capture = F.struct(F.isnull("page_id").alias("no_id"), "page_id", record_id.alias("record_id"), "uri")
-    return digested.select("digest", capture.alias("capture"), "payload")
+    described = pages.select(F.col("page_id").cast("long"), uri, digest, size)
+    return described.select("digest", "size", capture.alias("capture"))
 
 
-def page_records(pages: DataFrame, date: str = UNKNOWN_DATE, revisit_bytes: int = REVISIT_BYTES) -> DataFrame:
-    """One ``record`` for every page, captured at ``date``, whose payload is the page's ``html`` in UTF-8.
-
-    Of pages with the same payload of at least ``revisit_bytes``, the smallest ``page_id`` gets a response
-    record, and the others revisit records that refer to it and leave the payload out. The ids are kept
-    in the fields ``Page-ID`` and ``Refers-To-Page-ID``.
-
-    Null html is an empty payload, and long html is kept whole. A null url or id leaves its field out, and
-    a null id comes last. Equal ids go by their record ids, which are hashes of the rows, so a repeated row
-    gives the same record again. No rows give no rows, and other columns are ignored.
-    """
-    captures = _captures(pages, date)
-    sizeable = captures.where(F.octet_length("payload") >= revisit_bytes)
+def page_heads(pages: DataFrame, date: str, revisit_bytes: int) -> DataFrame:
+    """The ``head`` of each page's record, its payload's ``digest``, and ``has_payload`` unless it is a revisit."""
+    captures = stored(_captures(pages, date))
+    sizeable = captures.where(F.col("size") >= revisit_bytes)
     groups = sizeable.groupBy("digest").agg(F.count("*").alias("count"), F.min("capture").alias("first"))
     repeated = stored(groups.where(F.col("count") > 1))
-    firsts = repeated.select("digest", F.col("first").alias("capture"))
-    originals = captures.join(firsts, ["digest", "capture"], "semi").distinct().toDF("digest", "first", "original")
-    compared = salted_join(captures, originals, "digest", "left", repeated)
-
-    is_revisit = (F.col("capture") != F.col("first")) & (F.col("payload") == F.col("original"))
-    rows = compared.select(
-        "digest",
-        "capture",
-        F.when(is_revisit, F.col("first")).alias("first"),
-        F.when(is_revisit, F.lit(b"")).otherwise(F.col("payload")).alias("body"),
-        _lines(
-            "HTTP/1.1 200 OK",
-            {"Content-Type": "text/html; charset=utf-8", "Content-Length": F.octet_length("payload")},
-        ).alias("http"),
-    )
-    revisits = F.col("first").isNotNull()
+
+    original = F.nullif("first", "capture")
+    is_response = original.isNull()
+    http = _lines("HTTP/1.1 200 OK", {"Content-Type": "text/html; charset=utf-8", "Content-Length": F.col("size")})
     fields = {
-        "WARC-Type": F.when(revisits, "revisit").otherwise("response"),
+        "WARC-Type": F.when(is_response, "response").otherwise("revisit"),
         "WARC-Record-ID": F.col("capture.record_id"),
         "WARC-Date": date,
         "WARC-Target-URI": F.col("capture.uri"),
         "WARC-Payload-Digest": F.concat(F.lit("sha256:"), "digest"),
-        "WARC-Profile": F.when(revisits, _REVISIT_PROFILE),
-        "WARC-Refers-To": F.col("first.record_id"),
-        "WARC-Refers-To-Target-URI": F.col("first.uri"),
+        "WARC-Profile": F.when(~is_response, _REVISIT_PROFILE),
+        "WARC-Refers-To": original["record_id"],
+        "WARC-Refers-To-Target-URI": original["uri"],
         "Page-ID": F.col("capture.page_id"),
-        "Refers-To-Page-ID": F.col("first.page_id"),
+        "Refers-To-Page-ID": original["page_id"],
         "Content-Type": "application/http; msgtype=response",
-        "Content-Length": F.octet_length("http") + F.octet_length("body"),
+        "Content-Length": F.octet_length(http) + F.when(is_response, F.col("size")).otherwise(0),
     }
-    head = F.concat(_lines("WARC/1.1", fields), "http").cast("binary")
-    return rows.select(F.concat(head, "body", F.lit(BLANK_LINE.encode())).alias("record"))
+    head = F.concat(_lines("WARC/1.1", fields), http).cast("binary")
+    matched = salted_join(captures, repeated, "digest", "left", counts=repeated)
+    return matched.select(head.alias("head"), "digest", is_response.alias("has_payload"))
 
 
 def write_warc_files(records: DataFrame, folder: str, compression: str = "gzip") -> None:

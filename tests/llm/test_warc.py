@@ -59,9 +59,14 @@ def test_pages_come_back_from_the_archive_as_responses_and_revisits(spark, tmp_p
         assert tally(queries.archived_pages(spark, str(tmp_path)), "*") == Counter(expected(*row) for row in rows)
 
 
-def test_a_revisit_names_its_response_and_leaves_the_payload_out(spark):
-    built = warc.page_records(pages(spark, [(1, URL, COMMON), (2, f"{URL}copy", COMMON)]), "2024-05-06T07:08:09Z")
-    response, revisit = sorted(row.record for row in built.collect())
+def test_a_revisit_names_its_response_and_leaves_the_payload_out(spark, tmp_path):
+    twins = pages(spark, [(1, URL, COMMON), (2, f"{URL}copy", COMMON)])
+    archive.archive_pages(twins, f"{tmp_path}/pages", "2024-05-06T07:08:09Z")
+    archive.archive_records(archive.read_archive(spark, f"{tmp_path}/pages"), f"{tmp_path}/records")
+    direct, again = (sorted(archive.read_archive(spark, f"{tmp_path}/{n}").collect()) for n in ("pages", "records"))
+    assert direct == again and [row.payload for row in again] == [COMMON.encode()] * 2
+
+    response, revisit = (row.record for row in direct)
     assert list(warc.split_records(response + revisit)) == [response, revisit]
     assert response.endswith(f"\r\n\r\n{COMMON}\r\n\r\n".encode()) and b"<p>" not in revisit
     first, second = (
@@ -78,7 +83,7 @@ def test_foreign_records_pass_through_files_and_the_archive_byte_for_byte(spark,
     (tmp_path / "crawl").mkdir()
     (tmp_path / "crawl/members.warc.gz").write_bytes(b"".join(map(gzip.compress, FOREIGN)))
     (tmp_path / "crawl/plain.warc").write_bytes(b"".join(FOREIGN[:3]))
-    archive.write_archive(warc.read_warc_files(spark, f"{tmp_path}/crawl"), f"{tmp_path}/archive")
+    archive.archive_records(warc.read_warc_files(spark, f"{tmp_path}/crawl"), f"{tmp_path}/archive")
     payloads = tally(spark.read.parquet(f"{tmp_path}/archive/part=payloads"), "bytes")
     assert payloads == {(IMAGE,): 1, (b"",): 1, (b"software: made up\r\n\r\nmore",): 1}
 
@@ -99,12 +104,12 @@ def test_a_damaged_file_is_an_error(content):
 def test_payloads_that_share_a_digest_are_refused(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(F, "sha2", lambda *_: F.lit("weak"))
     with pytest.raises(ValueError, match="same digest"):
-        archive.write_archive(records(spark, FOREIGN), f"{tmp_path}/archive")
+        archive.archive_records(records(spark, FOREIGN), f"{tmp_path}/archive")
 
 
 @pytest.mark.parametrize(("change", "complaint"), [("bytes", "does not match"), ("digest", "missing")])
 def test_a_damaged_archive_is_an_error(spark, tmp_path, change, complaint):
-    archive.write_archive(records(spark, FOREIGN[2:3]), f"{tmp_path}/archive")
+    archive.archive_records(records(spark, FOREIGN[2:3]), f"{tmp_path}/archive")
     rows, is_payload = spark.read.parquet(f"{tmp_path}/archive"), F.col("part") == "payloads"
     altered = rows.withColumn("bytes", F.when(is_payload, F.lit(b"other")).otherwise(F.col("bytes")))
     (altered if change == "bytes" else rows.where(~is_payload)).write.partitionBy("part").parquet(f"{tmp_path}/damaged")
@@ -113,6 +118,6 @@ def test_a_damaged_archive_is_an_error(spark, tmp_path, change, complaint):
 
 
 def test_no_pages_and_null_records_give_an_empty_archive(spark, tmp_path):
-    for nothing in (warc.page_records(pages(spark, [])), records(spark, [None])):
-        archive.write_archive(nothing, f"{tmp_path}/archive")
-        assert archive.read_archive(spark, f"{tmp_path}/archive").isEmpty()
+    archive.archive_pages(pages(spark, []), f"{tmp_path}/pages")
+    archive.archive_records(records(spark, [None]), f"{tmp_path}/records")
+    assert all(archive.read_archive(spark, f"{tmp_path}/{name}").isEmpty() for name in ("pages", "records"))
