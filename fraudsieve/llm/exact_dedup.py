@@ -21,6 +21,7 @@ from fraudsieve.llm.frames import KEY_TYPE, broadcast_if_few, row_key, stored, t
 from fraudsieve.llm.perfect_hash import PerfectHash
 from fraudsieve.llm.words import lower_ascii, text_bytes, whole_text
 from fraudsieve.operators.skew import salted_join
+from fraudsieve.session import run_together
 from fraudsieve.sources.scratch import scratch_folder
 from fraudsieve.sources.tables import write_table
 
@@ -111,19 +112,33 @@ def _texts(docs: DataFrame) -> DataFrame:
     return docs.select(row_key(), whole_text().alias("text"))
 
 
-def _false_repeats(matched: DataFrame, docs: DataFrame, history: DataFrame) -> DataFrame:
-    """The ``key`` and lower-cased ``text`` of the rows whose bytes are not those of their digest's winner."""
-    repeats = stored(matched.where(F.col("key") != F.col("winner")).select("key", "winner").distinct())
-    winners = stored(repeats.groupBy("winner").count())
-    located = _texts(docs).union(_texts(history)).toDF("winner", "original")
-    originals = located.join(broadcast_if_few(winners), "winner", "semi").distinct()
-    claims = _texts(docs).join(broadcast_if_few(repeats), "key")
-    text, original = F.col("text"), F.col("original")
+def _false_repeats(matched: DataFrame, texts: DataFrame) -> DataFrame:
+    """The ``key`` and lower-cased ``text`` of the rows whose bytes are not those of their digest's winner.
+
+    Repeats and their winners are fetched together, in one pass over ``texts``.
+    """
+    wins, text, original = F.col("key") == F.col("winner"), F.col("text"), F.col("original")
+    either = F.explode(F.array("key", "winner")).alias("key")
+    involved = stored(matched.where(~wins).select(either, "winner").distinct())
+    fetched = stored(texts.join(broadcast_if_few(involved), "key"))
+    originals = fetched.where(wins).select("winner", text.alias("original")).distinct()
+    compared = salted_join(fetched.where(~wins), originals, "winner", "left", involved.groupBy("winner").count())
     same = text.eqNullSafe(original) | lower_ascii(text).eqNullSafe(lower_ascii(original))
-    compared = salted_join(claims, originals, "winner", "left", winners)
     return stored(compared.where(~same).select("key", lower_ascii(text).alias("text")).distinct())
 
 
+def _regrouped(matched: DataFrame, strays: DataFrame) -> DataFrame:
+    """Give false repeats a winner among those with the same full text, and count every group anew."""
+    true_winners = salted_join(strays, strays.groupBy("text").agg(F.max("key").alias("true_winner")), "text")
+    corrections = {
+        "winner": F.coalesce("true_winner", "winner"),
+        "in_history": F.col("in_history") & F.col("true_winner").isNull(),
+    }
+    corrected = stored(matched.join(true_winners.drop("text"), "key", "left").withColumns(corrections))
+    sizes = stored(corrected.groupBy("winner").count())
+    return salted_join(corrected, sizes, "winner", counts=sizes).withColumn("group_size", F.col("count"))
+
+
 def index_upper_half(docs: DataFrame) -> DigestIndex:
     """A history for a corpus that has none: its rows in the upper half of the id range, which outrank the others."""
     low, high = docs.agg(F.min("doc_id"), F.max("doc_id")).first()
@@ -146,28 +161,24 @@ def find_duplicates(docs: DataFrame, index: DigestIndex | None = None) -> DataFr
     Rows with the same id and text each count, and share one verdict; other ties go by the texts'
     hashes. No rows give no rows, and other columns are ignored.
     """
-    index = index or index_upper_half(docs)
-    rows = stored(_digests(docs))
+    texts = _texts(docs).union(_texts(index.history)) if index else _texts(docs)
+    rows, known = run_together(
+        docs.sparkSession, lambda: stored(_digests(docs)), lambda: index or index_upper_half(docs)
+    )
     distinct = stored(rows.groupBy("digest").agg(F.count("*").alias("count"), F.max("key").alias("largest")))
-    winners = distinct.join(index.members(distinct), "digest", "left").select(
-        "digest", F.coalesce("winner", "largest").alias("winner"), F.col("winner").isNotNull().alias("in_history")
+    winners = distinct.join(known.members(distinct), "digest", "left").select(
+        "digest",
+        F.coalesce("winner", "largest").alias("winner"),
+        F.col("winner").isNotNull().alias("in_history"),
+        F.col("count").alias("group_size"),
     )
     matched = stored(salted_join(rows, winners, "digest", counts=distinct))
 
-    strays = _false_repeats(matched, docs, index.history)
-    if not strays.isEmpty():
-        regrouped = salted_join(strays, strays.groupBy("text").agg(F.max("key").alias("true_winner")), "text")
-        corrections = {
-            "winner": F.coalesce("true_winner", "winner"),
-            "in_history": F.col("in_history") & F.col("true_winner").isNull(),
-        }
-        matched = stored(matched.join(regrouped.drop("text"), "key", "left").withColumns(corrections))
-
-    sizes = stored(matched.groupBy("winner").count().where(F.col("count") > 1))
-    return salted_join(matched, sizes, "winner", "left", sizes).select(
+    strays = _false_repeats(matched, texts)
+    return (matched if strays.isEmpty() else _regrouped(matched, strays)).select(
         "key.doc_id",
         F.col("winner.doc_id").alias("keep_id"),
-        F.coalesce("count", F.lit(1)).alias("group_size"),
+        "group_size",
         (F.col("key") == F.col("winner")).alias("kept"),
         "digest",
         "in_history",

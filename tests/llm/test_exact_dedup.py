@@ -56,6 +56,25 @@ def test_arrivals_give_way_to_a_saved_history_and_are_otherwise_grouped_among_th
     }
 
 
+def test_arrivals_are_read_twice_and_an_indexed_history_once(spark, tmp_path):
+    def metered(rows):
+        reads = spark.sparkContext.accumulator(0)
+
+        def count(batches):
+            for batch in batches:
+                reads.add(len(batch))
+                yield batch
+
+        return documents(spark, rows).select("doc_id", "text").mapInArrow(count, "doc_id long, text string"), reads
+
+    old, new = [(1, "a"), (2, "b")], [(3, "A"), (4, "c"), (5, "C")]
+    DigestIndex.build(documents(spark, old), f"{tmp_path}/index")
+    (history, history_reads), (arrivals, arrival_reads) = metered(old), metered(new)
+    verdicts = find_duplicates(arrivals, DigestIndex.load(history, f"{tmp_path}/index"))
+    assert groups(verdicts) == {3: (1, 1), 4: (5, 2), 5: (5, 2)}
+    assert (history_reads.value, arrival_reads.value) == (len(old), 2 * len(new))
+
+
 def test_texts_whose_digests_collide_are_told_apart_by_their_bytes(spark, monkeypatch):
     def by_length(docs):
         return docs.select(frames.row_key(), F.unhex(F.sha2(F.length("text").cast("string"), 256)).alias("digest"))
