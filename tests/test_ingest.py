@@ -124,6 +124,20 @@ def test_a_header_that_lacks_a_column_fails(spark, tmp_path, lines):
         read_export(spark, source, REPORT_EXPORT)
 
 
+@pytest.mark.parametrize("first_line", ["", "a,2023-05-09 00:00:00"], ids=["blank", "data"])
+def test_a_header_below_the_first_line_does_not_count(spark, tmp_path, first_line):
+    source = write_export(tmp_path / "reports.csv", [first_line, "eventId,reportedTime", "b,"])
+    with pytest.raises(Exception, match="reports.csv lacks reportedTime, eventId"):
+        read_export(spark, source, REPORT_EXPORT)
+
+
+def test_later_lines_that_name_fields_are_read_by_the_first_header(spark, tmp_path):
+    lines = ["reportedTime,eventId", "eventId,reportedTime", ",eventId", ",b"]
+    export = read_export(spark, write_export(tmp_path / "reports.csv", lines), REPORT_EXPORT)
+    assert by_key(export.valid(), "event_id", "reported_time") == {"eventId": None, "b": None}
+    assert by_key(export.rejected(), "line_no", "reason") == {2: "bad_time"}
+
+
 def test_lines_keep_their_numbers_in_a_file_of_many_blocks(spark, tmp_path):
     lines = export_lines(made_up_transactions(300))
     torn = [f"2023-05-09 14:03:27,torn,a,,,,,05,{amount}," for amount in (5, 6, 5)]
