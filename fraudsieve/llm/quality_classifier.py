@@ -26,7 +26,7 @@ from fraudsieve.sources.tables import small_table
 
 SAMPLE_DOCUMENTS = 3000
 SAMPLE_BYTES = 12 * 2**20
-DICTIONARY_BYTES = 2**17
+DICTIONARY_BYTES = 2**18
 # Compressed in one go, a long text would soon refer to itself rather than to the dictionary.
 PIECE_BYTES = 1024
 FOLDS = 4
