@@ -7,9 +7,10 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from fraudsieve.operators import boosting, models, review
+from fraudsieve.operators.runs import Run
 from fraudsieve.plans import experiments
 from fraudsieve.sources.artifacts import load_model, save_model
-from tests.support import pandas_of, physical_plan
+from tests.support import executed_plans, pandas_of, physical_plan
 
 FEATURES = ["txn_hour", "transaction_amount", "available_cash", "constant"]
 
@@ -99,3 +100,11 @@ def test_forward_selection_bins_its_rows_once_and_frees_them(spark, many_rows, m
     assert len(binnings) == 1
     assert [row.feature for row in result if row.chosen] == ["transaction_amount", "txn_hour"]
     assert set(spark.sparkContext._jsc.getPersistentRDDs()) <= cached
+
+
+def test_a_comparison_hashes_its_rows_in_two_passes_for_all_runs(spark, many_rows, tmp_path, no_fit_row_by_row):
+    runs = [Run("a", "v0.1", 0.3, 100), Run("b", "v0.3", 0.2, 100)]
+    with executed_plans(spark) as plans:
+        result = experiments.compare_configs(many_rows, runs, str(tmp_path), rounds=1, depth=2).collect()
+    assert sum("md5(" in plan for plan in plans) == 2
+    assert [row.relative_prevented_loss > 2 for row in result] == [True, True]
