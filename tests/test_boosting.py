@@ -7,6 +7,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from fraudsieve.operators import boosting, models, review
+from fraudsieve.operators.datasets import with_extended_features
 from fraudsieve.operators.runs import Run
 from fraudsieve.plans import experiments
 from fraudsieve.sources.artifacts import load_model, save_model
@@ -108,3 +109,11 @@ def test_a_comparison_hashes_its_rows_in_two_passes_for_all_runs(spark, many_row
         result = experiments.compare_configs(many_rows, runs, str(tmp_path), rounds=1, depth=2).collect()
     assert sum("md5(" in plan for plan in plans) == 2
     assert [row.relative_prevented_loss > 2 for row in result] == [True, True]
+
+
+def test_both_models_of_a_split_share_one_shuffle(many_rows, monkeypatch, no_fit_row_by_row):
+    shuffles = calls_of(monkeypatch, models.TrainingSet, "_arranged")
+    result = pandas_of(experiments.study_repeated_splits(with_extended_features(many_rows), split_count=1, rounds=1))
+    totals = result.groupby("model_name")[["txn_count", "loss", "random_fraud_loss"]].sum()
+    assert len(shuffles) == 1
+    assert totals.txn_count.tolist() == [26_999] * 2 and (totals.loss < totals.random_fraud_loss).all()
