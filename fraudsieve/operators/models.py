@@ -84,6 +84,11 @@ def _preparation(features: Sequence[str], expressions: Sequence[str]) -> SQLTran
     return SQLTransformer(statement=f"SELECT *, {columns} FROM __THIS__")
 
 
+def _binning(config: TreeConfig) -> TreeConfig:
+    """Only the settings that decide the bins."""
+    return TreeConfig(config.weighting, bins=config.bins, seed=config.seed)
+
+
 def _filled(features: Sequence[str]) -> list[str]:
     return [f"coalesce(nanvl(`{name}`, NULL), {_MISSING})" for name in features]
 
@@ -117,10 +122,10 @@ class TrainingSet:
         if self.balance.row_count <= _FEW_ROWS:
             yield self._fit_row_by_row
             return
-        binned = self._binned(configs, candidates)
+        binned = self._binned(list(dict.fromkeys(map(_binning, configs))), candidates)
 
         def fit(config: TreeConfig, features: Sequence[str]) -> PipelineModel:
-            rows, numbers = binned[config], [candidates.index(feature) for feature in features]
+            rows, numbers = binned[_binning(config)], [candidates.index(feature) for feature in features]
             trees = rows.boost(numbers, config.rounds, config.depth, config.step_size, config.min_leaf_share)
             model = _as_model(self.rows.sparkSession, trees, numbers, rows.points, config)
             return PipelineModel([*_tree_inputs(features), _for_scoring(model)])

@@ -3,7 +3,7 @@
 import json
 from collections import Counter
 from collections.abc import Sequence
-from itertools import chain, product
+from itertools import chain
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
@@ -13,10 +13,10 @@ from fraudsieve.operators import review
 from fraudsieve.operators.datasets import text_features, with_features
 from fraudsieve.operators.encoding import fit_encoding
 from fraudsieve.operators.labels import attach_labels
-from fraudsieve.operators.models import MAIN_CONFIG, model_config, train_trees, with_staged_scores
+from fraudsieve.operators.models import MAIN_CONFIG, TrainingSet, model_config, train_trees, with_staged_scores
 from fraudsieve.operators.splits import TRAIN, VALIDATE, ValidationSplit, number_in_hash_order
 from fraudsieve.plans.scoring import Scorer
-from fraudsieve.schema import MODEL_INPUTS
+from fraudsieve.schema import MODEL_FEATURES, MODEL_INPUTS
 from fraudsieve.session import run_concurrently
 from fraudsieve.sources import files
 from fraudsieve.sources.scratch import checkpointed, stored
@@ -30,13 +30,19 @@ _RESULT_COLUMNS = """
 """
 
 
-def _try_fold(train: DataFrame, fold: int, rounds: Sequence[int], depth: int) -> list[Row]:
-    """What trees of each length prevent within a fold. Only the longest is fitted; the others are its first trees."""
-    model = train_trees(train.where(F.col("fold") != fold), model_config(MAIN_CONFIG, max(rounds), depth))
-    scored = with_staged_scores(train.where(F.col("fold") == fold), model, rounds)
-    ledger = review.monthly_ledger(scored, defaults.TRAIN_CAPACITY // FOLDS, by=["rounds"])
-    setting = ["rounds", F.lit(depth).alias("max_depth"), F.lit(fold).alias("fold")]
-    return ledger.groupBy(*setting).agg(F.sum("txn_count"), *review.prevention_totals()).collect()
+def _try_fold(train: DataFrame, fold: int, rounds: Sequence[int], depths: Sequence[int]) -> list[Row]:
+    """What each setting prevents within a fold. Only the longest of a depth is fitted; the rest are its first trees."""
+    configs = {depth: model_config(MAIN_CONFIG, max(rounds), depth) for depth in depths}
+    training = TrainingSet.of(train.where(F.col("fold") != fold))
+    with training.prepared(list(configs.values()), MODEL_FEATURES) as fit:
+
+        def try_depth(depth: int) -> list[Row]:
+            scored = with_staged_scores(train.where(F.col("fold") == fold), fit(configs[depth], MODEL_FEATURES), rounds)
+            ledger = review.monthly_ledger(scored, defaults.TRAIN_CAPACITY // FOLDS, by=["rounds"], probabilities=True)
+            setting = ["rounds", F.lit(depth).alias("max_depth"), F.lit(fold).alias("fold")]
+            return ledger.groupBy(*setting).agg(F.sum("txn_count"), *review.prevention_totals()).collect()
+
+        return list(chain(*run_concurrently(train.sparkSession, try_depth, configs)))
 
 
 def best_setting(trials: Sequence[Row]) -> tuple[int, int]:
@@ -72,8 +78,7 @@ def tune_main_model(
     dictionary = checkpointed(fit_encoding(train, text_features(train)))
     train = with_features(train, dictionary)
 
-    jobs = product(sorted(set(depths)), range(FOLDS))
-    trials = list(chain(*run_concurrently(spark, lambda job: _try_fold(train, job[1], rounds, job[0]), jobs)))
+    trials = list(chain(*run_concurrently(spark, lambda fold: _try_fold(train, fold, rounds, depths), range(FOLDS))))
     best = best_setting(trials)
 
     folder, settings = f"{destination}/scorer", {"config": MAIN_CONFIG, "rounds": best[0], "depth": best[1]}

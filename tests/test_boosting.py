@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from fraudsieve.operators import boosting, models, review
 from fraudsieve.operators.datasets import with_extended_features
 from fraudsieve.operators.runs import Run
-from fraudsieve.plans import experiments
+from fraudsieve.plans import experiments, tuning
 from fraudsieve.sources.artifacts import load_model, save_model
 from tests.support import executed_plans, pandas_of, physical_plan
 
@@ -117,3 +117,11 @@ def test_both_models_of_a_split_share_one_shuffle(many_rows, monkeypatch, no_fit
     totals = result.groupby("model_name")[["txn_count", "loss", "random_fraud_loss"]].sum()
     assert len(shuffles) == 1
     assert totals.txn_count.tolist() == [26_999] * 2 and (totals.loss < totals.random_fraud_loss).all()
+
+
+def test_all_depths_of_a_fold_share_its_binned_rows(many_rows, monkeypatch, no_fit_row_by_row):
+    binnings = calls_of(monkeypatch, models.BinnedRows, "of")
+    rows = with_extended_features(many_rows).withColumn("fold", F.col("event_id").cast("int") % 3)
+    trials = tuning._try_fold(rows, 0, [1, 2], [1, 2])
+    assert len(binnings) == 1
+    assert sorted(trial[:4] for trial in trials) == [(n, depth, 0, 30_000) for n in (1, 2) for depth in (1, 2)]
