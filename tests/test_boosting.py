@@ -125,3 +125,11 @@ def test_all_depths_of_a_fold_share_its_binned_rows(many_rows, monkeypatch, no_f
     trials = tuning._try_fold(rows, 0, [1, 2], [1, 2])
     assert len(binnings) == 1
     assert sorted(trial[:4] for trial in trials) == [(n, depth, 0, 30_000) for n in (1, 2) for depth in (1, 2)]
+
+
+def test_the_boosting_curve_computes_each_side_once(spark, many_rows, no_fit_row_by_row):
+    rows = with_extended_features(many_rows)
+    with executed_plans(spark) as plans:
+        curve = sorted(experiments.boosting_curve(rows, rows, 100, [1, 3]).collect())
+    assert sum("Range (0, 90000" in plan and "CreateViewCommand" not in plan for plan in plans) == 2
+    assert curve[0].train_log_loss > 0 and curve[1].prevented_fraud_loss > 2 * curve[1].baseline_prevented_fraud_loss
