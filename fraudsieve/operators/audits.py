@@ -1,5 +1,6 @@
 """Data-quality audits: undocumented codes, missing zips and broken links between tables."""
 
+import math
 from collections.abc import Mapping
 from functools import reduce
 
@@ -9,6 +10,10 @@ from pyspark.sql import functions as F
 from fraudsieve.functions.calendar import month_index, year_month
 from fraudsieve.functions.money import pence, pounds, sum_where
 from fraudsieve.operators.labels import is_fraud
+from fraudsieve.operators.ordering import task_lane
+
+_TASK_ROWS = 500_000
+_SHARDS = 256
 
 
 def entry_mode_audit(labelled: DataFrame, entry_modes: DataFrame) -> DataFrame:
@@ -41,12 +46,23 @@ def missing_zip_fraud(labelled: DataFrame) -> DataFrame:
 def link_integrity(transactions: DataFrame, linked: Mapping[str, DataFrame]) -> DataFrame:
     """For each linked table, the repeats that would multiply rows in a join and the ids it would lose.
 
-    All tables meet in one grouping by event, so the transactions are read and shuffled once.
+    All tables meet in one grouping by event, so the transactions are shuffled once. Nearly every row is a
+    group of its own, so each grouping gets as many tasks as keep its share of the rows small.
     """
+    cores = transactions.sparkSession.sparkContext.defaultParallelism
+    row_counts = [table.count() for table in (*linked.values(), transactions)]
+
+    def dealt(rows: DataFrame, row_count: int, *keys: str) -> DataFrame:
+        return rows.repartition(max(cores, math.ceil(row_count / _TASK_ROWS)), *keys)
 
     def per_event(index: int, table: DataFrame) -> DataFrame:
-        versions = table.groupBy(*table.columns).agg(F.count("*").alias(f"rows_{index}"))
-        return versions.select("event_id", f"rows_{index}", F.lit(1).alias(f"versions_{index}"))
+        # Shards spread an event's different rows over tasks, and lanes spread the copies of one row.
+        keys, name, size = ["event_id", "_shard"], f"rows_{index}", row_counts[index]
+        rows = table.withColumns({"_shard": F.pmod(F.xxhash64(*table.columns), _SHARDS), "_lane": task_lane()})
+        copies = dealt(rows, size, *keys, "_lane").groupBy(*rows.columns).agg(F.count("*").alias(name))
+        versions = dealt(copies, size, *keys).groupBy(*table.columns, "_shard").agg(F.sum(name).alias(name))
+        shards = versions.groupBy(*keys).agg(F.sum(name).alias(name), F.count("*").alias(f"versions_{index}"))
+        return shards.drop("_shard")
 
     def findings(index: int, name: str) -> Column:
         rows, versions, stored = F.col(f"rows_{index}"), F.col(f"versions_{index}"), F.isnotnull("stored")
@@ -65,7 +81,8 @@ def link_integrity(transactions: DataFrame, linked: Mapping[str, DataFrame]) ->
         (per_event(index, table) for index, table in enumerate(linked.values())),
         transactions.select("event_id", F.lit(1).alias("stored")),
     )
-    events = mentions.groupBy("event_id").agg(*(F.sum(column).alias(column) for column in mentions.columns[1:]))
+    totals = (F.sum(column).alias(column) for column in mentions.columns[1:])
+    events = dealt(mentions, sum(row_counts), "event_id").groupBy("event_id").agg(*totals)
     return events.select(F.inline(F.array(*(findings(index, name) for index, name in enumerate(linked)))))
 
 
