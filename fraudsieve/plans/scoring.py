@@ -15,7 +15,7 @@ from fraudsieve.schema import MODEL_INPUTS
 from fraudsieve.sources import files
 from fraudsieve.sources.artifacts import load_model, save_model
 from fraudsieve.sources.dictionaries import load_dictionary, save_dictionary
-from fraudsieve.sources.scratch import checkpointed, stored
+from fraudsieve.sources.scratch import checkpointed, stored_once
 from fraudsieve.sources.tables import write_table
 
 SCORED, UNSEEN_MODE = "scored", "unseen_mode"
@@ -30,8 +30,8 @@ class Scorer:
 
     @classmethod
     def fit(cls, labelled: DataFrame, trees: TreeConfig = MODEL_CONFIGS[MAIN_CONFIG]) -> Self:
-        """Fit both on labelled transactions, which are computed once."""
-        rows = stored(labelled.select("event_id", *MODEL_INPUTS, "is_fraud_flag"))
+        """Fit both on labelled transactions, which are stored first unless they already are."""
+        rows = stored_once(labelled.select("event_id", *MODEL_INPUTS, "is_fraud_flag"))
         dictionary = checkpointed(fit_encoding(rows, text_features(rows)))
         return cls(dictionary, train_trees(with_features(rows, dictionary), trees))
 

@@ -53,6 +53,14 @@ def stored(rows: DataFrame) -> DataFrame:
     return _store(rows, FAST_COMPRESSION)[0]
 
 
+def stored_once(rows: DataFrame) -> DataFrame:
+    """Like ``stored``, unless ``rows`` are already a repeatable choice of rows and columns of Parquet files."""
+    plan = rows._jdf.queryExecution().optimizedPlan()
+    while plan.nodeName() in ("Project", "Filter") and plan.deterministic():
+        plan = plan.child()
+    return rows if plan.nodeName() == "LogicalRelation" and str(plan.relation()).lower() == "parquet" else stored(rows)
+
+
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """Store a lookup table, and mark it for broadcast only if its stored size is small."""
     rows, path = _store(rows, _NO_COMPRESSION)

@@ -10,7 +10,9 @@ from fraudsieve.operators import boosting, models, review
 from fraudsieve.operators.datasets import with_extended_features
 from fraudsieve.operators.runs import Run
 from fraudsieve.plans import experiments, tuning
+from fraudsieve.plans.scoring import Scorer
 from fraudsieve.sources.artifacts import load_model, save_model
+from fraudsieve.sources.scratch import stored
 from tests.support import executed_plans, pandas_of, physical_plan
 
 FEATURES = ["txn_hour", "transaction_amount", "available_cash", "constant"]
@@ -133,3 +135,11 @@ def test_the_boosting_curve_computes_each_side_once(spark, many_rows, no_fit_row
         curve = sorted(experiments.boosting_curve(rows, rows, 100, [1, 3]).collect())
     assert sum("Range (0, 90000" in plan and "CreateViewCommand" not in plan for plan in plans) == 2
     assert curve[0].train_log_loss > 0 and curve[1].prevented_fraud_loss > 2 * curve[1].baseline_prevented_fraud_loss
+
+
+def test_a_scorer_does_not_store_stored_rows_again(spark, many_rows, no_fit_row_by_row):
+    rows = stored(many_rows).where("txn_hour > 0")
+    with executed_plans(spark) as plans:
+        scorer = Scorer.fit(rows, models.model_config("v0.0"))
+    assert not any("InsertInto" in plan for plan in plans)
+    assert scorer.dictionary.agg(F.sum("row_count")).first()[0] == rows.count()
