@@ -14,6 +14,7 @@ from fraudsieve.operators.labels import attach_labels, first_reports
 from fraudsieve.operators.versions import current_versions
 from fraudsieve.schema import TRANSACTION_COLUMNS, TRANSACTION_FEED
 from fraudsieve.sources.dictionaries import load_dictionary, save_dictionary
+from fraudsieve.sources.tables import bucket_count
 from fraudsieve.sources.upsert_table import UpsertTable
 
 
@@ -42,7 +43,9 @@ def labelled_table(spark: SparkSession, path: str) -> UpsertTable:
 def store_labelled(transactions: DataFrame, reports: DataFrame, path: str) -> UpsertTable:
     """Store transactions labelled with the reports known so far. ``previous_flag`` keeps that label."""
     table = labelled_table(transactions.sparkSession, path)
-    table.replace(attach_labels(transactions, reports).withColumn("previous_flag", F.col("is_fraud_flag")))
+    # The join then runs bucket by bucket, and shares its shuffle with the write.
+    in_buckets = transactions.repartition(bucket_count(transactions, *filter(None, [reports])), "event_id")
+    table.replace(attach_labels(in_buckets, reports).withColumn("previous_flag", F.col("is_fraud_flag")))
     return table
 
 

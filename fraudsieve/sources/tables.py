@@ -1,6 +1,7 @@
 """Parquet tables."""
 
 import json
+import math
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
@@ -25,6 +26,9 @@ SCHEMAS = {
     "entry_modes": schema.ENTRY_MODES,
 }
 MICRO_BATCH_BYTES = 4 * 2**30
+# A bucket is sorted by one task, where its rows take about ten times the room that they do in Parquet.
+BUCKET_BYTES = 8 * 2**20
+_UNKNOWN_BYTES = 2**63 - 1
 
 # The path of a stored Parquet table, or rows that are already at hand.
 TableSource = str | DataFrame
@@ -98,10 +102,20 @@ def _passing_name(spark: SparkSession) -> Iterator[str]:
         spark.sql(f"DROP TABLE IF EXISTS {name}")
 
 
+def bucket_count(*sources: DataFrame) -> int:
+    """One bucket per ``BUCKET_BYTES`` of the tables behind ``sources``, and at least one per shuffle partition."""
+    spark, size = sources[0].sparkSession, 0
+    for rows in sources:
+        leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+        tables = (leaves.apply(index) for index in range(leaves.size()))
+        sizes = (table.relation().sizeInBytes() for table in tables if table.nodeName() == "LogicalRelation")
+        size += sum(known for known in sizes if known < _UNKNOWN_BYTES)
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), math.ceil(size / BUCKET_BYTES))
+
+
 def write_buckets(rows: DataFrame, path: str, key: str) -> None:
-    """Store ``rows`` in a new folder, in one bucket by ``key`` per shuffle partition. No catalog entry remains."""
-    spark = rows.sparkSession
-    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    """Store ``rows`` in a new folder, in ``bucket_count`` buckets by ``key``. No catalog entry remains."""
+    spark, buckets = rows.sparkSession, bucket_count(rows)
     with _passing_name(spark) as name:
         columns = write_bucketed(rows, name, path, buckets, key).schema.jsonValue()
     files.write_text(spark, f"{path}/_buckets", json.dumps({"columns": columns, "key": key, "buckets": buckets}))

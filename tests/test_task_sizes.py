@@ -5,7 +5,11 @@ import re
 from pyspark.sql import functions as F
 
 from fraudsieve.operators import audits
-from tests.support import physical_plan
+from fraudsieve.plans import maintenance
+from fraudsieve.schema import FRAUD_REPORTS
+from fraudsieve.sources import tables
+from fraudsieve.sources.scratch import stored
+from tests.support import by_key, physical_plan, report, table
 
 
 def test_every_grouping_of_the_link_audit_gets_tasks_by_its_rows(spark, monkeypatch):
@@ -16,3 +20,16 @@ def test_every_grouping_of_the_link_audit_gets_tasks_by_its_rows(spark, monkeypa
     shuffles = re.findall(r"Exchange hashpartitioning\(.*, (\d+)\), (\w+)", physical_plan(audit))
     assert shuffles == [(tasks, "REPARTITION_BY_NUM") for tasks in ("190", "150", "150")]
     assert tuple(audit.first()) == ("linked", 1500, 997, 501, 1, 101, 0)
+
+
+def test_a_larger_labelled_table_gets_more_buckets_not_larger_ones(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "BUCKET_BYTES", 10_000)
+    known, late = (table(spark, [report(event)], FRAUD_REPORTS) for event in ("1", "2"))
+    for size in (6_000, 18_000):
+        event = F.col("id").cast("string")
+        history = stored(spark.range(size, numPartitions=2).select(event.alias("event_id"), F.md5(event).alias("note")))
+        labelled = maintenance.store_labelled(history, known, f"{tmp_path}/{size}")
+        assert labelled.read().groupBy(F.input_file_name()).count().agg(F.max("count")).first()[0] < 700
+        maintenance.merge_reports(labelled, late)
+        assert labelled.read().count() == size
+        assert by_key(labelled.read().where("is_fraud_flag = 1"), "event_id", "previous_flag") == {"1": 1, "2": 0}
