@@ -130,9 +130,22 @@ def apply_encoding(
     return result
 
 
-def encoded_values(rows: DataFrame, dictionary: DataFrame, features: Sequence[str], keep: Sequence[str]) -> DataFrame:
-    """A row for each row and ``feature``, with its ``category`` as it is and ``encoded``, null if it is unseen."""
+def encoded_values(
+    rows: DataFrame,
+    dictionary: DataFrame,
+    features: Sequence[str],
+    keep: Sequence[str],
+    *,
+    fitted_on_rows: bool = False,
+) -> DataFrame:
+    """A row for each row and ``feature``, with its ``category`` as it is and ``encoded``, null if it is unseen.
+
+    ``fitted_on_rows`` says that the dictionary was fitted on ``rows``, or on a random part of them. Its counts
+    then tell which categories are common, and ``rows`` are not read a second time to find that out.
+    """
     texts = F.map_from_arrays(F.lit(list(features)), F.array(*map(_text, features))).cast("map<string, string>")
     values = rows.select(*keep, F.explode(texts).alias(*_ENTRY))
     entry = F.struct("feature", _category("category").alias("category")).alias("_entry")
-    return salted_join(values.select("*", entry), dictionary.select(entry, "encoded"), "_entry", "left").drop("_entry")
+    entries = dictionary.select(entry, "encoded")
+    counts = dictionary.select(entry, F.col("row_count").alias("count")) if fitted_on_rows else None
+    return salted_join(values.select("*", entry), entries, "_entry", "left", counts).drop("_entry")

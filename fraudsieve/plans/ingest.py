@@ -155,7 +155,7 @@ def encode_extra_columns(
     headers = {field.name: field.metadata["header"] for field in sides[TRAIN].schema if "header" in field.metadata}
     fitted = fit_encoding(sides[TRAIN], list(headers)) if headers else empty_dictionary(spark)
     saved = save_dictionary(fitted, dictionary)
-    values = encoded_values(both_sides(sides), saved, list(headers), ["event_id", "split"])
+    values = encoded_values(both_sides(sides), saved, list(headers), ["event_id", "split"], fitted_on_rows=True)
     return values.replace(headers, subset="feature").select("event_id", "feature", "split", "category", "encoded")
 
 

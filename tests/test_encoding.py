@@ -89,6 +89,17 @@ def test_a_common_category_is_spread_over_the_shuffle(spark, tmp_path, case):
     assert max(task_sizes.values()) < 1_200 / 4
 
 
+def test_the_counts_of_a_dictionary_spread_null_values_and_change_no_encoding(spark):
+    rows = with_modes(spark, [None] * 1_000 + ["NULL", "", "05", "05"] * 50)
+    dictionary = checkpointed(encoding.fit_encoding(rows, MODE))
+    rows = rows.union(with_modes(spark, [None, "never"]))
+    with settings(spark, LIKE_A_CLUSTER):
+        values = encoding.encoded_values(rows, dictionary, MODE, ["event_id"], fitted_on_rows=True)
+        task_sizes = by_key(values.groupBy(F.spark_partition_id().alias("task")).count(), "task", "count")
+        assert_same_rows(values.toArrow(), encoding.encoded_values(rows, dictionary, MODE, ["event_id"]).toArrow())
+    assert max(task_sizes.values()) < 1_200 / 4
+
+
 @pytest.mark.parametrize("broadcast_bytes", [0, 10**6])
 def test_an_unseen_value_fails_unless_it_is_allowed(spark, dictionary, broadcast_bytes):
     rows = with_modes(spark, ["05", "never"])

@@ -199,6 +199,16 @@ def test_extra_columns_are_stored_and_encoded(spark, tmp_path):
     assert ingest.encode_extra_columns(spark, f"{tmp_path}/exports/3.csv", **outputs).isEmpty()
 
 
+def test_extra_columns_are_encoded_in_one_pass_over_each_side(spark, tmp_path):
+    header, *lines = export_lines(made_up_transactions(50))
+    source = write_export(tmp_path / "export.csv", [f"{header},channel", *(f"{line},web" for line in lines)])
+    outputs = {name: f"{tmp_path}/{name}" for name in ("train", "validate", "quarantine", "dictionary")}
+    values = ingest.encode_extra_columns(spark, source, **outputs)
+    with executed_plans(spark) as plans:
+        assert [row.encoded for row in values.collect()] == [1.0] * 50
+    assert sorted(re.findall(r"FileScan .*/(train|validate)\]", "".join(plans))) == ["train", "validate"]
+
+
 def test_compression_a_byte_order_mark_and_no_final_line_feed(spark, tmp_path):
     (tmp_path / "reports.csv.gz").write_bytes(gzip.compress('\ufeff"eventId",reportedTime\na,'.encode()))
     (tmp_path / "empty.csv").write_bytes(b"")
