@@ -88,9 +88,9 @@ def both_sides(sides: Mapping[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.union, (rows.withColumn("split", F.lit(side)) for side, rows in sides.items()))
 
 
-def is_held_out(rows: DataFrame, split: ValidationSplit) -> Column:
+def is_held_out(rows: DataFrame, split: ValidationSplit, row_count: int | None = None) -> Column:
     """A condition that is true for exactly those of ``rows`` that the split holds out."""
-    return split.key() <= find_cuts(rows, [split])[split.salt]
+    return split.key() <= find_cuts(rows, [split], row_count)[split.salt]
 
 
 def stored_sides(rows: DataFrame, splits: Sequence[ValidationSplit]) -> dict[str, tuple[DataFrame, DataFrame]]:
@@ -113,9 +113,12 @@ def number_in_hash_order(transactions: DataFrame, split: ValidationSplit) -> Dat
     return numbered.select("event_id", "random_row_order", side_name(held_out), "key")
 
 
-def find_cuts(rows: DataFrame, splits: Sequence[ValidationSplit]) -> dict[str, str]:
-    """The cut of each split, by salt. A split that holds nothing out has a cut below every key."""
-    for cells in _ever_wider_bands(rows, splits, groups=(), measures={}):
+def find_cuts(rows: DataFrame, splits: Sequence[ValidationSplit], row_count: int | None = None) -> dict[str, str]:
+    """The cut of each split, by salt. A split that holds nothing out has a cut below every key.
+
+    ``row_count``, the exact number of ``rows``, saves counting them.
+    """
+    for cells in _ever_wider_bands(rows, splits, groups=(), measures={}, row_count=row_count):
         cuts = cells.where("is_cut").select("salt", "key", "missed").collect()
         if not any(cut.missed for cut in cuts):
             return {split.salt: "" for split in splits} | {cut.salt: cut.key for cut in cuts}
@@ -141,7 +144,11 @@ def tally_sides(
 
 
 def _ever_wider_bands(
-    rows: DataFrame, splits: Sequence[ValidationSplit], groups: Sequence[str], measures: Mapping[str, Measure]
+    rows: DataFrame,
+    splits: Sequence[ValidationSplit],
+    groups: Sequence[str],
+    measures: Mapping[str, Measure],
+    row_count: int | None = None,
 ) -> Iterator[DataFrame]:
     """The rows folded into cells of equal ``salt``, ``key`` and group, once for each width of band.
 
@@ -150,7 +157,7 @@ def _ever_wider_bands(
     """
     if len({split.salt for split in splits}) < len(splits):
         raise ValueError("splits that are made together need different salts")
-    row_count = rows.count()
+    row_count = rows.count() if row_count is None else row_count
     rows = rows.withColumn("_identity", splits[0].identity())
 
     key = F.greatest("_low", F.least("_high", hash_order(F.col("_identity"), F.col("salt"))))

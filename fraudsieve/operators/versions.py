@@ -32,6 +32,15 @@ def reconcile_copies(rows: DataFrame, extras: Sequence[str] = ()) -> DataFrame:
     )
 
 
+def tally_conflicts(events: DataFrame) -> DataFrame:
+    """A row for each ``conflicting`` one of the reconciled events, and one without an id for all the others.
+
+    ``events`` is the number of events that a row stands for, and ``count`` the number of their copies.
+    """
+    own_id = F.when(F.col("conflicting"), F.col("event_id")).alias("event_id")
+    return events.groupBy("conflicting", own_id).agg(F.count("*").alias("events"), F.sum("count").alias("count"))
+
+
 def new_events(history: DataFrame, feed: DataFrame) -> DataFrame:
     """The current versions of the feed's events that the history lacks."""
     return current_versions(feed).join(history, "event_id", "left_anti")

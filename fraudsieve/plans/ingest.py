@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from fraudsieve import defaults
 from fraudsieve.operators.encoding import encoded_values, fit_encoding
-from fraudsieve.operators.skew import salted_join
 from fraudsieve.operators.splits import (
     TRAIN,
     VALIDATE,
@@ -18,7 +17,7 @@ from fraudsieve.operators.splits import (
     side_name,
     split_for,
 )
-from fraudsieve.operators.versions import reconcile_copies
+from fraudsieve.operators.versions import reconcile_copies, tally_conflicts
 from fraudsieve.schema import REPORT_EXPORT, TRANSACTION_COLUMNS, TRANSACTION_EXPORT
 from fraudsieve.session import run_together
 from fraudsieve.sources import files
@@ -38,11 +37,16 @@ def ingest_reports(
 
 
 def write_split(
-    transactions: DataFrame, split: ValidationSplit | None, train: str, validate: str | None = None
+    transactions: DataFrame,
+    split: ValidationSplit | None,
+    train: str,
+    validate: str | None = None,
+    row_count: int | None = None,
 ) -> dict[str, DataFrame]:
     """Store the sides of a split as separate tables, in one pass after the cut, and return them by name.
 
     Without a split all rows train. An earlier validation table would now overlap them, and is retired.
+    ``row_count``, the exact number of transactions, saves counting them.
     """
     if split is None:
         if validate is not None:
@@ -50,7 +54,8 @@ def write_split(
         return {TRAIN: write_table(transactions, train)}
     if validate is None:
         raise ValueError("a split needs a destination for its validation side")
-    return write_parts(transactions, side_name(is_held_out(transactions, split)), {TRAIN: train, VALIDATE: validate})
+    side = side_name(is_held_out(transactions, split, row_count))
+    return write_parts(transactions, side, {TRAIN: train, VALIDATE: validate})
 
 
 def write_numbered_split(transactions: DataFrame, split: ValidationSplit, train: str, validate: str) -> DataFrame:
@@ -86,15 +91,15 @@ def ingest_transactions(
     export = read_export(spark, source, TRANSACTION_EXPORT, dialect, keep_extras)
     events = stored(reconcile_copies(export.valid(), list(export.extras)))
     accepted = events.where(~F.col("conflicting")).select(*TRANSACTION_COLUMNS, *_named_by_header(export.extras))
+    tally = stored(tally_conflicts(events))
+    totals = dict(tally.groupBy("conflicting").sum("events").collect())
+    accepted_count, conflict_count = totals.get(False, 0), totals.get(True, 0)
 
     def set_aside() -> None:
-        conflicts = stored(events.where("conflicting").select("event_id", "count"))
-        reasons = conflicts.select("event_id", F.lit("conflicting_versions").alias("reason"))
-        places = export.valid().select("event_id", "file_name", "block", "place", "line_hash")
-        overruled = stored(salted_join(places, reasons, "event_id", counts=conflicts))
-        write_table(export.rejected(overruled), quarantine)
+        conflicts = tally.where("conflicting").withColumn("reason", F.lit("conflicting_versions"))
+        write_table(export.rejected(conflicts if conflict_count else None), quarantine)
 
-    return run_together(spark, lambda: write_split(accepted, split, train, validate), set_aside)[0]
+    return run_together(spark, lambda: write_split(accepted, split, train, validate, accepted_count), set_aside)[0]
 
 
 def ingest_and_split(

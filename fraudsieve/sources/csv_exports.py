@@ -54,22 +54,31 @@ class Export:
     def rejected(self, overruled: DataFrame | None = None) -> DataFrame:
         """The invalid lines, unchanged, with where they stood and why they were rejected.
 
-        ``overruled`` is a stored table of valid lines that have since been given a ``reason``. Their text
-        is read again.
+        ``overruled`` is a stored table of events whose valid lines are rejected too: one row per ``event_id``,
+        with a ``reason`` and the ``count`` of those lines. Their text is read again.
         """
-        lines = self.parsed.where(F.isnotnull("reason"))
-        if overruled is not None and not overruled.isEmpty():
-            keys = ["file_name", "line_hash"]
-            texts = self.raw.join(overruled, keys, "semi").select(*keys, "line_text").distinct()
-            lines = lines.select(*overruled.columns, "line_text").unionByName(overruled.join(texts, keys))
+        if overruled is None:
+            tally = self.parsed.withColumn("lines", F.lit(1))
+            lines = tally.where(F.isnotnull("reason"))
+        else:
+            tally = stored(_tally_lines(_overrule(self.parsed, overruled)))
+            lines = self._with_text(tally.where(F.isnotnull("reason")).drop("lines"))
 
         # A line's number is its place in its block of the file, after the lines of the blocks before.
-        blocks = self.parsed.groupBy(_BLOCK).agg(F.count("*").alias("lines"), F.max("place").alias("last_place"))
+        blocks = tally.groupBy(_BLOCK).agg(F.sum("lines").alias("lines"), F.max("place").alias("last_place"))
         last_number = F.sum("lines").over(Window.partitionBy("file_name").orderBy("block"))
         shifts = blocks.select(*_BLOCK, (last_number - F.col("last_place")).alias("shift"))
         numbered = lines.join(shifts, _BLOCK).withColumn("line_no", F.col("place") + F.col("shift"))
         return numbered.where(F.col("line_no") > 1).select(*_REJECTED)
 
+    def _with_text(self, lines: DataFrame) -> DataFrame:
+        """Fill in ``line_text`` from the files, for those of ``lines`` that were stored without it."""
+        keys = ["file_name", "line_hash"]
+        # Once stored, their size is known, and Spark broadcasts them while they are few.
+        lacking = stored(lines.where(F.isnull("line_text")).drop("line_text"))
+        texts = self.raw.join(lacking, keys, "semi").select(*keys, "line_text").distinct()
+        return lines.where(F.isnotnull("line_text")).unionByName(lacking.join(texts, keys))
+
 
 def read_export(
     spark: SparkSession,
@@ -111,6 +120,26 @@ def reject_landed_lines(lines: DataFrame, fields: Sequence[ExportField], dialect
     return parsed.where(F.isnotnull("reason")).select(*_REJECTED)
 
 
+def _overrule(parsed: DataFrame, overruled: DataFrame) -> DataFrame:
+    """Where each line stands and its ``reason``, which the valid lines of an overruled event take from that event."""
+    # Invalid lines keep their own reason whatever they match. Many may lack an id, so their place spreads them.
+    key = F.when(F.isnull("reason"), F.col("event_id")).otherwise(F.col("place").cast("string"))
+    lines = parsed.select(key.alias("event_id"), *_BLOCK, "place", "line_hash", "line_text", "reason")
+    rulings = overruled.select("event_id", F.col("reason").alias("ruling"))
+    judged = salted_join(lines, rulings, "event_id", "left", counts=overruled)
+    return judged.withColumn("reason", F.coalesce("reason", "ruling")).drop("event_id", "ruling")
+
+
+def _tally_lines(judged: DataFrame) -> DataFrame:
+    """A row for each rejected line, and one for the other ``lines`` of each block, at the place of their last."""
+    own_place = F.when(F.isnotnull("reason"), F.col("place")).alias("own_place")
+    return (
+        judged.groupBy(*_BLOCK, own_place, "reason", "line_text")
+        .agg(F.count("*").alias("lines"), F.max("place").alias("place"), F.max("line_hash").alias("line_hash"))
+        .drop("own_place")
+    )
+
+
 def _header_names(first_lines: DataFrame, dialect: Dialect) -> DataFrame:
     without_byte_order_mark = F.regexp_replace("line_text", "^\ufeff", "")
     names = F.transform(split_fields(without_byte_order_mark, dialect.delimiter), field_text)

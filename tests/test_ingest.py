@@ -2,6 +2,7 @@
 
 import gzip
 import re
+from collections import Counter
 
 import pytest
 
@@ -11,6 +12,7 @@ from fraudsieve.sources.csv_exports import Dialect, read_export
 from fraudsieve.sources.dictionaries import load_dictionary
 from tests.awkward_tables import export_lines, made_up_transactions
 from tests.support import (
+    LIKE_A_CLUSTER,
     arrow_table,
     assert_same_rows,
     at,
@@ -108,6 +110,46 @@ def test_every_line_is_either_accepted_or_set_aside(spark, tmp_path):
     assert sorted(map(tuple, set_aside.collect())) == expected
 
 
+@pytest.mark.parametrize(("amounts", "passes"), [((5, 6), [3, 2, 3]), ((5, 5), [2, 3, 3])], ids=["conflict", "copy"])
+def test_the_passes_over_the_files_their_parsed_lines_and_their_events(spark, tmp_path, amounts, passes):
+    repeats = [f"2023-05-09 14:03:27,again,a,,,,,05,{amount}," for amount in amounts]
+    source = write_export(tmp_path / "export.csv", [*export_lines(made_up_transactions(50)), "too,few", *repeats])
+    outputs = {name: f"{tmp_path}/{name}" for name in ("train", "validate", "quarantine")}
+    with executed_plans(spark) as plans:
+        ingest.ingest_transactions(spark, source, **outputs)
+    scans = Counter(re.findall(r"FileScan .*paths\)\[(.*?)\]", "\n".join(plans)))
+    assert list(scans.values())[:3] == passes
+
+
+@pytest.mark.parametrize("cluster", [{}, LIKE_A_CLUSTER], ids=["broadcast", "shuffle"])
+def test_repeated_and_idless_lines_are_each_set_aside_beside_a_conflict(spark, tmp_path, cluster):
+    def line(event, amount):
+        return f"2023-05-09 14:03:27,{event},a,,,,,05,{amount},"
+
+    invalid = [("", "field_count"), (line("", 5), "missing_value"), (line(1, "NaN"), "bad_number")]
+    torn = [(line(1, amount), "conflicting_versions") for amount in (5, 6)]
+    events = [f"e{number}" for number in range(9)]
+    verdicts = [*invalid, *torn, *((line(event, 5), None) for event in events)] * 20
+    source = write_export(tmp_path / "export.csv", [HEADER, *(text for text, _ in verdicts)], "\n")
+    outputs = {name: f"{tmp_path}/{name}" for name in ("train", "validate", "quarantine")}
+    with settings(spark, {**cluster, "spark.sql.files.maxPartitionBytes": "2048"}):
+        sides = ingest.ingest_transactions(spark, source, **outputs)
+    ordered = in_hash_order(map(transaction, events), "42fish")
+    found = {side: sorted(row.event_id for row in rows.collect()) for side, rows in sides.items()}
+    assert found == {"validate": sorted(ordered[:2]), "train": sorted(ordered[2:])}
+    set_aside = spark.read.parquet(outputs["quarantine"]).select("line_no", "line_text", "reason")
+    expected = [(n, text, reason) for n, (text, reason) in enumerate(verdicts, start=2) if reason]
+    assert sorted(map(tuple, set_aside.collect())) == expected
+
+
+@pytest.mark.parametrize("amounts", [(), (5, 6)], ids=["header only", "conflict only"])
+def test_an_export_without_an_accepted_event_gives_empty_sides(spark, tmp_path, amounts):
+    lines = [f"2023-05-09 14:03:27,torn,a,,,,,05,{amount}," for amount in amounts]
+    outputs = {name: f"{tmp_path}/{name}" for name in ("train", "validate", "quarantine")}
+    ingest.ingest_transactions(spark, write_export(tmp_path / "export.csv", [HEADER, *lines]), **outputs)
+    assert [spark.read.parquet(path).count() for path in outputs.values()] == [0, 0, len(lines)]
+
+
 def test_reports_keep_repeats_and_missing_times_but_not_unreadable_ones(spark, tmp_path):
     lines = ["reportedTime,eventId,note", "2023-05-09 00:00:00,a,", "2023-05-09 00:00:00,a,", ",b,", "soon,c,", ",,"]
     source = write_export(tmp_path / "reports.csv", lines)
