apply_all_encodings: shuffle only the rows of rare categories

Symptom: Once a dictionary outgrew a broadcast, every transaction was shuffled to meet it, and its column was shuffled again to find the common values.
Evidence: On 2.8 million transactions (0.06 GB) the job wrote 181 MB of shuffle and read 198 MB. Of that, 128 MB carried all rows to the merchant dictionary and 12 MB recounted the merchants.
Fix: A dictionary fitted on the same rows already knows the common values. As many as fit the existing 8 MB broadcast limit are looked up in place, whatever the dictionary's size. Only the other rows take the salted join.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 726 -> 604 s, shuffle 3.16 -> 0.93 GB, spill 0.00 -> 0.00 GB, read 0.91 -> 1.45 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 378 -> 319 MB; at 6 GB of input CPU 2928 -> 2160 s, shuffle 18.45 -> 10.43 GB, spill 0.00 -> 0.00 GB, read 5.41 -> 8.56 GB, longest task 18 -> 15 s, peak JVM execution memory of a task 436 -> 436 MB; with hot keys, at 1 GB of input CPU 701 -> 459 s, shuffle 3.02 -> 0.80 GB, spill 0.00 -> 0.00 GB, read 0.86 -> 1.37 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 411 -> 219 MB.

@@ -7,7 +7,8 @@ A dictionary is a table of ``feature``, ``category``, ``row_count`` and ``encode
 the text ``NULL``, both when fitting and when applying.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +21,8 @@ NULL_CATEGORY = "NULL"
 
 _ENTRY = ["feature", "category"]
 _ENTRY_OVERHEAD_BYTES = 32
+# Counts in a band differ by under 5%, and a trillion rows make no more than 640 bands.
+_BANDS_PER_DOUBLING = 16
 
 
 def _text(column: str) -> Column:
@@ -92,6 +95,41 @@ def unseen_categories(feed: DataFrame, known: DataFrame, features: Sequence[str]
     return delivered.join(known, _ENTRY, "left_anti")
 
 
+def _entries(dictionary: DataFrame, feature: str) -> DataFrame:
+    return dictionary.where(F.col("feature") == feature).select(
+        F.col("category").alias("_category"), F.col("encoded").alias("_encoded"), F.col("row_count").alias("count")
+    )
+
+
+def _bytes_by_count(dictionary: DataFrame, features: Sequence[str]) -> dict[str, dict[int, int]]:
+    """The size of each feature's entries, in bands of similar counts, by the highest count in the band."""
+    band = F.floor(F.log2("row_count") * _BANDS_PER_DOUBLING)
+    size = F.sum(F.octet_length("category") + _ENTRY_OVERHEAD_BYTES)
+    bands = dictionary.where(F.col("feature").isin(*features)).groupBy("feature", band).agg(F.max("row_count"), size)
+    sizes: dict[str, dict[int, int]] = {}
+    for feature, _, highest_count, band_bytes in bands.collect():
+        sizes.setdefault(feature, {})[highest_count or 0] = band_bytes
+    return sizes
+
+
+def _highest_rare_count(bytes_by_count: Mapping[int, int], room: int) -> int:
+    """The count above which a feature's entries fit in ``room`` bytes."""
+    for count in sorted(bytes_by_count, reverse=True):
+        room -= bytes_by_count[count]
+        if room < 0:
+            return count
+    return 0
+
+
+def _encode_common(rows: DataFrame, common: DataFrame, feature: str) -> tuple[DataFrame, DataFrame]:
+    """The rows whose value is among a few ``common`` entries, encoded by broadcast, and the others as they were."""
+    # Spark would add this filter for the encoded rows alone, and the two could then not share one broadcast.
+    lookup = F.broadcast(common.where(F.isnotnull("_encoded")))
+    matched = rows.withColumn("_category", _category(feature)).join(lookup, "_category", "left").drop("_category")
+    encoded = matched.where(F.isnotnull("_encoded")).withColumn(feature, F.col("_encoded"))
+    return encoded.drop("_encoded"), matched.where(F.isnull("_encoded")).drop("_encoded")
+
+
 def apply_encoding(
     rows: DataFrame,
     dictionary: DataFrame,
@@ -99,35 +137,50 @@ def apply_encoding(
     *,
     allow_unseen: bool = False,
     broadcast_bytes: int = BROADCAST_BYTES,
+    fitted_on_rows: bool = False,
 ) -> DataFrame:
     """Replace each of ``features`` with its encoding.
 
     A feature without a dictionary is an error. So is a value that its dictionary lacks, unless
     ``allow_unseen`` asks for null instead. The dictionary is read several times, so pass a stored one.
     A large one is joined by shuffle, with the rows of common values spread out, be they known to it or not.
+
+    ``fitted_on_rows`` says that ``rows`` are stored too and that the dictionary was fitted on them, or on a
+    random part of them. Its counts then tell which values are common. As many of those as fit in
+    ``broadcast_bytes`` are broadcast, and only the rows of rarer values are shuffled.
     """
-    size = F.sum(F.octet_length("category") + _ENTRY_OVERHEAD_BYTES)
-    sizes = dict(dictionary.where(F.col("feature").isin(*features)).groupBy("feature").agg(size).collect())
-    lacking = [feature for feature in features if feature not in sizes]
+    bands = _bytes_by_count(dictionary, features)
+    lacking = [feature for feature in features if feature not in bands]
     # Fitting on no rows gives no entries, and that dictionary still suits no rows.
     if lacking and not rows.isEmpty():
         raise ValueError(f"no encoding dictionary for {', '.join(lacking)}")
-
-    result = rows
-    for feature in features:
-        entries = dictionary.where(F.col("feature") == feature).select(
-            F.col("category").alias("_category"), F.col("encoded").alias("_encoded")
-        )
-        result = result.withColumn("_category", _category(feature))
-        if sizes.get(feature, 0) <= broadcast_bytes:
-            result = result.join(F.broadcast(entries), "_category", "left")
+    sizes = {feature: sum(bands.get(feature, {}).values()) for feature in features}
+    small = [feature for feature in features if sizes[feature] <= broadcast_bytes]
+
+    def encode(part: DataFrame, feature: str) -> DataFrame:
+        entries = _entries(dictionary, feature)
+        part = part.withColumn("_category", _category(feature))
+        if feature in small:
+            part = part.join(F.broadcast(entries.drop("count")), "_category", "left")
         else:
-            counts = rows.groupBy(_category(feature).alias("_category")).count()
-            result = salted_join(result, entries, "_category", "left", counts)
+            counts = entries if fitted_on_rows else rows.groupBy(_category(feature).alias("_category")).count()
+            part = salted_join(part, entries.drop("count"), "_category", "left", counts)
         complaint = F.concat(F.lit(f"the dictionary of {feature} lacks the value '"), "_category", F.lit("'"))
         encoded = F.col("_encoded") if allow_unseen else F.coalesce("_encoded", F.raise_error(complaint))
-        result = result.withColumn(feature, encoded).drop("_category", "_encoded")
-    return result
+        return part.withColumn(feature, encoded).drop("_category", "_encoded")
+
+    if not fitted_on_rows:
+        return reduce(encode, features, rows)
+
+    # A row is shuffled from its first rare value on, so the largest dictionary, which has the most, comes last.
+    large = sorted((feature for feature in features if feature not in small), key=sizes.get)
+    common_rows, shuffled = rows, []
+    for index, feature in enumerate(large):
+        is_common = F.col("count") > _highest_rare_count(bands[feature], broadcast_bytes)
+        common = _entries(dictionary, feature).where(is_common).drop("count")
+        common_rows, rare_rows = _encode_common(common_rows, common, feature)
+        shuffled.append(reduce(encode, [*small, *large[index:]], rare_rows))
+    return reduce(DataFrame.union, shuffled, reduce(encode, small, common_rows))
 
 
 def encoded_values(

@@ -99,7 +99,8 @@ def fit_all_encodings(spark: SparkSession, data_dir: str) -> DataFrame:
 def apply_all_encodings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every transaction with all six categorical columns replaced by their encodings."""
     categories = Tables(spark, data_dir).transactions.select("event_id", *CATEGORICAL_COLUMNS)
-    return encoding.apply_encoding(categories, fit_all_encodings(spark, data_dir), CATEGORICAL_COLUMNS)
+    dictionary = fit_all_encodings(spark, data_dir)
+    return encoding.apply_encoding(categories, dictionary, CATEGORICAL_COLUMNS, fitted_on_rows=True)
 
 
 def encoding_violations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """Fitting, saving and applying encodings, and the datasets built with them."""
 
 import json
+import re
 
 import pytest
 from pyspark.errors import SparkRuntimeException
@@ -8,12 +9,13 @@ from pyspark.sql import functions as F
 
 from fraudsieve.operators import encoding
 from fraudsieve.operators.datasets import model_dataset
+from fraudsieve.operators.skew import salted_join
 from fraudsieve.plans import maintenance, stages
 from fraudsieve.schema import CATEGORICAL_COLUMNS, COLUMN_OF_HEADER, FRAUD_REPORTS
 from fraudsieve.sources import dictionaries
 from fraudsieve.sources.scratch import checkpointed
 from tests.awkward_tables import made_up_transactions
-from tests.support import LIKE_A_CLUSTER, assert_same_rows, by_key, settings, table, transaction
+from tests.support import LIKE_A_CLUSTER, assert_same_rows, by_key, physical_plan, settings, table, transaction
 
 MODE = ["pos_entry_mode"]
 
@@ -89,6 +91,42 @@ def test_a_common_category_is_spread_over_the_shuffle(spark, tmp_path, case):
     assert max(task_sizes.values()) < 1_200 / 4
 
 
+@pytest.mark.parametrize("broadcast_bytes", [0, 100, 10**6])
+def test_broadcasting_common_values_changes_no_row(spark, broadcast_bytes):
+    values = [None] * 5 + ["NULL", "", "", "", "a", "a", "A", " ", "\u00e9", "e\u0301"]
+    pairs = [(merchant, mode) for merchant in values for mode in values[3:]]
+    known = table(spark, [transaction(mode, merchant_id=merchant, pos_entry_mode=mode) for merchant, mode in pairs])
+    features, rows = ["merchant_id", "mcc", *MODE], known.union(with_modes(spark, ["never", None]))
+    dictionary = checkpointed(encoding.fit_encoding(known, features))
+    options = {"broadcast_bytes": broadcast_bytes, "fitted_on_rows": True}
+    assert_same_rows(
+        encoding.apply_encoding(rows, dictionary, features, allow_unseen=True, **options).toArrow(),
+        encoding.apply_encoding(rows, dictionary, features, allow_unseen=True).toArrow(),
+    )
+    with pytest.raises(SparkRuntimeException, match="pos_entry_mode lacks the value 'never'"):
+        encoding.apply_encoding(rows, dictionary, MODE, **options).collect()
+    with pytest.raises(ValueError, match="no encoding dictionary for merchant_zip"):
+        encoding.apply_encoding(rows, dictionary, ["merchant_zip"], **options)
+    assert encoding.apply_encoding(rows.limit(0), dictionary.limit(0), features, **options).isEmpty()
+
+
+@pytest.mark.parametrize(("broadcast_bytes", "common"), [(32, ""), (70, "a"), (100, "abc")])
+def test_only_rows_whose_value_does_not_fit_the_broadcast_are_shuffled(spark, monkeypatch, broadcast_bytes, common):
+    modes, shuffled = "aaaabbccdefg", []
+
+    def watched_join(rows, *arguments):
+        shuffled.extend(row.pos_entry_mode for row in rows.collect())
+        return salted_join(rows, *arguments)
+
+    monkeypatch.setattr(encoding, "salted_join", watched_join)
+    rows = with_modes(spark, modes)
+    dictionary = checkpointed(encoding.fit_encoding(rows, MODE))
+    with settings(spark, LIKE_A_CLUSTER):
+        encoded = encoding.apply_encoding(rows, dictionary, MODE, broadcast_bytes=broadcast_bytes, fitted_on_rows=True)
+        assert len(re.findall(r"Exchange hashpartitioning\(_category", physical_plan(encoded))) == 2
+    assert sorted(shuffled) == [mode for mode in modes if mode not in common]
+
+
 def test_the_counts_of_a_dictionary_spread_null_values_and_change_no_encoding(spark):
     rows = with_modes(spark, [None] * 1_000 + ["NULL", "", "05", "05"] * 50)
     dictionary = checkpointed(encoding.fit_encoding(rows, MODE))
